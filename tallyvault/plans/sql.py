@@ -99,7 +99,7 @@ GRANTS = f"""{LOOKING_BACK},
 grants AS (
     SELECT customer_id, txn_month, previous_storage AS closing_grant,
         greatest(window_sum, 0) AS window_grant
-    FROM looking_back WHERE dayofmonth(day) = 1)"""
+    FROM looking_back QUALIFY day = min(day) OVER (PARTITION BY customer_id, txn_month))"""
 
 
 def holders(days: str) -> str:
