@@ -12,7 +12,7 @@ _LOW_BITS = 2**32 - 1
 
 def pack(major: Column, minor: Column) -> Column:
     """One number ordered by ``(major, minor)``; null if either is null."""
-    return F.shiftleft(major.cast("long"), 32) + (minor.cast("long") + _INT_OFFSET)
+    return F.shiftleft(major.cast("long"), 32).bitwiseOR(minor.cast("long") + _INT_OFFSET)
 
 
 def major_of(pair: Column) -> Column:

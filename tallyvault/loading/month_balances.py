@@ -73,8 +73,8 @@ def posting_increments(feed: DataFrame, count: int) -> list[DataFrame]:
     first, last = feed.agg(F.min("posted_at"), F.max("posted_at")).first()
     if first is None:
         return []
-    starts = [first + (last - first) * index / count for index in range(count)]
-    reached = [F.col("posted_at") >= F.lit(start.isoformat()).cast("timestamp_ntz") for start in starts]
+    starts = [(first + (last - first) * index / count).isoformat() for index in range(count)]
+    reached = [F.col("posted_at") >= F.lit(start).cast("timestamp_ntz") for start in starts]
     return [feed.filter(start & ~end) for start, end in zip(reached, [*reached[1:], F.lit(False)])]
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyvault.functions.windows import earlier
 from tallyvault.operators.dumps import dump_tuples
+from tallyvault.operators.skew import broadcast_if_small
 from tallyvault.sources.schemas import CORE_TABLES, DUMP_LINES, SCHEMAS
 from tallyvault.sources.store import Store, quarantine_of
 
@@ -15,22 +17,27 @@ LOAD_NUMBER = "script_load"
 
 
 def read_script_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``.sql`` files as ``dump_lines``; ``line_id`` rises and is unique within each file.
+    """Read ``.sql`` files as ``dump_lines``, with each file's path as its ``dump_name``.
 
-    A large file is read in splits. A line's id is its split's byte offset plus its place in the
-    split, so numbering never needs a whole file in one task.
+    A large file is read in splits. A line's id is the byte offset of its split, with all files
+    laid end to end, plus its place in the split. So no task has to number a whole file.
     """
-    in_split = Window.partitionBy("dump_name", "offset").orderBy("read_order")
+    name = F.col("_metadata.file_path").alias("dump_name")
+    file_start = F.zeroifnull(F.sum("length").over(earlier(Window.orderBy("dump_name"))))
+    files = spark.read.format("binaryFile").load(path).select(name, "length")
+    place = F.row_number().over(Window.partitionBy("dump_name", "offset").orderBy("read_order"))
     return (
         spark.read.text(path)
         .filter(F.col("value") != "")
         .select(
-            F.col("_metadata.file_name").alias("dump_name"),
+            name,
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("read_order"),
             F.col("value").alias("line_text"),
         )
-        .withColumn("line_id", F.col("offset") + F.row_number().over(in_split))
+        .withColumn("place", place)
+        .join(broadcast_if_small(files.withColumn("file_start", file_start)), "dump_name")
+        .withColumn("line_id", F.col("file_start") + F.col("offset") + F.col("place"))
         .select(SCHEMAS[DUMP_LINES].names)
     )
 

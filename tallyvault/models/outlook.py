@@ -1,9 +1,10 @@
 """What was known about each customer when each month began, and what then happened."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import month_of
+from tallyvault.functions.windows import per_customer, so_far
 from tallyvault.operators.accounts import Accounts
 from tallyvault.operators.series import repeat_by_month
 
@@ -33,20 +34,20 @@ def monthly_outlook(
     ``was_idle`` and the ``outcomes``, null in an idle month, come from the month itself.
     ``is_latest`` marks the ledger's last month, which models predict and never learn from.
     """
-    by_month = Window.partitionBy("customer_id").orderBy("month")
-    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_month = per_customer("month")
     known = active_months.select(
         "customer_id",
         F.add_months("month", 1).alias("month"),
         "last_seen",
-        F.min("first_seen").over(so_far).alias("first_seen"),
-        *[F.sum(name).over(so_far).alias(name) for name in ("txn_count", *totals)],
+        F.min("first_seen").over(so_far(by_month)).alias("first_seen"),
+        *[F.sum(name).over(so_far(by_month)).alias(name) for name in ("txn_count", *totals)],
         *[F.lead(name).over(by_month).alias(name) for name in outcomes],
         F.lead("month").over(by_month).alias("next_active"),
     ).withColumn("latest", month_of(accounts.last_day))
     month, latest = F.col("month"), F.col("latest")
     active_days = F.datediff("last_seen", "first_seen") + _PRIOR_DAYS
-    return repeat_by_month(known.filter(month <= latest), F.coalesce("next_active", latest), []).select(
+    until = F.coalesce("next_active", latest)
+    return repeat_by_month(known.filter(month <= latest), until, flows=[]).select(
         "customer_id",
         month,
         (month == latest).alias("is_latest"),

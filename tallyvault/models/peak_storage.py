@@ -47,7 +47,7 @@ def _customer_class() -> Column:
 
 
 def peak_outlook(ledger: DataFrame) -> DataFrame:
-    """``monthly_outlook`` with the ``opening`` balance, earlier ``inflow`` and the month's ``peak``.
+    """``monthly_outlook`` with the ``opening`` balance, earlier ``inflow`` and the ``peak``.
 
     Inflow sums days' positive nets, so a keying error that is taken back the same day adds none.
     """

@@ -46,7 +46,8 @@ def customer_segments(ledger: DataFrame, segments: int = SEGMENTS, seed: int = 0
     }
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
     points = assembler.transform(profiles.withColumns(scaled)).select("features")
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row").fit(points)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     return profiles.withColumn("segment", _nearest(list(scaled.values()), centres))
 

@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import days_inclusive, month_of
 from tallyvault.functions.money import DEPOSIT, floor_at_zero, signed_by_credit_list
+from tallyvault.functions.windows import per_customer, so_far
 from tallyvault.operators.series import fill_months, repeat_by_month
 
 # A transaction counts toward a balance only if it has all of these.
@@ -81,7 +82,7 @@ class Accounts:
 
     def runs(self) -> DataFrame:
         """``active_days`` as runs of days with one balance, from ``first_day`` to ``last_day``."""
-        next_day = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+        next_day = F.lead("day").over(per_customer("day"))
         return (
             self.active_days()
             .withColumn("next_day", next_day)
@@ -129,9 +130,4 @@ def _sums(names) -> list[Column]:
 
 
 def _balance_by(period: str) -> Column:
-    so_far = (
-        Window.partitionBy("customer_id")
-        .orderBy(period)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return F.sum("net").over(so_far)
+    return F.sum("net").over(so_far(per_customer(period)))

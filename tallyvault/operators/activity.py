@@ -15,6 +15,7 @@ from tallyvault.functions.money import (
     signed_by_debit_list,
     wide,
 )
+from tallyvault.functions.windows import per_customer
 from tallyvault.operators.ranking import rank_percentiles
 from tallyvault.operators.series import fill_months
 
@@ -98,9 +99,7 @@ def customer_base_growth(ledger: DataFrame) -> DataFrame:
         ledger.dropna(subset=["customer_id", "txn_date"])
         .select("customer_id", month_of("txn_date").alias("month"))
         .distinct()
-        .withColumn(
-            "last_active", F.lag("month").over(Window.partitionBy("customer_id").orderBy("month"))
-        )
+        .withColumn("last_active", F.lag("month").over(per_customer("month")))
         .groupBy("month")
         .agg(
             F.count("*").alias("active"),

@@ -9,7 +9,7 @@ These keep the rules of the bank's established reports, so that their numbers st
 ``calendar_balances`` has the figures that follow the money on every day instead.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import month_of, txn_month
@@ -20,15 +20,12 @@ from tallyvault.functions.money import (
     signed_by_debit_list,
     wide,
 )
+from tallyvault.functions.windows import earlier, per_customer, so_far
 from tallyvault.operators.skew import BUSY_ROWS, broadcast_within, find_busy_accounts
 
 GROWTH_THRESHOLD_PCT = 5
 
 
-def _by_month() -> WindowSpec:
-    return Window.partitionBy("customer_id").orderBy("month")
-
-
 def _monthly_flows(ledger: DataFrame) -> DataFrame:
     amount = F.col("amount")
     return (
@@ -67,11 +64,12 @@ def monthly_nets(ledger: DataFrame, collapse_equal: bool = True) -> DataFrame:
 
 
 def _with_closing(nets: DataFrame) -> DataFrame:
-    def net_through(last_row: int) -> Column:
-        return F.sum("net").over(_by_month().rowsBetween(Window.unboundedPreceding, last_row))
-
+    by_month = per_customer("month")
     return nets.withColumns(
-        {"closing_balance": net_through(0), "last_month_closing_balance": net_through(-1)}
+        {
+            "closing_balance": F.sum("net").over(so_far(by_month)),
+            "last_month_closing_balance": F.sum("net").over(earlier(by_month)),
+        }
     )
 
 
@@ -87,8 +85,9 @@ def monthly_closing_balance(ledger: DataFrame, collapse_equal: bool = True) -> D
 
 def with_previous_net(nets: DataFrame) -> DataFrame:
     """Add ``previous_net``: that of the last active month, or a first month's own."""
-    is_first = F.row_number().over(_by_month()) == 1
-    previous = F.when(is_first, F.col("net")).otherwise(F.lag("net").over(_by_month()))
+    by_month = per_customer("month")
+    is_first = F.row_number().over(by_month) == 1
+    previous = F.when(is_first, F.col("net")).otherwise(F.lag("net").over(by_month))
     return nets.withColumn("previous_net", previous)
 
 
@@ -131,12 +130,7 @@ def growth_share(nets: DataFrame, threshold_pct: float = GROWTH_THRESHOLD_PCT) -
 
 def day_totals(ledger: DataFrame) -> DataFrame:
     """Per customer and active day: ``txn_count`` and the ``running_total`` at the day's end."""
-    so_far = (
-        Window.partitionBy("customer_id")
-        .orderBy("txn_date")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running_total = F.sum("net").over(so_far).alias("running_total")
+    running_total = F.sum("net").over(so_far(per_customer("txn_date"))).alias("running_total")
     return (
         ledger.groupBy("customer_id", "txn_date")
         .agg(F.sum(signed_by_debit_list()).alias("net"), F.count("*").alias("txn_count"))
@@ -151,11 +145,7 @@ def running_balance(ledger: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     were read and look their total up in ``day_totals``.
     """
     columns = ["customer_id", "txn_date", signed_by_debit_list().alias("signed_amount")]
-    through_day = (
-        Window.partitionBy("customer_id")
-        .orderBy("txn_date")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    through_day = per_customer("txn_date").rangeBetween(Window.unboundedPreceding, 0)
 
     def by_window(rows: DataFrame) -> DataFrame:
         total = F.sum("signed_amount").over(through_day)

@@ -1,10 +1,12 @@
 """Checks to run on the ledger and the stay history before reporting from them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.functions.money import KNOWN_TYPES
 from tallyvault.functions.stays import end_or_open, names_a_node
+from tallyvault.functions.windows import earlier, per_customer
+from tallyvault.operators.skew import broadcast_within
 from tallyvault.sources.schemas import LEDGER, SCHEMAS, STAYS
 
 
@@ -73,7 +75,7 @@ def stay_history_audit(stays: DataFrame, regions: DataFrame) -> DataFrame:
     listed = regions.select("region_id", F.lit(True).alias("listed")).distinct()
     per_start = (
         _distinct_rows(stays, STAYS)
-        .join(listed, "region_id", "left")
+        .join(broadcast_within(listed, regions.count()), "region_id", "left")
         .groupBy("customer_id", start)
         .agg(
             *_summed(row_findings),
@@ -83,16 +85,14 @@ def stay_history_audit(stays: DataFrame, regions: DataFrame) -> DataFrame:
     )
     # Of the sound stays with one start date, all but the first overlap it. Only the first needs
     # to be held against the earlier ones.
-    earlier = (
-        Window.partitionBy("customer_id").orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_reach = F.max("reach").over(earlier(per_customer(start)))
     pause, any_sound = F.col("pause"), F.col("sound") > 0
     findings = {name: F.col(name) for name in row_findings} | {
         "overlap": F.when(any_sound, F.col("sound") - F.when(pause <= 0, 0).otherwise(1)),
         "gap": F.when(any_sound & (pause > 1), 1),
     }
     return (
-        per_start.withColumn("pause", F.datediff(start, F.max("reach").over(earlier)))
+        per_start.withColumn("pause", F.datediff(start, earlier_reach))
         .groupBy("customer_id")
         .agg(*_summed(findings))
         .unpivot("customer_id", list(findings), "finding", "stay_count")

@@ -6,7 +6,7 @@ balance of the 30 days before the month, and option 3 follows the balance day by
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import month_label, month_number, month_of, txn_month
@@ -19,6 +19,7 @@ from tallyvault.functions.money import (
     rounded_interest,
     wide,
 )
+from tallyvault.functions.windows import earlier, per_customer, so_far
 from tallyvault.operators.accounts import Accounts, storage_change
 from tallyvault.operators.calendar_balances import WINDOW_DAYS
 from tallyvault.operators.series import daily_levels, fill_months
@@ -41,7 +42,7 @@ def _missed_flows(day: str, window_days: int) -> dict[str, Column]:
 
 
 def _with_grants(rows: DataFrame, missed: dict[str, Column], window_days: int) -> DataFrame:
-    by_month = Window.partitionBy("customer_id").orderBy("month_no")
+    by_month = per_customer("month_no")
 
     def months_sum(name: str, first: int, last: int) -> Column:
         return F.zeroifnull(F.sum(name).over(by_month.rangeBetween(first, last)))
@@ -99,9 +100,9 @@ def _daily_options_by_month(
     """
     rate = daily_rate(annual_rate, days)
     r, storage = float(rate), F.col("storage")
-    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    growth = F.exp(F.count("*").over(earlier) * F.log1p(F.lit(r)))
-    discounted = F.zeroifnull(F.sum(storage / F.col("growth")).over(earlier))
+    before = earlier(Window.orderBy("day"))
+    growth = F.exp(F.count("*").over(before) * F.log1p(F.lit(r)))
+    discounted = F.zeroifnull(F.sum(storage / F.col("growth")).over(before))
     return (
         bank_daily_storage(ledger, as_of)
         .withColumn("growth", growth)
@@ -131,9 +132,9 @@ def allocation_month_end(ledger: DataFrame, as_of: date | None = None) -> DataFr
         .groupBy("month")
         .agg(F.sum(storage_change()).alias("change"))
     )
-    earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    before = earlier(Window.orderBy("month"))
     return fill_months(changes, [], ["change"], _literal(as_of)).select(
-        txn_month(), F.zeroifnull(F.sum("change").over(earlier)).alias("data_needed")
+        txn_month(), F.zeroifnull(F.sum("change").over(before)).alias("data_needed")
     )
 
 
@@ -177,7 +178,8 @@ def allocation_comparison(ledger: DataFrame, as_of: date | None = None) -> DataF
         _daily_options_by_month(ledger, ANNUAL_RATE, DAYS_PER_YEAR, as_of), "month"
     )
     figures = [F.col(name).cast("double") for name in policies.columns if name != "month"]
-    return policies.select(txn_month(), *figures).unpivot("txn_month", None, "policy", "data_needed")
+    side_by_side = policies.select(txn_month(), *figures)
+    return side_by_side.unpivot("txn_month", None, "policy", "data_needed")
 
 
 def allocation_shortfall(
@@ -185,7 +187,7 @@ def allocation_shortfall(
 ) -> DataFrame:
     """How far options 1 and 2 fall short of, or exceed, each customer's need, day by day."""
     missed = _missed_flows("first_day", window_days)
-    runs = _with_grants(Accounts(ledger, as_of).month_runs().withColumns(missed), missed, window_days)
+    runs = Accounts(ledger, as_of).month_runs().withColumns(missed)
     need, days = floor_at_zero(F.col("balance")), F.col("days")
 
     def against(option_no: int, grant: str, scale: int) -> Column:
@@ -203,7 +205,8 @@ def allocation_shortfall(
 
     options = F.array(against(1, "closing_grant", 1), against(2, "window_grant", window_days))
     return (
-        runs.groupBy("customer_id", "month")
+        _with_grants(runs, missed, window_days)
+        .groupBy("customer_id", "month")
         .agg(options.alias("options"))
         .select("month", F.inline("options"))
         .groupBy("month", "option_no", "scale")
@@ -224,10 +227,9 @@ def allocation_restatement(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     """
     booked = Accounts(ledger)
     late = Accounts(feed.filter(F.col("txn_date") <= booked.last_day).distinct())
-    by_month = Window.partitionBy("customer_id").orderBy("day")
+    by_month = per_customer("day")
 
-    def figures(last_row: int) -> dict[str, Column]:
-        rows = by_month.rowsBetween(Window.unboundedPreceding, last_row)
+    def figures(rows: WindowSpec) -> dict[str, Column]:
         reported = F.greatest(F.sum("booked").over(rows), F.lit(0))
         restated = F.greatest(F.sum("net").over(rows), F.lit(0))
         return {
@@ -237,7 +239,7 @@ def allocation_restatement(ledger: DataFrame, feed: DataFrame) -> DataFrame:
             "customers_down": (restated < reported).cast("long"),
         }
 
-    after, before = figures(0), figures(-1)
+    after, before = figures(so_far(by_month)), figures(earlier(by_month))
     changes = (
         booked.postings.withColumn("booked", F.col("net"))
         .unionByName(late.postings, allowMissingColumns=True)

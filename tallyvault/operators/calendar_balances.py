@@ -5,11 +5,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import days_inclusive, txn_month
 from tallyvault.functions.money import exact, floor_at_zero, ratio, wide
+from tallyvault.functions.windows import earlier, per_customer, so_far
 from tallyvault.operators.accounts import Accounts, counted
 from tallyvault.operators.activity_balances import GROWTH_THRESHOLD_PCT, share_of_customers
 from tallyvault.operators.ranking import magnitude_band, running_sums
@@ -70,17 +71,16 @@ def rolling_average_balance(
             F.struct(F.date_add("day", window_days).alias("day"), (-net).alias("bend")),
         )
     )
-    by_day = Window.partitionBy("customer_id").orderBy("day")
-    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    by_day = per_customer("day")
     lines = (
         accounts.day_flows()
         .repartition("customer_id")
         .select("customer_id", bends)
         .filter(F.col("day") <= accounts.last_day)
-        .withColumns({"slope": F.sum("bend").over(so_far), "next_day": F.lead("day").over(by_day)})
+        .withColumn("slope", F.sum("bend").over(so_far(by_day)))
+        .withColumn("next_day", F.lead("day").over(by_day))
         .withColumn("rise", slope * F.datediff("next_day", "day"))
-        .withColumn("base", F.zeroifnull(F.sum("rise").over(earlier)))
+        .withColumn("base", F.zeroifnull(F.sum("rise").over(earlier(by_day))))
         .withColumn("last_day", F.coalesce(F.date_sub("next_day", 1), accounts.last_day))
         .filter(F.col("day") <= F.col("last_day"))
     )
@@ -121,17 +121,13 @@ def monthly_statements(ledger: DataFrame, as_of: date | None = None) -> DataFram
 
 def overdraft_spells(ledger: DataFrame, as_of: date | None = None) -> DataFrame:
     """Every unbroken spell of days on which a customer's balance is below 0."""
-    so_far = (
-        Window.partitionBy("customer_id")
-        .orderBy("first_day")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     was_in_credit = F.col("balance") - F.col("net") >= 0
+    latest_dip = F.max(F.when(was_in_credit, F.col("first_day")))
     return (
         Accounts(ledger, as_of)
         .runs()
         .filter(F.col("balance") < 0)
-        .withColumn("start_date", F.max(F.when(was_in_credit, F.col("first_day"))).over(so_far))
+        .withColumn("start_date", latest_dip.over(so_far(per_customer("first_day"))))
         .groupBy("customer_id", "start_date")
         .agg(
             F.max("last_day").alias("end_date"),
@@ -147,7 +143,8 @@ def sequenced_running_balance(ledger: DataFrame, busy_rows: int = BUSY_ROWS) ->
 
     The ledger has no time of day, so a day's transactions apply greatest signed amount first.
     """
-    postings = counted(ledger).select("customer_id", "txn_date", F.col("net").alias("signed_amount"))
+    signed = F.col("net").alias("signed_amount")
+    postings = counted(ledger).select("customer_id", "txn_date", signed)
     accounts = find_busy_accounts(postings, busy_rows)
     if not accounts:
         return _sequence_by_window(postings)
@@ -156,14 +153,13 @@ def sequenced_running_balance(ledger: DataFrame, busy_rows: int = BUSY_ROWS) ->
 
 
 def _sequence_by_window(postings: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("customer_id").orderBy("txn_date", F.desc("signed_amount"))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = per_customer("txn_date", F.desc("signed_amount"))
     return postings.select(
         "customer_id",
-        F.count("*").over(so_far).alias("seq_no"),
+        F.count("*").over(so_far(in_order)).alias("seq_no"),
         "txn_date",
         "signed_amount",
-        F.sum("signed_amount").over(so_far).alias("balance"),
+        F.sum("signed_amount").over(so_far(in_order)).alias("balance"),
     )
 
 
@@ -177,13 +173,14 @@ def _sequence_by_histogram(postings: DataFrame) -> DataFrame:
         keys=["customer_id"],
         order=["txn_date", amount.desc()],
         measures=["copies", "money"],
-        band=F.struct("txn_date", magnitude_band(-amount)),
+        bands=[F.col("txn_date"), magnitude_band(-amount)],
     )
     # A fixed task count, because Spark would take the few folded rows for little work.
     tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunk_starts = F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK))
     last_copy = F.least(first_copy + (COPIES_PER_CHUNK - 1), copies)
     return (
-        groups.withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK))))
+        groups.withColumn("first_copy", F.explode(chunk_starts))
         .repartition(tasks, "customer_id", "copies_before", "first_copy")
         .withColumn("copy", F.explode(F.sequence(first_copy, last_copy)))
         .select(

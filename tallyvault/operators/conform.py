@@ -34,7 +34,8 @@ def _problem(field: StructField) -> Column:
 
 
 def _with_typed(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.withColumn("typed", F.struct(*[_value(field).alias(field.name) for field in schema]))
+    values = [_value(field).alias(field.name) for field in schema]
+    return rows.withColumn("typed", F.struct(*values))
 
 
 def check_rows(rows: DataFrame, schema: StructType) -> DataFrame:

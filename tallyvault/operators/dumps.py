@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyvault.functions.windows import so_far
 from tallyvault.operators.conform import check_rows
 from tallyvault.sources.schemas import CORE_TABLES, SCHEMAS
 
 HEADER_START = "INSERT INTO "
 HEADER_PATTERN = r"^INSERT INTO +([^\s(]*)"
-TUPLE_STARTS = ("('", "(NULL")
 TUPLE_PATTERN = r"\(([^()]*)\)"
 VALUES_PATTERN = r"\A(?: *(?:NULL|'[^,]*') *,)++\z"
 
@@ -34,20 +34,17 @@ def tuple_lines(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     and from block to block in a summary that has a few rows per block.
     """
     text, header = F.col("line_text"), F.col("header")
-    marked = lines.withColumns(
-        {
-            "header": F.when(text.startswith(HEADER_START), F.regexp_extract(text, HEADER_PATTERN, 1)),
-            "block": F.shiftright("line_id", block_bits),
-        }
-    ).filter(header.isNotNull() | text.startswith(TUPLE_STARTS[0]) | text.startswith(TUPLE_STARTS[1]))
+    named_table = F.when(text.startswith(HEADER_START), F.regexp_extract(text, HEADER_PATTERN, 1))
+    holds_tuples = text.startswith("('") | text.startswith("(NULL")
+    marked = (
+        lines.withColumn("header", named_table)
+        .withColumn("block", F.shiftright("line_id", block_bits))
+        .filter(header.isNotNull() | holds_tuples)
+    )
 
     def last_header(keys: list[str], order: list[str]) -> Column:
-        so_far = (
-            Window.partitionBy(*keys)
-            .orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        return F.last(header, ignorenulls=True).over(so_far)
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        return F.last(header, ignorenulls=True).over(so_far(in_order))
 
     # A block's tuple lines make one summary row without a header line, so it sorts first.
     carried_in = (
@@ -85,10 +82,10 @@ def _quoted_text(column: str) -> Column:
 
 def dump_tuples(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """One row per tuple: its values if it is ``loaded``, else its ``tuple_text`` and ``reason``."""
-    tuples = F.regexp_extract_all("line_text", F.lit(TUPLE_PATTERN), 1)
+    tuples = F.posexplode(F.regexp_extract_all("line_text", F.lit(TUPLE_PATTERN), 1))
     texts = (
         tuple_lines(lines, block_bits)
-        .select("dump_name", "line_id", "table_name", F.posexplode(tuples).alias("index", "tuple_text"))
+        .select("dump_name", "line_id", "table_name", tuples.alias("index", "tuple_text"))
         .withColumn("cells", F.split("tuple_text", ","))
         .withColumns({name: _quoted_text(name) for name in TUPLE_VALUES.names})
     )

@@ -93,7 +93,8 @@ def approx_balance_quantiles(ledger: DataFrame, as_of: date | None = None) -> Da
     Spark's quantile summary takes no weights and would need a row per customer and day. A
     histogram of balances, weighted by the days that each lasted, is smaller and has no error.
     """
-    ranked = ranked_values(Accounts(ledger, as_of).month_runs(), ["month"], "balance", F.col("days"))
+    runs = Accounts(ledger, as_of).month_runs()
+    ranked = ranked_values(runs, ["month"], "balance", weight=F.col("days"))
     at_or_below = (F.col("copies_before") + F.col("copies")) / F.col("copies_total")
     return (
         ranked.groupBy("month")

@@ -64,7 +64,7 @@ def assign_experiment_groups(stays: DataFrame, groups: DataFrame, seed: int = 0)
         keys=["region_id"],
         order=[lottery, "customer_id"],
         measures=["seat"],
-        band=F.shiftright(lottery, 64 - _SLICE_BITS),
+        bands=[F.shiftright(lottery, 64 - _SLICE_BITS)],
     )
     # Each region starts dealing at another option, so that remainders don't all go to the first.
     turn = F.col("seat_before") + F.hash("region_id", F.lit(seed))
@@ -77,7 +77,7 @@ def experiment_allocation(ledger: DataFrame, groups: DataFrame) -> DataFrame:
     accounts = Accounts(ledger)
     option, since = F.col("option_no"), F.col("member_since")
     first_whole_month = F.date_add(F.last_day(F.date_sub("assigned_on", 1)), 1)
-    members = enrolments(groups).select("customer_id", option, first_whole_month.alias("member_since"))
+    members = enrolments(groups).withColumn("member_since", first_whole_month)
 
     granted = (
         monthly_grants(accounts)

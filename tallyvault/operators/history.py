@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyvault.functions.dates import month_of
 from tallyvault.functions.pairs import minor_of, pack, packed_node
 from tallyvault.functions.stays import NODE, OPEN_END, PLACEMENT, end_or_open, is_open
+from tallyvault.functions.windows import earlier, so_far
 from tallyvault.operators.series import daily_levels, span_changes
 
 _MAX_MONTH_DAYS = 31
@@ -32,25 +33,23 @@ def merged_node_stays(stays: DataFrame) -> DataFrame:
 
 def _merge_touching(usable: DataFrame) -> DataFrame:
     by_start = Window.partitionBy("customer_id", *NODE).orderBy("start_date")
-    so_far = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start, reach = F.col("start_date"), F.col("reach")
 
     def apart(end: Column, next_start: Column) -> Column:
         return F.coalesce(F.datediff(next_start, end) > 1, F.lit(True))
 
-    start, reach = F.col("start_date"), F.col("reach")
+    fresh_start = F.when(apart(F.col("earlier_reach"), start), start)
     return (
         usable.groupBy(*PLACEMENT)
         .agg(F.max("end_date").alias("end_date"))
         .withColumns(
             {
-                "reach": F.max("end_date").over(so_far),
-                "earlier_reach": F.max("end_date").over(
-                    by_start.rowsBetween(Window.unboundedPreceding, -1)
-                ),
+                "reach": F.max("end_date").over(so_far(by_start)),
+                "earlier_reach": F.max("end_date").over(earlier(by_start)),
                 "next_start": F.lead(start).over(by_start),
             }
         )
-        .withColumn("since", F.max(F.when(apart(F.col("earlier_reach"), start), start)).over(so_far))
+        .withColumn("since", F.max(fresh_start).over(so_far(by_start)))
         .filter(apart(reach, F.col("next_start")))
         .select("customer_id", *NODE, F.col("since").alias("start_date"), reach.alias("end_date"))
     )
@@ -114,12 +113,10 @@ def node_timeline(stays: DataFrame, months: Column) -> DataFrame:
     """
     first_bit = F.datediff(F.greatest("start_date", "month"), "month")
     last_bit = F.datediff(F.least("end_date", F.last_day("month")), "month")
-    newer = (
-        Window.partitionBy("customer_id", "month")
-        .orderBy(F.desc("start_date"), F.desc("node"), F.desc("end_date"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    newest_first = Window.partitionBy("customer_id", "month").orderBy(
+        F.desc("start_date"), F.desc("node"), F.desc("end_date")
     )
-    hidden = F.zeroifnull(F.bit_or("covered").over(newer))
+    hidden = F.zeroifnull(F.bit_or("covered").over(earlier(newest_first)))
     held, offset = F.col("held"), F.col("offset")
     span_starts = held.bitwiseAND(F.bitwise_not(F.shiftleft(held, 1)))
     from_offset = F.call_function("shiftright", held, offset)

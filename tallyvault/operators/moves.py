@@ -1,9 +1,10 @@
 """Turning reallocation orders into stays."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.functions.stays import NODE, OPEN_END, PLACEMENT, is_open, names_a_node
+from tallyvault.functions.windows import per_customer
 
 
 def move_precedence() -> Column:
@@ -33,10 +34,11 @@ def check_moves(moves: DataFrame, stays: DataFrame) -> DataFrame:
         .filter(F.col("start_date") <= F.col("latest"))
         .select(customer_day, F.lit("outdated").alias("reason"))
     )
+    reason = F.when(complete, F.col("reason")).otherwise("incomplete")
     return (
         moves.select("*", customer_day)
         .join(outdated_days, "customer_day", "left")
-        .select(*moves.columns, F.when(complete, F.col("reason")).otherwise("incomplete").alias("reason"))
+        .select(*moves.columns, reason.alias("reason"))
         .distinct()
     )
 
@@ -46,7 +48,7 @@ def stays_from_moves(moves: DataFrame) -> DataFrame:
 
     ``is_first`` marks each customer's earliest.
     """
-    by_start = Window.partitionBy("customer_id").orderBy("start_date")
+    by_start = per_customer("start_date")
     end = F.coalesce(F.date_sub(F.lead("start_date").over(by_start), 1), F.lit(OPEN_END))
     return (
         moves.groupBy("customer_id", "start_date")

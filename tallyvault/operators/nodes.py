@@ -8,6 +8,7 @@ from tallyvault.functions.stays import NODE, is_open, names_a_node, stay_length
 from tallyvault.operators.history import merged_node_stays
 from tallyvault.operators.ranking import PERCENTILES, percent_rank, rank_percentiles, ranked_values
 from tallyvault.operators.skew import broadcast_if_small
+from tallyvault.sources.folders import stage
 
 STAY_PERCENTILES = {"median_days": 0.5, "p80_days": 0.8, "p95_days": 0.95}
 
@@ -83,7 +84,7 @@ def closed_stay_days(stays: DataFrame) -> DataFrame:
     )
     return (
         closed.select("*", length_in_region)
-        .join(broadcast_if_small(ranks), "length_in_region")
+        .join(broadcast_if_small(stage(ranks)), "length_in_region")
         .drop("length_in_region")
     )
 

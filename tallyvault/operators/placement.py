@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import month_of, txn_month
 from tallyvault.functions.money import floor_at_zero
 from tallyvault.functions.pairs import node_columns
 from tallyvault.functions.stays import NODE
+from tallyvault.functions.windows import per_customer, so_far
 from tallyvault.operators.accounts import Accounts
 from tallyvault.operators.history import node_timeline, stay_months
 from tallyvault.operators.series import daily_levels, span_changes
@@ -55,17 +56,16 @@ def node_daily_storage(ledger: DataFrame, stays: DataFrame, as_of: date | None =
     holds = node_timeline(stays, accounts.months).select(
         "customer_id", F.col("first_day").alias("day"), "node", F.col("last_day").alias("held_to")
     )
-    by_day = Window.partitionBy("customer_id").orderBy("day")
-    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_day = per_customer("day")
     steps = (
         accounts.day_flows()
         .select("customer_id", "day", "net")
         .unionByName(holds, allowMissingColumns=True)
         .select(
             "day",
-            F.sum("net").over(so_far).alias("balance"),
-            F.last("node", ignorenulls=True).over(so_far).alias("node"),
-            F.max("held_to").over(so_far).alias("held_to"),
+            F.sum("net").over(so_far(by_day)).alias("balance"),
+            F.last("node", ignorenulls=True).over(so_far(by_day)).alias("node"),
+            F.max("held_to").over(so_far(by_day)).alias("held_to"),
             F.lead("day").over(by_day).alias("next_day"),
         )
         .filter(F.col("balance").isNotNull())

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyvault.functions.money import exact, signed_log
+from tallyvault.functions.windows import earlier
 
 PERCENTILES = {"p50": 0.5, "p80": 0.8, "p95": 0.95}
 
@@ -23,17 +24,17 @@ def running_sums(
     keys: Sequence[str],
     order: Sequence[Column | str],
     measures: Sequence[str],
-    band: Column | None = None,
+    bands: Sequence[Column] = (),
 ) -> DataFrame:
     """Add, per measure, its sum over the group's earlier rows and over the whole group.
 
     The new columns are ``<measure>_before`` and ``<measure>_total``. Null keys form a group.
 
-    ``band`` cuts a group into slices and must never fall along ``order``. Each slice is then
-    summed in its own task, and only the slice totals of a group meet in one. Leave it out only
-    when the size of a group is bounded, as it is for a histogram of days.
+    ``bands``, coarsest first, cut a group into slices and must never fall along ``order``. Each
+    slice is summed in its own task, and the slice totals are summed the same way, one band up.
+    Leave them out only when a group's size is bounded, as it is for a histogram of days.
     """
-    if band is None:
+    if not bands:
         group = Window.partitionBy(*keys).orderBy(*order)
         whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumns(
@@ -41,30 +42,28 @@ def running_sums(
             | {f"{name}_total": F.sum(name).over(whole) for name in measures}
         )
 
+    levels = [f"_band_{level}_of_{len(bands)}" for level in range(len(bands))]
+    banded = rows.withColumns(dict(zip(levels, bands)))
+    totals = banded.groupBy(*keys, *levels).agg(*[F.sum(name).alias(name) for name in measures])
     # As a struct the slice matches on null keys, and the join and the window share one shuffle.
-    slice_id = F.struct(*keys, "_band").alias("_slice")
-    banded = rows.withColumn("_band", band)
-    totals = banded.groupBy(*keys, "_band").agg(*[F.sum(name).alias(name) for name in measures])
-    offsets = running_sums(totals, keys, ["_band"], measures).select(
-        slice_id, *[f"{name}_{part}" for name in measures for part in ("before", "total")]
-    )
+    slice_id = F.struct(*keys, *levels).alias("_slice")
+    offsets = running_sums(totals, keys, levels, measures, [F.col(name) for name in levels[:-1]])
     within = Window.partitionBy("_slice").orderBy(*order)
     return (
         banded.select("*", slice_id)
-        .join(offsets, "_slice")
+        .join(offsets.select("*", slice_id).drop(*totals.columns), "_slice")
         .withColumns(
             {
                 f"{name}_before": F.col(f"{name}_before") + _sum_before(name, within)
                 for name in measures
             }
         )
-        .drop("_band", "_slice")
+        .drop(*levels, "_slice")
     )
 
 
-def _sum_before(measure: str, ordered) -> Column:
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(measure).over(earlier), F.lit(0))
+def _sum_before(measure: str, ordered: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(measure).over(earlier(ordered)))
 
 
 def ranked_values(
@@ -81,8 +80,8 @@ def ranked_values(
     """
     copies = F.count("*") if weight is None else F.sum(weight)
     histogram = rows.groupBy(*keys, value).agg(copies.alias("copies"))
-    band = None if few_values else magnitude_band(F.col(value))
-    return running_sums(histogram, keys, [value], ["copies"], band)
+    bands = [] if few_values else [magnitude_band(F.col(value))]
+    return running_sums(histogram, keys, [value], ["copies"], bands)
 
 
 def percent_rank() -> Column:

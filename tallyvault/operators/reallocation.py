@@ -1,15 +1,16 @@
 """What moving customers between nodes costs, how random it is, and where it leads."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import month_label, month_of
 from tallyvault.functions.money import floor_at_zero, wide
 from tallyvault.functions.pairs import major_of, node_columns, packed_node
 from tallyvault.functions.stays import PLACEMENT
+from tallyvault.functions.windows import earlier, per_customer
 from tallyvault.operators.accounts import Accounts
 from tallyvault.operators.history import arrivals
-from tallyvault.operators.skew import broadcast_within
+from tallyvault.operators.skew import broadcast_if_small
 from tallyvault.sources.folders import stage
 
 PROJECTED_STEPS = 12
@@ -18,10 +19,6 @@ PROJECTED_STEPS = 12
 _STEPS_PER_STAGE = 16
 
 
-def _by_start() -> WindowSpec:
-    return Window.partitionBy("customer_id").orderBy("start_date")
-
-
 def reallocation_data_moved(stays: DataFrame, ledger: DataFrame) -> DataFrame:
     """Moves, and the storage they carry, per month, origin and destination.
 
@@ -31,9 +28,7 @@ def reallocation_data_moved(stays: DataFrame, ledger: DataFrame) -> DataFrame:
     placed = stays.dropna(subset=PLACEMENT).select(
         "customer_id", F.col("start_date").alias("day"), packed_node().alias("node")
     )
-    earlier = (
-        Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    before = earlier(per_customer("day"))
     origin, destination = F.col("origin"), F.col("destination")
     return (
         Accounts(ledger)
@@ -43,13 +38,16 @@ def reallocation_data_moved(stays: DataFrame, ledger: DataFrame) -> DataFrame:
         .agg(F.sum("net").alias("net"), F.max("node").alias("destination"))
         .withColumns(
             {
-                "origin": F.last(destination, ignorenulls=True).over(earlier),
-                "balance": F.zeroifnull(F.sum("net").over(earlier)),
+                "origin": F.last(destination, ignorenulls=True).over(before),
+                "balance": F.zeroifnull(F.sum("net").over(before)),
             }
         )
         .filter(origin != destination)
         .groupBy(month_of("day").alias("month"), origin, destination)
-        .agg(F.count("*").alias("moves"), F.sum(floor_at_zero(F.col("balance"))).alias("data_moved"))
+        .agg(
+            F.count("*").alias("moves"),
+            F.sum(floor_at_zero(F.col("balance"))).alias("data_moved"),
+        )
         .select(
             month_label("month").alias("move_month"),
             *node_columns(origin, ("from_region", "from_node")),
@@ -68,7 +66,7 @@ def reallocation_randomness(stays: DataFrame) -> DataFrame:
     node, previous = F.col("node"), F.col("previous")
     per_node = (
         arrivals(stays)
-        .withColumn("previous", F.lag(node).over(_by_start()))
+        .withColumn("previous", F.lag(node).over(per_customer("start_date")))
         .groupBy(node)
         .agg(
             F.count_if(major_of(previous) == major_of(node)).alias("landed"),
@@ -97,6 +95,7 @@ def node_transitions(stays: DataFrame) -> DataFrame:
     A node that nobody ever left keeps everyone.
     """
     node, following = F.col("node"), F.col("following")
+    itself_and_following = F.array_distinct(F.array(node, F.coalesce(following, node)))
     outgoing = F.sum("transitions").over(Window.partitionBy(node))
 
     def stays_where(condition: Column) -> Column:
@@ -104,10 +103,10 @@ def node_transitions(stays: DataFrame) -> DataFrame:
 
     return (
         arrivals(stays)
-        .withColumn("following", F.lead(node).over(_by_start()))
+        .withColumn("following", F.lead(node).over(per_customer("start_date")))
         .groupBy(node, following)
         .agg(F.count("*").alias("stays"))
-        .withColumn("target", F.explode(F.array_distinct(F.array(node, F.coalesce(following, node)))))
+        .withColumn("target", F.explode(itself_and_following))
         .groupBy(node, "target")
         .agg(
             stays_where(following == F.col("target")).alias("transitions"),
@@ -125,7 +124,7 @@ def node_load_projection(stays: DataFrame, steps: int = PROJECTED_STEPS) -> Data
     """
     transitions = stage(node_transitions(stays))
     stays_put = F.col("node") == F.col("target")
-    links = broadcast_within(transitions.select("node", "target", "share"), transitions.count())
+    links = broadcast_if_small(transitions.select("node", "target", "share"))
     loads = (
         transitions.filter(stays_put)
         .withColumn("round_no", F.explode(F.sequence(F.lit(0), F.lit(steps))))

@@ -58,6 +58,6 @@ def _apply_step(state: Column, step: Column) -> Column:
         interest.alias("interest"),
         balance.alias("closing_balance"),
     )
-    return F.when(step["ended_month"].isNull(), _state(balance, interest, state["months"])).otherwise(
-        _state(balance, F.lit(0.0), F.concat(state["months"], F.array(ended)))
-    )
+    next_month = _state(balance, F.lit(0.0), F.concat(state["months"], F.array(ended)))
+    same_month = _state(balance, interest, state["months"])
+    return F.when(step["ended_month"].isNull(), same_month).otherwise(next_month)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import month_number, month_of
+from tallyvault.functions.windows import so_far
 
 
 def repeat_by_month(rows: DataFrame, last_day: Column, flows: Sequence[str]) -> DataFrame:
@@ -68,14 +69,13 @@ def daily_levels(
         changes = changes.withColumn("day", F.greatest(day, first_day))
 
     by_day = Window.partitionBy(*keys).orderBy("day")
-    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     steps = (
         changes.groupBy(*keys, "day")
         .agg(*[F.sum(name).alias(name) for name in measures])
         .select(
             *keys,
             "day",
-            *[F.sum(name).over(so_far).alias(name) for name in measures],
+            *[F.sum(name).over(so_far(by_day)).alias(name) for name in measures],
             F.lag("day").over(by_day).isNull().alias("is_first"),
             F.lead("day").over(by_day).alias("next_day"),
         )

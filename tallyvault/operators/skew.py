@@ -10,8 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyvault.sources.folders import stage
-
 # The most rows of a few fixed-width columns that are ever broadcast by hint: some 50 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -29,10 +27,9 @@ def broadcast_within(rows: DataFrame, row_bound: int) -> DataFrame:
     return F.broadcast(rows) if row_bound <= MAX_BROADCAST_ROWS else rows
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, count them, and mark them for broadcast if they are few."""
-    staged = stage(rows)
-    return broadcast_within(staged, staged.count())
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count a stored table, which its file footers make cheap, and broadcast it if that allows."""
+    return broadcast_within(stored, stored.count())
 
 
 @dataclass(frozen=True)

@@ -58,7 +58,8 @@ BALANCE_GROWTH_SHARE_SQL = f"""
 WITH {sql.ACTIVE_MONTHS}
 SELECT {_PERCENT_GROWN} AS percentage_of_customers
 FROM (
-    SELECT customer_id, 20 * (closing - previous_closing) // nullif(previous_closing, 0) >= 1 AS grew
+    SELECT customer_id,
+        20 * (closing - previous_closing) // nullif(previous_closing, 0) >= 1 AS grew
     FROM active_months)
 """
 
@@ -173,7 +174,8 @@ flows AS (
         sum(txn_amount) FILTER (txn_type IS DISTINCT FROM 'deposit') AS paid_out
     FROM postings GROUP BY ALL)
 SELECT customer_id, txn_month, coalesce(made, 0) AS txn_count,
-    lag(closing_balance, 1, 0) OVER (PARTITION BY customer_id ORDER BY txn_month) AS opening_balance,
+    lag(closing_balance, 1, 0) OVER (PARTITION BY customer_id ORDER BY txn_month)
+        AS opening_balance,
     coalesce(paid_in, 0)::BIGINT AS deposits, coalesce(paid_out, 0)::BIGINT AS outgoings,
     closing_balance, min_balance, max_balance, average_balance
 FROM ranges LEFT JOIN flows USING (customer_id, txn_month)

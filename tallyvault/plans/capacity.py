@@ -114,7 +114,8 @@ def customer_summary(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 CUSTOMER_SUMMARY_SQL = f"""
 WITH {sql.POSTINGS},
-known AS (SELECT customer_id FROM customer_transactions UNION SELECT customer_id FROM customer_nodes),
+known AS (
+    SELECT customer_id FROM customer_transactions UNION SELECT customer_id FROM customer_nodes),
 money AS (
     SELECT customer_id, count(*) AS made, sum(net)::BIGINT AS net,
         min(txn_date) AS first_txn_date, max(txn_date) AS last_txn_date

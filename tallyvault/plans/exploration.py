@@ -17,10 +17,11 @@ from tallyvault.functions.money import (
     signed_by_debit_list,
 )
 from tallyvault.functions.stays import NODE, is_open, stay_length
+from tallyvault.functions.windows import per_customer
 from tallyvault.operators.accounts import Accounts
 from tallyvault.operators.activity_balances import closing_balances, monthly_nets
 from tallyvault.operators.nodes import closed_stays
-from tallyvault.operators.skew import broadcast_within
+from tallyvault.operators.skew import broadcast_if_small
 from tallyvault.plans import sql
 from tallyvault.sources.tables import read_ledger, read_regions, read_stays
 
@@ -104,7 +105,7 @@ SELECT *, isodow(txn_date)::INT AS weekday FROM customer_transactions
 def stays_with_region_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay in a listed region, with the region's name."""
     stays, regions = read_stays(spark, data_dir), read_regions(spark, data_dir)
-    named = stays.join(broadcast_within(regions, regions.count()), "region_id")
+    named = stays.join(broadcast_if_small(regions), "region_id")
     return named.select(*stays.columns, "region_name")
 
 
@@ -237,7 +238,10 @@ def mean_stay_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         closed_stays(read_stays(spark, data_dir))
         .groupBy("region_id")
-        .agg(ratio(days, stays, 1).alias("mean_days"), ratio(days, stays * 7, 2).alias("mean_weeks"))
+        .agg(
+            ratio(days, stays, 1).alias("mean_days"),
+            ratio(days, stays * 7, 2).alias("mean_weeks"),
+        )
     )
 
 
@@ -440,7 +444,8 @@ def transaction_size_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRANSACTION_SIZE_CLASSES_SQL = f"""
-SELECT CASE WHEN txn_amount <= 0 THEN 'not positive' WHEN txn_amount < {LARGE_AMOUNT} THEN 'ordinary'
+SELECT CASE WHEN txn_amount <= 0 THEN 'not positive'
+        WHEN txn_amount < {LARGE_AMOUNT} THEN 'ordinary'
         WHEN txn_amount < {IMPLAUSIBLE_AMOUNT} THEN 'large'
         WHEN txn_amount IS NOT NULL THEN 'implausible' END AS size_class,
     count(*) AS txn_count
@@ -483,11 +488,12 @@ def type_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type, the percentage of all customers who have used it."""
     ledger = read_ledger(spark, data_dir)
     everyone = ledger.agg(F.count_distinct("customer_id")).scalar()
+    reach = ratio(F.col("customers") * 100, F.col("everyone"), 2)
     return (
         ledger.groupBy("txn_type")
         .agg(F.count_distinct("customer_id").alias("customers"))
         .withColumn("everyone", everyone)
-        .select("txn_type", ratio(F.col("customers") * 100, F.col("everyone"), 2).alias("reach_pct"))
+        .select("txn_type", reach.alias("reach_pct"))
     )
 
 
@@ -590,7 +596,8 @@ FROM closed GROUP BY region_id, node_id
 
 def busiest_day_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's transactions, beside the date of its month's busiest day."""
-    busiest_first = Window.partitionBy(month_of("txn_date")).orderBy(F.desc("txn_count"), "txn_date")
+    month = Window.partitionBy(month_of("txn_date"))
+    busiest_first = month.orderBy(F.desc("txn_count"), "txn_date")
     days = _day_counts(read_ledger(spark, data_dir))
     return days.withColumn("busiest_date", F.first_value("txn_date").over(busiest_first))
 
@@ -624,7 +631,7 @@ FROM customer_transactions GROUP BY txn_date, is_deposit
 
 def days_between_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day on which a customer was active, with the days since the one before."""
-    previous = F.lag("txn_date").over(Window.partitionBy("customer_id").orderBy("txn_date"))
+    previous = F.lag("txn_date").over(per_customer("txn_date"))
     visits = read_ledger(spark, data_dir).select("customer_id", "txn_date").dropna().distinct()
     return visits.withColumn("days_since", F.datediff("txn_date", previous))
 

@@ -62,7 +62,9 @@ SELECT DISTINCT *, {sql.MONTH} AS txn_month FROM transaction_feed WHERE {sql.COU
 """
 
 
-def stream_current_node(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_current_node(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep a live directory of which node holds each customer."""
     store = Store(spark, out_dir)
     customers.start_directory(replay(store, data_dir, MOVES), store).awaitTermination()
@@ -76,7 +78,9 @@ QUALIFY row_number() OVER (
 """
 
 
-def stream_node_storage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_node_storage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Live storage per node, following both the transaction feed and the reallocation feed."""
     store = Store(spark, out_dir)
     node_storage.start_node_storage(

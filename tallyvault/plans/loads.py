@@ -98,7 +98,9 @@ def load_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
 LOAD_TRANSACTIONS_SQL = f"FROM customer_transactions UNION ALL {CONFORMED_TRANSACTIONS_SQL}"
 
 
-def load_customer_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_customer_nodes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Append the good staged stays to a stored copy of the history; quarantine the rest."""
     store, staged = Store(spark, out_dir), read_table(spark, data_dir, STAGED_STAYS)
     batches.append_batches(store, STAYS, staged, read_stays(spark, data_dir))
@@ -142,7 +144,9 @@ tuples AS (
     SELECT line_id, tuple_no, table_name,
         [trim(cell, ' ') FOR cell IN string_split(body, ',')] AS cells,
         [if(cell = 'NULL', NULL, cell[2:-2]) FOR cell IN cells] AS texts
-    FROM (SELECT *, unnest(found) AS body, generate_subscripts(found, 1)::INT AS tuple_no FROM lines)),
+    FROM (
+        SELECT *, unnest(found) AS body, generate_subscripts(found, 1)::INT AS tuple_no
+        FROM lines)),
 named AS (
     SELECT *, if(table_name = 'regions', texts, NULL) AS region,
         if(table_name = 'customer_nodes', texts, NULL) AS stay,

@@ -200,7 +200,8 @@ def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     unfinished = [job for job in STANDARD_RESULTS if store.progress(job.__name__) < load_number]
     run_together(spark, [partial(finish, job) for job in unfinished])
-    return reduce(DataFrame.unionByName, [_checksum(store, job.__name__) for job in STANDARD_RESULTS])
+    checksums = [_checksum(store, job.__name__) for job in STANDARD_RESULTS]
+    return reduce(DataFrame.unionByName, checksums)
 
 
 def _checksum(store: Store, name: str) -> DataFrame:

@@ -110,7 +110,8 @@ def holders(days: str) -> str:
     JOIN (SELECT * FROM customer_nodes WHERE {PLACED}) USING (customer_id)
     WHERE day BETWEEN start_date AND {END_OR_OPEN}
     QUALIFY row_number() OVER (
-        PARTITION BY customer_id, day ORDER BY start_date DESC, region_id DESC, node_id DESC) = 1)"""
+        PARTITION BY customer_id, day
+        ORDER BY start_date DESC, region_id DESC, node_id DESC) = 1)"""
 
 
 def month_list(dated: str) -> str:

@@ -87,8 +87,8 @@ class Store:
 
     def read_whole(self, table: str) -> DataFrame:
         """The table with its archive, where a job keeps the rows that it never has to rewrite."""
-        rows = self.read(table)
-        return rows.unionByName(self.read(archive_of(table))) if self.has(archive_of(table)) else rows
+        rows, archive = self.read(table), archive_of(table)
+        return rows.unionByName(self.read(archive)) if self.has(archive) else rows
 
     def unseen(self, rows: DataFrame, table: str, key: str) -> DataFrame:
         """The rows whose ``key`` is not yet in the table, which need not exist."""

@@ -18,7 +18,9 @@ ALLOCATIONS = "live_allocations"
 DIRECTORY = "node_directory"
 
 
-def start_allocation(ledger: DataFrame, store: Store, trigger: dict | None = None) -> StreamingQuery:
+def start_allocation(
+    ledger: DataFrame, store: Store, trigger: dict | None = None
+) -> StreamingQuery:
     """Option 3 live: keep each customer's balance and storage in ``ALLOCATIONS``."""
     balances = Accounts(ledger).final_balances()
     allocations = balances.withColumn("data_needed", floor_at_zero(F.col("balance")))

@@ -34,10 +34,10 @@ def start_landing(feed: DataFrame, store: Store, trigger: dict | None = None) ->
 
     def land(batch: DataFrame, change: Change) -> None:
         good = F.col("reason") == ""
-        accepted = batch.filter(good).drop("reason").withColumn("txn_month", month_label("txn_date"))
+        accepted = batch.filter(good).withColumn("txn_month", month_label("txn_date"))
         batch.persist()
         try:
-            change.append(LANDED, accepted)
+            change.append(LANDED, accepted.drop("reason"))
             change.append(quarantine_of(FEED), batch.filter(~good))
         finally:
             batch.unpersist()

@@ -80,5 +80,5 @@ def _apply_batch(batch: DataFrame, change: Change) -> None:
         news = scratch.stage(_combine(batch))
         before = store.read(POSITIONS, matching=news.select("customer_id"))
         after = change.upsert(POSITIONS, _combine(before.unionByName(news)), ["customer_id"])
-        loads = store.read(NODE_TOTALS).unionByName(_loads(before, -1)).unionByName(_loads(after, 1))
-        change.replace(NODE_TOTALS, _totals(loads))
+        shifts = _loads(before, -1).unionByName(_loads(after, 1))
+        change.replace(NODE_TOTALS, _totals(store.read(NODE_TOTALS).unionByName(shifts)))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyvault.operators.accounts import Accounts
 from tallyvault.operators.ranking import running_sums
+from tallyvault.operators.skew import broadcast_if_small
 from tallyvault.sources.folders import Scratch
 from tallyvault.sources.store import Change, Store
 from tallyvault.streaming.feed import counted_feed
@@ -51,18 +52,19 @@ def _apply_batch(batch: DataFrame, change: Change) -> None:
     additions = arrived.select(
         "customer_id", F.col("net").alias("balance"), F.col("posted_at").alias("replayed_from")
     )
-    touched = change.upsert(
-        BALANCES,
+    balances = (
         store.read(BALANCES, matching=arrived.select("customer_id").distinct())
         .drop("replayed_from")
         .unionByName(additions, allowMissingColumns=True)
         .groupBy("customer_id")
-        .agg(F.sum("balance").alias("balance"), F.min("replayed_from").alias("replayed_from")),
-        ["customer_id"],
-    ).withColumnRenamed("balance", "final_balance")
+        .agg(F.sum("balance").alias("balance"), F.min("replayed_from").alias("replayed_from"))
+    )
+    updated = change.upsert(BALANCES, balances, ["customer_id"])
+    touched = broadcast_if_small(updated.withColumnRenamed("balance", "final_balance"))
 
     def replayed(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "customer_id").filter(F.col("posted_at") >= F.col("replayed_from"))
+        is_replayed = F.col("posted_at") >= F.col("replayed_from")
+        return rows.join(touched, "customer_id").filter(is_replayed)
 
     # The bound on the date lets the scan skip the files of all earlier days.
     recent = F.col("posted_on") >= arrived.agg(F.min("posted_on")).scalar()
@@ -90,7 +92,7 @@ def _crossings(tails: DataFrame, scratch: Scratch) -> DataFrame:
     before = F.col("final_balance") - F.col("net_total") + F.col("net_before")
     after = before + F.col("net")
     return (
-        running_sums(sliced, ["customer_id"], _ORDER, ["net"], band=F.col("slice"))
+        running_sums(sliced, ["customer_id"], _ORDER, ["net"], bands=[F.col("slice")])
         .filter((before < 0) != (after < 0))
         .select(
             "txn_id",

@@ -1,7 +1,8 @@
 """Reading tables as streams, and applying each micro-batch to a ``Store`` exactly once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,16 @@ REPLAY_BATCHES = 3
 # Process what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 CATCH_UP = {"availableNow": True}
 
+# State has a key per customer or transaction, too many for the heap. RocksDB keeps it on disk, and
+# a batch checkpoints only what it changed. A session's own choices take precedence.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the table's declared schema."""
@@ -66,10 +77,24 @@ def follow(
             apply(batch, change)
             change.progress[counter] = batch_id
 
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_once)
-        .option("checkpointLocation", f"{store.path}/_checkpoints/{job}")
-        .trigger(**(trigger or CATCH_UP))
-        .start()
-    )
+    with _defaults(stream.sparkSession, STATE_SETTINGS):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(apply_once)
+            .option("checkpointLocation", f"{store.path}/_checkpoints/{job}")
+            .trigger(**(trigger or CATCH_UP))
+            .start()
+        )
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment: a query copies the session's when it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

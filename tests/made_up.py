@@ -127,7 +127,8 @@ def _awkward_scripts(rng: random.Random) -> list[tuple]:
 
     def value(texts):
         text = rng.choice(texts[:3] * 15 + texts)
-        return "NULL" if text is None else rng.choice([f"'{text}'"] * 40 + [f"'{text}", "null", "'"])
+        spellings = [f"'{text}'"] * 40 + [f"'{text}", "null", "'"]
+        return "NULL" if text is None else rng.choice(spellings)
 
     def one_tuple(table):
         values = [value(texts) for texts in columns[table]]
@@ -143,7 +144,8 @@ def _awkward_scripts(rng: random.Random) -> list[tuple]:
             )
             for _ in range(15):
                 line = ",".join(one_tuple(table) for _ in range(rng.choice([1, 1, 2, 5]))) + ","
-                texts.append(rng.choice([line] * 9 + ["", f"-- {line}", f" {line}", "insert into x"]))
+                skipped = ["", f"-- {line}", f" {line}", "insert into x"]
+                texts.append(rng.choice([line] * 9 + skipped))
         lines += [(name, text) for text in texts]
     rows = [(700 * number - 5000, *line) for number, line in enumerate(lines)]
     return rng.sample(rows, len(rows))
