@@ -1,16 +1,25 @@
 """Every job that has plain SQL returns exactly what the SQL does."""
 
+from functools import partial
+
 import pytest
 
 from tallyvault.catalog import JOBS
+from tallyvault.session import run_together
 from tests.compare import assert_matches_sql
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.sql])
-def test_job_matches_its_sql(spark, request, name, tables):
-    job, data_dir = JOBS[name], request.getfixturevalue(tables)
-    assert_matches_sql(job.run(spark, data_dir), job.sql, data_dir)
+def test_job_matches_its_sql(spark, small_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir: str) -> None:
+        try:
+            assert_matches_sql(JOBS[name].run(spark, data_dir), JOBS[name].sql, data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    folders = (small_dir, awkward_dir, empty_dir)
+    run_together(spark, [partial(compare, data_dir) for data_dir in folders])
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not job.sql])
