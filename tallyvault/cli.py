@@ -7,7 +7,7 @@ from tallyvault.catalog import JOBS
 from tallyvault.loading.scripts import read_script_files
 from tallyvault.session import build_session
 from tallyvault.sources.schemas import DUMP_LINES, SchemaError
-from tallyvault.sources.tables import write_table
+from tallyvault.sources.tables import create_table
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -20,7 +20,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--input", required=True, help="folder that holds the tables")
-    run.add_argument("--output", help="folder to store the result in; reuse it to resume a job")
+    run.add_argument("--output", help="folder to store results in; reuse it to resume a load")
     run.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     run.set_defaults(action=_run_job)
 
@@ -43,21 +43,21 @@ def _run_job(arguments: argparse.Namespace) -> None:
     else:
         result = job.run(spark, arguments.input)
         if arguments.output:
-            result = write_table(result, arguments.output, job.name)
+            result = create_table(result, arguments.output, job.name)
     if arguments.show:
         result.show(arguments.show, truncate=False)
 
 
 def _import_scripts(arguments: argparse.Namespace) -> None:
     lines = read_script_files(build_session(arguments.master), arguments.input)
-    write_table(lines, arguments.output, DUMP_LINES)
+    create_table(lines, arguments.output, DUMP_LINES)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command. A missing or mistyped table ends it with a one-line message."""
+    """Run a command. A table that is missing, mistyped or in the way ends it with a message."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     try:
         arguments.action(arguments)
-    except (FileNotFoundError, SchemaError) as error:
+    except (FileExistsError, FileNotFoundError, SchemaError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

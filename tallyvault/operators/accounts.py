@@ -1,6 +1,6 @@
 """The ledger as accounts that have a balance on every calendar day."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,11 @@ def counted(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("net", signed_by_credit_list())
 
 
+def balance_by(period: str) -> Column:
+    """The running sum of ``net`` over rows that are unique per customer and ``period``."""
+    return F.sum("net").over(so_far(per_customer(period)))
+
+
 def storage_change() -> Column:
     """By how much a row's ``net``, which led to its ``balance``, changed the storage."""
     balance = F.col("balance")
@@ -78,7 +83,7 @@ class Accounts:
 
     def active_days(self) -> DataFrame:
         """``day_flows`` with the ``balance`` at the end of the day."""
-        return self.day_flows().withColumn("balance", _balance_by("day"))
+        return self.day_flows().withColumn("balance", balance_by("day"))
 
     def runs(self) -> DataFrame:
         """``active_days`` as runs of days with one balance, from ``first_day`` to ``last_day``."""
@@ -112,7 +117,7 @@ class Accounts:
             .withColumns(extra_flows)
             .groupBy("customer_id", "month")
             .agg(*_sums([*FLOWS, *extra_flows]))
-            .withColumn("balance", _balance_by("month"))
+            .withColumn("balance", balance_by("month"))
         )
 
     def all_months(self, extra_flows: Mapping[str, Column] | None = None) -> DataFrame:
@@ -125,9 +130,5 @@ class Accounts:
         return self.postings.groupBy("customer_id").agg(F.sum("net").alias("balance"))
 
 
-def _sums(names) -> list[Column]:
+def _sums(names: Sequence[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
-
-
-def _balance_by(period: str) -> Column:
-    return F.sum("net").over(so_far(per_customer(period)))

@@ -6,7 +6,7 @@ balance of the 30 days before the month, and option 3 follows the balance day by
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import month_label, month_number, month_of, txn_month
@@ -229,9 +229,8 @@ def allocation_restatement(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     late = Accounts(feed.filter(F.col("txn_date") <= booked.last_day).distinct())
     by_month = per_customer("day")
 
-    def figures(rows: WindowSpec) -> dict[str, Column]:
-        reported = F.greatest(F.sum("booked").over(rows), F.lit(0))
-        restated = F.greatest(F.sum("net").over(rows), F.lit(0))
+    def figures(booked_balance: Column, balance: Column) -> dict[str, Column]:
+        reported, restated = floor_at_zero(booked_balance), floor_at_zero(balance)
         return {
             "reported": reported,
             "restated": restated,
@@ -239,12 +238,15 @@ def allocation_restatement(ledger: DataFrame, feed: DataFrame) -> DataFrame:
             "customers_down": (restated < reported).cast("long"),
         }
 
-    after, before = figures(so_far(by_month)), figures(earlier(by_month))
+    after = figures(F.col("booked_balance"), F.col("balance"))
+    before = figures(F.col("booked_balance") - F.col("booked"), F.col("balance") - F.col("net"))
     changes = (
         booked.postings.withColumn("booked", F.col("net"))
-        .unionByName(late.postings, allowMissingColumns=True)
+        .unionByName(late.postings.withColumn("booked", F.lit(0)))
         .groupBy("customer_id", month_of("day").alias("day"))
         .agg(F.sum("booked").alias("booked"), F.sum("net").alias("net"))
+        .withColumn("booked_balance", F.sum("booked").over(so_far(by_month)))
+        .withColumn("balance", F.sum("net").over(so_far(by_month)))
         .select("day", *[(after[name] - before[name]).alias(name) for name in after])
     )
     return (

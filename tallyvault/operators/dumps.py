@@ -5,6 +5,8 @@ the table of the lines after it. A line that starts like a tuple holds tuples, w
 ``NULL`` or quoted and contain no comma or parenthesis. Other lines are skipped.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -68,16 +70,23 @@ def _by_table(choices: dict[str, Column | int]) -> Column:
     return F.coalesce(*[F.when(table == name, choice) for name, choice in choices.items()])
 
 
-def _quoted_text(column: str) -> Column:
-    position = _by_table(
-        {
-            table: SCHEMAS[table].names.index(column)
-            for table in CORE_TABLES
-            if column in SCHEMAS[table].names
-        }
+def _with_column_texts(tuples: DataFrame) -> DataFrame:
+    """Unquote the ``cells`` by position, then name each after its column in the tuple's table."""
+    widest = max(len(SCHEMAS[table]) for table in CORE_TABLES)
+    places = [f"cell_{position}" for position in range(widest)]
+    sources = defaultdict(dict)
+    for table in CORE_TABLES:
+        for column, place in zip(SCHEMAS[table].names, places):
+            sources[column][table] = F.col(place)
+
+    def unquoted(cell: Column) -> Column:
+        return F.when(cell.startswith("'"), F.substr(cell, F.lit(2), F.length(cell) - 2))
+
+    return (
+        tuples.withColumns({place: F.trim(F.get("cells", n)) for n, place in enumerate(places)})
+        .withColumns({place: unquoted(F.col(place)) for place in places})
+        .withColumns({column: _by_table(cells) for column, cells in sources.items()})
     )
-    cell = F.trim(F.get("cells", position))
-    return F.when(cell.startswith("'"), F.substr(cell, F.lit(2), F.length(cell) - 2))
 
 
 def dump_tuples(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
@@ -87,7 +96,7 @@ def dump_tuples(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
         tuple_lines(lines, block_bits)
         .select("dump_name", "line_id", "table_name", tuples.alias("index", "tuple_text"))
         .withColumn("cells", F.split("tuple_text", ","))
-        .withColumns({name: _quoted_text(name) for name in TUPLE_VALUES.names})
+        .transform(_with_column_texts)
     )
     width = _by_table({table: len(SCHEMAS[table]) for table in CORE_TABLES})
     reason = (

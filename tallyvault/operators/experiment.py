@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyvault.functions.dates import month_label, month_of, txn_month
 from tallyvault.functions.money import wide
 from tallyvault.functions.pairs import major_of, minor_of, pack
-from tallyvault.operators.accounts import Accounts, storage_change
+from tallyvault.operators.accounts import Accounts, balance_by, storage_change
 from tallyvault.operators.calendar_allocation import (
     allocation_shortfall,
     bank_daily_storage,
@@ -92,9 +92,9 @@ def experiment_allocation(ledger: DataFrame, groups: DataFrame) -> DataFrame:
     joiners = members.select(option, since.alias("day"), F.lit(1).alias("customers"))
     # What a member built up before joining arrives in the group's total on the day they join.
     real_time_changes = (
-        accounts.active_days()
-        .join(members, "customer_id")
-        .filter(option == REAL_TIME)
+        accounts.day_flows()
+        .join(members.filter(option == REAL_TIME), "customer_id")
+        .withColumn("balance", balance_by("day"))
         .select(option, F.greatest("day", since).alias("day"), storage_change().alias("storage"))
     )
     changes = joiners.unionByName(real_time_changes, allowMissingColumns=True)
@@ -117,7 +117,10 @@ def experiment_allocation(ledger: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def experiment_outcome(ledger: DataFrame, groups: DataFrame) -> DataFrame:
-    """Per option, the mean change of balance since enrolment, and Welch's t against option 1."""
+    """Per option, the mean change of balance since enrolment, and Welch's t against option 1.
+
+    Only the trial's dates are read, and they are summed by day before the join by customer.
+    """
     enrolled = enrolments(groups)
     trial_start = groups.agg(F.min("assigned_on")).scalar()
     flows = Accounts(ledger.filter(F.col("txn_date") >= trial_start)).day_flows()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyvault.operators import activity_allocation, calendar_allocation
 from tallyvault.plans import sql
 from tallyvault.sources.schemas import FEED
-from tallyvault.sources.tables import read_ledger, read_table, write_table
+from tallyvault.sources.tables import read_ledger, read_table, replace_report
 
 
 def previous_period_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def allocation_comparison(
 ) -> DataFrame:
     """Store the five storage policies side by side per month: the table behind the decision."""
     comparison = calendar_allocation.allocation_comparison(read_ledger(spark, data_dir))
-    return write_table(comparison, out_dir, "allocation_comparison")
+    return replace_report(comparison, out_dir, "allocation_comparison")
 
 
 ALLOCATION_COMPARISON_SQL = "UNION ALL\n".join(

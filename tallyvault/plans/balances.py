@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.operators import activity_balances, calendar_balances, savings
 from tallyvault.plans import sql
-from tallyvault.sources.tables import read_ledger, write_table
+from tallyvault.sources.tables import read_ledger, replace_report
 
 
 def monthly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ def monthly_statements(
     statements = calendar_balances.monthly_statements(read_ledger(spark, data_dir))
     if month:
         statements = statements.filter(F.col("txn_month") == month)
-    return write_table(statements, out_dir, "monthly_statements", partition_by="txn_month")
+    return replace_report(statements, out_dir, "monthly_statements", partition_by="txn_month")
 
 
 MONTHLY_STATEMENTS_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyvault.operators import customers, placement, reallocation
 from tallyvault.plans import sql
-from tallyvault.sources.tables import read_ledger, read_stays, write_table
+from tallyvault.sources.tables import read_ledger, read_stays, replace_report
 
 
 def transactions_with_node(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ FROM placed GROUP BY txn_month, decile
 def customer_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the customer table: one row each, with activity, balance and current node."""
     summary = customers.customer_summary(read_ledger(spark, data_dir), read_stays(spark, data_dir))
-    return write_table(summary, out_dir, "customer_summary")
+    return replace_report(summary, out_dir, "customer_summary")
 
 
 CUSTOMER_SUMMARY_SQL = f"""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyvault.models import idle, peak_storage, region_forecast, segments
 from tallyvault.operators import estimates
-from tallyvault.sources.tables import read_ledger, read_stays, write_table
+from tallyvault.sources.store import Store
+from tallyvault.sources.tables import read_ledger, read_stays
 
 
 def approx_customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +18,9 @@ def approx_active_customers(
 ) -> DataFrame:
     """Store a small sketch per day, and estimate daily and 30-day active customers from those."""
     sketches = estimates.daily_activity_sketches(read_ledger(spark, data_dir))
-    return estimates.active_customers(write_table(sketches, out_dir, "daily_activity_sketches"))
+    with Store(spark, out_dir).commit() as change:
+        stored = change.replace("daily_activity_sketches", sketches)
+    return estimates.active_customers(stored)
 
 
 def approx_reallocation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyvault.operators import experiment
 from tallyvault.plans import sql
 from tallyvault.sources.schemas import ENROLMENTS
-from tallyvault.sources.tables import read_ledger, read_stays, read_table, write_table
+from tallyvault.sources.store import Store
+from tallyvault.sources.tables import read_ledger, read_stays, read_table
+
+DRAWN = "new_experiment_groups"
 
 _ENROLLED = """
 enrolled AS (
@@ -19,11 +22,17 @@ def assign_experiment_groups(
 ) -> DataFrame:
     """Split the customers not yet enrolled at random into three even groups per region.
 
-    The draw is stored as its own table, so existing enrolments stay as they are.
+    The draw is stored as its own table, so existing enrolments stay as they are. A later run on
+    the same ``out_dir`` draws only for customers who have come since, and returns all draws.
     """
-    groups = read_table(spark, data_dir, ENROLMENTS)
-    assigned = experiment.assign_experiment_groups(read_stays(spark, data_dir), groups)
-    return write_table(assigned, out_dir, "new_experiment_groups")
+    store = Store(spark, out_dir)
+    settled = read_table(spark, data_dir, ENROLMENTS).select("customer_id")
+    if store.has(DRAWN):
+        settled = settled.unionByName(store.read(DRAWN).select("customer_id"))
+    with store.commit() as change:
+        stays = read_stays(spark, data_dir)
+        change.append(DRAWN, experiment.assign_experiment_groups(stays, settled))
+    return store.read(DRAWN)
 
 
 def experiment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyvault.session import run_together
 from tallyvault.sources.folders import Scratch, new_folder
 from tallyvault.sources.schemas import CORE_TABLES, DUMP_LINES, SCHEMAS
 from tallyvault.sources.store import Store
-from tallyvault.sources.tables import read_ledger, read_table, write_table, write_tables
+from tallyvault.sources.tables import read_ledger, read_table, replace_report, replace_reports
 
 NODE_RESULTS = (
     nodes.node_count,
@@ -42,7 +42,7 @@ def node_exploration_report(
 ) -> DataFrame:
     """Store the five standard results on nodes, and return them as one row per region."""
     answers = {job.__name__: job(spark, data_dir) for job in NODE_RESULTS}
-    stored = write_tables(spark, answers, out_dir)
+    stored = replace_reports(spark, answers, out_dir)
     region = ["region_id", "region_name"]
     # Stacking and grouping lines the answers up even where the region's name is null.
     stacked = reduce(
@@ -79,7 +79,7 @@ def transaction_report(spark: SparkSession, data_dir: str, out_dir: str | None =
             "monthly_closing_balance": activity_balances.closing_balances(nets),
             "balance_growth_share": activity_balances.growth_share(nets),
         }
-        stored = write_tables(spark, answers, out_dir)
+        stored = replace_reports(spark, answers, out_dir)
     return reduce(DataFrame.unionByName, [_long_form(*answer) for answer in stored.items()])
 
 
@@ -153,7 +153,7 @@ def allocation_report(spark: SparkSession, data_dir: str, out_dir: str | None =
             spark,
             [
                 lambda: scratch.stage(activity_balances.monthly_nets(ledger)),
-                lambda: write_table(
+                lambda: replace_report(
                     activity_balances.running_balance(ledger), out_dir, "running_balance"
                 ),
             ],
@@ -168,7 +168,7 @@ def allocation_report(spark: SparkSession, data_dir: str, out_dir: str | None =
             "running_balance_stats": activity_balances.total_stats(totals),
             "monthly_allocation": stacked.groupBy("txn_month").agg(*options).orderBy("txn_month"),
         }
-        return write_tables(spark, results, out_dir)["monthly_allocation"].orderBy("txn_month")
+        return replace_reports(spark, results, out_dir)["monthly_allocation"].orderBy("txn_month")
 
 
 ALLOCATION_REPORT_SQL = f"""

@@ -16,17 +16,37 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Hash joins replace sort-merge joins once the shuffled build side is known to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Jobs share many steps, and streams repeat theirs; the default of 100 would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For one machine, where tables are a few small files and every file operation starts a process.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Return a session with ``SETTINGS``; sizing is left to ``settings`` or ``spark-submit``."""
-    builder = SparkSession.builder.appName("tallyvault").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallyvault").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=settings or {}).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether a master URL means that everything runs in one process."""
+    return master.partition("[")[0] == "local"
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

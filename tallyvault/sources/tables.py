@@ -47,10 +47,19 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LEDGER)
 
 
-def write_table(
+def create_table(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Store rows as a table that must not exist yet, and return it as stored."""
+    spark, path = rows.sparkSession, table_path(out_dir, name)
+    if Location(spark, path).exists():
+        raise FileExistsError(f"table {name} is already in {out_dir}")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def replace_report(
     rows: DataFrame, out_dir: str | None, name: str, partition_by: str | None = None
 ) -> DataFrame:
-    """Store a result in place of the earlier one of that name, and return it as stored.
+    """Store a report's table in place of its earlier edition, and return it as stored.
 
     With ``partition_by`` there is one folder per value, and only the values in ``rows`` are
     replaced. Without ``out_dir`` the table goes to a new folder on shared storage.
@@ -64,10 +73,10 @@ def write_table(
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def write_tables(
+def replace_reports(
     spark: SparkSession, results: dict[str, DataFrame], out_dir: str | None
 ) -> dict[str, DataFrame]:
-    """``write_table`` for several results, side by side and in one folder."""
+    """``replace_report`` for several results, side by side and in one folder."""
     out_dir = out_dir or new_folder(spark, "results")
-    writes = [partial(write_table, rows, out_dir, name) for name, rows in results.items()]
+    writes = [partial(replace_report, rows, out_dir, name) for name, rows in results.items()]
     return dict(zip(results, run_together(spark, writes)))

@@ -77,7 +77,11 @@ def follow(
             apply(batch, change)
             change.progress[counter] = batch_id
 
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    context, settings = store.spark.sparkContext, dict(STATE_SETTINGS)
+    if is_local(context.master):
+        # Streams never merge small partitions, and each of the default 200 would open a database.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with _defaults(store.spark, settings):
         return (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(apply_once)

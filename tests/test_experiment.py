@@ -10,10 +10,11 @@ from tallyvault.operators.experiment import (
     assign_experiment_groups,
     recommend_allocation_option,
 )
-from tallyvault.sources.schemas import ENROLMENTS
+from tallyvault.plans import experiment
+from tallyvault.sources.schemas import ENROLMENTS, STAYS
 from tallyvault.sources.tables import read_stays, read_table
 from tests.compare import in_order
-from tests.made_up import frame
+from tests.made_up import frame, write_tables
 
 
 def test_the_draw(spark, medium_dir):
@@ -39,6 +40,16 @@ def test_the_draw(spark, medium_dir):
     assert in_order(assign_experiment_groups(stays, groups, seed=1)) != drawn
 
 
+def test_a_later_draw_leaves_the_earlier_one_as_it_is(spark, tmp_path):
+    def draw_for(customers: int):
+        stays = [(customer, 1, 1, "2024-01-01", None) for customer in range(customers)]
+        data_dir = write_tables(tmp_path / str(customers), **{STAYS: stays, ENROLMENTS: []})
+        return in_order(experiment.assign_experiment_groups(spark, data_dir, tmp_path / "out"))
+
+    first, both = draw_for(30), draw_for(45)
+    assert both[:30] == first and len(both) == 45
+
+
 class TestRecommendation:
     @pytest.fixture
     def groups(self, spark):

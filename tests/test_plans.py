@@ -5,6 +5,9 @@ import re
 import pytest
 
 from tallyvault.catalog import JOBS
+from tallyvault.operators.dumps import dump_tuples
+from tallyvault.sources.schemas import DUMP_LINES
+from tallyvault.sources.tables import read_table
 
 
 @pytest.fixture
@@ -64,5 +67,13 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "EqualTo(txn_type,deposit)" in plan_of("avg_customer_deposits")
 
 
+def test_script_parsing_stays_small_enough_for_the_jvm_to_compile(spark, small_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    dump_tuples(read_table(session, small_dir, DUMP_LINES)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_top_customers_are_cut_down_before_the_shuffle_by_month(plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of("top_storage_customers"))

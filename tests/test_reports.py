@@ -67,7 +67,7 @@ def test_a_restart_redoes_only_the_unfinished_results(spark, awkward_dir, tmp_pa
 
 
 def test_from_script_files_to_results_on_the_command_line(spark, tmp_path, capsys):
-    exports, tables, out = (tmp_path / name for name in ("exports", "tables", "out"))
+    exports, out = tmp_path / "exports", tmp_path / "out"
     exports.mkdir()
 
     def total_after(name: str, amount: int) -> int:
@@ -75,6 +75,7 @@ def test_from_script_files_to_results_on_the_command_line(spark, tmp_path, capsy
         (exports / name).write_text(
             f"INSERT INTO customer_transactions\n('1', '2024-01-01', 'deposit', '{amount}');\n"
         )
+        tables = tmp_path / f"tables-{amount}"
         cli.main(["import-scripts", "--input", str(exports), "--output", str(tables)])
         cli.main(["run", "run_all_reports", "--input", str(tables), "--output", str(out)])
         return Store(spark, out).read("txn_type_summary").first().total_amount
@@ -86,6 +87,8 @@ def test_from_script_files_to_results_on_the_command_line(spark, tmp_path, capsy
     cli.main(["run", "daily_balance", "--input", str(out), "--output", str(tmp_path)])
     daily = spark.read.parquet(table_path(tmp_path, "daily_balance"))
     assert daily.agg(F.count("*"), F.min("balance")).first() == (31, 12)
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["run", "daily_balance", "--input", str(out), "--output", str(tmp_path)])
 
 
 def test_the_command_line_lists_jobs_and_explains_a_missing_table(spark, tmp_path, capsys):

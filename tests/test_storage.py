@@ -11,7 +11,7 @@ from tallyvault.sources import store as store_module
 from tallyvault.sources.folders import Scratch, shared_folder
 from tallyvault.sources.schemas import LEDGER, SchemaError
 from tallyvault.sources.store import Store
-from tallyvault.sources.tables import read_ledger, write_table
+from tallyvault.sources.tables import create_table, read_ledger
 from tests.compare import in_order
 
 
@@ -22,7 +22,7 @@ def pairs(spark):
 
 def test_missing_and_mistyped_columns_are_all_named(spark, small_dir, tmp_path):
     ledger = read_ledger(spark, small_dir).drop("txn_type")
-    write_table(ledger.withColumn("txn_amount", F.lit("1")), tmp_path, LEDGER)
+    create_table(ledger.withColumn("txn_amount", F.lit("1")), tmp_path, LEDGER)
     both_faults = "txn_type .* is missing; .*txn_amount is string, not bigint"
     with pytest.raises(SchemaError, match=both_faults):
         loads.ledger_audit(spark, tmp_path)
@@ -30,7 +30,7 @@ def test_missing_and_mistyped_columns_are_all_named(spark, small_dir, tmp_path):
 
 def test_columns_are_matched_by_name_and_extra_ones_ignored(spark, ledger_of, tmp_path):
     ledger = ledger_of([(1, "2024-01-01", "deposit", 2)])
-    write_table(ledger.select(F.lit(0).alias("extra"), *ledger.columns[::-1]), tmp_path, LEDGER)
+    create_table(ledger.select(F.lit(0).alias("extra"), *ledger.columns[::-1]), tmp_path, LEDGER)
     assert read_ledger(spark, tmp_path).collect() == ledger.collect()
 
 
