@@ -1,12 +1,14 @@
 """Reading tables as streams, and applying each micro-batch to a ``Store`` exactly once."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyvault.session import is_local
 from tallyvault.sources.folders import Location
 from tallyvault.sources.schemas import SCHEMAS
 from tallyvault.sources.store import Change, Store
@@ -27,6 +29,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the table's declared schema."""
@@ -81,7 +85,7 @@ def follow(
     if is_local(context.master):
         # Streams never merge small partitions, and each of the default 200 would open a database.
         settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    with _defaults(store.spark, settings):
+    with _STARTING, _defaults(store.spark, settings):
         return (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(apply_once)
