@@ -25,15 +25,17 @@ TUPLE_VALUES = StructType(
     list({field.name: field for table in CORE_TABLES for field in SCHEMAS[table]}.values())
 )
 
-# A script is worked through in blocks of 2**13 line ids.
-BLOCK_BITS = 13
 
+def balanced_block_bits(line_count: int) -> int:
+    """Blocks of about the square root of all lines: then there are about as many blocks, too."""
+    return (line_count.bit_length() + 1) // 2
 
-def tuple_lines(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+
+def tuple_lines(lines: DataFrame, block_bits: int) -> DataFrame:
     """The lines that hold tuples, each with the ``table_name`` of the last header before it.
 
-    One script may be most of the input. So headers are carried forward inside blocks of lines,
-    and from block to block in a summary that has a few rows per block.
+    One script may be most of the input. So headers are carried forward inside blocks of
+    ``2**block_bits`` line ids, and from block to block in a summary with a few rows per block.
     """
     text, header = F.col("line_text"), F.col("header")
     named_table = F.when(text.startswith(HEADER_START), F.regexp_extract(text, HEADER_PATTERN, 1))
@@ -89,7 +91,7 @@ def _with_column_texts(tuples: DataFrame) -> DataFrame:
     )
 
 
-def dump_tuples(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+def dump_tuples(lines: DataFrame, block_bits: int) -> DataFrame:
     """One row per tuple: its values if it is ``loaded``, else its ``tuple_text`` and ``reason``."""
     tuples = F.posexplode(F.regexp_extract_all("line_text", F.lit(TUPLE_PATTERN), 1))
     texts = (

@@ -70,7 +70,7 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 def test_script_parsing_stays_small_enough_for_the_jvm_to_compile(spark, small_dir, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    dump_tuples(read_table(session, small_dir, DUMP_LINES)).explain("codegen")
+    dump_tuples(read_table(session, small_dir, DUMP_LINES), block_bits=8).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8000
 
