@@ -42,9 +42,9 @@ def append_feed(store: Store, feed: DataFrame, existing: DataFrame) -> None:
 
     A store without a ledger starts from ``existing``.
     """
-    fresh = store.unseen(feed, APPENDED_FEED, "txn_id")
+    fresh = store.unseen(feed.distinct(), APPENDED_FEED, "txn_id")
     if store.has(LEDGER) and fresh.isEmpty():
         return
     with store.commit() as change:
-        rows = change.append(APPENDED_FEED, fresh.distinct()).select(SCHEMAS[LEDGER].names)
+        rows = change.append(APPENDED_FEED, fresh).select(SCHEMAS[LEDGER].names)
         change.append(LEDGER, rows if store.has(LEDGER) else existing.unionByName(rows))

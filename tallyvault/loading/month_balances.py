@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyvault.functions.dates import txn_month
 from tallyvault.operators.accounts import Accounts, counted
 from tallyvault.operators.series import repeat_by_month
+from tallyvault.sources.folders import Scratch
 from tallyvault.sources.store import Store
 
 BALANCES = "month_balances"
@@ -40,26 +41,38 @@ def apply_increment(store: Store, feed: DataFrame) -> None:
 
     Only the rows that change are written. Everyone gets a new row only when a new month begins.
     """
-    fresh = store.unseen(counted(feed).drop("net"), APPLIED, "txn_id")
-    last_day = _month_end(fresh, "txn_date")
-    if last_day is None:
-        return
-    ordinal = store.progress(_LAST_DAY)
-    stored_to = date.fromordinal(ordinal) if ordinal > 0 else last_day
-    last_day = max(last_day, stored_to)
-    with store.commit() as change:
-        applied = change.append(APPLIED, fresh.distinct())
-        additions = Accounts(applied, as_of=last_day).all_months().select(*KEYS, "balance")
-        parts = store.read(BALANCES, matching=additions.select(*KEYS))
-        if last_day > stored_to:
-            additions = additions.unionByName(_carried_forward(store, stored_to, last_day))
-        changed = (
-            parts.unionByName(additions, allowMissingColumns=True)
-            .groupBy(*KEYS)
-            .agg(F.sum("balance").alias("balance"), F.max("ledger_balance").alias("ledger_balance"))
+    with Scratch(store.spark) as scratch:
+        complete = counted(feed).drop("net").distinct()
+        fresh = scratch.stage(store.unseen(complete, APPLIED, "txn_id"))
+        last_day = _month_end(fresh, "txn_date")
+        if last_day is None:
+            return
+        ordinal = store.progress(_LAST_DAY)
+        stored_to = date.fromordinal(ordinal) if ordinal > 0 else last_day
+        last_day = max(last_day, stored_to)
+        with store.commit() as change:
+            change.upsert(BALANCES, _changed_rows(store, fresh, stored_to, last_day), KEYS)
+            change.append(APPLIED, fresh.select("txn_id"))
+            change.progress[_LAST_DAY] = last_day.toordinal()
+
+
+def _changed_rows(store: Store, fresh: DataFrame, stored_to: date, last_day: date) -> DataFrame:
+    """Sum the stored rows of the increment's customers with what it adds to each month."""
+    additions = Accounts(fresh, as_of=last_day).all_months().select(*KEYS, "balance")
+    if last_day > stored_to:
+        additions = additions.unionByName(_carried_forward(store, stored_to, last_day))
+    return (
+        store.read(BALANCES, matching=fresh.select("customer_id").distinct())
+        .unionByName(additions.withColumn("is_touched", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*KEYS)
+        .agg(
+            F.sum("balance").alias("balance"),
+            F.max("ledger_balance").alias("ledger_balance"),
+            F.bool_or("is_touched").alias("is_touched"),
         )
-        change.upsert(BALANCES, changed, KEYS)
-        change.progress[_LAST_DAY] = last_day.toordinal()
+        .filter("is_touched")
+        .drop("is_touched")
+    )
 
 
 def _carried_forward(store: Store, stored_to: date, last_day: date) -> DataFrame:

@@ -23,8 +23,8 @@ def merge_moves(store: Store, moves: DataFrame, existing: DataFrame) -> None:
     old history until the single commit, and the new one after it.
     """
     stored = store.has(STAYS)
-    recent = store.read(STAYS) if stored else existing
-    history = store.read_whole(STAYS) if stored else existing
+    recent = store.read_unarchived(STAYS) if stored else existing
+    history = store.read(STAYS) if stored else existing
     fresh = store.unseen(moves, CHECKED_MOVES, "move_id")
     if stored and fresh.isEmpty():
         return

@@ -21,7 +21,7 @@ from tallyvault.functions.money import (
     wide,
 )
 from tallyvault.functions.windows import earlier, per_customer, so_far
-from tallyvault.operators.skew import BUSY_ROWS, broadcast_within, find_busy_accounts
+from tallyvault.operators.skew import BUSY_ROWS, find_busy_accounts
 
 GROWTH_THRESHOLD_PCT = 5
 
@@ -159,7 +159,7 @@ def running_balance(ledger: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     totals = day_totals(busy).select(customer_day, "running_total")
     by_lookup = (
         busy.select(*columns, customer_day)
-        .join(broadcast_within(totals, accounts.day_bound), "customer_day", "left")
+        .join(accounts.as_lookup(totals), "customer_day", "left")
         .drop("customer_day")
     )
     return by_window(ordinary).unionByName(by_lookup)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.stays import NODE, OPEN_END, PLACEMENT, is_open, names_a_node
 from tallyvault.functions.windows import per_customer
+from tallyvault.operators.skew import broadcast_if_small
 
 
 def move_precedence() -> Column:
@@ -36,10 +37,10 @@ def check_moves(moves: DataFrame, stays: DataFrame) -> DataFrame:
     )
     reason = F.when(complete, F.col("reason")).otherwise("incomplete")
     return (
-        moves.select("*", customer_day)
+        moves.distinct()
+        .select("*", customer_day)
         .join(outdated_days, "customer_day", "left")
         .select(*moves.columns, reason.alias("reason"))
-        .distinct()
     )
 
 
@@ -65,13 +66,13 @@ def stays_from_moves(moves: DataFrame) -> DataFrame:
 
 
 def apply_moves(stays: DataFrame, added: DataFrame) -> DataFrame:
-    """Add ``stays_from_moves``, and end their customers' open stays the day before the first."""
+    """Add stored ``stays_from_moves``, and end their customers' open stays before the first."""
     handovers = added.filter("is_first").select(
         "customer_id", F.date_sub("start_date", 1).alias("handover")
     )
     end = F.coalesce(F.when(is_open(), F.col("handover")), "end_date")
     return (
-        stays.join(handovers, "customer_id", "left")
+        stays.join(broadcast_if_small(handovers), "customer_id", "left")
         .select(*PLACEMENT, end.alias("end_date"))
         .unionByName(added.drop("is_first"))
     )

@@ -13,7 +13,7 @@ from tallyvault.functions.windows import per_customer, so_far
 from tallyvault.operators.accounts import Accounts
 from tallyvault.operators.history import node_timeline, stay_months
 from tallyvault.operators.series import daily_levels, span_changes
-from tallyvault.operators.skew import BUSY_ROWS, broadcast_within, find_busy_accounts
+from tallyvault.operators.skew import BUSY_ROWS, find_busy_accounts
 
 
 def transactions_with_node(
@@ -42,7 +42,7 @@ def transactions_with_node(
     ordinary, busy = accounts.split(ledger)
     ordinary_spans, busy_spans = (node_timeline(part, months) for part in accounts.split(stays))
     return attach(ordinary, ordinary_spans.hint("merge")).unionByName(
-        attach(busy, broadcast_within(busy_spans, accounts.day_bound))
+        attach(busy, accounts.as_lookup(busy_spans))
     )
 
 

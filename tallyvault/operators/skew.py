@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyvault.sources.folders import stage
+
 # The most rows of a few fixed-width columns that are ever broadcast by hint: some 50 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -52,6 +54,16 @@ class BusyAccounts:
             busy = customer.isNotNull() & listed
         return rows.filter(~busy), rows.filter(busy)
 
+    def as_lookup(self, per_day: DataFrame) -> DataFrame:
+        """Prepare at most one row per busy account and day for a join with those accounts' rows.
+
+        One stray date can make the bound useless. The rows are then stored and counted, and if
+        they really are too many, Spark can split the skewed partitions of the plain join.
+        """
+        if self.day_bound <= MAX_BROADCAST_ROWS:
+            return F.broadcast(per_day)
+        return broadcast_if_small(stage(per_day))
+
 
 def find_busy_accounts(ledger: DataFrame, busy_rows: int = BUSY_ROWS) -> BusyAccounts:
     """Scan the ledger once for its busiest accounts. The answer picks a route, never a result.

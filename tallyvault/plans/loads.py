@@ -104,7 +104,7 @@ def load_customer_nodes(
     """Append the good staged stays to a stored copy of the history; quarantine the rest."""
     store, staged = Store(spark, out_dir), read_table(spark, data_dir, STAGED_STAYS)
     batches.append_batches(store, STAYS, staged, read_stays(spark, data_dir))
-    return store.read_whole(STAYS)
+    return store.read(STAYS)
 
 
 LOAD_CUSTOMER_NODES_SQL = f"FROM customer_nodes UNION ALL {_good_rows(STAGED_STAYS, STAYS)}"
@@ -170,7 +170,7 @@ def merge_node_moves(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Merge reallocation orders into a stored copy of the history: close open stays, add new."""
     store = Store(spark, out_dir)
     stay_history.merge_moves(store, read_table(spark, data_dir, MOVES), read_stays(spark, data_dir))
-    return store.read_whole(STAYS)
+    return store.read(STAYS)
 
 
 MERGE_NODE_MOVES_SQL = f"""

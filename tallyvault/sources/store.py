@@ -25,7 +25,7 @@ MAX_UPSERT_FOLDERS = 8
 
 
 def archive_of(table: str) -> str:
-    """The name under which a table's final rows are stored."""
+    """The name for a table's final rows, which are read with it but left out of its rewrites."""
     return f"{table}_archive"
 
 
@@ -64,6 +64,11 @@ class Store:
         ``matching`` keeps the rows that agree with one of its rows in all its columns. For an
         upserted table these must be key columns, and only the matching rows are shuffled.
         """
+        rows, archive = self.read_unarchived(table, matching), archive_of(table)
+        return rows.unionByName(self.read(archive, matching)) if self.has(archive) else rows
+
+    def read_unarchived(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+        """As ``read``, without the rows that a job has moved to the table's archive."""
         entry = self._state["tables"][table]
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
         folders = self.folders(table)
@@ -85,11 +90,6 @@ class Store:
             .drop("_version", "_age")
         )
 
-    def read_whole(self, table: str) -> DataFrame:
-        """The table with its archive, where a job keeps the rows that it never has to rewrite."""
-        rows, archive = self.read(table), archive_of(table)
-        return rows.unionByName(self.read(archive)) if self.has(archive) else rows
-
     def unseen(self, rows: DataFrame, table: str, key: str) -> DataFrame:
         """The rows whose ``key`` is not yet in the table, which need not exist."""
         return rows.join(self.read(table), key, "left_anti") if self.has(table) else rows

@@ -16,16 +16,16 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, from Parquet or from the output folder of a load.
+    """Read a table with its declared schema, from a load's store or else from plain Parquet.
 
     The stored schema is checked first. Forcing the declared one on the reader would turn a
     missing column into nulls, and report a mistyped one only deep inside a task.
     """
-    path = table_path(data_dir, name)
-    if Location(spark, path).exists():
+    store, path = Store(spark, data_dir), table_path(data_dir, name)
+    if store.has(name):
+        rows = store.read(name)
+    elif Location(spark, path).exists():
         rows = spark.read.parquet(path)
-    elif (store := Store(spark, data_dir)).has(name):
-        rows = store.read_whole(name)
     else:
         raise FileNotFoundError(f"table {name} is not in {data_dir}")
     require_schema(name, rows.schema)

@@ -1,5 +1,9 @@
 """The transaction feed, which delivers at least once and in any order."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +23,15 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     A copy may come at any distance, so there is no watermark and no id is forgotten. The state is
     one key per transaction, spread evenly by id and kept on disk.
     """
-    return feed.dropDuplicates(["txn_id"])
+
+    # A stream's dropDuplicates combines nothing before its shuffle, so a source that is stuck on
+    # one message would flood one task. Being local, this needs no package on the executors.
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["txn_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return feed.mapInArrow(without_nearby_copies, feed.schema).dropDuplicates(["txn_id"])
 
 
 def counted_feed(feed: DataFrame) -> DataFrame:

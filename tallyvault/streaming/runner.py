@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyvault.session import is_local
-from tallyvault.sources.folders import Location
 from tallyvault.sources.schemas import SCHEMAS
 from tallyvault.sources.store import Change, Store
 from tallyvault.sources.tables import read_table, table_path
@@ -48,7 +47,7 @@ def replay(store: Store, data_dir: str, table: str, batches: int = REPLAY_BATCHE
     if not store.has(inbox):
         rows, folder = read_table(store.spark, data_dir, table), table_path(data_dir, table)
         files = len(rows.inputFiles())
-        if files >= max(batches, 2) and Location(store.spark, folder).exists():
+        if files >= max(batches, 2) and not Store(store.spark, data_dir).has(table):
             return watch(store.spark, folder, table, math.ceil(files / batches))
         with store.commit() as change:
             change.replace(inbox, rows, maxRecordsPerFile=math.ceil(rows.count() / batches))

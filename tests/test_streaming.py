@@ -8,6 +8,7 @@ from tallyvault.sources.schemas import FEED, LEDGER
 from tallyvault.sources.store import Store, quarantine_of
 from tallyvault.sources.tables import read_table
 from tallyvault.streaming import customers, overdrafts, trailing_average
+from tallyvault.streaming.feed import LANDED, start_landing
 from tallyvault.streaming.runner import STATE_SETTINGS, replay, watch
 from tests.compare import assert_matches_sql, in_order
 from tests.made_up import arrow_table, awkward_tables
@@ -41,6 +42,16 @@ def test_each_rejected_transaction_is_quarantined_once(spark, awkward_dir, tmp_p
         assert row.reason == "; ".join(f"{name}: null" for name in missing)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    stuck, other = ((n, "2024-02-01", 1, "2024-02-01", "deposit", 5) for n in (1, 2))
+    deliver(tmp_path / "inbox", FEED, [stuck] * 30_000 + [other])
+    store = Store(spark, tmp_path / "out")
+    query = start_landing(watch(spark, str(tmp_path / "inbox"), FEED), store)
+    query.awaitTermination()
+    assert in_order(store.read(LANDED).select("txn_id")) == [(1,), (2,)]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_table_of_many_files_is_streamed_in_place(spark, tmp_path):
     rows, data_dir = awkward_tables(seed=3)[LEDGER], tmp_path / "tables"
     for part in range(6):
