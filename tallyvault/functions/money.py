@@ -12,6 +12,9 @@ CREDIT_TYPES = (DEPOSIT,)
 DEBIT_TYPES = ("purchase", "withdrawal")
 KNOWN_TYPES = CREDIT_TYPES + DEBIT_TYPES
 
+# A single transaction of this size or more is taken for a keying error.
+IMPLAUSIBLE_AMOUNT = 1_000_000_000
+
 # The interest terms: 6% a year, and a year of 365 days even when it is a leap year.
 ANNUAL_RATE = 0.06
 DAYS_PER_YEAR = 365

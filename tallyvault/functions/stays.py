@@ -30,8 +30,3 @@ def stay_length() -> Column:
 def end_or_open() -> Column:
     """``end_date``, with a missing one read as ``OPEN_END``."""
     return F.coalesce("end_date", F.lit(OPEN_END))
-
-
-def names_a_node() -> Column:
-    """Whether a row has both a region and a node id."""
-    return F.col("region_id").isNotNull() & F.col("node_id").isNotNull()

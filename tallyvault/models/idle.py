@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import month_of
-from tallyvault.models.outlook import month_activity, monthly_outlook
+from tallyvault.models.outlook import missed_transactions, month_activity, monthly_outlook
 from tallyvault.operators.accounts import Accounts
 from tallyvault.sources.folders import stage
 
@@ -18,14 +18,10 @@ _STEPS_PER_E = 5
 
 
 def _features() -> list[Column]:
-    age, quiet, pace = (F.col(name) for name in _INPUTS)
-    missed_transactions = pace * quiet
     return [
-        F.log(age),
-        F.log(quiet),
-        F.log(pace),
-        F.log1p(missed_transactions),
-        F.least(missed_transactions, F.lit(6.0)),
+        *[F.log(name) for name in _INPUTS],
+        F.log1p(missed_transactions()),
+        F.least(missed_transactions(), F.lit(6.0)),
         _chance_of_a_blank_month(),
     ]
 

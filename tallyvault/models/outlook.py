@@ -21,6 +21,11 @@ def month_activity() -> list[Column]:
     ]
 
 
+def missed_transactions() -> Column:
+    """On ``monthly_outlook``: what the usual pace would have brought in the days of silence."""
+    return F.col("pace") * (F.col("quiet") - 1)
+
+
 def monthly_outlook(
     accounts: Accounts,
     active_months: DataFrame,
@@ -30,7 +35,7 @@ def monthly_outlook(
     """One row per customer and ``month`` after their first, up to the ledger's last.
 
     These columns come from earlier months only: ``age`` and ``quiet`` (days since the first and
-    the latest transaction), ``pace`` (transactions a day while active) and the summed ``totals``.
+    the latest transaction), ``pace`` (transactions a day while active, up to 1) and ``totals``.
     ``was_idle`` and the ``outcomes``, null in an idle month, come from the month itself.
     ``is_latest`` marks the ledger's last month, which models predict and never learn from.
     """
@@ -53,7 +58,7 @@ def monthly_outlook(
         (month == latest).alias("is_latest"),
         F.datediff(month, "first_seen").alias("age"),
         F.datediff(month, "last_seen").alias("quiet"),
-        (F.col("txn_count") / active_days).alias("pace"),
+        F.least(F.col("txn_count") / active_days, F.lit(1.0)).alias("pace"),
         *totals,
         (~month.eqNullSafe(F.col("next_active"))).alias("was_idle"),
         *[F.when(month == F.col("next_active"), F.col(name)).alias(name) for name in outcomes],

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import month_of
-from tallyvault.functions.money import floor_at_zero
-from tallyvault.models.outlook import month_activity, monthly_outlook
-from tallyvault.operators.accounts import Accounts
+from tallyvault.functions.money import IMPLAUSIBLE_AMOUNT, floor_at_zero
+from tallyvault.models.outlook import missed_transactions, month_activity, monthly_outlook
+from tallyvault.operators.accounts import Accounts, balance_by
 from tallyvault.operators.ranking import rank_percentiles
 from tallyvault.sources.folders import stage
 
@@ -42,26 +42,34 @@ def _customer_class() -> Column:
     def level(value: Column, limits: Sequence[int]) -> Column:
         return sum((value >= limit).cast("int") for limit in limits)
 
-    overdue = level(F.col("pace") * F.col("quiet"), _MISSED_LIMITS)
+    overdue = level(missed_transactions(), _MISSED_LIMITS)
     return overdue * (len(_AGE_LIMITS) + 1) + level(F.col("age"), _AGE_LIMITS)
 
 
 def peak_outlook(ledger: DataFrame) -> DataFrame:
     """``monthly_outlook`` with the ``opening`` balance, earlier ``inflow`` and the ``peak``.
 
-    Inflow sums days' positive nets, so a keying error that is taken back the same day adds none.
+    Inflow sums the positive nets of days. Keying errors are left out of it, even ones that were
+    never taken back, because they say nothing about the months to come.
     """
     accounts = Accounts(ledger)
     balance, net = F.col("balance"), F.col("net")
+    plausible_net = F.sum(F.when(F.abs(net) < IMPLAUSIBLE_AMOUNT, net).otherwise(0))
     # The balance before a posting lasted into the month, unless the posting is on its first day.
     carried_in = F.when(F.dayofmonth("day") > 1, balance - net)
     months = (
-        accounts.active_days()
+        accounts.postings.groupBy("customer_id", "day")
+        .agg(
+            F.count("*").alias("txn_count"),
+            F.sum(net).alias("net"),
+            floor_at_zero(plausible_net).alias("inflow"),
+        )
+        .withColumn("balance", balance_by("day"))
         .groupBy("customer_id", month_of("day").alias("month"))
         .agg(
             *month_activity(),
             F.sum(net).alias("opening"),
-            F.sum(floor_at_zero(net)).alias("inflow"),
+            F.sum("inflow").alias("inflow"),
             F.max(F.greatest(balance, carried_in)).alias("peak"),
         )
     )

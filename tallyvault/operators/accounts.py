@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import days_inclusive, month_of
 from tallyvault.functions.money import DEPOSIT, floor_at_zero, signed_by_credit_list
+from tallyvault.functions.nulls import all_present
 from tallyvault.functions.windows import per_customer, so_far
 from tallyvault.operators.series import fill_months, repeat_by_month
 
@@ -20,9 +21,7 @@ FLOWS = ("net", "deposits", "txn_count")
 
 def counted(transactions: DataFrame) -> DataFrame:
     """The complete transactions, with their signed amount as ``net``: only deposits add."""
-    for name in REQUIRED:
-        transactions = transactions.filter(F.col(name).isNotNull())
-    return transactions.withColumn("net", signed_by_credit_list())
+    return transactions.filter(all_present(*REQUIRED)).withColumn("net", signed_by_credit_list())
 
 
 def balance_by(period: str) -> Column:

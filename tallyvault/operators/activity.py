@@ -15,6 +15,7 @@ from tallyvault.functions.money import (
     signed_by_debit_list,
     wide,
 )
+from tallyvault.functions.nulls import all_present
 from tallyvault.functions.windows import per_customer
 from tallyvault.operators.ranking import rank_percentiles
 from tallyvault.operators.series import fill_months
@@ -39,7 +40,8 @@ def txn_type_unique_customers(ledger: DataFrame) -> DataFrame:
 
 def amount_percentiles(ledger: DataFrame) -> DataFrame:
     """Per type, the exact percent-rank percentiles of the amounts."""
-    per_type = rank_percentiles(ledger.dropna(subset="txn_amount"), ["txn_type"], "txn_amount")
+    amounts = ledger.filter(all_present("txn_amount"))
+    per_type = rank_percentiles(amounts, ["txn_type"], "txn_amount")
     return per_type.withColumnRenamed("row_count", "txn_count")
 
 
@@ -96,7 +98,7 @@ def customer_base_growth(ledger: DataFrame) -> DataFrame:
     """Per calendar month, the active customers as new, retained or returning, and the lapsed."""
     last_active = F.col("last_active")
     counts = (
-        ledger.dropna(subset=["customer_id", "txn_date"])
+        ledger.filter(all_present("customer_id", "txn_date"))
         .select("customer_id", month_of("txn_date").alias("month"))
         .distinct()
         .withColumn("last_active", F.lag("month").over(per_customer("month")))

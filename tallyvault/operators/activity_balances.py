@@ -20,6 +20,7 @@ from tallyvault.functions.money import (
     signed_by_debit_list,
     wide,
 )
+from tallyvault.functions.nulls import all_present
 from tallyvault.functions.windows import earlier, per_customer, so_far
 from tallyvault.operators.skew import BUSY_ROWS, find_busy_accounts
 
@@ -123,7 +124,7 @@ def growth_share(nets: DataFrame, threshold_pct: float = GROWTH_THRESHOLD_PCT) -
     change = F.col("closing_balance") - previous
     outward_change = F.when(previous > 0, change).when(previous < 0, -change)
     return share_of_customers(
-        _with_closing(nets.dropna(subset="customer_id")),
+        _with_closing(nets.filter(all_present("customer_id"))),
         outward_change * whole >= F.abs(previous) * parts,
     )
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.functions.money import KNOWN_TYPES
-from tallyvault.functions.stays import end_or_open, names_a_node
+from tallyvault.functions.nulls import all_present
+from tallyvault.functions.stays import PLACEMENT, end_or_open
 from tallyvault.functions.windows import earlier, per_customer
 from tallyvault.operators.skew import broadcast_within
 from tallyvault.sources.schemas import LEDGER, SCHEMAS, STAYS
@@ -64,7 +65,7 @@ def stay_history_audit(stays: DataFrame, regions: DataFrame) -> DataFrame:
     repeated, overlapping or after a gap.
     """
     start = F.col("start_date")
-    complete = F.col("customer_id").isNotNull() & names_a_node() & start.isNotNull()
+    complete = all_present(*PLACEMENT)
     sound = complete & (end_or_open() >= start)
     row_findings = {
         "null_field": _copies_if(~complete),

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import txn_month
 from tallyvault.functions.money import floor_at_zero, quotient, signed_by_credit_list
+from tallyvault.functions.nulls import all_present
 from tallyvault.functions.pairs import node_columns, packed_node
 from tallyvault.functions.stays import is_open
-from tallyvault.operators.accounts import Accounts
+from tallyvault.operators.accounts import REQUIRED, Accounts
 from tallyvault.operators.ranking import ranked_values
 
 TOP_CUSTOMERS = 10
@@ -18,10 +19,10 @@ DECILES = 10
 
 def customer_summary(ledger: DataFrame, stays: DataFrame) -> DataFrame:
     """One row per customer in either table: activity, balance, nodes used and the current node."""
-    counts = F.col("txn_date").isNotNull() & F.col("txn_amount").isNotNull()
+    counts = all_present(*REQUIRED)
     counted_date = F.when(counts, F.col("txn_date"))
     money = (
-        ledger.dropna(subset="customer_id")
+        ledger.filter(all_present("customer_id"))
         .groupBy("customer_id")
         .agg(
             F.count(counted_date).alias("txn_count"),
@@ -32,7 +33,7 @@ def customer_summary(ledger: DataFrame, stays: DataFrame) -> DataFrame:
     )
     is_current = F.col("open_since").isNotNull() & F.col("node").isNotNull()
     places = (
-        stays.dropna(subset="customer_id")
+        stays.filter(all_present("customer_id"))
         .groupBy("customer_id", packed_node().alias("node"))
         .agg(
             F.count("*").alias("stays"),

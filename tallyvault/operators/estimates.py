@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import txn_month
+from tallyvault.functions.nulls import all_present
 from tallyvault.operators.accounts import Accounts
 from tallyvault.operators.calendar_balances import WINDOW_DAYS
 from tallyvault.operators.nodes import closed_stays
@@ -29,7 +30,7 @@ def _estimate(sketches: Column) -> Column:
 def approx_customers_by_region(stays: DataFrame) -> DataFrame:
     """Stays and estimated distinct customers per region, and for the bank under a null region."""
     per_region = (
-        stays.dropna(subset=["customer_id", "region_id"])
+        stays.filter(all_present("customer_id", "region_id"))
         .groupBy("region_id")
         .agg(F.count("*").alias("stay_count"), _customer_sketch())
     )
@@ -45,7 +46,7 @@ def approx_customers_by_region(stays: DataFrame) -> DataFrame:
 def daily_activity_sketches(ledger: DataFrame) -> DataFrame:
     """Per ``txn_date``, its ``txn_count`` and a sketch of its ``customers`` that can be merged."""
     return (
-        ledger.dropna(subset=["customer_id", "txn_date"])
+        ledger.filter(all_present("customer_id", "txn_date"))
         .groupBy("txn_date")
         .agg(F.count("*").alias("txn_count"), _customer_sketch())
     )
@@ -76,7 +77,7 @@ def approx_reallocation_percentiles(stays: DataFrame) -> DataFrame:
     """Estimated median, 80th and 95th percentile of stay length per region."""
     shares = list(PERCENTILES.values())
     return (
-        closed_stays(stays.dropna(subset=["region_id", "start_date"]))
+        closed_stays(stays.filter(all_present("region_id", "start_date")))
         .groupBy("region_id")
         .agg(
             F.count("*").alias("stay_count"),

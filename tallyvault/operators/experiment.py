@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import month_label, month_of, txn_month
 from tallyvault.functions.money import wide
+from tallyvault.functions.nulls import all_present
 from tallyvault.functions.pairs import major_of, minor_of, pack
 from tallyvault.operators.accounts import Accounts, balance_by, storage_change
 from tallyvault.operators.calendar_allocation import (
@@ -37,7 +38,7 @@ def enrolments(groups: DataFrame) -> DataFrame:
     """Each customer's enrolment: the earliest valid one, and the lowest option on that day."""
     first = F.min(pack(F.unix_date("assigned_on"), F.col("option_no")))
     return (
-        groups.dropna(subset=["customer_id", "assigned_on"])
+        groups.filter(all_present("customer_id", "assigned_on"))
         .filter(F.col("option_no").isin(*OPTION_NAMES))
         .groupBy("customer_id")
         .agg(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import month_of
+from tallyvault.functions.nulls import all_present
 from tallyvault.functions.pairs import minor_of, pack, packed_node
 from tallyvault.functions.stays import NODE, OPEN_END, PLACEMENT, end_or_open, is_open
 from tallyvault.functions.windows import earlier, so_far
@@ -19,7 +20,7 @@ _MAX_MONTH_DAYS = 31
 def usable_stays(stays: DataFrame) -> DataFrame:
     """The complete stays that cover at least one day, with a missing end read as ``OPEN_END``."""
     return (
-        stays.dropna(subset=PLACEMENT)
+        stays.filter(all_present(*PLACEMENT))
         .select(*PLACEMENT, end_or_open().alias("end_date"))
         .filter(F.col("end_date") >= F.col("start_date"))
     )
@@ -76,7 +77,7 @@ def node_daily_customers(stays: DataFrame) -> DataFrame:
 def arrivals(stays: DataFrame) -> DataFrame:
     """The packed ``node`` that a customer went to on each start date: the greatest, if several."""
     return (
-        stays.dropna(subset=PLACEMENT)
+        stays.filter(all_present(*PLACEMENT))
         .groupBy("customer_id", "start_date")
         .agg(F.max(packed_node()).alias("node"))
     )
@@ -86,7 +87,7 @@ def home_regions(stays: DataFrame) -> DataFrame:
     """Each customer's region: that of their latest stay, and the greatest among equally late."""
     latest = F.max(pack(F.unix_date("start_date"), F.col("region_id")))
     return (
-        stays.dropna(subset=["customer_id", "region_id", "start_date"])
+        stays.filter(all_present("customer_id", "region_id", "start_date"))
         .groupBy("customer_id")
         .agg(minor_of(latest).alias("region_id"))
     )

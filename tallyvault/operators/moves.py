@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyvault.functions.stays import NODE, OPEN_END, PLACEMENT, is_open, names_a_node
+from tallyvault.functions.nulls import all_present
+from tallyvault.functions.stays import NODE, OPEN_END, PLACEMENT, is_open
 from tallyvault.functions.windows import per_customer
 from tallyvault.operators.skew import broadcast_if_small
 
@@ -16,7 +17,7 @@ def move_precedence() -> Column:
 def current_nodes(moves: DataFrame) -> DataFrame:
     """Each customer's node by the complete moves, in any order. Works on a stream too."""
     return (
-        moves.dropna(subset=PLACEMENT)
+        moves.filter(all_present(*PLACEMENT))
         .groupBy("customer_id")
         .agg(F.max(move_precedence()).alias("move"))
         .select("customer_id", "move.region_id", "move.node_id", "move.start_date", "move.move_id")
@@ -25,7 +26,6 @@ def current_nodes(moves: DataFrame) -> DataFrame:
 
 def check_moves(moves: DataFrame, stays: DataFrame) -> DataFrame:
     """Each move once, with a ``reason`` if it is incomplete or not after the customer's stays."""
-    complete = F.col("customer_id").isNotNull() & names_a_node() & F.col("start_date").isNotNull()
     customer_day = F.struct("customer_id", "start_date").alias("customer_day")
     # Judging customer-days, not moves, keeps one customer's many moves out of the join by customer.
     outdated_days = (
@@ -35,7 +35,7 @@ def check_moves(moves: DataFrame, stays: DataFrame) -> DataFrame:
         .filter(F.col("start_date") <= F.col("latest"))
         .select(customer_day, F.lit("outdated").alias("reason"))
     )
-    reason = F.when(complete, F.col("reason")).otherwise("incomplete")
+    reason = F.when(all_present(*PLACEMENT), F.col("reason")).otherwise("incomplete")
     return (
         moves.distinct()
         .select("*", customer_day)

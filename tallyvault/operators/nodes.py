@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.functions.money import ratio
-from tallyvault.functions.stays import NODE, is_open, names_a_node, stay_length
+from tallyvault.functions.nulls import all_present
+from tallyvault.functions.stays import NODE, is_open, stay_length
 from tallyvault.operators.history import merged_node_stays
 from tallyvault.operators.ranking import PERCENTILES, percent_rank, rank_percentiles, ranked_values
 from tallyvault.operators.skew import broadcast_if_small
@@ -118,7 +119,7 @@ def node_network_summary(stays: DataFrame) -> DataFrame:
     )
     network = per_node.agg(
         F.count_distinct("region_id").alias("regions"),
-        F.count_if(names_a_node()).alias("nodes"),
+        F.count_if(all_present(*NODE)).alias("nodes"),
         F.zeroifnull(F.sum("closed")).alias("closed_stays"),
         ratio(F.sum("days"), F.sum("measured"), 2).alias("mean_days"),
     )

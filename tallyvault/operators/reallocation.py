@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import month_label, month_of
 from tallyvault.functions.money import floor_at_zero, wide
+from tallyvault.functions.nulls import all_present
 from tallyvault.functions.pairs import major_of, node_columns, packed_node
 from tallyvault.functions.stays import PLACEMENT
 from tallyvault.functions.windows import earlier, per_customer
@@ -25,7 +26,7 @@ def reallocation_data_moved(stays: DataFrame, ledger: DataFrame) -> DataFrame:
     A move carries the customer's storage of the evening before. Stays and postings are reduced to
     one row per customer and day together, so one window yields both the origin and that storage.
     """
-    placed = stays.dropna(subset=PLACEMENT).select(
+    placed = stays.filter(all_present(*PLACEMENT)).select(
         "customer_id", F.col("start_date").alias("day"), packed_node().alias("node")
     )
     before = earlier(per_customer("day"))

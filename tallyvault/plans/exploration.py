@@ -11,11 +11,13 @@ from tallyvault.functions.dates import month_label, month_of, txn_month
 from tallyvault.functions.money import (
     DEBIT_TYPES,
     DEPOSIT,
+    IMPLAUSIBLE_AMOUNT,
     floor_at_zero,
     ratio,
     signed_by_credit_list,
     signed_by_debit_list,
 )
+from tallyvault.functions.nulls import all_present
 from tallyvault.functions.stays import NODE, is_open, stay_length
 from tallyvault.functions.windows import per_customer
 from tallyvault.operators.accounts import Accounts
@@ -25,9 +27,7 @@ from tallyvault.operators.skew import broadcast_if_small
 from tallyvault.plans import sql
 from tallyvault.sources.tables import read_ledger, read_regions, read_stays
 
-# Amounts are large from the first figure on, and taken for keying errors from the second.
 LARGE_AMOUNT = 1_000
-IMPLAUSIBLE_AMOUNT = 1_000_000_000
 
 
 # Whole tables
@@ -255,7 +255,7 @@ FROM closed GROUP BY ALL
 
 def busiest_node_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, the most stays that any one of its nodes has had."""
-    per_node = stays_per_node(spark, data_dir).dropna(subset="node_id")
+    per_node = stays_per_node(spark, data_dir).filter(all_present("node_id"))
     return per_node.groupBy("region_id").agg(F.max("stay_count").alias("most_stays"))
 
 
@@ -647,7 +647,7 @@ WHERE customer_id IS NOT NULL AND txn_date IS NOT NULL
 def daily_volume_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's transactions, and the change from the active day before; 0 on the first."""
     previous = F.expr("lag(txn_count, 1, txn_count)").over(Window.orderBy("txn_date"))
-    days = _day_counts(read_ledger(spark, data_dir).dropna(subset="txn_date"))
+    days = _day_counts(read_ledger(spark, data_dir).filter(all_present("txn_date")))
     return days.withColumn("change", F.col("txn_count") - previous)
 
 

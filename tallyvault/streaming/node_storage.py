@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyvault.functions.money import floor_at_zero
+from tallyvault.functions.nulls import all_present
 from tallyvault.functions.stays import NODE, PLACEMENT
 from tallyvault.operators.accounts import Accounts
 from tallyvault.operators.moves import move_precedence
@@ -45,7 +46,7 @@ def start_node_storage(
 
 
 def _events(amounts: DataFrame, moves: DataFrame) -> DataFrame:
-    placements = moves.dropna(subset=PLACEMENT).select(
+    placements = moves.filter(all_present(*PLACEMENT)).select(
         "customer_id", move_precedence().alias("placement")
     )
     return amounts.unionByName(placements, allowMissingColumns=True)
@@ -59,7 +60,7 @@ def _combine(events: DataFrame) -> DataFrame:
 
 
 def _loads(positions: DataFrame, sign: int) -> DataFrame:
-    return positions.dropna(subset="balance").select(
+    return positions.filter(all_present("balance")).select(
         *[F.col("placement")[name].alias(name) for name in NODE],
         F.lit(sign).alias("customers"),
         (floor_at_zero(F.col("balance")) * sign).alias("data_needed"),

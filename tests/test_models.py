@@ -1,7 +1,7 @@
 """Models beat their baselines on held-out days, and never see those days."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -53,6 +53,14 @@ def test_reserves_cover_nine_peaks_in_ten_at_a_low_cost(ledger):
     assert loss(result.reserved_storage) <= 0.6 * loss(result.last_storage)
 
 
+def test_a_very_busy_account_is_not_taken_for_an_overdue_one(ledger, ledger_of):
+    days = dates(last_day(ledger) - timedelta(200), last_day(ledger))
+    with_shop = ledger.unionByName(ledger_of([(-1, day, "deposit", 100) for day in days] * 50))
+    shop = predict_customer_peak_storage(with_shop).filter("customer_id = -1").first()
+    climb = shop.actual_peak - shop.last_storage
+    assert 0.7 * climb < shop.reserved_storage - shop.last_storage < 2 * climb
+
+
 @pytest.mark.parametrize("predict", [predict_idle_customers, predict_customer_peak_storage])
 def test_predictions_ignore_the_predicted_month(ledger, predict):
     changed, silent = tampered(ledger, last_day(ledger).replace(day=1))
@@ -76,6 +84,16 @@ def test_forecast_beats_standing_still_and_ignores_the_forecast_days(spark, medi
     assert in_order(again) == in_order([(*row[:2], row[3]) for row in result])
 
 
+def test_an_old_keying_error_sets_no_expectation(ledger_of, stays_of):
+    days = dates(date(2024, 1, 1), date(2024, 6, 30))
+    error = (1, "2024-03-10", "deposit", 2_000_000_000)
+    ledger = ledger_of([(1, day, "deposit", 10) for day in days] + [error])
+    reserve = predict_customer_peak_storage(ledger).first()
+    assert abs(reserve.reserved_storage - reserve.actual_peak) < 100
+    forecasts = forecast_region_storage(ledger, stays_of([])).collect()
+    assert all(abs(row.forecast_storage - row.actual_storage) < 1 for row in forecasts)
+
+
 def test_observed_columns_are_exact(spark, awkward_dir):
     ledger, stays = read_ledger(spark, awkward_dir), read_stays(spark, awkward_dir)
     rows = ledger.dropna(subset=["customer_id", "txn_date", "txn_amount"]).collect()
