@@ -19,20 +19,19 @@ KEYS = ("customer_id", "month")
 _LAST_DAY = "month_balances_last_day"
 
 
-def _month_end(rows: DataFrame, day: str) -> date | None:
-    return rows.agg(F.last_day(F.max(day))).first()[0]
+def _month_end(transactions: DataFrame) -> date | None:
+    return transactions.agg(F.last_day(F.max("txn_date"))).first()[0]
 
 
 def store_ledger_balances(store: Store, ledger: DataFrame) -> None:
     """Start the table from the ledger alone, unless the store has it already."""
     if store.has(BALANCES):
         return
-    months = Accounts(ledger).all_months()
+    last_day = _month_end(counted(ledger))
+    months = Accounts(ledger, as_of=last_day).all_months().select(*KEYS, "balance")
     with store.commit() as change:
-        stored = change.replace(
-            BALANCES, months.select(*KEYS, "balance", F.col("balance").alias("ledger_balance"))
-        )
-        if last_day := _month_end(stored, "month"):
+        change.replace(BALANCES, months.withColumn("ledger_balance", F.col("balance")))
+        if last_day:
             change.progress[_LAST_DAY] = last_day.toordinal()
 
 
@@ -44,7 +43,7 @@ def apply_increment(store: Store, feed: DataFrame) -> None:
     with Scratch(store.spark) as scratch:
         complete = counted(feed).drop("net").distinct()
         fresh = scratch.stage(store.unseen(complete, APPLIED, "txn_id"))
-        last_day = _month_end(fresh, "txn_date")
+        last_day = _month_end(fresh)
         if last_day is None:
             return
         ordinal = store.progress(_LAST_DAY)

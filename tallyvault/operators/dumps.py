@@ -15,6 +15,7 @@ from tallyvault.functions.windows import so_far
 from tallyvault.operators.conform import check_rows
 from tallyvault.sources.schemas import CORE_TABLES, SCHEMAS
 
+# The layout: a header and its table, an innermost group, and a group's values with a final comma.
 HEADER_START = "INSERT INTO "
 HEADER_PATTERN = r"^INSERT INTO +([^\s(]*)"
 TUPLE_PATTERN = r"\(([^()]*)\)"

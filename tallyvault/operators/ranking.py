@@ -51,7 +51,7 @@ def running_sums(
     within = Window.partitionBy("_slice").orderBy(*order)
     return (
         banded.select("*", slice_id)
-        .join(offsets.select("*", slice_id).drop(*totals.columns), "_slice")
+        .join(offsets.select("*", slice_id).drop(*totals.columns), "_slice", "left")
         .withColumns(
             {
                 f"{name}_before": F.col(f"{name}_before") + _sum_before(name, within)

@@ -20,6 +20,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 BUSY_ROWS = 20_000
 MAX_BUSY_ACCOUNTS = 1_000
 
+# The ids that one sketch tracks, and the tasks over which merging the sketches is spread.
 _TRACKED_ACCOUNTS = 6_000
 _SKETCH_LANES = 128
 

@@ -32,6 +32,10 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path)]
 
+    def set_modified(self, epoch_millis: int) -> None:
+        """Set the time of the last change, where the file system allows it."""
+        self._files.setTimes(self._hadoop_path, epoch_millis, -1)
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._hadoop_path)

@@ -9,7 +9,7 @@ from tallyvault.sources.store import Store, quarantine_of
 from tallyvault.sources.tables import read_table
 from tallyvault.streaming import customers, overdrafts, trailing_average
 from tallyvault.streaming.feed import LANDED, start_landing
-from tallyvault.streaming.runner import STATE_SETTINGS, replay, watch
+from tallyvault.streaming.runner import STATE_SETTINGS, follow, replay, watch
 from tests.compare import assert_matches_sql, in_order
 from tests.made_up import arrow_table, awkward_tables
 from tests.stops import stopped_at
@@ -52,6 +52,23 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_rows(spark, awkward_dir, tmp_path):
+    store = Store(spark, tmp_path)
+    with store.commit() as change:
+        change.progress["landing_batch"] = 2
+    with pytest.raises(Exception, match="checkpoint of landing is older"):
+        start_landing(replay(store, awkward_dir, FEED), store).awaitTermination()
+
+
+def test_a_single_file_is_replayed_in_its_own_order(spark, awkward_dir, tmp_path):
+    store, batches = Store(spark, tmp_path / "with space"), []
+    feed = replay(store, awkward_dir, FEED, batches=4)
+    query = follow(feed, store, "listing", lambda batch, _: batches.append(batch.collect()))
+    query.awaitTermination()
+    assert len(batches) == 4
+    assert sum(batches, []) == read_table(spark, awkward_dir, FEED).collect()
+
+
 def test_a_table_of_many_files_is_streamed_in_place(spark, tmp_path):
     rows, data_dir = awkward_tables(seed=3)[LEDGER], tmp_path / "tables"
     for part in range(6):
