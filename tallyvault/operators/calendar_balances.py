@@ -72,6 +72,7 @@ def rolling_average_balance(
         )
     )
     by_day = per_customer("day")
+    # The days are shuffled before they become two bends each, which halves the shuffle.
     lines = (
         accounts.day_flows()
         .repartition("customer_id")

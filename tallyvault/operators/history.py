@@ -93,15 +93,25 @@ def home_regions(stays: DataFrame) -> DataFrame:
     )
 
 
-def stay_months(stays: DataFrame, months: Column) -> DataFrame:
-    """Each distinct stay, with a packed ``node``, once for every one of ``months`` it touches."""
+def _per_month(stays: DataFrame, months: Column) -> DataFrame:
+    """Each stay once for every ``month`` in the array ``months`` that it touches."""
     touched = F.filter("months", lambda month: month.between(F.col("since"), F.col("end_date")))
     return (
-        usable_stays(stays)
-        .groupBy("customer_id", "start_date", "end_date")
-        .agg(F.max(packed_node()).alias("node"))
-        .withColumns({"months": months, "since": month_of("start_date")})
-        .select("customer_id", "node", "start_date", "end_date", F.explode(touched).alias("month"))
+        stays.withColumns({"months": months, "since": month_of("start_date")})
+        .withColumn("month", F.explode(touched))
+        .drop("months", "since")
+    )
+
+
+def month_end_nodes(stays: DataFrame, months: Column) -> DataFrame:
+    """The packed ``node`` that holds each customer on the last day of each of ``months``."""
+    end = F.col("end_date")
+    reaching_a_month_end = usable_stays(stays).filter(end >= F.last_day("start_date"))
+    return (
+        _per_month(reaching_a_month_end.withColumn("node", packed_node()), months)
+        .filter(end >= F.last_day("month"))
+        .groupBy("customer_id", "month")
+        .agg(F.max(F.struct("start_date", "node"))["node"].alias("node"))
     )
 
 
@@ -123,7 +133,10 @@ def node_timeline(stays: DataFrame, months: Column) -> DataFrame:
     from_offset = F.call_function("shiftright", held, offset)
     span_days = F.bit_count(from_offset.bitwiseXOR(from_offset + 1)) - 1
     return (
-        stay_months(stays, months)
+        usable_stays(stays)
+        .groupBy("customer_id", "start_date", "end_date")
+        .agg(F.max(packed_node()).alias("node"))
+        .transform(_per_month, months)
         .withColumn("covered", _bit(last_bit + 1) - _bit(first_bit))
         .withColumn("held", F.col("covered").bitwiseAND(F.bitwise_not(hidden)))
         .filter(held != 0)

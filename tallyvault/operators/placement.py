@@ -11,11 +11,16 @@ from tallyvault.functions.pairs import node_columns
 from tallyvault.functions.stays import NODE
 from tallyvault.functions.windows import per_customer, so_far
 from tallyvault.operators.accounts import Accounts
-from tallyvault.operators.history import node_timeline, stay_months
+from tallyvault.operators.history import month_end_nodes, node_timeline
 from tallyvault.operators.series import daily_levels, span_changes
 from tallyvault.operators.skew import BUSY_ROWS, find_busy_accounts
 
 
+def _never_broadcast(per_month: DataFrame) -> DataFrame:
+    """Spark sizes stays that were repeated per month as if they weren't, and might broadcast."""
+    return per_month.hint("merge")
+
+
 def transactions_with_node(
     ledger: DataFrame, stays: DataFrame, busy_rows: int = BUSY_ROWS
 ) -> DataFrame:
@@ -38,10 +43,10 @@ def transactions_with_node(
 
     accounts = find_busy_accounts(ledger, busy_rows)
     if not accounts:
-        return attach(ledger, node_timeline(stays, months).hint("merge"))
+        return attach(ledger, _never_broadcast(node_timeline(stays, months)))
     ordinary, busy = accounts.split(ledger)
     ordinary_spans, busy_spans = (node_timeline(part, months) for part in accounts.split(stays))
-    return attach(ordinary, ordinary_spans.hint("merge")).unionByName(
+    return attach(ordinary, _never_broadcast(ordinary_spans)).unionByName(
         attach(busy, accounts.as_lookup(busy_spans))
     )
 
@@ -105,15 +110,10 @@ def node_peak_storage(ledger: DataFrame, stays: DataFrame, as_of: date | None =
 def month_end_storage_rollup(ledger: DataFrame, stays: DataFrame) -> DataFrame:
     """Customers and storage at each month's end, by node, by region and for the whole bank."""
     accounts = Accounts(ledger)
-    month_end_nodes = (
-        stay_months(stays, accounts.months)
-        .filter(F.col("end_date") >= F.last_day("month"))
-        .groupBy("customer_id", "month")
-        .agg(F.max(F.struct("start_date", "node"))["node"].alias("node"))
-    )
+    holders = _never_broadcast(month_end_nodes(stays, accounts.months))
     per_node = (
         accounts.all_months()
-        .join(month_end_nodes.hint("merge"), ["customer_id", "month"], "left")
+        .join(holders, ["customer_id", "month"], "left")
         .groupBy("month", "node")
         .agg(F.count("*").alias("held"), F.sum(floor_at_zero(F.col("balance"))).alias("storage"))
         .select("month", *node_columns(F.col("node")), "held", "storage")

@@ -30,7 +30,6 @@ LOCAL_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
     ),
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

@@ -17,6 +17,7 @@ BALANCES = "alert_balances"
 POSTINGS = "alert_postings"
 
 _POSTING_ID = "txn_id bigint, customer_id bigint, posted_at timestamp_ntz"
+_ALERT_KEYS = ("txn_id", "customer_id", "posted_at")
 _ORDER = ("posted_at", "txn_id")
 
 
@@ -41,43 +42,50 @@ def start_overdraft_alerts(
     return follow(postings, store, ALERTS, _apply_batch, trigger=trigger)
 
 
-def read_alerts(store: Store) -> DataFrame:
-    """The alerts that stand. A withdrawn one is stored with a null ``alert``."""
-    return store.read(ALERTS).filter(F.col("alert").isNotNull())
+def read_alerts(store: Store, customers: DataFrame | None = None) -> DataFrame:
+    """The alerts that stand, of all or some customers. A withdrawn one has a null ``alert``."""
+    return store.read(ALERTS, matching=customers).filter(F.col("alert").isNotNull())
 
 
 def _apply_batch(batch: DataFrame, change: Change) -> None:
     store = change.store
     arrived = change.append(POSTINGS, batch)
-    additions = arrived.select(
-        "customer_id", F.col("net").alias("balance"), F.col("posted_at").alias("replayed_from")
-    )
-    balances = (
-        store.read(BALANCES, matching=arrived.select("customer_id").distinct())
-        .drop("replayed_from")
-        .unionByName(additions, allowMissingColumns=True)
-        .groupBy("customer_id")
-        .agg(F.sum("balance").alias("balance"), F.min("replayed_from").alias("replayed_from"))
-    )
-    updated = change.upsert(BALANCES, balances, ["customer_id"])
-    touched = broadcast_if_small(updated.withColumnRenamed("balance", "final_balance"))
+    first_day = arrived.agg(F.min("posted_on")).first()[0]
+    if first_day is None:
+        return
+    touched = broadcast_if_small(_update_balances(arrived, change))
 
     def replayed(rows: DataFrame) -> DataFrame:
         is_replayed = F.col("posted_at") >= F.col("replayed_from")
         return rows.join(touched, "customer_id").filter(is_replayed)
 
     # The bound on the date lets the scan skip the files of all earlier days.
-    recent = F.col("posted_on") >= arrived.agg(F.min("posted_on")).scalar()
-    tails = replayed(store.read(POSTINGS).filter(recent).unionByName(arrived))
-    withdrawn = replayed(read_alerts(store)).select("txn_id", "customer_id", "posted_at")
+    recent = store.read(POSTINGS).filter(F.col("posted_on") >= first_day)
+    withdrawn = replayed(read_alerts(store, touched.select("customer_id"))).select(*_ALERT_KEYS)
     with Scratch(store.spark) as scratch:
         verdicts = (
-            _crossings(tails, scratch)
+            _crossings(replayed(recent.unionByName(arrived)), scratch)
             .unionByName(withdrawn, allowMissingColumns=True)
-            .groupBy("txn_id", "customer_id", "posted_at")
+            .groupBy(*_ALERT_KEYS)
             .agg(F.max("alert").alias("alert"), F.max("balance").alias("balance"))
         )
-        change.upsert(ALERTS, verdicts, ["txn_id"])
+        change.upsert(ALERTS, verdicts, _ALERT_KEYS)
+
+
+def _update_balances(arrived: DataFrame, change: Change) -> DataFrame:
+    """Store and return each touched customer's ``final_balance`` and earliest new posting time."""
+    additions = arrived.select(
+        "customer_id", F.col("net").alias("balance"), F.col("posted_at").alias("replayed_from")
+    )
+    balances = (
+        change.store.read(BALANCES, matching=arrived.select("customer_id").distinct())
+        .drop("replayed_from")
+        .unionByName(additions, allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(F.sum("balance").alias("balance"), F.min("replayed_from").alias("replayed_from"))
+    )
+    stored = change.upsert(BALANCES, balances, ["customer_id"])
+    return stored.withColumnRenamed("balance", "final_balance")
 
 
 def _crossings(tails: DataFrame, scratch: Scratch) -> DataFrame:

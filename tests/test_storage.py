@@ -49,6 +49,16 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster({}))
 
 
+def test_a_local_session_without_the_setting_gets_one_folder_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(shared_folder(session)).is_dir()
+    assert chosen == [None, shared_folder(session)]
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, pairs):
     with Scratch(spark) as scratch:
         staged = scratch.stage(pairs((1, "a")))
