@@ -82,6 +82,22 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, tmp_path):
     assert_matches_sql(store.read(customers.ALLOCATIONS), JOBS["allocation_stream"].sql, data_dir)
 
 
+def test_a_running_job_is_readable_from_outside_after_each_delivery(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", Store(spark, tmp_path / "out")
+    inbox.mkdir()
+    ledger = watch(spark, str(inbox), LEDGER)
+    query = customers.start_allocation(ledger, store, trigger={"processingTime": "1 second"})
+    try:
+        for kind, amount, expected in (("deposit", 30, (1, 30, 30)), ("fee", 50, (1, -20, 0))):
+            deliver(tmp_path / kind, LEDGER, [(1, "2024-01-01", kind, amount)])
+            (inbox / f"{kind}.parquet").hardlink_to(tmp_path / kind / "0.parquet")
+            query.processAllAvailable()
+            query.processAllAvailable()  # The first may end on a listing made before the delivery.
+            assert Store(spark, store.path).read(customers.ALLOCATIONS).collect() == [expected]
+    finally:
+        query.stop()
+
+
 def test_a_late_row_overturns_alerts_and_a_later_one_restores_them(spark, ledger_of, tmp_path):
     store, inbox = Store(spark, tmp_path / "out"), tmp_path / "inbox"
     ledger = ledger_of([(1, "2024-01-01", "deposit", 10)])

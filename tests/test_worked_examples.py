@@ -1,4 +1,4 @@
-"""Small inputs whose results were worked out by hand."""
+"""Small inputs with known results that can be checked by hand."""
 
 from datetime import date
 
@@ -54,6 +54,24 @@ class TestOrdinaryAccounts:
         expected = [(1, -640, 312, -151.0), (2, 549, 610, 579.5), (3, -1222, 144, -732.4)]
         assert in_order(activity_balances.running_balance_stats(ledger)) == expected
 
+    def test_rows_of_one_day_all_count_with_that_days_closing_total(self, ledger_of):
+        ledger = ledger_of(
+            [
+                (5, "2020-01-15", "deposit", 974),
+                (5, "2020-01-25", "deposit", 806),
+                (5, "2020-01-31", "withdrawal", 826),
+                (5, "2020-03-02", "purchase", 886),
+                (5, "2020-03-19", "deposit", 718),
+                (5, "2020-03-26", "withdrawal", 786),
+                (5, "2020-03-27", "deposit", 412),
+                (5, "2020-03-27", "withdrawal", 700),
+                (5, "2020-03-29", "purchase", 852),
+                (5, "2020-03-31", "purchase", 783),
+                (5, "2020-04-02", "withdrawal", 490),
+            ]
+        )
+        assert activity_balances.running_balance_stats(ledger).first() == (5, -2413, 1780, -135.5)
+
 
 class TestWhereTheTwoRuleSetsDiffer:
     @pytest.fixture
