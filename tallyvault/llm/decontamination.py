@@ -129,32 +129,35 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> D
     """In place of ``words``, the ``start``, ``size`` and ``fingerprint`` of each of their windows.
 
     The 64 vote counters are the bytes of eight numbers, the *lanes*. A longer window goes on from
-    the tally of the shorter one at the same start. All of it is plain arithmetic in one projection,
-    which Spark compiles, computing the shared sums once.
+    the tally of the shorter one at the same start, and Spark computes such shared sums once.
     """
-    others = [name for name in rows.columns if name != "words"]
-    padding = F.array_repeat(F.lit(0).cast("long"), sizes[-1])
-    hashes = F.concat(F.transform(F.coalesce("words", F.array()), lambda w: F.xxhash64(w)), padding)
-    starts = F.sequence(F.lit(0), F.greatest(F.col("n_words") - sizes[0], F.lit(0)), F.lit(stride))
-
     lanes, fingerprints = [F.lit(0)] * 8, []
     for counted, size in zip([0, *sizes], sizes):
         for lane in range(8):
             votes = " + ".join(
-                f"(shiftright(hashes[start + {word}], {lane}) & {_LOW_BIT_OF_EACH_BYTE})"
+                f"(shiftright(ahead[{word}], {lane}) & {_LOW_BIT_OF_EACH_BYTE})"
                 for word in range(counted, size)
             )
             lanes[lane] = lanes[lane] + F.expr(votes)
         fingerprints.append(_majority(lanes, size))
+
+    others = [name for name in rows.columns if name != "words"]
+    padding = F.array_repeat(F.lit(0).cast("long"), sizes[-1])
+    hashes = F.concat(F.transform(F.coalesce("words", F.array()), lambda w: F.xxhash64(w)), padding)
+    n_words = F.size("hashes") - sizes[-1]
+    starts = F.sequence(F.lit(0), F.greatest(n_words - sizes[0], F.lit(0)), F.lit(stride))
+    # Beside this lambda the sums are compiled apart from their stage, as many small methods. As
+    # one large method they would be beyond the JVM's compiler, and several times slower.
+    fitting = F.filter(F.lit(list(sizes)), lambda size: size <= F.col("room"))
     return (
         rows.select(*others, hashes.alias("hashes"))
-        .withColumn("n_words", F.size("hashes") - sizes[-1])
         .withColumn("start", F.explode(starts))
-        .select(*others, "n_words", "start", F.array(*fingerprints).alias("fingerprints"))
-        .select("*", F.posexplode_outer("fingerprints").alias("rung", "fingerprint"))
-        .withColumn("size", F.lit(list(sizes))[F.col("rung")])
-        .filter(F.col("start") + F.col("size") <= F.col("n_words"))
-        .select(*others, "start", "size", "fingerprint")
+        .withColumn("room", n_words - F.col("start"))
+        .withColumn("ahead", F.slice("hashes", F.col("start") + 1, sizes[-1]))
+        .select(*others, "start", fitting.alias("sizes"), F.array(*fingerprints).alias("all"))
+        .select("*", F.posexplode_outer("sizes").alias("rung", "size"))
+        .filter(F.col("rung").isNotNull())
+        .select(*others, "start", "size", F.col("all")[F.col("rung")].alias("fingerprint"))
     )
 
 
