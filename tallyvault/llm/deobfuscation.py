@@ -45,7 +45,8 @@ _LETTER = r"[^\W\d_]"
 _LOOKALIKE = f"[{re.escape(''.join(LOOKALIKES))}]"
 _GLYPH = f"(?:{_LETTER}|[0-9!$@])"
 _SPACED_OUT = re.compile(rf"\s{_GLYPH}(?:  ?{_GLYPH}){{2,}}(?!\w)")
-_AMBIGUOUS = re.compile(rf"{_LOOKALIKE}|[{re.escape(SPACERS)}]|(.)\1")
+_AMBIGUOUS = re.compile(rf"{_LOOKALIKE}|[{re.escape(SPACERS)}]|(.)\1\1")
+_DOUBLE = re.compile(r"(.)\1")
 _SENTENCE_MARKS = ".,;:!?*|\"')"
 
 _CACHED_WORDS = 1 << 17
@@ -93,16 +94,27 @@ def viterbi(written: str, costs: memoryview) -> str:
 
 
 def restorer(model: np.ndarray) -> Callable[[str], str]:
-    """A function from a text to its lower-cased most likely reading. Plain numbers stay."""
+    """A function from a text to its lower-cased most likely reading.
+
+    Plain numbers are left as they are, and so are words whose only doubt is a doubled letter that
+    the model expects there.
+    """
     costs, has_letter = memoryview(model), re.compile(_LETTER).search
     known: dict[str, str] = {}
 
     def decode(written: str) -> str:
         return viterbi(written, costs) if has_letter(written) else written
 
+    def is_odd(double: re.Match) -> bool:
+        gram = BOUNDARY
+        for char in double.string[max(0, double.end() - ORDER) : double.end()]:
+            gram = gram * SYMBOLS + symbol_of(char)
+        return costs[gram] > DOUBLING_COST
+
     def new_word(written: str) -> str:
         core = written.rstrip(_SENTENCE_MARKS)
-        meant = decode(core) + written[len(core) :] if _AMBIGUOUS.search(core) else written
+        in_doubt = _AMBIGUOUS.search(core) or any(map(is_odd, _DOUBLE.finditer(core)))
+        meant = decode(core) + written[len(core) :] if in_doubt else written
         if len(known) >= _CACHED_WORDS:
             known.clear()
         if len(written) <= _CACHED_WORD_CHARS:
