@@ -72,6 +72,56 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUALITY_VERDICTS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, source AS host, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(whole, chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS three
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)),
+repeated AS (
+    SELECT doc_id, place FROM windows WHERE three IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT place) AS n_covered
+    FROM (SELECT doc_id, unnest(range(place, place + 3)) AS place FROM repeated) GROUP BY doc_id),
+measured AS (
+    SELECT doc_id, host, len(words) AS n_words,
+           len(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+           len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           coalesce(n_covered, 0) AS n_repeat_words,
+           len([w FOR w IN words IF regexp_full_match(w, '[^a-z]*[A-Z][^a-z]*')]) AS n_capitals,
+           n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+           concat_ws(',',
+               CASE WHEN n_words < 50 THEN 'too_short' END,
+               CASE WHEN 100 * n_repeat_words > 50 * n_words THEN 'repetitive' END,
+               CASE WHEN 100 * n_symbols > 25 * n_words THEN 'symbols' END,
+               CASE WHEN 100 * n_dup_lines > 60 * len(lines) THEN 'duplicate_lines' END,
+               CASE WHEN 100 * n_capitals > 60 * n_words THEN 'capitals' END,
+               CASE WHEN word_chars NOT BETWEEN 2 * n_words AND 15 * n_words THEN 'word_length' END
+           ) AS failed_rules
+    FROM split LEFT JOIN covered USING (doc_id)),
+hosts AS (
+    SELECT host, count(*) AS n, count(*) FILTER (failed_rules <> '') AS failures
+    FROM measured WHERE host IS NOT NULL GROUP BY host),
+moments AS (
+    SELECT *, avg(failures / n) OVER () AS mean, avg(1 / n) OVER () AS noise,
+           var_samp(failures / n) OVER () / nullif(mean * (1 - mean), 0) - noise AS excess,
+           greatest(least(CASE WHEN excess > 0 THEN (1 - noise) / excess - 1 END, 1000), 5) AS strength
+    FROM hosts),
+rates AS (SELECT host, round((failures + mean * strength) / (n + strength), 9) AS rate FROM moments)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
+       failed_rules = '' AND coalesce(rate <= 0.5, true) AS kept, failed_rules, host,
+       rate AS host_failure_rate, coalesce(rate > 0.5, false) AS host_blocked
+FROM measured LEFT JOIN rates USING (host)
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that never saw the labels of the held-out fifth."""
     docs = read_text_table(spark, data_dir, "documents")
