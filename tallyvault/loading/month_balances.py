@@ -30,7 +30,8 @@ def store_ledger_balances(store: Store, ledger: DataFrame) -> None:
     last_day = _month_end(counted(ledger))
     months = Accounts(ledger, as_of=last_day).all_months().select(*KEYS, "balance")
     with store.commit() as change:
-        change.replace(BALANCES, months.withColumn("ledger_balance", F.col("balance")))
+        opening = months.withColumn("ledger_balance", F.col("balance"))
+        change.replace(BALANCES, opening, lookup="customer_id")
         if last_day:
             change.progress[_LAST_DAY] = last_day.toordinal()
 
@@ -38,7 +39,8 @@ def store_ledger_balances(store: Store, ledger: DataFrame) -> None:
 def apply_increment(store: Store, feed: DataFrame) -> None:
     """Add feed rows to the balances of their month and all later ones, each ``txn_id`` once ever.
 
-    Only the rows that change are written. Everyone gets a new row only when a new month begins.
+    Only the increment's customers are read, and only the rows that change are written. Everyone
+    gets a new row only when a new month begins.
     """
     with Scratch(store.spark) as scratch:
         complete = counted(feed).drop("net").distinct()
@@ -51,6 +53,8 @@ def apply_increment(store: Store, feed: DataFrame) -> None:
         last_day = max(last_day, stored_to)
         with store.commit() as change:
             change.upsert(BALANCES, _changed_rows(store, fresh, stored_to, last_day), KEYS)
+            if not store.has(APPLIED):
+                change.create(APPLIED, "txn_id bigint", lookup="txn_id")
             change.append(APPLIED, fresh.select("txn_id"))
             change.progress[_LAST_DAY] = last_day.toordinal()
 

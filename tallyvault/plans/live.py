@@ -1,18 +1,27 @@
 """Jobs that replay stored tables through the live queries and return the table they keep.
 
 Each streams its whole input in several micro-batches and stops. Run again with the same
-``out_dir``, it resumes from its checkpoint. To follow a real source instead, hand its stream to the
-``start_`` functions in ``tallyvault.streaming``.
+``out_dir``, it resumes from its checkpoint and takes in the rows that have been added since. To
+follow a real source instead, hand its stream to the ``start_`` functions in ``tallyvault.streaming``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyvault.functions.money import ANNUAL_RATE
 from tallyvault.plans import sql
 from tallyvault.sources.schemas import FEED, LEDGER, MOVES
 from tallyvault.sources.store import Store
 from tallyvault.sources.tables import read_ledger, read_stays
-from tallyvault.streaming import customers, feed, hourly, node_storage, overdrafts, trailing_average
-from tallyvault.streaming.runner import replay
+from tallyvault.streaming import (
+    customers,
+    feed,
+    hourly,
+    interest,
+    node_storage,
+    overdrafts,
+    trailing_average,
+)
+from tallyvault.streaming.replay import replay
 
 
 def allocation_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -148,3 +157,35 @@ applied AS (
 SELECT txn_id, customer_id, posted_at, if(balance < 0, 'overdrawn', 'recovered') AS alert, balance
 FROM applied WHERE (balance < 0) <> (balance - net < 0)
 """
+
+
+def stream_interest_accrual(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rate: float = ANNUAL_RATE
+) -> DataFrame:
+    """The interest option live: keep each customer's interest current, revised by backdated rows."""
+    store, ledger = Store(spark, out_dir), read_ledger(spark, data_dir)
+    interest.start_interest_accrual(replay(store, data_dir, FEED), ledger, store).awaitTermination()
+    return interest.read_accruals(store, rate)
+
+
+STREAM_INTEREST_ACCRUAL_SQL = f"""
+WITH {sql.POSTINGS}, {sql.FEED_POSTINGS},
+nets AS (
+    SELECT customer_id, txn_date AS day, sum(net) AS net, sum(booked) AS booked
+    FROM (SELECT *, net AS booked FROM postings UNION ALL BY NAME SELECT *, 0 AS booked FROM feed)
+    GROUP BY ALL),
+days AS (
+    SELECT customer_id, day, day <= (SELECT max(day) FROM nets) AS has_passed,
+        greatest(sum(net) OVER by_day, 0) AS storage, greatest(sum(booked) OVER by_day, 0) AS was
+    FROM (
+        SELECT customer_id, unnest(generate_series(
+            min(day), (SELECT last_day(max(day)) FROM nets), INTERVAL 1 DAY))::DATE AS day
+        FROM nets GROUP BY customer_id)
+    LEFT JOIN nets USING (customer_id, day)
+    WINDOW by_day AS (PARTITION BY customer_id ORDER BY day))
+SELECT customer_id, strftime(day, '%Y-%m') AS txn_month, 6 * sum(storage) / 36500 AS interest,
+    6 * sum(storage - was) / 36500 AS revision,
+    6 * sum(sum(storage) FILTER (has_passed)) OVER (PARTITION BY customer_id ORDER BY txn_month)
+        / 36500 AS accrued
+FROM days GROUP BY customer_id, txn_month
+"""

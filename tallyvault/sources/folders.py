@@ -1,5 +1,7 @@
 """Folders on the storage that all executors share, and scratch tables in them."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -32,6 +34,10 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path)]
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
+
     def set_modified(self, epoch_millis: int) -> None:
         """Set the time of the last change, where the file system allows it."""
         self._files.setTimes(self._hadoop_path, epoch_millis, -1)
@@ -57,14 +63,19 @@ class Location:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``. Only a local session may go without the setting."""
+    """The folder in ``spark.checkpoint.dir``.
+
+    Only a local session may go without the setting. It gets a new folder until Python exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if not is_local(context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyvault-"))
+    own = tempfile.mkdtemp(prefix="tallyvault-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

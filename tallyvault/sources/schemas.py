@@ -59,6 +59,10 @@ class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
+class SourceChangedError(ValueError):
+    """A table no longer holds the rows that a job has already taken in."""
+
+
 def require_schema(table: str, found: StructType) -> None:
     """Raise a ``SchemaError`` that names every missing or mistyped column. Extra ones are fine."""
     found_types = {field.name: field.dataType.simpleString() for field in found}

@@ -5,7 +5,6 @@ small numbered file in ``_commits`` then says which folders make up each table.
 before that file exists has changed nothing that a reader can see. One job writes at a time.
 """
 
-import copy
 import json
 import threading
 import uuid
@@ -13,15 +12,19 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyvault.session import run_together
 from tallyvault.sources.folders import Location, new_folder
 
-# An upserted table is rewritten as one folder when it would otherwise have more than this many.
-MAX_UPSERT_FOLDERS = 8
+# A table's newest folders are merged once there are this many, if they outweigh the first of them.
+MERGE_FOLDERS = 8
+
+# A table with a lookup column is sorted by this many hash buckets of it, in short Parquet pages.
+_BUCKETS = 4_096
+_SHORT_PAGES = {"parquet.page.row.count.limit": 500}
 
 
 def archive_of(table: str) -> str:
@@ -54,6 +57,14 @@ class Store:
         """The value last committed for a counter; -1 if there is none."""
         return self._state["progress"].get(counter, -1)
 
+    def keys(self, table: str) -> list[str]:
+        """The columns by which rows take each other's place; none if rows were only ever added."""
+        return self._state["tables"][table]["keys"]
+
+    def size(self, table: str) -> int:
+        """The bytes in the table's folders."""
+        return sum(self._state["tables"][table]["folders"].values())
+
     def folders(self, table: str) -> list[str]:
         """The Parquet folders that make up the table, oldest first."""
         return [f"{self.path}/{folder}" for folder in self._state["tables"][table]["folders"]]
@@ -62,22 +73,31 @@ class Store:
         """The table as last committed; later commits don't change the returned rows.
 
         ``matching`` keeps the rows that agree with one of its rows in all its columns. For an
-        upserted table these must be key columns, and only the matching rows are shuffled.
+        upserted table these must be key columns. If the table's lookup column is among them, only
+        the pages that can hold a match are read.
         """
         rows, archive = self.read_unarchived(table, matching), archive_of(table)
         return rows.unionByName(self.read(archive, matching)) if self.has(archive) else rows
 
     def read_unarchived(self, table: str, matching: DataFrame | None = None) -> DataFrame:
         """As ``read``, without the rows that a job has moved to the table's archive."""
-        entry = self._state["tables"][table]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        folders = self.folders(table)
+        return self._rows(self._state["tables"][table], matching)
+
+    def _rows(self, entry: dict, matching: DataFrame | None = None) -> DataFrame:
+        schema = StructType.fromJson(entry["schema"])
+        reader = self.spark.read.schema(StructType([*schema]).add("_bucket", "integer"))
+        folders = [f"{self.path}/{folder}" for folder in entry["folders"]]
 
         def narrow(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            if matching is None:
+                return rows
+            if folders and entry["lookup"] in matching.columns:
+                buckets = matching.agg(F.collect_set(_bucket_of(entry["lookup"]))).first()[0]
+                rows = rows.filter(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
+            return rows.join(matching, matching.columns, "left_semi")
 
         if not entry["keys"] or len(folders) == 1:
-            return narrow(reader.parquet(*folders))
+            return narrow(reader.parquet(*folders)).select(schema.names)
         versions = [
             reader.parquet(folder).withColumn("_version", F.lit(version))
             for version, folder in enumerate(folders)
@@ -87,12 +107,15 @@ class Store:
             narrow(reduce(DataFrame.unionByName, versions))
             .withColumn("_age", F.row_number().over(newest_first))
             .filter(F.col("_age") == 1)
-            .drop("_version", "_age")
+            .select(schema.names)
         )
 
     def unseen(self, rows: DataFrame, table: str, key: str) -> DataFrame:
         """The rows whose ``key`` is not yet in the table, which need not exist."""
-        return rows.join(self.read(table), key, "left_anti") if self.has(table) else rows
+        if not self.has(table):
+            return rows
+        wanted = rows.select(key) if self._state["tables"][table]["lookup"] == key else None
+        return rows.join(self.read(table, wanted), key, "left_anti")
 
     @contextmanager
     def commit(self) -> Iterator["Change"]:
@@ -100,13 +123,11 @@ class Store:
         change = Change(self)
         yield change
         with self._lock:
-            state = copy.deepcopy(self._state)
-            state["number"] += 1
-            state["progress"] |= change.progress
-            for table, entry, replaces in change.writes:
-                earlier = state["tables"].get(table)
-                kept = earlier["folders"] if earlier and not replaces else []
-                state["tables"][table] = entry | {"folders": kept + entry["folders"]}
+            state = {
+                "number": self._state["number"] + 1,
+                "tables": self._state["tables"] | change.tables,
+                "progress": self._state["progress"] | change.progress,
+            }
             (self._commits / f"{state['number']:012d}.json").create_text(json.dumps(state))
             self._state = state
 
@@ -124,53 +145,74 @@ class Store:
 
 
 class Change:
-    """The writes of one commit. Each returns the rows it wrote, read back from storage."""
+    """The writes of one commit. Each returns the rows it wrote, read back from storage.
+
+    A table that is started with a ``lookup`` column keeps it, for ``Store.read`` to skip by.
+    """
 
     def __init__(self, store: Store):
         self.store = store
-        self.writes: list[tuple[str, dict, bool]] = []
+        self.tables: dict[str, dict] = {}
         self.progress: dict[str, int] = {}
 
-    def create(self, table: str, columns: str) -> None:
+    def create(self, table: str, columns: str | StructType, lookup: str | None = None) -> None:
         """Start an empty table with the given ``name type, ...`` columns."""
-        entry = {"schema": StructType.fromDDL(columns).jsonValue(), "keys": [], "folders": []}
-        self.writes.append((table, entry, True))
+        schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+        entry = {"schema": schema.jsonValue(), "keys": [], "lookup": lookup, "folders": {}}
+        self.tables[table] = entry
+
+    def replace(self, table: str, rows: DataFrame, lookup: str | None = None) -> DataFrame:
+        """Make the rows the whole table."""
+        self.create(table, rows.schema, lookup)
+        return self.add_folder(table, rows)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, leaving its files as they are."""
-        return self._write(table, rows, replaces=False)
+        """Add rows to a table."""
+        written = self.add_folder(table, rows)
+        self._merge_newest(table)
+        return written
 
     def append_all(self, tables: dict[str, DataFrame]) -> None:
         """Append to several tables side by side."""
         run_together(self.store.spark, [partial(self.append, *item) for item in tables.items()])
 
-    def replace(self, table: str, rows: DataFrame, **options) -> DataFrame:
-        """Make the rows the whole table. ``options`` go to the Parquet writer."""
-        return self._write(table, rows, replaces=True, options=options)
-
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add rows, unique in ``keys``, that take the place of stored rows with equal keys.
+        """Add rows, unique in ``keys``, that take the place of stored rows with equal keys."""
+        written = self.add_folder(table, rows)
+        self.tables[table]["keys"] = list(keys)
+        self._merge_newest(table)
+        return written
 
-        Only the given rows are written, except for an occasional rewrite that keeps reads cheap.
+    def add_folder(self, table: str, rows: DataFrame, **options) -> DataFrame:
+        """Add rows, and merge no folders. ``options`` go to the Parquet writer."""
+        if table not in self.tables and not self.store.has(table):
+            self.create(table, rows.schema)
+        entry = self.tables.get(table) or self.store._state["tables"][table]
+        folder, schema = f"{table}/{uuid.uuid4().hex}", rows.schema
+        place = Location(self.store.spark, f"{self.store.path}/{folder}")
+        if entry["lookup"]:
+            bucketed = rows.withColumn("_bucket", _bucket_of(entry["lookup"]))
+            rows = bucketed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+            options |= _SHORT_PAGES
+        rows.write.options(**options).parquet(place.path)
+        folders = entry["folders"] | {folder: place.size()}
+        self.tables[table] = entry | {"schema": schema.jsonValue(), "folders": folders}
+        return self.store.spark.read.schema(schema).parquet(place.path)
+
+    def _merge_newest(self, table: str) -> None:
+        """Merge from the oldest folder that is no larger than all after it, if those are enough.
+
+        So the number of folders grows only with the logarithm of the table's size, and a large
+        folder is rewritten only after as much again has been written.
         """
-        written = self._write(table, rows, replaces=False, keys=keys)
-        if self.store.has(table) and len(self.store.folders(table)) >= MAX_UPSERT_FOLDERS:
-            stored = self.store.read(table)
-            same_keys = [stored[key].eqNullSafe(written[key]) for key in keys]
-            self.replace(table, stored.join(written, same_keys, "left_anti").unionByName(written))
-        return written
+        entry = self.tables[table]
+        folders, sizes = list(entry["folders"].items()), list(entry["folders"].values())
+        for first in range(len(folders) - MERGE_FOLDERS + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                self.tables[table] = entry | {"folders": dict(folders[:first])}
+                self.add_folder(table, self.store._rows(entry | {"folders": dict(folders[first:])}))
+                return
+
 
-    def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        replaces: bool,
-        keys: Sequence[str] = (),
-        options: dict | None = None,
-    ) -> DataFrame:
-        folder = f"{table}/{uuid.uuid4().hex}"
-        path = f"{self.store.path}/{folder}"
-        rows.write.options(**(options or {})).parquet(path)
-        entry = {"schema": rows.schema.jsonValue(), "keys": list(keys), "folders": [folder]}
-        self.writes.append((table, entry, replaces))
-        return self.store.spark.read.schema(rows.schema).parquet(path)
+def _bucket_of(column: str) -> Column:
+    return F.pmod(F.hash(column), F.lit(_BUCKETS))

@@ -30,7 +30,7 @@ def start_hourly_activity(
             f"{name} bigint" for name in _FIGURES
         )
         with store.commit() as change:
-            change.replace(HOME_REGIONS, home_regions(stays))
+            change.replace(HOME_REGIONS, home_regions(stays), lookup="customer_id")
             change.create(HOURS, schema)
     return follow(counted_feed(feed), store, HOURS, _add_batch, trigger=trigger)
 

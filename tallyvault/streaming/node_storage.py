@@ -30,7 +30,7 @@ def start_node_storage(
 
     ``POSITIONS`` holds each customer's balance and placement, at first from ``ledger`` and
     ``stays``. A batch takes the customers it touches off their old node and puts them on their
-    new one, so its shuffles and writes follow the batch, not the bank.
+    new one, so its reads, shuffles and writes follow the batch, not the bank.
     """
     if not store.has(POSITIONS):
         # A stay is a move that was never issued: null sorts first, so a real move beats it.
@@ -39,7 +39,7 @@ def start_node_storage(
         )
         opening = _combine(_events(Accounts(ledger).final_balances(), unissued))
         with store.commit() as change:
-            positions = change.replace(POSITIONS, opening)
+            positions = change.replace(POSITIONS, opening, lookup="customer_id")
             change.replace(NODE_TOTALS, _totals(_loads(positions, 1)))
     amounts = counted_feed(feed).select("customer_id", F.col("net").alias("balance"))
     return follow(_events(amounts, moves), store, NODE_TOTALS, _apply_batch, trigger=trigger)
@@ -79,7 +79,7 @@ def _apply_batch(batch: DataFrame, change: Change) -> None:
     store = change.store
     with Scratch(store.spark) as scratch:
         news = scratch.stage(_combine(batch))
-        before = store.read(POSITIONS, matching=news.select("customer_id"))
+        before = scratch.stage(store.read(POSITIONS, matching=news.select("customer_id")))
         after = change.upsert(POSITIONS, _combine(before.unionByName(news)), ["customer_id"])
         shifts = _loads(before, -1).unionByName(_loads(after, 1))
         change.replace(NODE_TOTALS, _totals(store.read(NODE_TOTALS).unionByName(shifts)))

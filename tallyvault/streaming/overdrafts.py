@@ -33,9 +33,9 @@ def start_overdraft_alerts(
         never_replayed = F.lit(None).cast("timestamp_ntz")
         with store.commit() as change:
             opening = Accounts(ledger).final_balances().withColumn("replayed_from", never_replayed)
-            change.replace(BALANCES, opening)
-            change.create(POSTINGS, f"{_POSTING_ID}, posted_on date, net bigint")
-            change.create(ALERTS, f"{_POSTING_ID}, alert string, balance bigint")
+            change.replace(BALANCES, opening, lookup="customer_id")
+            change.create(POSTINGS, f"{_POSTING_ID}, posted_on date, net bigint", "customer_id")
+            change.create(ALERTS, f"{_POSTING_ID}, alert string, balance bigint", "customer_id")
     postings = counted_feed(feed).select(
         "txn_id", "customer_id", "posted_at", F.to_date("posted_at").alias("posted_on"), "net"
     )

@@ -1,25 +1,17 @@
-"""Reading tables as streams, and applying each micro-batch to a ``Store`` exactly once."""
+"""Following a folder as a stream, and applying each micro-batch to a ``Store`` exactly once."""
 
-import math
 import threading
-import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyvault.session import is_local
-from tallyvault.sources.folders import Location
 from tallyvault.sources.schemas import SCHEMAS
 from tallyvault.sources.store import Change, Store
-from tallyvault.sources.tables import read_table, table_path
 
-REPLAY_BATCHES = 3
-
-# A large batch is spread over several files, so that several tasks can read it.
-_MAX_REPLAY_FILE_ROWS = 400_000
+MAX_BATCH_BYTES = 16 * 2**30
 
 # Process what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 CATCH_UP = {"availableNow": True}
@@ -37,39 +29,16 @@ STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
-    """Stream the Parquet files that land in a folder, with the table's declared schema."""
-    # By default Spark would skip a file that is dated a week before the newest.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
-
-
-def replay(store: Store, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a whole stored table, unchanged, in about ``batches`` micro-batches.
+def watch(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """Stream the Parquet files that land in a folder, with the table's declared schema.
 
-    A file is the smallest unit that Spark streams. A table with enough files is read in place;
-    one with fewer is first copied into the store as smaller files, once.
+    A micro-batch takes files of at most ``batch_bytes`` together, but always at least one.
     """
-    spark, inbox = store.spark, f"{table}_inbox"
-
-    def in_batches(rows: DataFrame, folder: str) -> DataFrame:
-        return watch(spark, folder, table, max(1, round(len(rows.inputFiles()) / batches)))
-
-    if not store.has(inbox):
-        rows = read_table(spark, data_dir, table)
-        if len(rows.inputFiles()) >= max(batches, 2) and not Store(spark, data_dir).has(table):
-            return in_batches(rows, table_path(data_dir, table))
-        file_rows = min(math.ceil(rows.count() / batches), _MAX_REPLAY_FILE_ROWS)
-        with store.commit() as change:
-            _date_in_name_order(change.replace(inbox, rows, maxRecordsPerFile=file_rows))
-    return in_batches(store.read(inbox), store.folders(inbox)[0])
-
-
-def _date_in_name_order(copy: DataFrame) -> None:
-    """Spark streams the oldest file first, and tasks finish in any order; keep the table's."""
-    now = time.time_ns() // 1_000_000
-    for age, file in enumerate(sorted(copy.inputFiles(), reverse=True)):
-        Location(copy.sparkSession, unquote(file)).set_modified(now - age)
+    # By default Spark would skip a file that is dated a week before the newest.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
 def follow(

@@ -62,7 +62,7 @@ def _apply_batch(window_days: int, batch: DataFrame, change: Change) -> None:
 
     stored = store.read(WINDOW_FLOWS)
     if as_of.toordinal() > store.progress(_AS_OF):
-        flows = change.replace(WINDOW_FLOWS, folded(stored.unionByName(batch)))
+        flows = change.replace(WINDOW_FLOWS, folded(stored.unionByName(batch)), "customer_id")
         change.replace(AVERAGES, averages(flows))
         change.progress[_AS_OF] = as_of.toordinal()
     else:

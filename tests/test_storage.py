@@ -84,7 +84,7 @@ def test_a_failed_commit_shows_none_of_its_writes(spark, pairs, tmp_path):
 
 
 def test_upserts_keep_the_newest_row_per_key_across_rewrites(spark, pairs, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "MERGE_FOLDERS", 2)
     store, expected = Store(spark, tmp_path), {}
     for step, keys in enumerate([(1, None), (1, 2), (None, 3), (2,), (4,)]):
         rows = dict.fromkeys(keys, str(step))
@@ -97,6 +97,22 @@ def test_upserts_keep_the_newest_row_per_key_across_rewrites(spark, pairs, tmp_p
     assert store.read("table", matching=wanted).collect() == [(2, "3")]
 
 
+@pytest.mark.parametrize("keys", [None, ["key"]], ids=["appends", "upserts"])
+def test_small_writes_are_merged_without_rewriting_the_table(spark, tmp_path, monkeypatch, keys):
+    monkeypatch.setattr(store_module, "MERGE_FOLDERS", 3)
+    store = Store(spark, tmp_path)
+    with store.commit() as change:
+        change.replace("table", spark.range(100_000).toDF("key"))
+    (large,) = store.folders("table")
+    for step in range(1, 9):
+        row = spark.range(-step, 1 - step, numPartitions=1).toDF("key")
+        with store.commit() as change:
+            change.upsert("table", row, keys) if keys else change.append("table", row)
+        assert store.folders("table")[0] == large
+        assert len(store.folders("table")) <= 1 + step.bit_length()
+    assert store.read("table").count() == 100_008
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, pairs, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     with first.commit() as change:

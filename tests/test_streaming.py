@@ -1,21 +1,33 @@
 """Live jobs end at the batch answer, whatever the order of arrival and wherever they stop."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
 from tallyvault.catalog import JOBS
-from tallyvault.sources.schemas import FEED, LEDGER
+from tallyvault.session import run_together
+from tallyvault.sources.schemas import FEED, LEDGER, MOVES, STAYS, SourceChangedError
 from tallyvault.sources.store import Store, quarantine_of
-from tallyvault.sources.tables import read_table
-from tallyvault.streaming import customers, overdrafts, trailing_average
+from tallyvault.sources.tables import create_table, read_table, table_path
+from tallyvault.streaming import customers, interest, overdrafts, trailing_average
 from tallyvault.streaming.feed import LANDED, start_landing
-from tallyvault.streaming.runner import STATE_SETTINGS, follow, replay, watch
-from tests.compare import assert_matches_sql, in_order
-from tests.made_up import arrow_table, awkward_tables
+from tallyvault.streaming.replay import replay
+from tallyvault.streaming.runner import STATE_SETTINGS, follow, watch
+from tests.compare import assert_matches_sql, assert_same_rows, in_order
+from tests.executed import executions, rows_scanned
+from tests.made_up import arrow_table, awkward_tables, frame, write_tables
 from tests.stops import stopped_at
 
 LIVE_JOBS = [name for name, job in JOBS.items() if job.topic == "live"]
 
+STREAMED = dict.fromkeys(LIVE_JOBS, [FEED]) | {
+    "allocation_stream": [LEDGER],
+    "stream_trailing_average": [LEDGER],
+    "stream_current_node": [MOVES],
+    "stream_node_storage": [FEED, MOVES],
+}
+
 
 def deliver(folder, table: str, rows) -> None:
     folder.mkdir(parents=True, exist_ok=True)
@@ -69,14 +81,14 @@ def test_a_single_file_is_replayed_in_its_own_order(spark, awkward_dir, tmp_path
     assert sum(batches, []) == read_table(spark, awkward_dir, FEED).collect()
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, tmp_path):
+def test_a_table_of_many_files_is_streamed_with_state_on_disk(spark, tmp_path):
     rows, data_dir = awkward_tables(seed=3)[LEDGER], tmp_path / "tables"
     for part in range(6):
         deliver(data_dir / f"{LEDGER}.parquet", LEDGER, rows[part::6])
     store = Store(spark, tmp_path / "out")
     query = customers.start_allocation(replay(store, data_dir, LEDGER), store)
     query.awaitTermination()
-    assert len(query.recentProgress) == 3 and not store.has(f"{LEDGER}_inbox")
+    assert len(query.recentProgress) in (3, 4)
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
     assert_matches_sql(store.read(customers.ALLOCATIONS), JOBS["allocation_stream"].sql, data_dir)
@@ -134,3 +146,119 @@ def test_trailing_averages_follow_late_rows_and_new_days(spark, tmp_path):
     }
     assert averages_after((1, "2023-06-01", "deposit", 5)) == {1: 15.0, 2: -4.0}
     assert averages_after((3, "2024-01-12", "deposit", 4)) == {1: 35.0, 2: -8.0, 3: 1.0}
+
+
+def replayed(spark, data_dir, out_dir, **limits) -> list[list]:
+    """The micro-batches of one more run over the ledger."""
+    store, batches = Store(spark, out_dir), []
+    ledger = replay(store, str(data_dir), LEDGER, **limits)
+    query = follow(ledger, store, "listing", lambda batch, _: batches.append(batch.collect()))
+    query.awaitTermination()
+    return batches
+
+
+def deposits(*amounts: int) -> list[tuple]:
+    return [(1, "2024-01-01", "deposit", amount) for amount in amounts]
+
+
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_a_resumed_job_takes_in_what_arrived_meanwhile(spark, tmp_path, name):
+    job, tables = JOBS[name], awkward_tables(seed=2)
+    streamed = {table: tables.pop(table) for table in STREAMED[name]}
+    data_dir = write_tables(tmp_path / "tables", **tables)
+    for half in (0, 1):
+        for table, rows in streamed.items():
+            deliver(tmp_path / table_path("tables", table), table, rows[half::2])
+        result = job.run(spark, data_dir, tmp_path / "out")
+    assert_matches_sql(result, job.sql, data_dir)
+
+
+def test_every_kind_of_source_may_grow_between_runs(spark, tmp_path):
+    def add_files(count, folder, new, _):
+        for part in range(count):
+            deliver(folder / f"{LEDGER}.parquet", LEDGER, deposits(*new[part::count]))
+
+    def rewrite_the_file(folder, _, everything):
+        write_tables(folder, **{LEDGER: deposits(*everything)})
+
+    def append_to_store(folder, new, _):
+        with Store(spark, folder).commit() as change:
+            change.append(LEDGER, frame(spark, LEDGER, deposits(*new)))
+
+    def grow(name, add):
+        everything = []
+        for new in ([10, 10, 20], [10, 30, 30], []):
+            everything += new
+            add(tmp_path / name, new, everything)
+            batches = replayed(spark, tmp_path / name, tmp_path / f"{name}-out")
+            assert sorted(row.txn_amount for batch in batches for row in batch) == new, name
+
+    sources = {f"{count}-files": partial(add_files, count) for count in (1, 2, 3)}
+    sources |= {"rewritten": rewrite_the_file, "store": append_to_store}
+    run_together(spark, [partial(grow, *source) for source in sources.items()])
+
+
+def test_a_changed_row_stops_the_job(spark, tmp_path):
+    replayed(spark, write_tables(tmp_path, **{LEDGER: deposits(1, 2)}), tmp_path / "out")
+    assert replayed(spark, tmp_path, tmp_path / "out") == []
+    with pytest.raises(SourceChangedError, match=f"{LEDGER} has lost or changed rows"):
+        replayed(spark, write_tables(tmp_path, **{LEDGER: deposits(1, 3, 4)}), tmp_path / "out")
+
+
+def test_batches_keep_their_byte_bound_and_a_stopped_copy_is_left_out(spark, tmp_path):
+    for amount in range(6):
+        deliver(tmp_path / f"{LEDGER}.parquet", LEDGER, deposits(amount))
+    with stopped_at("_inbox", published=False):
+        replayed(spark, tmp_path, tmp_path / "out")
+    batches = [batch for batch in replayed(spark, tmp_path, tmp_path / "out", batch_bytes=1) if batch]
+    assert len(batches) == len(Store(spark, tmp_path / "out").read(f"{LEDGER}_inbox").inputFiles())
+    assert sorted(row.txn_amount for batch in batches for row in batch) == list(range(6))
+
+
+@pytest.mark.parametrize("name", [*LIVE_JOBS, "refresh_month_balances"])
+def test_one_new_row_reads_a_small_part_of_the_bank(spark, tmp_path, name):
+    size, day = 40_000, "DATE '2024-01-20'"
+    ledger = spark.range(size).selectExpr(
+        "id AS customer_id", f"{day} AS txn_date", "'deposit' AS txn_type", "5L AS txn_amount"
+    )
+    stays = ledger.selectExpr(
+        "customer_id", "1 AS region_id", "1 AS node_id", f"{day} AS start_date", f"{day} AS end_date"
+    )
+    create_table(ledger, tmp_path, LEDGER)
+    create_table(stays, tmp_path, STAYS)
+
+    def arrive(number: int) -> None:
+        withdrawal = (777, "2024-01-15", "withdrawal", 9)
+        deliver(tmp_path / f"{LEDGER}.parquet", LEDGER, [withdrawal])
+        deliver(tmp_path / f"{FEED}.parquet", FEED, [(number, "2024-01-21", *withdrawal)])
+        deliver(tmp_path / f"{MOVES}.parquet", MOVES, [(number, "2024-01-21", 7, 1, 2, "2024-01-21")])
+
+    arrive(1)
+    JOBS[name].run(spark, str(tmp_path), tmp_path / "out")
+    arrive(2)
+    with executions(spark) as ran:
+        JOBS[name].run(spark, str(tmp_path), tmp_path / "out")
+    assert 0 < rows_scanned(spark, ran, "customer_id") < size / 10
+
+
+def test_backdated_postings_revise_interest_from_their_day_on(spark, ledger_of, tmp_path):
+    store, inbox = Store(spark, tmp_path / "out"), tmp_path / "inbox"
+    ledger = ledger_of([(1, "2023-01-22", "deposit", 100), (2, "2023-01-27", "deposit", 10)])
+
+    def storage_days_after(*postings):
+        deliver(inbox, FEED, [(txn_id, "2023-03-01", *rest) for txn_id, *rest in postings])
+        feed = watch(spark, str(inbox), FEED)
+        interest.start_interest_accrual(feed, ledger, store).awaitTermination()
+        return interest.read_accruals(store, annual_rate=365)
+
+    assert_same_rows(storage_days_after(), [(1, "2023-01", 1000, 0, 600), (2, "2023-01", 50, 0, 10)])
+    overdraft = (1, 1, "2023-01-25", "purchase", 130)
+    assert_same_rows(
+        storage_days_after(overdraft, overdraft, (2, 1, "2023-02-09", "deposit", 50)),
+        [
+            (1, "2023-01", 300, -700, 300),
+            (1, "2023-02", 400, -2400, 320),
+            (2, "2023-01", 50, 0, 50),
+            (2, "2023-02", 280, 0, 140),
+        ],
+    )
