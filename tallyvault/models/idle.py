@@ -2,7 +2,7 @@
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import month_of
@@ -16,6 +16,10 @@ _INPUTS = ("age", "quiet", "pace")
 # for a year of data, and fewer than a million for any.
 _STEPS_PER_E = 5
 
+# The prior is an imagined customer for every combination of these inputs, each of this weight.
+_PRIOR_INPUTS = {"age": (40, 120, 360), "quiet": (1, 6, 36), "pace": (0.01, 0.05, 0.25)}
+_PRIOR_WEIGHT = 0.2
+
 
 def _features() -> list[Column]:
     return [
@@ -30,12 +34,22 @@ def _chance_of_a_blank_month() -> Column:
     return F.exp(-30 * F.col("pace"))
 
 
+def _prior_examples(spark: SparkSession) -> DataFrame:
+    """Imagined customers who are idle just as often as transactions at random times would be."""
+    rows = spark.range(1, numPartitions=1)
+    for name, values in _PRIOR_INPUTS.items():
+        rows = rows.withColumn(name, F.explode(F.lit([float(value) for value in values])))
+    weight = F.lit(_PRIOR_WEIGHT).alias("weight")
+    return rows.select(*_INPUTS, weight, _chance_of_a_blank_month().alias("label"))
+
+
 def fit_idle_model(history: DataFrame) -> Column:
     """Fit a logistic regression to ``monthly_outlook`` rows; return its probability as a column.
 
     One pass counts all rows by their rounded inputs. The fit then iterates over those weighted
     counts, in a fixed order, so it costs the same for any number of customers and its result
-    doesn't depend on how they were partitioned.
+    doesn't depend on how they were partitioned. A few imagined customers act as its prior: they
+    decide where there is no history, and fade as it grows.
     """
     rounded = [
         F.exp(F.rint(F.log(name) * _STEPS_PER_E) / _STEPS_PER_E).alias(name) for name in _INPUTS
@@ -44,14 +58,13 @@ def fit_idle_model(history: DataFrame) -> Column:
     counts = (
         history.groupBy(*rounded)
         .agg(F.count("*").alias("weight"), (F.count_if("was_idle") / F.count("*")).alias("label"))
+        .unionByName(_prior_examples(history.sparkSession))
         .repartition(1)
-        .sortWithinPartitions(*_INPUTS)
+        .sortWithinPartitions(*_INPUTS, "weight")
         .withColumns(features)
         .persist()
     )
     try:
-        if counts.count() <= len(features):
-            return _chance_of_a_blank_month()
         regression = GeneralizedLinearRegression(
             family="binomial", weightCol="weight", regParam=1e-4, tol=1e-4
         )

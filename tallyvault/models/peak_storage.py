@@ -22,9 +22,10 @@ COVERAGE = 0.9
 # Class limits: transactions missed at the usual pace since the latest one, and age in days.
 _MISSED_LIMITS = (1, 2, 4, 8)
 _AGE_LIMITS = (35, 95)
+_CLASSES = (len(_MISSED_LIMITS) + 1) * (len(_AGE_LIMITS) + 1)
 
-# A class with fewer examples than this takes the quantile of all customers.
-_MIN_EXAMPLES = 50
+# A class's own quantile is blended with that of all customers, which counts as this many examples.
+_PRIOR_EXAMPLES = 20
 _ALL_CLASSES = -1
 
 # Everyone is assumed to have at least this monthly inflow, in units of money.
@@ -85,12 +86,12 @@ def fit_reserve_model(history: DataFrame, coverage: float = COVERAGE) -> Column:
         climb.alias("climb"),
     )
     classes = rank_percentiles(examples, ["class_no"], "climb", {"quantile": coverage}).collect()
-    overall = [row.quantile for row in classes if row.class_no == _ALL_CLASSES]
-    expected = F.lit(overall[0] if overall else _RESOLUTION)
-    learned = [(row.class_no, row.quantile) for row in classes if row.row_count >= _MIN_EXAMPLES]
-    if learned:
-        by_class = F.create_map(*[F.lit(part) for entry in learned for part in entry])
-        expected = F.coalesce(F.try_element_at(by_class, _customer_class()), expected)
+    overall = next((row.quantile for row in classes if row.class_no == _ALL_CLASSES), _RESOLUTION)
+    blended = [float(overall)] * _CLASSES
+    for class_no, size, quantile in classes:
+        if class_no != _ALL_CLASSES:
+            blended[class_no] += (quantile - overall) * size / (size + _PRIOR_EXAMPLES)
+    expected = F.lit(blended)[_customer_class()]
     return floor_at_zero(F.col("opening") + expected / _RESOLUTION * _usual_inflow())
 
 

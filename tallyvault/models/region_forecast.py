@@ -1,6 +1,6 @@
 """A daily storage forecast per region: recent growth, with the monthly rhythm of paydays."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyvault.functions.money import floor_at_zero
@@ -9,7 +9,9 @@ from tallyvault.operators.history import home_regions
 from tallyvault.operators.series import daily_levels
 
 HORIZON_DAYS = 30
-HISTORY_DAYS = 180
+
+# Every known day is learned from; one this much older counts half as much.
+HALF_LIFE_DAYS = 180
 
 # Daily changes beyond these percentiles are pulled in, so that one keying error sets no trend.
 _USUAL_CHANGES = [0.02, 0.98]
@@ -18,16 +20,22 @@ _USUAL_CHANGES = [0.02, 0.98]
 _TREND_WEIGHT = 4
 
 
-def forecast_storage(levels: DataFrame, origin: Column) -> DataFrame:
+def forecast_storage(
+    levels: DataFrame, origin: Column, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Forecast the daily ``storage`` per ``region_id`` after ``origin``, from the days up to it."""
     region = Window.partitionBy("region_id")
     day, storage, change = F.col("day"), F.col("storage"), F.col("change")
     known = day <= F.col("origin")
     same_day_of_month = Window.partitionBy("region_id", F.dayofmonth(day))
     usual = F.col("usual")
-    expected_change = (
-        F.zeroifnull(F.sum(change).over(same_day_of_month)) + _TREND_WEIGHT * F.col("trend")
-    ) / (F.count(change).over(same_day_of_month) + _TREND_WEIGHT)
+    weight = F.when(change.isNotNull(), F.pow(0.5, F.datediff("origin", day) / half_life_days))
+
+    def weighted_change(days: WindowSpec, prior: Column | int, prior_weight: int) -> Column:
+        total, weights = (F.zeroifnull(F.sum(term).over(days)) for term in (weight * change, weight))
+        return F.zeroifnull(F.try_divide(total + prior_weight * prior, weights + prior_weight))
+
+    expected_change = weighted_change(same_day_of_month, F.col("trend"), _TREND_WEIGHT)
     forecast = F.col("start") + F.sum("expected_change").over(region.orderBy(day))
     return (
         levels.withColumn("origin", origin)
@@ -38,7 +46,7 @@ def forecast_storage(levels: DataFrame, origin: Column) -> DataFrame:
         )
         .withColumns(
             {
-                "trend": F.zeroifnull(F.avg(change).over(region)),
+                "trend": weighted_change(region, 0, 0),
                 "start": F.zeroifnull(F.max(F.when(day == F.col("origin"), storage)).over(region)),
             }
         )
@@ -48,7 +56,7 @@ def forecast_storage(levels: DataFrame, origin: Column) -> DataFrame:
             "region_id",
             day.alias("forecast_date"),
             storage.alias("actual_storage"),
-            floor_at_zero(forecast).alias("forecast_storage"),
+            floor_at_zero(F.round(forecast, 2)).alias("forecast_storage"),
         )
     )
 
@@ -57,7 +65,7 @@ def forecast_region_storage(
     ledger: DataFrame,
     stays: DataFrame,
     horizon_days: int = HORIZON_DAYS,
-    history_days: int = HISTORY_DAYS,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast and actual storage per home region on each of the ledger's last days."""
     accounts = Accounts(ledger)
@@ -68,6 +76,6 @@ def forecast_region_storage(
     )
     last_day = accounts.last_posting_day
     origin = F.date_sub(last_day, horizon_days)
-    first_day = F.least(origin, F.greatest(F.date_sub(origin, history_days), accounts.first_day))
+    first_day = F.least(origin, accounts.first_day)
     levels = daily_levels(changes, ["region_id"], ["storage"], first_day, last_day)
-    return forecast_storage(levels, origin)
+    return forecast_storage(levels, origin, half_life_days)

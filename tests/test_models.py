@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyvault.models.idle import predict_idle_customers
-from tallyvault.models.peak_storage import predict_customer_peak_storage
+from tallyvault.models.peak_storage import fit_reserve_model, predict_customer_peak_storage
 from tallyvault.models.region_forecast import forecast_region_storage
 from tallyvault.models.segments import customer_segments
 from tallyvault.sources.tables import read_ledger, read_stays
@@ -152,3 +152,34 @@ def test_models_cope_with_little_history(ledger_of, stays_of, days):
     assert in_order(customer_segments(ledger)) == [
         (customer, len(days), 1.0, 7 * len(days), 0) for customer in (1, 2)
     ]
+
+
+def test_the_forecast_learns_from_the_oldest_days_too(ledger_of, stays_of):
+    def forecast(early_amount: int) -> float:
+        days = dates(date(2023, 1, 1), date(2024, 6, 30))
+        rows = [(1, day, "deposit", early_amount if day < date(2023, 5, 1) else 10) for day in days]
+        return max(row[3] for row in forecast_region_storage(ledger_of(rows), stays_of([])).collect())
+
+    assert forecast(50) > forecast(10) + 30
+
+
+def test_even_a_little_history_moves_the_idle_model(ledger_of):
+    def probability(returning) -> float:
+        rows = [(customer, "2024-01-15", "deposit", 7) for customer in range(20)]
+        rows += [(customer, "2024-02-15", "deposit", 7) for customer in (*returning, 99)]
+        rows += [(0, "2024-03-15", "deposit", 7)]
+        return predict_idle_customers(ledger_of(rows)).filter("customer_id = 99").first()[2]
+
+    assert probability(returning=range(20)) + 0.3 < probability(returning=())
+
+
+def test_a_class_moves_smoothly_from_the_overall_reserve_to_its_own(spark):
+    def customers(count: int, age: int, peak: int):
+        known = {"opening": 0, "inflow": 0, "pace": 0.1, "quiet": 1, "age": age, "peak": peak}
+        return spark.range(count).withColumns({name: F.lit(value) for name, value in known.items()})
+
+    def reserve(examples: int) -> float:
+        young = customers(examples, age=10, peak=1_100)
+        return young.select(fit_reserve_model(customers(900, 200, 100).union(young))).first()[0]
+
+    assert [reserve(examples) for examples in (5, 20, 60)] == pytest.approx([300, 600, 850])
