@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.windows import earlier
-from tallyvault.operators.dumps import balanced_block_bits, dump_tuples
+from tallyvault.operators.dumps import balanced_block_starts, dump_tuples
 from tallyvault.operators.skew import broadcast_if_small
 from tallyvault.sources.schemas import CORE_TABLES, DUMP_LINES, SCHEMAS
 from tallyvault.sources.store import Store, quarantine_of
@@ -52,7 +52,7 @@ def load_scripts(store: Store, lines: DataFrame) -> None:
     if store.has(LOADED_DUMPS) and fresh.isEmpty():
         return
     with store.commit() as change:
-        tuples = change.append(TUPLES, dump_tuples(fresh, balanced_block_bits(lines.count())))
+        tuples = change.append(TUPLES, dump_tuples(fresh, balanced_block_starts(lines)))
         loaded, table_name = F.col("loaded"), F.col("table_name")
         rejected = tuples.filter(~loaded).select(
             "dump_name", "line_id", "tuple_no", table_name, "tuple_text", "reason"

@@ -5,8 +5,11 @@ the table of the lines after it. A line that starts like a tuple holds tuples, w
 ``NULL`` or quoted and contain no comma or parenthesis. Other lines are skipped.
 """
 
+import math
 from collections import defaultdict
+from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,29 +24,44 @@ HEADER_PATTERN = r"^INSERT INTO +([^\s(]*)"
 TUPLE_PATTERN = r"\(([^()]*)\)"
 VALUES_PATTERN = r"\A(?: *(?:NULL|'[^,]*') *,)++\z"
 
+MAX_BLOCKS = 100_000
+
 # Every column of the core tables, once.
 TUPLE_VALUES = StructType(
     list({field.name: field for table in CORE_TABLES for field in SCHEMAS[table]}.values())
 )
 
 
-def balanced_block_bits(line_count: int) -> int:
-    """Blocks of about the square root of all lines: then there are about as many blocks, too."""
-    return (line_count.bit_length() + 1) // 2
+def balanced_block_starts(lines: DataFrame) -> list[int]:
+    """Line ids that cut the lines into blocks of like size, however the ids are spaced.
+
+    They are drawn by hash: about the square root of all lines, so that blocks are about as long as
+    they are many, and never many more than ``MAX_BLOCKS``.
+    """
+    count = lines.count()
+    block_lines = max(math.isqrt(count), count // MAX_BLOCKS, 1)
+    drawn = lines.filter(F.xxhash64("line_id") % block_lines == 0).select("line_id")
+    return [line_id for (line_id,) in drawn.collect()]
+
+
+def with_blocks(lines: DataFrame, block_starts: Sequence[int]) -> DataFrame:
+    """Add a ``block`` number that rises by one at each of the given line ids."""
+    splits = [-math.inf, *sorted({float(start) for start in block_starts} or {0.0}), math.inf]
+    return Bucketizer(splits=splits, inputCol="line_id", outputCol="block").transform(lines)
 
 
-def tuple_lines(lines: DataFrame, block_bits: int) -> DataFrame:
+def tuple_lines(lines: DataFrame, block_starts: Sequence[int]) -> DataFrame:
     """The lines that hold tuples, each with the ``table_name`` of the last header before it.
 
-    One script may be most of the input. So headers are carried forward inside blocks of
-    ``2**block_bits`` line ids, and from block to block in a summary with a few rows per block.
+    One script may be most of the input. So headers are carried forward inside blocks of lines, and
+    from block to block in a summary with a few rows per block.
     """
     text, header = F.col("line_text"), F.col("header")
     named_table = F.when(text.startswith(HEADER_START), F.regexp_extract(text, HEADER_PATTERN, 1))
     holds_tuples = text.startswith("('") | text.startswith("(NULL")
     marked = (
-        lines.withColumn("header", named_table)
-        .withColumn("block", F.shiftright("line_id", block_bits))
+        with_blocks(lines, block_starts)
+        .withColumn("header", named_table)
         .filter(header.isNotNull() | holds_tuples)
     )
 
@@ -92,11 +110,11 @@ def _with_column_texts(tuples: DataFrame) -> DataFrame:
     )
 
 
-def dump_tuples(lines: DataFrame, block_bits: int) -> DataFrame:
+def dump_tuples(lines: DataFrame, block_starts: Sequence[int]) -> DataFrame:
     """One row per tuple: its values if it is ``loaded``, else its ``tuple_text`` and ``reason``."""
     tuples = F.posexplode(F.regexp_extract_all("line_text", F.lit(TUPLE_PATTERN), 1))
     texts = (
-        tuple_lines(lines, block_bits)
+        tuple_lines(lines, block_starts)
         .select("dump_name", "line_id", "table_name", tuples.alias("index", "tuple_text"))
         .withColumn("cells", F.split("tuple_text", ","))
         .transform(_with_column_texts)

@@ -96,8 +96,25 @@ def test_rank_percentiles_of_extreme_and_null_values(spark):
     assert found == (1, 5, None, -(2**63), 2**63 - 2, 2**63 - 1)
 
 
-@pytest.mark.parametrize("block_bits", [0, 11, 40])
-def test_headers_carry_across_blocks_of_any_size(spark, awkward_dir, block_bits):
-    tuples = dumps.dump_tuples(read_table(spark, awkward_dir, DUMP_LINES), block_bits)
+@pytest.mark.parametrize("block_lines", [1, 7, 10**6])
+def test_headers_carry_across_blocks_of_any_size(spark, awkward_dir, block_lines):
+    lines = read_table(spark, awkward_dir, DUMP_LINES)
+    tuples = dumps.dump_tuples(lines, sorted(row.line_id for row in lines.collect())[::block_lines])
     result = tuples.drop("dump_name", "tuple_text", "reason")
     assert_matches_sql(result, loads.LOAD_DUMP_SQL, awkward_dir)
+
+
+def test_blocks_stay_small_however_line_ids_are_spaced(spark, medium_dir):
+    dense = read_table(spark, medium_dir, DUMP_LINES)
+    sparse = dense.withColumn("line_id", F.col("line_id") * 10**6)
+    lopsided = spark.range(5_000).selectExpr("id * id * id AS line_id")
+    for lines in (dense, sparse, lopsided):
+        blocks = dumps.with_blocks(lines, dumps.balanced_block_starts(lines))
+        sizes = [size for _, size in blocks.groupBy("block").count().collect()]
+        assert max(len(sizes), *sizes) < 10 * sum(sizes) ** 0.5
+
+    tuples = dumps.dump_tuples(sparse, dumps.balanced_block_starts(sparse))
+    result = tuples.withColumn("line_id", F.expr("line_id div 1000000"))
+    assert_matches_sql(
+        result.drop("dump_name", "tuple_text", "reason"), loads.LOAD_DUMP_SQL, medium_dir
+    )
