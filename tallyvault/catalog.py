@@ -17,12 +17,14 @@ from tallyvault.plans import (
     loads,
     nodes,
     reports,
+    scenarios,
     transactions,
 )
 
 TOPICS = (
     loads,
     reports,
+    scenarios,
     nodes,
     transactions,
     balances,
@@ -49,6 +51,12 @@ class Job:
         """What the job does, in one line."""
         return inspect.getdoc(self.run).splitlines()[0]
 
+    @property
+    def settings(self) -> list[str]:
+        """The names of the terms that can be set for the job: its keyword-only parameters."""
+        parameters = inspect.signature(self.run).parameters.values()
+        return [entry.name for entry in parameters if entry.kind is entry.KEYWORD_ONLY]
+
     @property
     def stores_tables(self) -> bool:
         """Whether the job writes tables of its own to an ``out_dir``."""

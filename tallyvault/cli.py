@@ -2,13 +2,30 @@
 
 import argparse
 from collections.abc import Sequence
+from datetime import date
 
 from tallyvault.catalog import JOBS
 from tallyvault.loading.scripts import read_script_files
+from tallyvault.operators.scenarios import Scenario, SettingError
 from tallyvault.session import build_session
-from tallyvault.sources.schemas import DUMP_LINES, SchemaError
+from tallyvault.sources.schemas import DUMP_LINES, SchemaError, SourceChangedError
 from tallyvault.sources.tables import create_table
 
+_SETTINGS = {
+    "scenario": (str, "name to store the answers under"),
+    "rate": (float, "annual interest rate, such as 0.045"),
+    "threshold": (float, "growth that counts, in percent"),
+    "window": (int, "days of the trailing mean"),
+    "as_of": (date.fromisoformat, "last day that counts, as YYYY-MM-DD"),
+    "seed": (int, "seed of a random draw"),
+}
+
+_EXPLAINED = (FileExistsError, FileNotFoundError, SchemaError, SettingError, SourceChangedError)
+
+
+def _option(setting: str) -> str:
+    return f"--{setting.replace('_', '-')}"
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyvault", description=__doc__)
@@ -22,6 +39,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="folder that holds the tables")
     run.add_argument("--output", help="folder to store results in; reuse it to resume a load")
     run.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+    terms = run.add_argument_group("settings", "the list of jobs shows which of these each takes")
+    for name, (kind, meaning) in _SETTINGS.items():
+        terms.add_argument(_option(name), type=kind, help=meaning)
     run.set_defaults(action=_run_job)
 
     scripts = commands.add_parser("import-scripts", help="store .sql export files as dump_lines")
@@ -33,15 +53,20 @@ def _parser() -> argparse.ArgumentParser:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     for job in JOBS.values():
-        print(f"{job.topic:<13}{job.name:<33}{job.summary}")
+        print(f"{job.topic:<13}{job.name:<33}{job.summary}", *map(_option, job.settings))
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    spark, job = build_session(arguments.master), JOBS[arguments.job]
+    job = JOBS[arguments.job]
+    given = {name: value for name in _SETTINGS if (value := getattr(arguments, name)) is not None}
+    if unknown := [_option(name) for name in given if name not in job.settings]:
+        raise SettingError(f"{job.name} does not take {' or '.join(unknown)}")
+    Scenario(**{name: value for name, value in given.items() if name != "seed"})
+    spark = build_session(arguments.master)
     if job.stores_tables:
-        result = job.run(spark, arguments.input, arguments.output)
+        result = job.run(spark, arguments.input, arguments.output, **given)
     else:
-        result = job.run(spark, arguments.input)
+        result = job.run(spark, arguments.input, **given)
         if arguments.output:
             result = create_table(result, arguments.output, job.name)
     if arguments.show:
@@ -54,10 +79,10 @@ def _import_scripts(arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command. A table that is missing, mistyped or in the way ends it with a message."""
+    """Run a command. A bad setting, or a table that is unfit or in the way, ends it with a message."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     try:
         arguments.action(arguments)
-    except (FileExistsError, FileNotFoundError, SchemaError) as error:
+    except _EXPLAINED as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

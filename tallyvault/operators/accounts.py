@@ -1,5 +1,6 @@
 """The ledger as accounts that have a balance on every calendar day."""
 
+import copy
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -44,7 +45,7 @@ class Accounts:
     """
 
     def __init__(self, ledger: DataFrame, as_of: date | None = None):
-        self._as_of = as_of
+        self.as_of = as_of
         rows = counted(ledger if as_of is None else ledger.filter(F.col("txn_date") <= as_of))
         self.postings = rows.select(
             "customer_id",
@@ -53,33 +54,48 @@ class Accounts:
             F.when(F.col("txn_type") == DEPOSIT, F.col("net")).otherwise(0).alias("deposits"),
             F.lit(1).alias("txn_count"),
         )
+        self._days = self.postings.select("day")
+
+    @property
+    def first_posting_day(self) -> Column:
+        """The earliest day with a posting."""
+        return self._days.agg(F.min("day")).scalar()
 
     @property
     def first_day(self) -> Column:
         """The first day of the earliest month with a posting."""
-        return month_of(self.postings.agg(F.min("day")).scalar())
+        return month_of(self.first_posting_day)
 
     @property
     def last_posting_day(self) -> Column:
         """The latest day with a posting."""
-        return self.postings.agg(F.max("day")).scalar()
+        return self._days.agg(F.max("day")).scalar()
 
     @property
     def last_day(self) -> Column:
         """The day to which all accounts run."""
-        return F.last_day(self.last_posting_day) if self._as_of is None else F.lit(self._as_of)
+        return F.last_day(self.last_posting_day) if self.as_of is None else F.lit(self.as_of)
 
     @property
     def months(self) -> Column:
         """An array of all calendar months from ``first_day`` to ``last_day``."""
-        last = F.max("day") if self._as_of is None else F.lit(self._as_of)
+        last = F.max("day") if self.as_of is None else F.lit(self.as_of)
         months = F.sequence(month_of(F.min("day")), last, F.expr("INTERVAL 1 MONTH"))
-        return self.postings.agg(months).scalar()
+        return self._days.agg(months).scalar()
 
     def day_flows(self) -> DataFrame:
         """``FLOWS`` per customer and active ``day``."""
         return self.postings.groupBy("customer_id", "day").agg(*_sums(FLOWS))
 
+    def summed_by_day(self) -> "Accounts":
+        """The same accounts with one posting per customer and day.
+
+        Views of them that meet in one plan share one scan of the ledger and one shuffle.
+        """
+        summed = copy.copy(self)
+        summed.postings = self.day_flows()
+        return summed
+
     def active_days(self) -> DataFrame:
         """``day_flows`` with the ``balance`` at the end of the day."""
         return self.day_flows().withColumn("balance", balance_by("day"))

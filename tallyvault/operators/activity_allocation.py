@@ -15,6 +15,7 @@ from tallyvault.functions.money import (
     floor_at_zero,
     ratio,
     rounded_interest,
+    wide,
 )
 from tallyvault.operators.activity_balances import (
     day_totals,
@@ -22,6 +23,7 @@ from tallyvault.operators.activity_balances import (
     running_balance,
     with_previous_net,
 )
+from tallyvault.operators.skew import BusyAccounts
 
 
 def previous_period_value(ledger: DataFrame, collapse_equal: bool = True) -> DataFrame:
@@ -54,32 +56,35 @@ def options_from_totals(
 
     Each running total stands for ``txn_count`` transactions.
     """
-    storage = floor_at_zero(F.col("running_total")) * F.col("txn_count")
-    interest = rounded_interest(F.col("option_3"), daily_rate(annual_rate, days))
+    storage, txn_count = floor_at_zero(F.col("running_total")), F.col("txn_count")
+    # The interest is far smaller than the sum behind it, and fits even where that doesn't.
+    interest = rounded_interest(F.sum(wide(storage) * txn_count), daily_rate(annual_rate, days))
     return (
         totals.groupBy(month_of("txn_date").alias("month"))
-        .agg(F.sum(storage).alias("option_3"))
-        .select(txn_month(), "option_3", interest.alias("interest"))
+        .agg(F.sum(storage * txn_count).alias("option_3"), interest.alias("interest"))
+        .select(txn_month(), "option_3", "interest")
     )
 
 
-def _one_option(options: DataFrame, option: str, name: str = "data_needed_per_month") -> DataFrame:
+def one_option(options: DataFrame, option: str) -> DataFrame:
+    """One column of ``options_from_nets`` or ``options_from_totals`` as a report, by month."""
+    name = "data_required_per_month" if option == "interest" else "data_needed_per_month"
     return options.select("txn_month", F.col(option).alias(name)).orderBy("txn_month")
 
 
 def allocation_previous_month(ledger: DataFrame, collapse_equal: bool = True) -> DataFrame:
     """Option 1: the monthly sum of ``previous_period_value``."""
-    return _one_option(options_from_nets(monthly_nets(ledger, collapse_equal)), "option_1")
+    return one_option(options_from_nets(monthly_nets(ledger, collapse_equal)), "option_1")
 
 
 def allocation_average(ledger: DataFrame, collapse_equal: bool = True) -> DataFrame:
     """Option 2: the monthly mean of the values that option 1 sums, to 2 places."""
-    return _one_option(options_from_nets(monthly_nets(ledger, collapse_equal)), "option_2")
+    return one_option(options_from_nets(monthly_nets(ledger, collapse_equal)), "option_2")
 
 
 def allocation_realtime(ledger: DataFrame) -> DataFrame:
     """Option 3: the monthly sum of every transaction's running total, overdrafts as 0."""
-    return _one_option(options_from_totals(day_totals(ledger)), "option_3")
+    return one_option(options_from_totals(day_totals(ledger)), "option_3")
 
 
 def allocation_interest(
@@ -87,12 +92,16 @@ def allocation_interest(
 ) -> DataFrame:
     """The interest option: one day's interest on what option 3 sums, to 2 places."""
     options = options_from_totals(day_totals(ledger), annual_rate, days)
-    return _one_option(options, "interest", "data_required_per_month")
+    return one_option(options, "interest")
 
 
 def daily_interest(
-    ledger: DataFrame, annual_rate: float = ANNUAL_RATE, days: int = DAYS_PER_YEAR
+    ledger: DataFrame,
+    annual_rate: float = ANNUAL_RATE,
+    days: int = DAYS_PER_YEAR,
+    accounts: BusyAccounts | None = None,
 ) -> DataFrame:
     """One day's simple interest on every transaction's running total, negative on overdrafts."""
     interest = (F.col("running_total") * annual_rate / days).alias("daily_interest")
-    return running_balance(ledger).select("customer_id", "txn_date", "running_total", interest)
+    running = running_balance(ledger, accounts=accounts)
+    return running.select("customer_id", "txn_date", "running_total", interest)

@@ -22,7 +22,7 @@ from tallyvault.functions.money import (
 )
 from tallyvault.functions.nulls import all_present
 from tallyvault.functions.windows import earlier, per_customer, so_far
-from tallyvault.operators.skew import BUSY_ROWS, find_busy_accounts
+from tallyvault.operators.skew import BUSY_ROWS, BusyAccounts, find_busy_accounts
 
 GROWTH_THRESHOLD_PCT = 5
 
@@ -139,31 +139,36 @@ def day_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def running_balance(ledger: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
+def running_balance(
+    ledger: DataFrame, busy_rows: int = BUSY_ROWS, accounts: BusyAccounts | None = None
+) -> DataFrame:
     """Every transaction with its signed amount and its customer's total at the end of that day.
 
-    Ordinary accounts take one shuffle and a window. The rows of busy accounts stay where they
-    were read and look their total up in ``day_totals``.
+    Ordinary accounts take one shuffle and a window. The rows of busy accounts are spread evenly,
+    and look up a total that is summed from that same shuffle. So the ledger is scanned twice, and
+    once more to find the busy ``accounts`` if they aren't given.
     """
-    columns = ["customer_id", "txn_date", signed_by_debit_list().alias("signed_amount")]
+    signed = ledger.select("customer_id", "txn_date", signed_by_debit_list().alias("signed_amount"))
     through_day = per_customer("txn_date").rangeBetween(Window.unboundedPreceding, 0)
+    total = F.sum("signed_amount").over(through_day).alias("running_total")
 
-    def by_window(rows: DataFrame) -> DataFrame:
-        total = F.sum("signed_amount").over(through_day)
-        return rows.select(*columns).withColumn("running_total", total)
-
-    accounts = find_busy_accounts(ledger, busy_rows)
+    accounts = find_busy_accounts(ledger, busy_rows) if accounts is None else accounts
     if not accounts:
-        return by_window(ledger)
-    ordinary, busy = accounts.split(ledger)
+        return signed.select("*", total)
+    ordinary, busy = accounts.split(signed)
+    busy = busy.repartition(int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     customer_day = F.struct("customer_id", "txn_date").alias("customer_day")
-    totals = day_totals(busy).select(customer_day, "running_total")
+    totals = (
+        busy.groupBy("customer_id", "txn_date")
+        .agg(F.sum("signed_amount").alias("signed_amount"))
+        .select(customer_day, total)
+    )
     by_lookup = (
-        busy.select(*columns, customer_day)
+        busy.select("*", customer_day)
         .join(accounts.as_lookup(totals), "customer_day", "left")
         .drop("customer_day")
     )
-    return by_window(ordinary).unionByName(by_lookup)
+    return ordinary.select("*", total).unionByName(by_lookup)
 
 
 def running_balance_stats(ledger: DataFrame) -> DataFrame:

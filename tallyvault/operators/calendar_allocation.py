@@ -72,10 +72,16 @@ def monthly_grants(accounts: Accounts, window_days: int = WINDOW_DAYS) -> DataFr
     return grants.select("customer_id", "month", "closing_grant", "window_grant")
 
 
-def _granted_by_month(ledger: DataFrame, window_days: int, as_of: date | None) -> DataFrame:
+def runs_with_grants(accounts: Accounts, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """``Accounts.month_runs``, each with the two grants of ``monthly_grants`` for its month."""
+    missed = _missed_flows("first_day", window_days)
+    return _with_grants(accounts.month_runs().withColumns(missed), missed, window_days)
+
+
+def _granted_by_month(accounts: Accounts, window_days: int) -> DataFrame:
     trailing = ratio(F.sum(wide(F.col("window_grant"))), window_days, 2)
     return (
-        monthly_grants(Accounts(ledger, as_of), window_days)
+        monthly_grants(accounts, window_days)
         .groupBy("month")
         .agg(
             F.sum("closing_grant").alias("allocation_month_end"),
@@ -84,15 +90,13 @@ def _granted_by_month(ledger: DataFrame, window_days: int, as_of: date | None) -
     )
 
 
-def bank_daily_storage(ledger: DataFrame, as_of: date | None = None) -> DataFrame:
+def bank_daily_storage(accounts: Accounts) -> DataFrame:
     """The whole bank's ``storage`` on every calendar ``day``, summed from customers' changes."""
-    changes = Accounts(ledger, as_of).active_days().select("day", storage_change().alias("storage"))
-    return daily_levels(changes, [], ["storage"], last_day=_literal(as_of))
+    changes = accounts.active_days().select("day", storage_change().alias("storage"))
+    return daily_levels(changes, [], ["storage"], last_day=_literal(accounts.as_of))
 
 
-def _daily_options_by_month(
-    ledger: DataFrame, annual_rate: float, days: int, as_of: date | None
-) -> DataFrame:
+def _daily_options_by_month(accounts: Accounts, annual_rate: float, days: int) -> DataFrame:
     """The options that follow from the bank's daily storage, which has one row per day.
 
     Compounding is linear in storage, so the bank's total obeys the same recurrence as each
@@ -104,7 +108,7 @@ def _daily_options_by_month(
     growth = F.exp(F.count("*").over(before) * F.log1p(F.lit(r)))
     discounted = F.zeroifnull(F.sum(storage / F.col("growth")).over(before))
     return (
-        bank_daily_storage(ledger, as_of)
+        bank_daily_storage(accounts)
         .withColumn("growth", growth)
         .withColumn("earned", discounted * F.col("growth") * r / (1 + r))
         .groupBy(month_of("day").alias("month"))
@@ -142,12 +146,13 @@ def allocation_trailing_average(
     ledger: DataFrame, window_days: int = WINDOW_DAYS, as_of: date | None = None
 ) -> DataFrame:
     """Option 2: the sum of customers' mean balances before the month, negative means as 0."""
-    return _one_policy(_granted_by_month(ledger, window_days, as_of), "allocation_trailing_average")
+    granted = _granted_by_month(Accounts(ledger, as_of), window_days)
+    return _one_policy(granted, "allocation_trailing_average")
 
 
 def allocation_peak(ledger: DataFrame, as_of: date | None = None) -> DataFrame:
     """Option 3: the bank's storage on the month's fullest day."""
-    options = _daily_options_by_month(ledger, ANNUAL_RATE, DAYS_PER_YEAR, as_of)
+    options = _daily_options_by_month(Accounts(ledger, as_of), ANNUAL_RATE, DAYS_PER_YEAR)
     return _one_policy(options, "allocation_peak")
 
 
@@ -158,7 +163,8 @@ def interest_simple(
     as_of: date | None = None,
 ) -> DataFrame:
     """Storage granted per month as simple daily interest on every end-of-day balance."""
-    return _one_policy(_daily_options_by_month(ledger, annual_rate, days, as_of), "interest_simple")
+    options = _daily_options_by_month(Accounts(ledger, as_of), annual_rate, days)
+    return _one_policy(options, "interest_simple")
 
 
 def interest_compound(
@@ -168,14 +174,20 @@ def interest_compound(
     as_of: date | None = None,
 ) -> DataFrame:
     """As ``interest_simple``, but earned storage earns too, even during an overdraft."""
-    options = _daily_options_by_month(ledger, annual_rate, days, as_of)
+    options = _daily_options_by_month(Accounts(ledger, as_of), annual_rate, days)
     return _one_policy(options, "interest_compound")
 
 
-def allocation_comparison(ledger: DataFrame, as_of: date | None = None) -> DataFrame:
-    """All five policies per month in long form, from one monthly and one daily pass."""
-    policies = _granted_by_month(ledger, WINDOW_DAYS, as_of).join(
-        _daily_options_by_month(ledger, ANNUAL_RATE, DAYS_PER_YEAR, as_of), "month"
+def allocation_comparison(
+    ledger: DataFrame,
+    as_of: date | None = None,
+    annual_rate: float = ANNUAL_RATE,
+    window_days: int = WINDOW_DAYS,
+) -> DataFrame:
+    """All five policies per month in long form, from one sum of the ledger by customer and day."""
+    accounts = Accounts(ledger, as_of).summed_by_day()
+    policies = _granted_by_month(accounts, window_days).join(
+        _daily_options_by_month(accounts, annual_rate, DAYS_PER_YEAR), "month"
     )
     figures = [F.col(name).cast("double") for name in policies.columns if name != "month"]
     side_by_side = policies.select(txn_month(), *figures)
@@ -186,8 +198,6 @@ def allocation_shortfall(
     ledger: DataFrame, window_days: int = WINDOW_DAYS, as_of: date | None = None
 ) -> DataFrame:
     """How far options 1 and 2 fall short of, or exceed, each customer's need, day by day."""
-    missed = _missed_flows("first_day", window_days)
-    runs = Accounts(ledger, as_of).month_runs().withColumns(missed)
     need, days = floor_at_zero(F.col("balance")), F.col("days")
 
     def against(option_no: int, grant: str, scale: int) -> Column:
@@ -205,7 +215,7 @@ def allocation_shortfall(
 
     options = F.array(against(1, "closing_grant", 1), against(2, "window_grant", window_days))
     return (
-        _with_grants(runs, missed, window_days)
+        runs_with_grants(Accounts(ledger, as_of), window_days)
         .groupBy("customer_id", "month")
         .agg(options.alias("options"))
         .select("month", F.inline("options"))

@@ -5,15 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyvault.functions.dates import month_label, month_of, txn_month
-from tallyvault.functions.money import wide
+from tallyvault.functions.dates import month_of, txn_month
+from tallyvault.functions.money import daily_rate, floor_at_zero, wide
 from tallyvault.functions.nulls import all_present
 from tallyvault.functions.pairs import major_of, minor_of, pack
+from tallyvault.functions.windows import per_customer
 from tallyvault.operators.accounts import Accounts, balance_by, storage_change
 from tallyvault.operators.calendar_allocation import (
-    allocation_shortfall,
     bank_daily_storage,
     monthly_grants,
+    runs_with_grants,
 )
 from tallyvault.operators.calendar_balances import WINDOW_DAYS
 from tallyvault.operators.history import home_regions
@@ -27,6 +28,10 @@ OPTION_NAMES = {
     REAL_TIME: "real time",
 }
 
+# The interest option has no group in the trial, so it is ranked on its costs alone.
+INTEREST = 4
+RANKED_OPTIONS = OPTION_NAMES | {INTEREST: "daily interest"}
+
 # A difference between groups counts from this t statistic on: 5%, two-sided.
 SIGNIFICANT_T = 1.96
 
@@ -160,29 +165,52 @@ class Weights:
 
 
 def option_costs(ledger: DataFrame) -> DataFrame:
-    """Per option: ``mean_capacity`` and ``peak_capacity``, and its shares of customers' need."""
+    """Per option: ``mean_capacity`` and ``peak_capacity``, and its shares of customers' need.
+
+    Under the interest option, a customer's storage for a month is that month's simple interest.
+    """
+    accounts = Accounts(ledger)
+    storage, days, option = floor_at_zero(F.col("balance")), F.col("days"), F.col("option_no")
+    storage_days = F.sum(storage.cast("double") * days)
+    grants = {
+        MONTH_END: F.col("closing_grant").cast("double"),
+        TRAILING_AVERAGE: F.col("window_grant") / WINDOW_DAYS,
+        INTEREST: F.col("storage_days") * float(daily_rate()),
+    }
+    outcomes = [
+        F.struct(
+            F.lit(option_no).alias("option_no"),
+            F.sum(F.when(F.col("last_day") == F.last_day("month"), grant)).alias("granted"),
+            F.sum(floor_at_zero(storage - grant) * days).alias("shortfall"),
+        )
+        for option_no, grant in grants.items()
+    ]
+    monthly_options = (
+        runs_with_grants(accounts)
+        .withColumn("storage_days", storage_days.over(per_customer("month_no").rangeBetween(0, 0)))
+        .groupBy("month")
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select("month", F.inline("outcomes"))
+    )
     months = (
-        bank_daily_storage(ledger)
-        .groupBy(month_label("day").alias("txn_month"))
+        bank_daily_storage(accounts)
+        .groupBy(month_of("day").alias("month"))
         .agg(
             F.count("*").alias("days"),
             F.sum(F.col("storage").cast("double")).alias("need"),
             F.max("storage").cast("double").alias("peak"),
         )
-        .withColumn("option_no", F.explode(F.lit(list(OPTION_NAMES))))
+        .withColumn("option_no", F.explode(F.lit(list(RANKED_OPTIONS))))
     )
-    need, days, shortfall = F.col("need"), F.col("days"), F.zeroifnull("shortfall")
-    # A monthly option grants what was needed, less what it lacked, plus what it had to spare.
-    granted = (need - shortfall + F.col("unused")) / days
-    capacity = F.when(F.col("option_no") == REAL_TIME, F.col("peak")).otherwise(granted)
+    capacity = F.when(option == REAL_TIME, F.col("peak")).otherwise(F.col("granted"))
     return (
-        months.join(allocation_shortfall(ledger), ["txn_month", "option_no"], "left")
-        .groupBy("option_no")
+        months.join(monthly_options, ["month", "option_no"], "left")
+        .groupBy(option)
         .agg(
             (F.sum(capacity * days) / F.sum(days)).alias("mean_capacity"),
             F.max(capacity).alias("peak_capacity"),
-            F.try_divide(F.sum(capacity * days), F.sum(need)).alias("capacity_ratio"),
-            F.try_divide(F.sum(shortfall), F.sum(need)).alias("unmet_share"),
+            F.try_divide(F.sum(capacity * days), F.sum("need")).alias("capacity_ratio"),
+            F.try_divide(F.sum(F.zeroifnull("shortfall")), F.sum("need")).alias("unmet_share"),
         )
     )
 
@@ -190,7 +218,7 @@ def option_costs(ledger: DataFrame) -> DataFrame:
 def recommend_allocation_option(
     ledger: DataFrame, groups: DataFrame, weights: Weights = Weights()
 ) -> DataFrame:
-    """Rank the three options for management, best first, with the evidence beside each.
+    """Rank the four options for management, best first, with the evidence beside each.
 
     Every effect is a share, so that the weights compare like with like:
 
@@ -209,7 +237,7 @@ def recommend_allocation_option(
         -weights.capacity * F.zeroifnull(F.col("capacity_ratio") - 1),
         -weights.shortfall * F.zeroifnull("unmet_share"),
     ]
-    names = F.create_map(*[F.lit(part) for entry in OPTION_NAMES.items() for part in entry])
+    names = F.create_map(*[F.lit(part) for entry in RANKED_OPTIONS.items() for part in entry])
     return (
         option_costs(ledger)
         .join(experiment_outcome(ledger, groups), "option_no", "left")

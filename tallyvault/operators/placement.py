@@ -2,18 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import month_of, txn_month
 from tallyvault.functions.money import floor_at_zero
-from tallyvault.functions.pairs import node_columns
+from tallyvault.functions.pairs import node_columns, packed_node
 from tallyvault.functions.stays import NODE
 from tallyvault.functions.windows import per_customer, so_far
 from tallyvault.operators.accounts import Accounts
-from tallyvault.operators.history import month_end_nodes, node_timeline
+from tallyvault.operators.history import month_end_nodes, node_timeline, usable_stays
 from tallyvault.operators.series import daily_levels, span_changes
-from tallyvault.operators.skew import BUSY_ROWS, find_busy_accounts
+from tallyvault.operators.skew import BUSY_ROWS, BusyAccounts, find_busy_accounts
 
 
 def _never_broadcast(per_month: DataFrame) -> DataFrame:
@@ -22,14 +22,19 @@ def _never_broadcast(per_month: DataFrame) -> DataFrame:
 
 
 def transactions_with_node(
-    ledger: DataFrame, stays: DataFrame, busy_rows: int = BUSY_ROWS
+    ledger: DataFrame,
+    stays: DataFrame,
+    busy_rows: int = BUSY_ROWS,
+    accounts: BusyAccounts | None = None,
 ) -> DataFrame:
     """Every transaction, exactly once, with the stay that held its customer on that day.
 
     The range join is an equi-join on customer and month against spans that never overlap, so a
-    transaction meets at most 31 of them. The rows of busy accounts are not shuffled at all.
+    transaction meets at most 31 of them. The rows of busy accounts are not shuffled at all. The
+    ledger is scanned twice, and once more to find the busy ``accounts`` if they aren't given.
     """
-    months = ledger.agg(F.collect_set(month_of("txn_date"))).scalar()
+    accounts = find_busy_accounts(ledger, busy_rows) if accounts is None else accounts
+    months = accounts.months
 
     def attach(rows: DataFrame, timeline: DataFrame) -> DataFrame:
         txn, span = rows.alias("txn"), timeline.alias("span")
@@ -41,7 +46,6 @@ def transactions_with_node(
         found = [*node_columns(F.col("span.node")), "span.start_date"]
         return txn.join(span, holds, "left").select("txn.*", *found)
 
-    accounts = find_busy_accounts(ledger, busy_rows)
     if not accounts:
         return attach(ledger, _never_broadcast(node_timeline(stays, months)))
     ordinary, busy = accounts.split(ledger)
@@ -51,14 +55,16 @@ def transactions_with_node(
     )
 
 
-def node_daily_storage(ledger: DataFrame, stays: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The ``storage`` and ``customers`` of each packed ``node`` on each ``day`` that it has any.
+def _load_changes(accounts: Accounts, stays: DataFrame) -> DataFrame:
+    """Dated changes of each packed ``node``'s ``storage``, ``customers`` and ``residents``.
 
-    Postings and changes of node are walked together per customer. Days without a node go to a
-    null node.
+    Residents include those without a transaction yet. Postings and changes of node are walked
+    together per customer. Days without a node go to a null node.
     """
-    accounts = Accounts(ledger, as_of)
-    holds = node_timeline(stays, accounts.months).select(
+    timeline = node_timeline(stays, accounts.months)
+    if accounts.as_of is not None:
+        timeline = timeline.filter(F.col("first_day") <= accounts.as_of)
+    holds = timeline.select(
         "customer_id", F.col("first_day").alias("day"), "node", F.col("last_day").alias("held_to")
     )
     by_day = per_customer("day")
@@ -73,7 +79,6 @@ def node_daily_storage(ledger: DataFrame, stays: DataFrame, as_of: date | None =
             F.max("held_to").over(so_far(by_day)).alias("held_to"),
             F.lead("day").over(by_day).alias("next_day"),
         )
-        .filter(F.col("balance").isNotNull())
         .withColumn("until", F.coalesce(F.date_sub("next_day", 1), accounts.last_day))
         .withColumn("held_to", F.least("until", F.greatest("held_to", F.date_sub("day", 1))))
     )
@@ -84,13 +89,62 @@ def node_daily_storage(ledger: DataFrame, stays: DataFrame, as_of: date | None =
     held = span(F.col("node"), F.col("day"), F.col("held_to"))
     unheld = span(F.lit(None).cast("long"), F.date_add("held_to", 1), F.col("until"))
     spans = steps.select(
-        floor_at_zero(F.col("balance")).alias("storage"),
-        F.lit(1).alias("customers"),
+        F.zeroifnull(floor_at_zero(F.col("balance"))).alias("storage"),
+        F.col("balance").isNotNull().cast("int").alias("customers"),
+        F.lit(1).alias("residents"),
         F.inline(F.array(held, unheld)),
     ).filter(F.col("first_day") <= F.col("last_day"))
-    measures = ["storage", "customers"]
-    levels = daily_levels(span_changes(spans, ["node"], measures), ["node"], measures)
-    return levels.filter(F.col("customers") > 0)
+    return span_changes(spans, ["node"], ["storage", "customers", "residents"])
+
+
+def node_daily_storage(ledger: DataFrame, stays: DataFrame, as_of: date | None = None) -> DataFrame:
+    """The ``storage`` and ``customers`` of each packed ``node`` on each ``day`` that it has any.
+
+    Days without a node go to a null node.
+    """
+    changes = _load_changes(Accounts(ledger, as_of), stays)
+    return daily_levels(changes, ["node"], ["storage", "customers"]).filter(F.col("customers") > 0)
+
+
+def node_failure_impact(ledger: DataFrame, stays: DataFrame, as_of: date | None = None) -> DataFrame:
+    """For every node and day, what its loss would push onto the other nodes of its region.
+
+    Those take equal shares, and ``fullest_node`` is the one that then holds most. Nodes are compared
+    only after all customers have been summed into a row per node and day.
+    """
+    accounts, measures = Accounts(ledger, as_of), ["storage", "residents"]
+    first_day = accounts.first_posting_day
+    every_node = (
+        usable_stays(stays)
+        .select(packed_node().alias("node"))
+        .distinct()
+        .withColumns({"day": first_day} | dict.fromkeys(measures, F.lit(0)))
+    )
+    changes = _load_changes(accounts, stays).filter(F.col("node").isNotNull()).drop("customers")
+    levels = daily_levels(
+        changes.unionByName(every_node), ["node"], measures, first_day, accounts.last_day
+    )
+    region = (
+        Window.partitionBy("failure_date", "region_id")
+        .orderBy(F.desc("storage"), "node_id")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    fullest, runner_up = (F.nth_value(F.struct("node_id", "storage"), n).over(region) for n in (1, 2))
+    other = F.when(fullest["node_id"] == F.col("node_id"), runner_up).otherwise(fullest)
+    return (
+        levels.select(
+            F.col("day").alias("failure_date"),
+            *node_columns(F.col("node")),
+            F.col("residents").alias("customers"),
+            "storage",
+        )
+        .withColumns({"other_nodes": F.count("*").over(region) - 1, "other": other})
+        .withColumn("customers_per_node", F.try_divide("customers", "other_nodes"))
+        .withColumn("storage_per_node", F.try_divide("storage", "other_nodes"))
+        .withColumn("fullest_node", F.col("other.node_id"))
+        .withColumn("fullest_storage_after", F.col("other.storage") + F.col("storage_per_node"))
+        .drop("other")
+    )
 
 
 def node_peak_storage(ledger: DataFrame, stays: DataFrame, as_of: date | None = None) -> DataFrame:

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.dates import month_label, month_of
-from tallyvault.functions.money import floor_at_zero, wide
+from tallyvault.functions.money import floor_at_zero, quotient, wide
 from tallyvault.functions.nulls import all_present
 from tallyvault.functions.pairs import major_of, node_columns, packed_node
-from tallyvault.functions.stays import PLACEMENT
+from tallyvault.functions.stays import NODE, PLACEMENT
 from tallyvault.functions.windows import earlier, per_customer
 from tallyvault.operators.accounts import Accounts
+from tallyvault.operators.customers import customer_summary
 from tallyvault.operators.history import arrivals
+from tallyvault.operators.ranking import magnitude_band, running_sums
 from tallyvault.operators.skew import broadcast_if_small
 from tallyvault.sources.folders import stage
 
@@ -150,3 +152,48 @@ def node_load_projection(stays: DataFrame, steps: int = PROJECTED_STEPS) -> Data
         if step % _STEPS_PER_STAGE == 0:
             loads = stage(loads)
     return loads.select(*node_columns(F.col("node")), "round_no", "expected_customers")
+
+
+def plan_reallocation(ledger: DataFrame, stays: DataFrame, seed: int = 0) -> DataFrame:
+    """Send every customer who has a node to a random other node of their region, if there is one.
+
+    A node lines its customers up by falling storage, and deals them out in hands of one per
+    destination, each hand in a newly shuffled order. So destinations get equally many, to within
+    one, and their storage differs by no more than the largest customer's. All draws are seeded
+    hashes, which come out the same on every run and every retried task.
+    """
+    node_ids = F.collect_set("node_id").alias("node_ids")
+    regions = stage(stays.groupBy("region_id").agg(node_ids))
+    storage, lottery = F.col("storage"), F.xxhash64(F.lit(seed), "customer_id")
+    placed = stage(
+        customer_summary(ledger, stays)
+        .filter(all_present(*NODE))
+        .select("customer_id", *NODE, floor_at_zero(F.col("balance")).alias("storage"))
+    )
+    lined_up = running_sums(
+        placed.withColumn("seat", F.lit(1)),
+        keys=NODE,
+        order=[-storage, lottery, "customer_id"],
+        measures=["seat"],
+        bands=[-magnitude_band(storage), F.array(-storage, F.shiftright(lottery, 56))],
+    )
+    choices = F.size("destinations")
+    hand = quotient(F.col("seat_before"), choices)
+    shuffled = F.array_sort(
+        F.transform(
+            "destinations",
+            lambda node: F.struct(F.xxhash64(F.lit(seed), *NODE, hand, node), node.alias("node")),
+        )
+    )
+    dealt = F.when(choices > 0, shuffled[F.col("seat_before") % choices]["node"])
+    return (
+        lined_up.join(broadcast_if_small(regions), "region_id")
+        .withColumn("destinations", F.array_remove("node_ids", F.col("node_id")))
+        .select(
+            "customer_id",
+            "region_id",
+            F.col("node_id").alias("from_node"),
+            F.coalesce(dealt, "node_id").alias("to_node"),
+            storage,
+        )
+    )

@@ -7,9 +7,10 @@ customer. It is for results with one row per transaction, where there is nothing
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyvault.functions.dates import month_of
 from tallyvault.sources.folders import stage
 
 # The most rows of a few fixed-width columns that are ever broadcast by hint: some 50 MB.
@@ -37,14 +38,25 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BusyAccounts:
-    """The busiest customer ids, null possibly among them, and a bound on their customer-days."""
+    """The busiest customer ids, null possibly among them, and a bound on their customer-days.
+
+    ``month_starts`` are the first days of all the ledger's months, counted from 1970. Find it all
+    once for a ledger, and hand it to each operator that needs it.
+    """
 
     customer_ids: tuple[int | None, ...]
     day_bound: int
+    month_starts: tuple[int, ...]
 
     def __bool__(self) -> bool:
         return bool(self.customer_ids)
 
+    @property
+    def months(self) -> Column:
+        """An array of all months in which anyone has a transaction."""
+        starts = [F.date_from_unix_date(F.lit(start)) for start in self.month_starts]
+        return F.array(*starts).cast("array<date>")
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every row, as those of ordinary accounts and those of busy ones."""
         customer = F.col("customer_id")
@@ -80,6 +92,7 @@ def find_busy_accounts(ledger: DataFrame, busy_rows: int = BUSY_ROWS) -> BusyAcc
             frequent.alias("frequent"),
             F.min(F.unix_date("txn_date")).alias("first_day"),
             F.max(F.unix_date("txn_date")).alias("last_day"),
+            F.collect_set(F.unix_date(month_of("txn_date"))).alias("months"),
         )
         .collect()
     )
@@ -89,4 +102,5 @@ def find_busy_accounts(ledger: DataFrame, busy_rows: int = BUSY_ROWS) -> BusyAcc
     busy = tuple(key for key, rows in counts.most_common(MAX_BUSY_ACCOUNTS) if rows >= busy_rows)
     days = [day for lane in lanes for day in (lane.first_day, lane.last_day) if day is not None]
     days_and_null = max(days, default=0) - min(days, default=0) + 2
-    return BusyAccounts(busy, len(busy) * days_and_null)
+    months = {month for lane in lanes for month in lane.months}
+    return BusyAccounts(busy, len(busy) * days_and_null, tuple(sorted(months)))

@@ -1,8 +1,12 @@
 """Jobs that size storage under each option: first the activity-based, then the calendar-based."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyvault.functions.money import ANNUAL_RATE
 from tallyvault.operators import activity_allocation, calendar_allocation
+from tallyvault.operators.calendar_balances import WINDOW_DAYS
 from tallyvault.plans import sql
 from tallyvault.sources.schemas import FEED
 from tallyvault.sources.tables import read_ledger, read_table, replace_report
@@ -57,21 +61,24 @@ FROM running GROUP BY ALL
 """
 
 
-def allocation_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocation_interest(
+    spark: SparkSession, data_dir: str, *, rate: float = ANNUAL_RATE
+) -> DataFrame:
     """The activity-based interest option: one day's interest per transaction, summed by month."""
-    return activity_allocation.allocation_interest(read_ledger(spark, data_dir))
+    return activity_allocation.allocation_interest(read_ledger(spark, data_dir), annual_rate=rate)
 
 
 ALLOCATION_INTEREST_SQL = f"""
-SELECT txn_month,
-    {sql.rounded("6 * data_needed_per_month", "36500", 2)} AS data_required_per_month
-FROM ({ALLOCATION_REALTIME_SQL})
+WITH {sql.RUNNING}
+SELECT txn_month, {sql.rounded("6 * sum(storage)", "36500", 2)} AS data_required_per_month
+FROM (SELECT {sql.MONTH} AS txn_month, {sql.floored("running_total")} AS storage FROM running)
+GROUP BY ALL
 """
 
 
-def daily_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_interest(spark: SparkSession, data_dir: str, *, rate: float = ANNUAL_RATE) -> DataFrame:
     """One day's simple interest on the running balance of every transaction."""
-    return activity_allocation.daily_interest(read_ledger(spark, data_dir))
+    return activity_allocation.daily_interest(read_ledger(spark, data_dir), annual_rate=rate)
 
 
 DAILY_INTEREST_SQL = f"""
@@ -80,9 +87,11 @@ SELECT * EXCLUDE (signed_amount), running_total::DOUBLE * 0.06 / 365 AS daily_in
 """
 
 
-def allocation_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocation_month_end(
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
+) -> DataFrame:
     """Option 1: monthly storage from all customers' closing balances of the month before."""
-    return calendar_allocation.allocation_month_end(read_ledger(spark, data_dir))
+    return calendar_allocation.allocation_month_end(read_ledger(spark, data_dir), as_of=as_of)
 
 
 ALLOCATION_MONTH_END_SQL = f"""
@@ -91,9 +100,12 @@ SELECT txn_month, sum(closing_grant)::BIGINT AS data_needed FROM grants GROUP BY
 """
 
 
-def allocation_trailing_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocation_trailing_average(
+    spark: SparkSession, data_dir: str, *, window: int = WINDOW_DAYS, as_of: date | None = None
+) -> DataFrame:
     """Option 2: monthly storage from each customer's mean balance of the 30 days before."""
-    return calendar_allocation.allocation_trailing_average(read_ledger(spark, data_dir))
+    ledger = read_ledger(spark, data_dir)
+    return calendar_allocation.allocation_trailing_average(ledger, window_days=window, as_of=as_of)
 
 
 ALLOCATION_TRAILING_AVERAGE_SQL = f"""
@@ -103,9 +115,9 @@ FROM grants GROUP BY ALL
 """
 
 
-def allocation_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocation_peak(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Option 3 as a capacity figure: each month's highest bank-wide daily storage."""
-    return calendar_allocation.allocation_peak(read_ledger(spark, data_dir))
+    return calendar_allocation.allocation_peak(read_ledger(spark, data_dir), as_of=as_of)
 
 
 _BANK_DAYS = f"""{sql.DAILY},
@@ -117,9 +129,12 @@ SELECT txn_month, max(storage)::BIGINT AS data_needed FROM bank_days GROUP BY AL
 """
 
 
-def interest_simple(spark: SparkSession, data_dir: str) -> DataFrame:
+def interest_simple(
+    spark: SparkSession, data_dir: str, *, rate: float = ANNUAL_RATE, as_of: date | None = None
+) -> DataFrame:
     """Monthly storage granted as simple daily interest, at 6% a year, on every day's balance."""
-    return calendar_allocation.interest_simple(read_ledger(spark, data_dir))
+    ledger = read_ledger(spark, data_dir)
+    return calendar_allocation.interest_simple(ledger, annual_rate=rate, as_of=as_of)
 
 
 INTEREST_SIMPLE_SQL = f"""
@@ -129,9 +144,12 @@ FROM daily GROUP BY ALL
 """
 
 
-def interest_compound(spark: SparkSession, data_dir: str) -> DataFrame:
+def interest_compound(
+    spark: SparkSession, data_dir: str, *, rate: float = ANNUAL_RATE, as_of: date | None = None
+) -> DataFrame:
     """Monthly storage granted as daily compounding interest at 6% a year."""
-    return calendar_allocation.interest_compound(read_ledger(spark, data_dir))
+    ledger = read_ledger(spark, data_dir)
+    return calendar_allocation.interest_compound(ledger, annual_rate=rate, as_of=as_of)
 
 
 INTEREST_COMPOUND_SQL = f"""
@@ -147,10 +165,17 @@ FROM accrued
 
 
 def allocation_comparison(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    rate: float = ANNUAL_RATE,
+    window: int = WINDOW_DAYS,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Store the five storage policies side by side per month: the table behind the decision."""
-    comparison = calendar_allocation.allocation_comparison(read_ledger(spark, data_dir))
+    ledger = read_ledger(spark, data_dir)
+    comparison = calendar_allocation.allocation_comparison(ledger, as_of, rate, window)
     return replace_report(comparison, out_dir, "allocation_comparison")
 
 
@@ -166,9 +191,12 @@ ALLOCATION_COMPARISON_SQL = "UNION ALL\n".join(
 )
 
 
-def allocation_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocation_shortfall(
+    spark: SparkSession, data_dir: str, *, window: int = WINDOW_DAYS, as_of: date | None = None
+) -> DataFrame:
     """How far the two monthly options under- and over-provide against real-time need."""
-    return calendar_allocation.allocation_shortfall(read_ledger(spark, data_dir))
+    ledger = read_ledger(spark, data_dir)
+    return calendar_allocation.allocation_shortfall(ledger, window_days=window, as_of=as_of)
 
 
 ALLOCATION_SHORTFALL_SQL = f"""

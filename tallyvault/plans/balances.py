@@ -1,9 +1,14 @@
 """Jobs that compute customers' balances: first the activity-based ones, then the calendar-based."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyvault.functions.money import ANNUAL_RATE
 from tallyvault.operators import activity_balances, calendar_balances, savings
+from tallyvault.operators.activity_balances import GROWTH_THRESHOLD_PCT
+from tallyvault.operators.calendar_balances import WINDOW_DAYS
 from tallyvault.plans import sql
 from tallyvault.sources.tables import read_ledger, replace_report
 
@@ -45,9 +50,12 @@ FROM active_months
 """
 
 
-def balance_growth_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_growth_share(
+    spark: SparkSession, data_dir: str, *, threshold: float = GROWTH_THRESHOLD_PCT
+) -> DataFrame:
     """The percentage of customers whose closing balance ever moved 5% or more away from zero."""
-    return activity_balances.balance_growth_share(read_ledger(spark, data_dir))
+    ledger = read_ledger(spark, data_dir)
+    return activity_balances.balance_growth_share(ledger, threshold_pct=threshold)
 
 
 _PERCENT_GROWN = sql.rounded(
@@ -85,9 +93,11 @@ FROM (SELECT customer_id, running_total AS total FROM running) GROUP BY ALL
 """
 
 
-def calendar_month_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_month_balance(
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
+) -> DataFrame:
     """Each customer's closing balance for every calendar month, carried through idle months."""
-    return calendar_balances.calendar_month_balance(read_ledger(spark, data_dir))
+    return calendar_balances.calendar_month_balance(read_ledger(spark, data_dir), as_of=as_of)
 
 
 CALENDAR_MONTH_BALANCE_SQL = f"""
@@ -96,9 +106,16 @@ SELECT customer_id, txn_month, balance AS closing_balance FROM month_ends
 """
 
 
-def true_growth_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def true_growth_share(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = GROWTH_THRESHOLD_PCT,
+    as_of: date | None = None,
+) -> DataFrame:
     """The percentage of customers whose closing balance rose by more than 5% in some month."""
-    return calendar_balances.true_growth_share(read_ledger(spark, data_dir))
+    ledger = read_ledger(spark, data_dir)
+    return calendar_balances.true_growth_share(ledger, threshold_pct=threshold, as_of=as_of)
 
 
 TRUE_GROWTH_SHARE_SQL = f"""
@@ -127,17 +144,20 @@ FROM numbered
 """
 
 
-def daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_balance(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Each customer's end-of-day balance for every calendar day."""
-    return calendar_balances.daily_balance(read_ledger(spark, data_dir))
+    return calendar_balances.daily_balance(read_ledger(spark, data_dir), as_of=as_of)
 
 
 DAILY_BALANCE_SQL = f"WITH {sql.DAILY} SELECT customer_id, day AS balance_date, balance FROM daily"
 
 
-def rolling_average_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_average_balance(
+    spark: SparkSession, data_dir: str, *, window: int = WINDOW_DAYS, as_of: date | None = None
+) -> DataFrame:
     """Option 2 day by day: each customer's mean balance of the previous 30 days, and storage."""
-    return calendar_balances.rolling_average_balance(read_ledger(spark, data_dir))
+    ledger = read_ledger(spark, data_dir)
+    return calendar_balances.rolling_average_balance(ledger, window_days=window, as_of=as_of)
 
 
 ROLLING_AVERAGE_BALANCE_SQL = f"""
@@ -182,9 +202,9 @@ FROM ranges LEFT JOIN flows USING (customer_id, txn_month)
 """
 
 
-def overdraft_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdraft_spells(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Find the unbroken spells in which a customer is overdrawn and so has no storage."""
-    return calendar_balances.overdraft_spells(read_ledger(spark, data_dir))
+    return calendar_balances.overdraft_spells(read_ledger(spark, data_dir), as_of=as_of)
 
 
 OVERDRAFT_SPELLS_SQL = f"""
@@ -198,6 +218,9 @@ FROM overdrawn GROUP BY customer_id, spell
 """
 
 
-def savings_compound_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def savings_compound_balance(
+    spark: SparkSession, data_dir: str, *, rate: float = ANNUAL_RATE, as_of: date | None = None
+) -> DataFrame:
     """Daily compounding as in a savings account, where interest joins the balance."""
-    return savings.savings_compound_balance(read_ledger(spark, data_dir))
+    ledger = read_ledger(spark, data_dir)
+    return savings.savings_compound_balance(ledger, annual_rate=rate, as_of=as_of)

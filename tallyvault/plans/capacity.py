@@ -1,5 +1,7 @@
 """Jobs that show where storage is needed: on which nodes, and by which customers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvault.operators import customers, placement, reallocation
@@ -19,9 +21,12 @@ SELECT * EXCLUDE (day) FROM ledger LEFT JOIN {sql.holders("ledger")} USING (cust
 """
 
 
-def node_peak_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_peak_storage(
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
+) -> DataFrame:
     """The capacity each node needs per month under real-time allocation."""
-    return placement.node_peak_storage(read_ledger(spark, data_dir), read_stays(spark, data_dir))
+    ledger = read_ledger(spark, data_dir)
+    return placement.node_peak_storage(ledger, read_stays(spark, data_dir), as_of=as_of)
 
 
 NODE_PEAK_STORAGE_SQL = f"""
@@ -35,6 +40,50 @@ FROM loads GROUP BY ALL
 """
 
 
+def node_failure_impact(
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
+) -> DataFrame:
+    """The customers and storage that a node's loss would push onto its region's other nodes."""
+    ledger = read_ledger(spark, data_dir)
+    return placement.node_failure_impact(ledger, read_stays(spark, data_dir), as_of)
+
+
+_EVERYONE_DAILY = "(SELECT * FROM (SELECT DISTINCT customer_id FROM customer_nodes), days)"
+
+NODE_FAILURE_IMPACT_SQL = f"""
+WITH {sql.DAILY},
+days AS (SELECT DISTINCT day FROM daily),
+nodes AS (
+    SELECT DISTINCT region_id, node_id FROM customer_nodes
+    WHERE {sql.PLACED} AND start_date <= {sql.END_OR_OPEN}),
+loads AS (
+    SELECT day, region_id, node_id, count(customer_id) AS customers,
+        coalesce(sum(storage), 0)::BIGINT AS storage
+    FROM (FROM days, nodes) LEFT JOIN {sql.holders(_EVERYONE_DAILY)} USING (day, region_id, node_id)
+    LEFT JOIN daily USING (customer_id, day) GROUP BY ALL)
+SELECT day AS failure_date, region_id, node_id, customers, storage, other_nodes,
+    customers / nullif(other_nodes, 0) AS customers_per_node,
+    storage / nullif(other_nodes, 0) AS storage_per_node,
+    fullest_node, most + storage_per_node AS fullest_storage_after
+FROM (
+    SELECT lost.*, count(other.node_id) AS other_nodes, max(other.storage) AS most,
+        first(other.node_id ORDER BY other.storage DESC, other.node_id) AS fullest_node
+    FROM loads lost LEFT JOIN loads other
+        ON other.day = lost.day AND other.region_id = lost.region_id
+        AND other.node_id <> lost.node_id
+    GROUP BY ALL)
+"""
+
+
+def plan_reallocation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = 0
+) -> DataFrame:
+    """Store a random move of every customer to another node of their region, spread evenly."""
+    ledger, stays = read_ledger(spark, data_dir), read_stays(spark, data_dir)
+    plan = reallocation.plan_reallocation(ledger, stays, seed)
+    return replace_report(plan, out_dir, "reallocation_plan")
+
+
 def month_end_storage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end storage, the base of option 1, by node, by region and for the whole bank."""
     ledger = read_ledger(spark, data_dir)
@@ -72,9 +121,11 @@ FROM carried GROUP BY ALL
 """
 
 
-def top_storage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_storage_customers(
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
+) -> DataFrame:
     """The ten customers who need the most storage at each month's end."""
-    return customers.top_storage_customers(read_ledger(spark, data_dir))
+    return customers.top_storage_customers(read_ledger(spark, data_dir), as_of=as_of)
 
 
 TOP_STORAGE_CUSTOMERS_SQL = f"""
@@ -87,9 +138,11 @@ FROM month_ends WHERE storage > 0 QUALIFY rank_no <= 10
 """
 
 
-def storage_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def storage_concentration(
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
+) -> DataFrame:
     """How month-end storage is spread over tenths of the customers, for sizing storage tiers."""
-    return customers.storage_concentration(read_ledger(spark, data_dir))
+    return customers.storage_concentration(read_ledger(spark, data_dir), as_of=as_of)
 
 
 STORAGE_CONCENTRATION_SQL = f"""

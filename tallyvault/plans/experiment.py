@@ -18,20 +18,17 @@ enrolled AS (
 
 
 def assign_experiment_groups(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = 0
 ) -> DataFrame:
     """Split the customers not yet enrolled at random into three even groups per region.
 
-    The draw is stored as its own table, so existing enrolments stay as they are. A later run on
-    the same ``out_dir`` draws only for customers who have come since, and returns all draws.
+    The draw is stored as its own table, so existing enrolments stay as they are. It is a proposal:
+    a later run on the same ``out_dir`` replaces it with an even draw of those who are waiting then.
     """
-    store = Store(spark, out_dir)
-    settled = read_table(spark, data_dir, ENROLMENTS).select("customer_id")
-    if store.has(DRAWN):
-        settled = settled.unionByName(store.read(DRAWN).select("customer_id"))
+    store, groups = Store(spark, out_dir), read_table(spark, data_dir, ENROLMENTS)
     with store.commit() as change:
         stays = read_stays(spark, data_dir)
-        change.append(DRAWN, experiment.assign_experiment_groups(stays, settled))
+        change.replace(DRAWN, experiment.assign_experiment_groups(stays, groups, seed))
     return store.read(DRAWN)
 
 

@@ -1,5 +1,6 @@
 """Jobs that compute a whole set of the standard results in one run and store each of them."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -193,17 +194,39 @@ def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     load_scripts(store, read_table(spark, data_dir, DUMP_LINES))
     load_number = store.progress(LOAD_NUMBER)
 
-    def finish(job) -> None:
+    def finish(name: str, result: Callable[[], DataFrame]) -> None:
         with store.commit() as change:
-            change.replace(job.__name__, job(spark, store.path))
-            change.progress[job.__name__] = load_number
+            change.replace(name, result())
+            change.progress[name] = load_number
 
-    unfinished = [job for job in STANDARD_RESULTS if store.progress(job.__name__) < load_number]
-    run_together(spark, [partial(finish, job) for job in unfinished])
+    if unfinished := [job for job in STANDARD_RESULTS if store.progress(job.__name__) < load_number]:
+        with Scratch(spark) as scratch:
+            shared = _from_shared_steps(read_ledger(spark, store.path), scratch)
+            results = {job: shared.get(job, partial(job, spark, store.path)) for job in unfinished}
+            run_together(spark, [partial(finish, job.__name__, results[job]) for job in results])
     checksums = [_checksum(store, job.__name__) for job in STANDARD_RESULTS]
     return reduce(DataFrame.unionByName, checksums)
 
 
+def _from_shared_steps(ledger: DataFrame, scratch: Scratch) -> dict[Callable, Callable]:
+    """For each job that builds on monthly nets or day totals, the same from one staged copy."""
+    steps = (activity_balances.monthly_nets(ledger), activity_balances.day_totals(ledger))
+    nets, totals = run_together(ledger.sparkSession, [partial(scratch.stage, s) for s in steps])
+    by_nets = partial(activity_allocation.one_option, activity_allocation.options_from_nets(nets))
+    by_totals = partial(
+        activity_allocation.one_option, activity_allocation.options_from_totals(totals)
+    )
+    return {
+        balances.monthly_closing_balance: partial(activity_balances.closing_balances, nets),
+        balances.balance_growth_share: partial(activity_balances.growth_share, nets),
+        balances.running_balance_stats: partial(activity_balances.total_stats, totals),
+        allocation.allocation_previous_month: partial(by_nets, "option_1"),
+        allocation.allocation_average: partial(by_nets, "option_2"),
+        allocation.allocation_realtime: partial(by_totals, "option_3"),
+        allocation.allocation_interest: partial(by_totals, "interest"),
+    }
+
+
 def _checksum(store: Store, name: str) -> DataFrame:
     """A result's rows and the sum of its last column, in decimals so that order can't matter."""
     result = store.read(name)

@@ -72,19 +72,26 @@ postings AS (SELECT *, {CREDIT_SIGNED} AS net FROM customer_transactions WHERE {
 FEED_POSTINGS = f"""
 feed AS (SELECT DISTINCT *, {CREDIT_SIGNED} AS net FROM transaction_feed WHERE {COUNTS})"""
 
-DAILY = f"""{POSTINGS},
+LAST_MONTH_END = "(SELECT last_day(max(txn_date)) FROM postings)"
+
+
+def daily_through(last_day: str) -> str:
+    """SQL for ``postings``, and for each customer's ``daily`` balance up to a given day."""
+    return f"""{POSTINGS},
 daily AS (
     SELECT customer_id, day, strftime(day, '%Y-%m') AS txn_month,
         (sum(net) OVER (PARTITION BY customer_id ORDER BY day))::BIGINT AS balance,
         greatest(balance, 0) AS storage
     FROM (
-        SELECT customer_id, unnest(generate_series(
-            min(txn_date), (SELECT last_day(max(txn_date)) FROM postings), INTERVAL 1 DAY
-        ))::DATE AS day
+        SELECT customer_id,
+            unnest(generate_series(min(txn_date), {last_day}, INTERVAL 1 DAY))::DATE AS day
         FROM postings GROUP BY customer_id)
     LEFT JOIN (SELECT customer_id, txn_date AS day, sum(net) AS net FROM postings GROUP BY ALL)
         USING (customer_id, day))"""
 
+
+DAILY = daily_through(LAST_MONTH_END)
+
 MONTH_ENDS = f"""{DAILY},
 month_ends AS (SELECT * FROM daily WHERE day = last_day(day))"""
 

@@ -40,14 +40,17 @@ def test_the_draw(spark, medium_dir):
     assert in_order(assign_experiment_groups(stays, groups, seed=1)) != drawn
 
 
-def test_a_later_draw_leaves_the_earlier_one_as_it_is(spark, tmp_path):
-    def draw_for(customers: int):
-        stays = [(customer, 1, 1, "2024-01-01", None) for customer in range(customers)]
-        data_dir = write_tables(tmp_path / str(customers), **{STAYS: stays, ENROLMENTS: []})
-        return in_order(experiment.assign_experiment_groups(spark, data_dir, tmp_path / "out"))
-
-    first, both = draw_for(30), draw_for(45)
-    assert both[:30] == first and len(both) == 45
+def test_a_later_draw_is_even_and_only_of_those_still_waiting(spark, tmp_path):
+    for customers, enrolled in ((31, 0), (32, 0), (33, 5)):
+        tables = {
+            STAYS: [(customer, 1, 1, "2024-01-01", None) for customer in range(customers)],
+            ENROLMENTS: [(customer, 1, "2024-02-01") for customer in range(enrolled)],
+        }
+        data_dir = write_tables(tmp_path / str(customers), **tables)
+        drawn = in_order(experiment.assign_experiment_groups(spark, data_dir, tmp_path / "out"))
+        sizes = Counter(option for _, _, option in drawn).values()
+        assert [row[0] for row in drawn] == list(range(enrolled, customers))
+        assert len(sizes) == 3 and max(sizes) - min(sizes) <= 1
 
 
 class TestRecommendation:
@@ -67,10 +70,14 @@ class TestRecommendation:
         assert [options[n].unmet_share * needed for n in (1, 2, 3)] == pytest.approx(
             [60 * 15, 60 * 15 + 30 * 14, 0]
         )
-        assert sorted(row.rank_no for row in options.values()) == [1, 2, 3]
+        january, february = 60 * 15 * 0.06 / 365, 60 * 14 * 0.06 / 365
+        assert (options[4].peak_capacity, options[4].unmet_share * needed) == pytest.approx(
+            (january, needed - 15 * january - 14 * february)
+        )
+        assert sorted(row.rank_no for row in options.values()) == [1, 2, 3, 4]
 
     @pytest.mark.parametrize(
-        ("weights", "best"), [(Weights(1, 0, 0), 2), (Weights(0, 1, 0), 3), (Weights(0, 0, 1), 2)]
+        ("weights", "best"), [(Weights(1, 0, 0), 4), (Weights(0, 1, 0), 3), (Weights(0, 0, 1), 2)]
     )
     def test_each_weight_favours_its_option(self, ledger_of, groups, weights, best):
         opening = [(n, "2024-01-20", "deposit", 100) for n in range(30)]

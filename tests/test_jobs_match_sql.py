@@ -1,5 +1,7 @@
 """Every job that has plain SQL returns exactly what the SQL does."""
 
+import re
+from contextlib import contextmanager
 from functools import partial
 
 import pytest
@@ -7,6 +9,22 @@ import pytest
 from tallyvault.catalog import JOBS
 from tallyvault.session import run_together
 from tests.compare import assert_matches_sql
+from tests.executed import executions
+
+
+@contextmanager
+def only_built_in_steps(spark, name: str):
+    """Fail if any query of the block, a write or micro-batch too, has a cross join or runs Python.
+
+    The one exception is the step by which live jobs thin out copies before their shuffle.
+    """
+    with executions(spark) as ran:
+        yield
+    plans = "".join(record.physicalPlanDescription() for record in ran)
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|GroupsInArrow", plans)
+    arrow_steps = re.findall(r"\) MapInArrow\n.*\nArguments: (\w+)", plans)
+    assert set(arrow_steps) <= ({"without_nearby_copies"} if JOBS[name].topic == "live" else set())
+    assert ("MapInArrow" in plans) == bool(arrow_steps)
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.sql])
@@ -19,13 +37,15 @@ def test_job_matches_its_sql(spark, small_dir, awkward_dir, empty_dir, name):
             raise
 
     folders = (small_dir, awkward_dir, empty_dir)
-    run_together(spark, [partial(compare, data_dir) for data_dir in folders])
+    with only_built_in_steps(spark, name):
+        run_together(spark, [partial(compare, data_dir) for data_dir in folders])
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not job.sql])
 def test_other_jobs_keep_their_columns_on_awkward_and_empty_tables(
     spark, awkward_dir, empty_dir, name
 ):
-    awkward, empty = (JOBS[name].run(spark, data_dir) for data_dir in (awkward_dir, empty_dir))
+    with only_built_in_steps(spark, name):
+        awkward, empty = (JOBS[name].run(spark, data_dir) for data_dir in (awkward_dir, empty_dir))
     assert awkward.dtypes == empty.dtypes
     assert len(awkward.collect()) > len(empty.collect())

@@ -5,9 +5,14 @@ import re
 import pytest
 
 from tallyvault.catalog import JOBS
+from tallyvault.operators.activity_balances import running_balance
+from tallyvault.operators.calendar_allocation import allocation_comparison
 from tallyvault.operators.dumps import dump_tuples
+from tallyvault.operators.placement import transactions_with_node
+from tallyvault.operators.skew import find_busy_accounts
 from tallyvault.sources.schemas import DUMP_LINES
-from tallyvault.sources.tables import read_table
+from tallyvault.sources.tables import read_ledger, read_stays, read_table
+from tests.executed import executions, rows_scanned
 
 
 @pytest.fixture
@@ -70,10 +75,27 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 def test_script_parsing_stays_small_enough_for_the_jvm_to_compile(spark, small_dir, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    dump_tuples(read_table(session, small_dir, DUMP_LINES), block_bits=8).explain("codegen")
+    dump_tuples(read_table(session, small_dir, DUMP_LINES), block_starts=[8]).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8000
 
 
 def test_top_customers_are_cut_down_before_the_shuffle_by_month(plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of("top_storage_customers"))
+
+
+def test_how_often_the_ledger_is_scanned(spark, small_dir):
+    ledger, stays = read_ledger(spark, small_dir), read_stays(spark, small_dir)
+    accounts = find_busy_accounts(ledger, busy_rows=300)
+
+    def scans(result) -> float:
+        with executions(spark) as ran:
+            result().write.format("noop").mode("append").save()
+        return rows_scanned(spark, ran, "txn_date") / ledger.count()
+
+    assert accounts
+    assert scans(lambda: running_balance(ledger, busy_rows=300)) == 3
+    assert scans(lambda: running_balance(ledger, accounts=accounts)) == 2
+    assert scans(lambda: transactions_with_node(ledger, stays, busy_rows=300)) == 3
+    assert scans(lambda: transactions_with_node(ledger, stays, accounts=accounts)) == 2
+    assert scans(lambda: allocation_comparison(ledger)) == 2
