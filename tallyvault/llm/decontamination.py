@@ -45,10 +45,11 @@ def find_contamination(
     """All rows with ``leaks``: per benchmark item found, its best passage in the document.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are lower-cased runs of letters and digits. A
-    leak has ``item_id``, the ``start`` word from 0, and ``similarity``: the share of the item's
-    shingles that the passage contains, each weighted by its IDF among the items, so that wording
-    common to many items counts for little. A word-for-word copy is always found. An edited one is
-    found if one of its windows stays within ``radius`` bits and it reaches ``min_similarity``.
+    leak has ``item_id``, the ``start`` of its first shared shingle, in words from 0, and a
+    ``similarity``: the share of the item's shingles that the passage contains, each weighted by its
+    IDF among the items, so that wording common to many items counts for little. A word-for-word
+    copy is always found. An edited one is found if one of its windows stays within ``radius`` bits
+    and it reaches ``min_similarity``.
 
     Items with fewer words than a shingle, null texts and empty texts match nothing. Repeated items
     count once, and a null ``item_id`` is reported as null. With an empty benchmark nothing leaks,
@@ -74,11 +75,11 @@ def find_contamination(
             passages.filter(F.col("similarity") >= min_similarity)
             .groupBy("doc", F.col("item.doc_id").alias("item_id"))
             .agg(
-                F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("start"),
+                F.min_by("first", F.struct(-F.col("similarity"), "first")).alias("start"),
                 F.max("similarity").alias("similarity"),
             )
         )
-    leak = F.struct("item_id", F.greatest("start", F.lit(0)).alias("start"), "similarity")
+    leak = F.struct("item_id", "start", "similarity")
     per_doc = leaks.groupBy("doc").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     joined = pack(docs, doc_key()).join(broadcast_within(per_doc, leaks.count()), "doc", "left")
     return unpack(joined, leaks=F.coalesce("leaks", F.array()))
@@ -193,18 +194,19 @@ def _block_keys(radius: int, with_neighbours: bool) -> Column:
 
 
 def _shingles(words: str, length: int) -> Column:
-    """The distinct shingles of an array column, as 128-bit checksums, which have a fixed size."""
+    """The shingles of an array column, as 128-bit checksums, which have a fixed size."""
 
     def shingle(start: Column) -> Column:
         return F.unhex(F.md5(F.array_join(F.slice(words, start, length), " ")))
 
     starts = F.sequence(F.lit(1), F.size(words) - length + 1)
-    return F.when(F.size(words) >= length, F.array_distinct(F.transform(starts, shingle)))
+    return F.when(F.size(words) >= length, F.transform(starts, shingle))
 
 
 def _shingle_shares(items: DataFrame, length: int, workspace: Workspace) -> DataFrame:
     """Each ``item`` and ``shingle`` with its ``share`` of the item's weight."""
-    shingles = items.select("item", F.explode(_shingles("words", length)).alias("shingle"))
+    distinct = F.array_distinct(_shingles("words", length))
+    shingles = items.select("item", F.explode(distinct).alias("shingle"))
     idf = F.log1p(items.count() / F.count("*"))
     weights = workspace.stage(shingles.groupBy("shingle").agg(idf.alias("weight")))
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("item"))
@@ -216,21 +218,22 @@ def _shingle_shares(items: DataFrame, length: int, workspace: Workspace) -> Data
 def _similarities(
     texts: DataFrame, candidates: DataFrame, shares: DataFrame, shingle_words: int
 ) -> DataFrame:
-    """Each candidate that has any of its item's shingles, with its ``similarity``."""
+    """Each candidate that has any of its item's shingles: the ``first`` of them, and ``similarity``."""
     per_doc = candidates.groupBy("doc").agg(
         F.collect_list(F.struct("item", "length", "start")).alias("candidates")
     )
     margin = F.ceil(F.col("length") * _MARGIN).cast("int")
-    first = F.greatest(F.col("start") - margin, F.lit(0))
-    passage = F.slice("words", first + 1, F.col("start") + F.col("length") + margin - first)
+    begin = F.greatest(F.col("start") - margin, F.lit(0))
+    passage = F.slice("words", begin + 1, F.col("start") + F.col("length") + margin - begin)
     return (
         texts.join(broadcast_within(per_doc, candidates.count()), "doc")
         .select("doc", words_of(F.col("text")).alias("words"), "candidates")
         .select("doc", "words", F.inline("candidates"))
-        .select("doc", "item", "start", passage.alias("passage"))
-        .distinct()
-        .withColumn("shingle", F.explode(_shingles("passage", shingle_words)))
+        .select("doc", "item", "start", begin.alias("begin"), passage.alias("passage"))
+        .select("*", F.posexplode(_shingles("passage", shingle_words)).alias("pos", "shingle"))
         .join(broadcast_if_small(shares), ["item", "shingle"])
+        .groupBy("doc", "item", "start", "shingle", "share")
+        .agg(F.min(F.col("begin") + F.col("pos")).alias("first"))
         .groupBy("doc", "item", "start")
-        .agg(F.round(F.sum("share"), 9).alias("similarity"))
+        .agg(F.min("first").alias("first"), F.round(F.sum("share"), 9).alias("similarity"))
     )

@@ -4,7 +4,7 @@ from statistics import mean, variance
 
 import pytest
 
-from tallyvault.llm.quality import MEASURES, host_failure_rates, judge_quality
+from tallyvault.llm.quality import MEASURES, PRIOR_STRENGTHS, host_failure_rates, judge_quality
 from tests.llm.corpus import odd_documents, prose, table, with_clashing_columns
 
 COLUMNS = "doc_id long, text string, source string"
@@ -32,8 +32,10 @@ def test_measures_rules_and_odd_rows(spark):
     assert len(rows) == len(docs)
 
 
-def test_a_host_is_blocked_only_on_enough_evidence(spark):
-    hosts = {"spam": (40, 50), "unlucky": (2, 3), **{f"site{n}": (n % 3, 20) for n in range(20)}}
+@pytest.mark.parametrize(("sites", "is_floored"), [(5, True), (80, False)])
+def test_a_host_is_blocked_only_on_enough_evidence(spark, sites, is_floored):
+    hosts = {"spam": (40, 50), "unlucky": (2, 3)}
+    hosts |= {f"site{n}": (1 + n % 3, 20) for n in range(sites)}
     docs = [
         (n, "bad" if n < failures else prose(n, 60), host)
         for host, (failures, size) in hosts.items()
@@ -44,7 +46,8 @@ def test_a_host_is_blocked_only_on_enough_evidence(spark):
 
     rates = [failures / size for failures, size in hosts.values()]
     centre, noise = mean(rates), mean(1 / size for _, size in hosts.values())
-    strength = (1 - noise) / (variance(rates) / (centre * (1 - centre)) - noise) - 1
+    fitted = (1 - noise) / (variance(rates) / (centre * (1 - centre)) - noise) - 1
+    strength = PRIOR_STRENGTHS[0] if is_floored else fitted
     shrunk = {host: (bad + centre * strength) / (n + strength) for host, (bad, n) in hosts.items()}
     assert {row.host: row.host_failure_rate for row in rows} == pytest.approx(shrunk)
     assert {row.host for row in rows if row.host_blocked} == {"spam"}
