@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyvault.llm.rows import doc_key, pack, unpack, whole_text
+from tallyvault.llm.rows import doc_key, keyed_texts, pack, unpack, whole_text
 from tallyvault.llm.workspace import Workspace
 from tallyvault.operators.skew import broadcast_if_small, broadcast_within
 from tallyvault.sources.folders import stage
@@ -23,6 +23,9 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 RADIUS = 7
 
+# A line of this many words gives its item away, as a question does without its answer.
+MIN_LINE_WORDS = 11
+
 # An item gets the largest of these windows that fits it at the stride. All stay under 127 words,
 # the most that a tally of one byte per bit can take.
 WINDOW_WORDS = (1, 2, 4, 8, 12, 16, 20, 24, 32, 40, 48, 64)
@@ -41,6 +44,7 @@ def find_contamination(
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
     radius: int = RADIUS,
+    min_line_words: int = MIN_LINE_WORDS,
 ) -> DataFrame:
     """All rows with ``leaks``: per benchmark item found, its best passage in the document.
 
@@ -51,6 +55,9 @@ def find_contamination(
     copy is always found. An edited one is found if one of its windows stays within ``radius`` bits
     and it reaches ``min_similarity``.
 
+    Each line of at least ``min_line_words`` that only one item has is also sought on its own. A
+    leak's ``length`` is the number of words of the item, or else of its longest line, that was found.
+
     Items with fewer words than a shingle, null texts and empty texts match nothing. Repeated items
     count once, and a null ``item_id`` is reported as null. With an empty benchmark nothing leaks,
     and an empty table gives an empty one. Other odd rows follow ``tallyvault.llm.rows``.
@@ -60,27 +67,20 @@ def find_contamination(
     """
     if shingle_words < 1 or not 0 <= radius < _BITS or not 0 < min_similarity <= 1:
         raise ValueError("needs shingle_words >= 1, radius in 0..63 and min_similarity in (0, 1]")
-    texts = docs.select(doc_key(), whole_text().alias("text"))
+    texts, item_id = keyed_texts(docs), F.col("item.doc_id").alias("item_id")
+    leak = F.struct(item_id, F.col("first").alias("start"), "length", "similarity")
     with Workspace(docs.sparkSession) as workspace:
-        items = workspace.stage(
-            benchmark.select(F.col("item_id").alias("doc_id"), "text")
-            .select(doc_key().alias("item"), words_of(whole_text()).alias("words"))
-            .filter(F.size("words") >= shingle_words)
-            .distinct()
-        )
+        sought = _items_and_lines(benchmark, min_line_words)
+        items = workspace.stage(sought.filter(F.size("words") >= shingle_words))
         candidates = workspace.stage(near_windows(texts, items, radius, workspace))
         shares = _shingle_shares(items, shingle_words, workspace)
         passages = _similarities(texts, candidates, shares, shingle_words)
         leaks = stage(
             passages.filter(F.col("similarity") >= min_similarity)
-            .groupBy("doc", F.col("item.doc_id").alias("item_id"))
-            .agg(
-                F.min_by("first", F.struct(-F.col("similarity"), "first")).alias("start"),
-                F.max("similarity").alias("similarity"),
-            )
+            .groupBy("doc", item_id)
+            .agg(F.max_by(leak, F.struct("length", "similarity", -F.col("first"))).alias("leak"))
         )
-    leak = F.struct("item_id", "start", "similarity")
-    per_doc = leaks.groupBy("doc").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
+    per_doc = leaks.groupBy("doc").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
     joined = pack(docs, doc_key()).join(broadcast_within(per_doc, leaks.count()), "doc", "left")
     return unpack(joined, leaks=F.coalesce("leaks", F.array()))
 
@@ -90,6 +90,21 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def _items_and_lines(benchmark: DataFrame, min_line_words: int) -> DataFrame:
+    """The ``words`` of everything that is sought, each with an ``item`` key that holds its id."""
+    items = benchmark.select(F.col("item_id").alias("doc_id"), whole_text().alias("text"))
+    own_lines = (
+        items.withColumn("text", F.explode(F.split("text", "\n")))
+        .filter(F.size(words_of(F.col("text"))) >= min_line_words)
+        .groupBy("text")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"))
+        .filter(F.col("doc_id").eqNullSafe(F.col("last_id")))
+        .drop("last_id")
+    )
+    sought = items.unionByName(own_lines).distinct()
+    return sought.select(doc_key().alias("item"), words_of(F.col("text")).alias("words"))
+
+
 def near_windows(
     texts: DataFrame, items: DataFrame, radius: int, workspace: Workspace
 ) -> DataFrame:
@@ -218,22 +233,26 @@ def _shingle_shares(items: DataFrame, length: int, workspace: Workspace) -> Data
 def _similarities(
     texts: DataFrame, candidates: DataFrame, shares: DataFrame, shingle_words: int
 ) -> DataFrame:
-    """Each candidate that has any of its item's shingles: the ``first`` of them, and ``similarity``."""
+    """Each candidate with any of its item's shingles: the ``first`` one, and ``similarity``."""
     per_doc = candidates.groupBy("doc").agg(
         F.collect_list(F.struct("item", "length", "start")).alias("candidates")
     )
-    margin = F.ceil(F.col("length") * _MARGIN).cast("int")
-    begin = F.greatest(F.col("start") - margin, F.lit(0))
-    passage = F.slice("words", begin + 1, F.col("start") + F.col("length") + margin - begin)
+
+    def with_passage(candidate: Column) -> Column:
+        start, length = candidate["start"], candidate["length"]
+        margin = F.ceil(length * _MARGIN).cast("int")
+        begin = F.greatest(start - margin, F.lit(0))
+        passage = F.slice("words", begin + 1, start + length + margin - begin)
+        return candidate.withField("begin", begin).withField("passage", passage)
+
     return (
         texts.join(broadcast_within(per_doc, candidates.count()), "doc")
         .select("doc", words_of(F.col("text")).alias("words"), "candidates")
-        .select("doc", "words", F.inline("candidates"))
-        .select("doc", "item", "start", begin.alias("begin"), passage.alias("passage"))
+        .select("doc", F.inline(F.transform("candidates", with_passage)))
         .select("*", F.posexplode(_shingles("passage", shingle_words)).alias("pos", "shingle"))
         .join(broadcast_if_small(shares), ["item", "shingle"])
-        .groupBy("doc", "item", "start", "shingle", "share")
+        .groupBy(*candidates.columns, "shingle", "share")
         .agg(F.min(F.col("begin") + F.col("pos")).alias("first"))
-        .groupBy("doc", "item", "start")
+        .groupBy(*candidates.columns)
         .agg(F.min("first").alias("first"), F.round(F.sum("share"), 9).alias("similarity"))
     )

@@ -76,7 +76,9 @@ def test_the_index_finds_every_window_within_the_radius(spark, radius):
 
 def test_planted_items_are_found_and_clean_documents_are_not(spark, staged_plans):
     short, long, huge = prose(1, 15), prose(2, 68), prose(3, 300)
-    items = [(1, short), (1, short), (2, long), (None, huge), (4, "too few words"), (5, None), (6, "")]
+    question, instruction = prose(4, 12), prose(5, 12)
+    items = [(1, short), (1, short), (2, long), (None, huge), (4, "too few words"), (5, None)]
+    items += [(6, ""), (7, f"{instruction}\n{question}\nyes"), (8, f"{instruction}\n{prose(6, 9)}")]
     edited = long.split()
     edited[30] = "changed"
     docs = [
@@ -84,18 +86,29 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark, staged_plans
         (10, f"{prose(70, 33)}\n{long.upper().replace(' ', ', ')}!"),
         (11, f"{prose(71, 20)} {' '.join(edited)} {prose(72, 20)}"),
         (12, f"{prose(73, 20_000)} {huge} {short}"),
+        (13, f"Quiz: {question}?"),
+        (14, f"{instruction} {question} yes"),
+        (19, f"{instruction} {prose(76, 30)} {prose(6, 9)}"),
         (20, f"{prose(74, 20)} {' '.join(long.split()[:40])} {prose(75, 40)}"),
         (21, " ".join(sorted(long.split()))),
         (22, "too few words"),
         *odd_documents(),
     ]
-    result = find_contamination(with_clashing_columns(table(spark, docs)), table(spark, items, ITEMS))
+    benchmark = table(spark, items, ITEMS)
+    result = find_contamination(with_clashing_columns(table(spark, docs)), benchmark)
     rows = result.collect()
     assert len(rows) == len(docs) and kept_clashing_columns(rows)
     assert_same_rows(
         [(row.doc_id, *leak) for row in rows for leak in row.leaks],
-        [(n, 1, n, 1.0) for n in range(5)]
-        + [(10, 2, 33, 1.0), (11, 2, 20, 59 / 64), (12, None, 20_000, 1.0), (12, 1, 20_300, 1.0)],
+        [
+            *[(n, 1, n, 15, 1.0) for n in range(5)],
+            (10, 2, 33, 68, 1.0),
+            (11, 2, 20, 68, 59 / 64),
+            (12, None, 20_000, 300, 1.0),
+            (12, 1, 20_300, 15, 1.0),
+            (13, 7, 1, 12, 1.0),
+            (14, 7, 0, 25, 1.0),
+        ],
     )
     assert not any("Python" in plan or "Arrow" in plan for plan in [*staged_plans, plan_of(result)])
 
@@ -105,7 +118,7 @@ def test_wording_that_many_items_share_counts_for_little(spark):
     items = [(n, f"{preamble} question{n} answer{n}") for n in range(30)] + [(30, prose(2, 5))]
     docs = [(1, f"{preamble} and so on"), (2, items[7][1]), (3, f"so {prose(2, 5)}")]
     rows = find_contamination(table(spark, docs), table(spark, items, ITEMS), min_similarity=0.4)
-    leaks = rows.select("doc_id", F.inline("leaks")).drop("start").collect()
+    leaks = rows.select("doc_id", F.inline("leaks")).drop("start", "length").collect()
     shared, own = 9 * math.log1p(31 / 30), 2 * math.log1p(31)
     share = round(shared / (shared + own), 9)
     expected = [(doc, n, 1.0 if (doc, n) == (2, 7) else share) for doc in (1, 2) for n in range(30)]
@@ -114,6 +127,7 @@ def test_wording_that_many_items_share_counts_for_little(spark):
 
 
 def test_empty_tables(spark):
-    assert find_contamination(table(spark, []), table(spark, [(1, prose(1, 9))], ITEMS)).count() == 0
-    unchecked = find_contamination(table(spark, [(1, prose(1, 9))]), table(spark, [], ITEMS))
+    one_row = [(1, prose(1, 9))]
+    assert find_contamination(table(spark, []), table(spark, one_row, ITEMS)).count() == 0
+    unchecked = find_contamination(table(spark, one_row), table(spark, [], ITEMS))
     assert [row.leaks for row in unchecked.collect()] == [[]]
