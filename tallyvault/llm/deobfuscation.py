@@ -33,9 +33,11 @@ LOOKALIKES = {
 }
 SPACERS = " .-_*~\N{ZERO WIDTH SPACE}\N{SOFT HYPHEN}"
 
-# The channel's costs in nats. Doubled letters and hyphens are common in honest text, so reading
-# them away costs more than it does for a third repeat or a gap between single letters.
-LOOKALIKE_COST = 1.5
+# The channel's costs in nats. Among letters, a look-alike is more often a disguise than meant as it
+# stands. Doubled letters and hyphens are common in honest text, so reading them away costs more than
+# it does for a third repeat or a gap between single letters.
+LOOKALIKE_COST = 1.0
+LITERAL_COST = 3.0
 DOUBLING_COST = 5.0
 STRETCH_COST = 0.5
 SPLIT_COST = 5.0
@@ -59,9 +61,12 @@ def lattice(written: str) -> Iterator[Readings]:
     """Per character, what the writer may have meant and the cost of that; "" reads it away."""
     padded = f"  {written}  "
     for place, char in enumerate(written, start=2):
-        readings = [(char, 0.0), *((meant, LOOKALIKE_COST) for meant in LOOKALIKES.get(char, ""))]
+        is_third = char == padded[place - 1] == padded[place - 2]
+        letters = "" if is_third else LOOKALIKES.get(char, "")
+        readings = [(char, LITERAL_COST if letters else 0.0)]
+        readings += [(letter, LOOKALIKE_COST) for letter in letters]
         if char == padded[place - 1]:
-            is_stretch = char == padded[place - 2] or char == padded[place + 1] or char in SPACERS
+            is_stretch = is_third or char == padded[place + 1] or char in SPACERS
             readings.append(("", STRETCH_COST if is_stretch else DOUBLING_COST))
         elif char in SPACERS:
             readings.append(("", SPACING_COST if padded[place - 2] in SPACERS else SPLIT_COST))

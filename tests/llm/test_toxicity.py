@@ -30,6 +30,8 @@ def model(spark):
         (n, f"{prose(n, 30)} {' '.join(draw.sample(INSULTS, 2)) if n % 5 == 0 else 'a good mood'}")
         for n in range(400)
     ]
+    # The corpus has some of the disguises too, so the model can't rely on their being unseen.
+    docs += [(n, f"{prose(n, 30)} 1d10t m0r0n") for n in range(400, 440)]
     labels = [(n, int(n % 5 == 0)) for n in range(400)]
     labels += [(0, 0), (1, None), (None, 1), (777, 1), (9001, 0), (9006, 0), (9007, 0)]
     return train_toxicity(table(spark, docs + odd_documents()), table(spark, labels, LABELS))
