@@ -1,4 +1,4 @@
-"""Run one text job and store its result: ``python -m tallyvault.llm JOB --input IN --output OUT``."""
+"""Run and store one text job: ``python -m tallyvault.llm JOB --input IN --output OUT``."""
 
 import argparse
 from collections.abc import Sequence

@@ -17,7 +17,7 @@ _TURN_FORMAT = "<|%s|>\n%s\n<|end|>\n"
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
-    """A row per message: ``conv_id``, ``turn``, ``role``, its ``text`` without quotes, and its place.
+    """A row per message: ``conv_id``, ``turn``, ``role``, ``text`` without quotes, and its place.
 
     A quoted passage belongs to the message of the conversation that first wrote it. A message
     replies to the earlier one that has most of its shallowest traceable quote level, the latest if
@@ -61,7 +61,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
 
 def format_conversations(linked: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
-    """From ``link_replies``, a row per ``conv_id`` and ``part``: its ``messages`` and their ``text``.
+    """From ``link_replies``, a row per ``conv_id`` and ``part``: ``messages`` and ``text``.
 
     Both are in reply order. In the text each message stands between ``<|role|>`` and ``<|end|>``,
     with a null role as "unknown". A "<|" in a message is written "< |", so none can forge a turn.
@@ -99,7 +99,9 @@ def _quoted_parents(nodes: DataFrame, workspace: Workspace) -> DataFrame:
     """
     found = nodes.select("thread", "node", F.inline("passages"))
     authors = workspace.stage(
-        found.filter(F.col("level") == 0).groupBy("thread", "hash").agg(F.min("node").alias("author"))
+        found.filter(F.col("level") == 0)
+        .groupBy("thread", "hash")
+        .agg(F.min("node").alias("author"))
     )
     closeness = F.struct(-F.col("level"), "chars", "author")
     return (

@@ -39,5 +39,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_leaf", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
-    return nodes.filter((F.col("is_leaf") == 1) & (F.col("degree") > 1)).count() == 0
+    is_inner = (F.max("is_leaf") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).filter("is_inner").count() == 0

@@ -56,7 +56,7 @@ def find_contamination(
     and it reaches ``min_similarity``.
 
     Each line of at least ``min_line_words`` that only one item has is also sought on its own. A
-    leak's ``length`` is the number of words of the item, or else of its longest line, that was found.
+    leak's ``length`` counts the words of what was found: the item, or else its longest such line.
 
     Items with fewer words than a shingle, null texts and empty texts match nothing. Repeated items
     count once, and a null ``item_id`` is reported as null. With an empty benchmark nothing leaks,

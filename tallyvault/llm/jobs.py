@@ -1,4 +1,4 @@
-"""Each text operator as a job: a function of ``(spark, data_dir)`` that runs it on a whole table."""
+"""Each text operator as a job: a function of ``(spark, data_dir)`` over a whole table."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licence labels; the base figures count the names of the four large families."""
+    """Each document's licence labels; the base figures count the four families' names."""
 
     def labels(matches: str) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(f"{matches}.label")), ",")
@@ -112,7 +112,7 @@ hosts AS (
 moments AS (
     SELECT *, avg(failures / n) OVER () AS mean, avg(1 / n) OVER () AS noise,
            var_samp(failures / n) OVER () / nullif(mean * (1 - mean), 0) - noise AS excess,
-           greatest(least(CASE WHEN excess > 0 THEN (1 - noise) / excess - 1 END, 1000), 5) AS strength
+           greatest(least(if(excess > 0, (1 - noise) / excess - 1, NULL), 1000), 5) AS strength
     FROM hosts),
 rates AS (SELECT host, round((failures + mean * strength) / (n + strength), 9) AS rate FROM moments)
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
@@ -151,7 +151,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing all repeated 200-byte strings takes from each document, and a hash of the rest."""
+    """What each document loses with all repeated 200-byte strings, and a hash of the rest."""
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
     return dedup_substrings(read_text_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -164,9 +164,8 @@ def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading list that meets the mixture's weights: a row per selected document and epoch."""
-    sized = read_text_table(spark, data_dir, "documents").select(
-        "doc_id", domain_of_source().alias("domain"), "lang", "source", word_count().alias("n_tokens")
-    )
+    docs = read_text_table(spark, data_dir, "documents").withColumn("domain", domain_of_source())
+    sized = docs.select("doc_id", "domain", "lang", "source", word_count().alias("n_tokens"))
     return mix_sources(stage(sized), MIXTURE, tokens=F.col("n_tokens"))
 
 

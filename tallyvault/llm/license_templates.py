@@ -57,7 +57,7 @@ OTHER_NAMES = _names(
 NOTICES = (
     Template("gpl-2.0 notice", "gpl-2.0", "under the {GNU General Public License}, {version 2}"),
     Template("gpl-3.0 notice", "gpl-3.0", "under the {GNU General Public License}, {version 3}"),
-    Template("apache-2.0 notice", "apache-2.0", "Licensed under the {Apache License}, {Version 2.0}"),
+    Template("apache-2.0 notice", "apache-2.0", "under the {Apache License}, {Version 2.0}"),
     Template("mit release", "mit", "Released under the {MIT License}"),
     Template("mit notice", "mit", "Licensed under the {MIT License}"),
     Template("cc-by-4.0 notice", "cc-by-4.0", "Licensed under {CC BY 4.0}"),

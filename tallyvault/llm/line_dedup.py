@@ -46,6 +46,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS)
             run["source_id"].alias("source_id"),
         )
 
+    long_runs = F.filter("runs", is_long)
     gaps = F.zip_with(
         F.array_prepend("removed.last_line", -1),
         F.array_append("removed.first_line", F.size("lines")),
@@ -56,7 +57,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS)
         .join(runs.hint("shuffle_hash"), "doc", "left")
         .withColumn("lines", F.split(whole_text("row.text"), "\n"))
         .withColumn("filled", F.when(F.col("runs").isNotNull(), _filled(F.col("lines"))))
-        .withColumn("removed", F.coalesce(F.transform(F.filter("runs", is_long), located), F.array()))
+        .withColumn("removed", F.coalesce(F.transform(long_runs, located), F.array()))
         .withColumn("kept", F.flatten(gaps))
     )
     return unpack(

@@ -111,7 +111,7 @@ def host_failure_rates(judged: DataFrame) -> DataFrame:
     # The variance of observed rates is mean * (1 - mean) * (noise + (1 - noise) / (strength + 1)).
     excess = F.try_divide("variance", mean * (1 - mean)) - F.col("noise")
     fitted = F.when(excess > 0, (1 - F.col("noise")) / excess - 1)
-    weakest, strongest = map(F.lit, PRIOR_STRENGTHS)
+    bounded = F.greatest(F.lit(PRIOR_STRENGTHS[0]), F.least(F.lit(PRIOR_STRENGTHS[1]), fitted))
     priors = (
         hosts.groupBy("rule")
         .agg(
@@ -119,7 +119,7 @@ def host_failure_rates(judged: DataFrame) -> DataFrame:
             F.var_samp(observed).alias("variance"),
             F.avg(1 / F.col("documents")).alias("noise"),
         )
-        .select("rule", mean, F.greatest(F.least(fitted, strongest), weakest).alias("prior_strength"))
+        .select("rule", mean, bounded.alias("prior_strength"))
     )
     strength = F.col("prior_strength")
     shrunk = (F.col("failures") + mean * strength) / (F.col("documents") + strength)

@@ -37,7 +37,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def pack(rows: DataFrame, *working: Column) -> DataFrame:
-    """The working columns, beside one struct ``row`` that keeps the input's names out of the way."""
+    """The working columns, beside one struct ``row`` that shields the input's names."""
     return rows.select(F.struct("*").alias("row"), *working)
 
 

@@ -177,10 +177,10 @@ def _fetch(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         pieces = pa.Table.from_struct_array(batch["pieces"].flatten())
         pieces = pieces.append_column("owner", pc.list_parent_indices(batch["pieces"]))
         for part in pieces.to_batches(max_chunksize=10_000):
-            places = zip(*[part[name].to_numpy().tolist() for name in ("owner", "start", "suffixes")])
+            places = [part[name].to_numpy().tolist() for name in ("owner", "start", "suffixes")]
             contents = [
                 texts[owner].slice(start, suffixes + window - 1).to_pybytes()
-                for owner, start, suffixes in places
+                for owner, start, suffixes in zip(*places)
             ]
             columns = [*_PIECE, "copies"]
             yield pa.record_batch(

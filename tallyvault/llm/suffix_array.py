@@ -115,7 +115,7 @@ def _with_lcp(pairs: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
     """Where paths part inside a rank that stands for many symbols, compare ever finer ranks."""
 
     def prefix_after(rows: DataFrame, level: DataFrame, side: str) -> DataFrame:
-        found = level.select(F.struct("doc", "pos").alias("at"), F.col("prefix").alias(f"{side}next"))
+        found = level.select(F.struct("doc", "pos"), "prefix").toDF("at", f"{side}next")
         at = F.struct(
             F.col(f"{side}doc").alias("doc"), (F.col(f"{side}pos") + F.col("lcp")).alias("pos")
         )

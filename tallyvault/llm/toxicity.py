@@ -81,8 +81,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """All rows with a ``score`` from 0 to 1 and the ``toxic_words`` behind it, as restored.
 
     Only the text enters a score, all of it. Null and empty texts get the score of any text without
-    a toxic stem. Each row is scored on its own, so ids may be null or repeated. An empty table gives
-    an empty one, and input columns with the results' names are replaced. Nothing is shuffled.
+    a toxic stem. Each row is scored on its own, so ids may be null or repeated. An empty table
+    gives an empty one, and input columns with the results' names are replaced. Nothing is shuffled.
     """
     characters = docs.sparkSession.sparkContext.broadcast(model.characters)
     weights = {stem: weight for stem, weight in zip(model.stems, model.weights) if weight > 0}
@@ -107,7 +107,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def restore_texts(docs: DataFrame, characters: np.ndarray) -> DataFrame:
-    """All rows with ``restored_text``: lower-cased, with disguised words spelled out; null as ""."""
+    """All rows with ``restored_text``: lower-cased, with disguises undone; empty for null."""
     shared = docs.sparkSession.sparkContext.broadcast(characters)
     return docs.withColumn("restored_text", _restored(whole_text(), shared))
 

@@ -47,7 +47,7 @@ def _tours(nodes: DataFrame, workspace: Workspace) -> DataFrame:
     """Step ``2n`` enters node n and ``2n + 1`` leaves it; each knows the step ``before``."""
     children = nodes.filter(F.col("parent").isNotNull()).select("parent", "node")
     ranked = workspace.numbered(children, ["parent", "node"], "rank")
-    shifted = ranked.select("parent", (F.col("rank") + 1).alias("rank"), F.col("node").alias("elder"))
+    shifted = ranked.withColumn("rank", F.col("rank") + 1).withColumnRenamed("node", "elder")
     elders = ranked.join(shifted, ["parent", "rank"]).select("node", "elder")
     youngest = children.groupBy("parent").agg(F.max("node")).toDF("node", "youngest")
 

@@ -74,11 +74,11 @@ def filter_urls(
     rows and empty tables need no care. Input columns with the results' names are replaced.
     """
     url = F.make_valid_utf8(whole_text("url"))
-    parts = r"://([^/?#]*)([^?#]*)"
+    host, path = (F.regexp_extract(url, r"://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     parsed = pack(
         pages,
-        F.translate(F.regexp_extract(url, parts, 1), _UPPER_CASE, _UPPER_CASE.lower()).alias("host"),
-        F.regexp_extract(url, parts, 2).alias("path"),
+        F.translate(host, _UPPER_CASE, _UPPER_CASE.lower()).alias("host"),
+        path.alias("path"),
         _term_hits(url, strict_terms, soft_terms).alias("hits"),
     ).withColumn("rule", _deciding_rule(rules))
 

@@ -61,7 +61,8 @@ def test_replies_follow_the_messages_that_they_quote(spark):
     turns = {key: [message.turn for message in row.messages] for key, row in parts.items()}
     assert turns == {(1, 0): [10, 20, 40, 50], (1, 1): [30, 60], (2, 0): [1, 2, 3]}
     assert parts[2, 0].text == (
-        "<|user|>\nFirst < |end|> post\n<|end|>\n<|unknown|>\nWhat will be said later on.\n<|end|>\n"
+        "<|user|>\nFirst < |end|> post\n<|end|>\n"
+        "<|unknown|>\nWhat will be said later on.\n<|end|>\n"
     )
 
 

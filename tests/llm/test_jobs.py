@@ -51,7 +51,8 @@ def test_base_figures_of_the_license_findings(spark, small_dir, documents):
             if words[at : at + len(phrase.split())] == phrase.split()
         }
         ends = min(places, default=None), max(places, default=None)
-        expected.append((doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()}))))
+        labels = ",".join(sorted(set(places.values())))
+        expected.append((doc_id, len(words), len(places), *ends, labels))
     rows = jobs.license_findings(spark, small_dir).collect()
     assert_same_rows([row[:6] for row in rows], expected)
     assert any(row.n_base for row in rows) and all(0 <= row.score <= 1 for row in rows)
@@ -86,7 +87,8 @@ def test_digest_of_the_substring_dedup(spark, small_dir, documents):
 
 
 def test_the_mixture_meets_its_domain_weights(spark, medium_dir):
-    tokens = dict(jobs.source_mixture(spark, medium_dir).groupBy("domain").sum("n_tokens").collect())
+    mixture = jobs.source_mixture(spark, medium_dir)
+    tokens = dict(mixture.groupBy("domain").sum("n_tokens").collect())
     shares = {domain: count / sum(tokens.values()) for domain, count in tokens.items()}
     assert shares == pytest.approx(MIXTURE[0].weights, abs=0.02)
 
@@ -96,11 +98,12 @@ def test_conversations_without_quotes_keep_their_turns(spark, small_dir):
     turns = sorted(stored(small_dir, "conversations", "conv_id", "turn", "role", "text"))
     for conv_id, _, role, text in turns:
         expected[conv_id] = expected.get(conv_id, "") + f"<|{role}|>\n{text}\n<|end|>\n"
-    assert_same_rows(jobs.chat_transcripts(spark, small_dir).select("conv_id", "text"), expected.items())
+    transcripts = jobs.chat_transcripts(spark, small_dir)
+    assert_same_rows(transcripts.select("conv_id", "text"), expected.items())
 
 
 def test_near_duplicates_with_hexadecimal_fingerprints(spark, small_dir, documents):
-    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in plain_groups(documents)]
+    expected = [(n, f"{value:016x}", first) for n, value, first in plain_groups(documents)]
     assert_same_rows(jobs.near_duplicates(spark, small_dir), expected)
 
 
@@ -108,13 +111,15 @@ def test_the_documents_that_contain_an_item_are_contaminated(spark, medium_dir):
     items = [text.lower() for (text,) in stored(medium_dir, "benchmark", "text")]
     texts = stored(medium_dir, "documents", "doc_id", "text")
     expected = [(doc_id, any(map(text.lower().__contains__, items))) for doc_id, text in texts]
-    assert_same_rows(jobs.benchmark_leaks(spark, medium_dir).select("doc_id", "contaminated"), expected)
+    verdicts = jobs.benchmark_leaks(spark, medium_dir)
+    assert_same_rows(verdicts.select("doc_id", "contaminated"), expected)
     assert any(leaks for _, leaks in expected)
 
 
 def test_the_command_line_stores_a_result_once(spark, small_dir, tmp_path):
     arguments = ["url_verdicts", "--input", small_dir, "--output", str(tmp_path)]
     main(arguments)
-    assert_same_rows(stored(tmp_path, "url_verdicts", "page_id"), stored(small_dir, "pages", "page_id"))
+    judged = stored(tmp_path, "url_verdicts", "page_id")
+    assert_same_rows(judged, stored(small_dir, "pages", "page_id"))
     with pytest.raises(SystemExit):
         main(arguments)

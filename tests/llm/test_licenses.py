@@ -40,7 +40,7 @@ def test_names_notices_and_odd_rows(spark, staged_plans):
     found = {row.doc_id: row.licenses for row in rows if row.licenses}
     assert {key: [(m.start, m.label) for m in matches] for key, matches in found.items()} == {
         1: [(0, "mit"), (2, "mit")],
-        2: [(10, "apache-2.0"), (13, "apache")],
+        2: [(11, "apache-2.0"), (13, "apache")],
         3: [(0, "mit")],
         4: [(0, "mit")],
         6: [(1, "cc-by"), (1, "cc-by-nc")],

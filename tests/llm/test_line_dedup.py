@@ -26,7 +26,8 @@ def plain_dedup(docs, min_lines, min_chars):
         filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
         contents, gone = [lines[number].strip(" \t\r") for number in filled], set()
         for start in range(len(contents)):
-            run = max((commonprefix([contents[start:], other]) for other in seen), key=len, default=[])
+            matches = [commonprefix([contents[start:], other]) for other in seen]
+            run = max(matches, key=len, default=[])
             if run and len(run) >= min_lines and sum(map(len, run)) >= min_chars:
                 gone.update(range(filled[start], filled[start + len(run) - 1] + 1))
             seen.append(contents[start:])
@@ -40,7 +41,7 @@ def test_suffix_array_lcp_and_earlier_matches(spark):
     long = draw.choices(range(4), k=150)
     sequences = [long, long[:100] + [9] + long[101:], long[37:], [5] * 90, [1, 2] * 40, [7], [7]]
     sequences += [draw.choices(range(3), k=draw.randint(1, 12)) for _ in range(30)]
-    rows = [((doc, 0), pos, s) for doc, symbols in enumerate(sequences) for pos, s in enumerate(symbols)]
+    rows = [((doc, 0), pos, s) for doc, text in enumerate(sequences) for pos, s in enumerate(text)]
     suffixes = sorted((sequences[doc][pos:], doc, pos) for (doc, _), pos, _ in rows)
 
     with Workspace(spark) as workspace:

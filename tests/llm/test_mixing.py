@@ -19,7 +19,11 @@ from tests.llm.corpus import (
 )
 
 COLUMNS = "doc_id long, text string, source string"
-TREE = [Level("domain", {"web": 3, "books": 1}, default=0), Level("lang", {"en": 2}), Level("source")]
+TREE = [
+    Level("domain", {"web": 3, "books": 1}, default=0),
+    Level("lang", {"en": 2}),
+    Level("source"),
+]
 LEAVES = {
     ("web", "en", "a"): 1_000,
     ("web", "en", "b"): 25,
@@ -66,13 +70,16 @@ def test_each_leaf_gives_a_prefix_of_its_seeded_epochs(spark, staged_plans, seed
     draw = random.Random(0)
     large = {n: draw.randint(1, 40) for n in range(900)}
     small = {n: draw.randint(1, 40) for n in range(1_000, 1_080)}
-    docs = [(n, prose(n, size), "large" if n in large else "small") for n, size in (large | small).items()]
+    rows = [(n, prose(n, size), "large") for n, size in large.items()]
+    rows += [(n, prose(n, size), "small") for n, size in small.items()]
+    docs = table(spark, rows, COLUMNS).repartition(seed + 2)
     levels = [Level("source", {"large": 3, "small": 2})]
-    mixture = mix_sources(table(spark, docs, COLUMNS).repartition(seed + 2), levels, 10_000, seed=seed)
+    mixture = mix_sources(docs, levels, 10_000, seed=seed)
     expected = plain_prefix(large, 6_000, seed) + plain_prefix(small, 4_000, seed)
     assert_same_rows(mixture.select("doc_id", "epoch"), expected)
     assert {epoch for _, epoch in expected} == {0, 1, 2}
-    assert not any("Python" in plan or "Arrow" in plan for plan in [*staged_plans, plan_of(mixture)])
+    plans = [*staged_plans, plan_of(mixture)]
+    assert not any("Python" in plan or "Arrow" in plan for plan in plans)
 
 
 def test_odd_rows_are_read_once_per_epoch(spark):

@@ -1,4 +1,4 @@
-"""The corpus pipeline, stage by stage. The documents and their insults are made up for the tests."""
+"""The corpus pipeline, stage by stage. Documents and insults are made up for the tests."""
 
 import pytest
 

@@ -11,9 +11,9 @@ COLUMNS = "doc_id long, text string, source string"
 
 
 def test_measures_rules_and_odd_rows(spark):
-    good = prose(1, 60)
+    good, messy = prose(1, 60), "a b c a b c d\n\n#é> X\n\n#é> X\n #é> X"
     texts = {
-        "a b c a b c d\n\n#é> X\n\n#é> X\n #é> X": ["too_short", "repetitive", "symbols", "word_length"],
+        messy: ["too_short", "repetitive", "symbols", "word_length"],
         good: [],
         prose(1, 49): ["too_short"],
         f"{good} {good}": ["repetitive"],
@@ -53,7 +53,8 @@ def test_a_host_is_blocked_only_on_enough_evidence(spark, sites, is_floored):
     assert {row.host for row in rows if row.host_blocked} == {"spam"}
     assert {row.host for row in rows if row.kept} == set(hosts) - {"spam"}
 
-    by_rule = {row.rule: row.rate for row in host_failure_rates(judged).collect() if row.host == "spam"}
+    of_spam = host_failure_rates(judged).filter("host = 'spam'")
+    by_rule = {row.rule: row.rate for row in of_spam.collect()}
     assert (by_rule["too_short"], by_rule["symbols"]) == (pytest.approx(shrunk["spam"]), 0)
 
 

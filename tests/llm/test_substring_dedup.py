@@ -34,7 +34,7 @@ def plain_removal(docs, size):
 
 
 def assert_plain_removal(rows, docs, size):
-    found = [(row.doc_id, list(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in rows]
+    found = [(row.doc_id, [*map(tuple, row.removed_spans)], bytes(row.kept_bytes)) for row in rows]
     assert_same_rows(found, plain_removal(docs, size))
 
 
@@ -65,7 +65,8 @@ def test_copies_passages_overlaps_and_odd_rows(spark, max_bucket_bytes):
         (39, prose(9004, 30_000)[30_000:36_000]),
         *odd_documents(),
     ]
-    rows = dedup_substrings(with_clashing_columns(table(spark, docs)), 200, max_bucket_bytes).collect()
+    corpus = with_clashing_columns(table(spark, docs))
+    rows = dedup_substrings(corpus, 200, max_bucket_bytes).collect()
     assert_plain_removal(rows, docs, 200)
     kept = {row.doc_id: row.kept_text for row in rows}
     assert [kept[n] for n in (30, 32, 35, 36, 9006)] == ["<>", docs[27][1], "a" * 200, "", ""]
