@@ -35,6 +35,7 @@ MAX_STRIDE = 4
 _MARGIN = 0.2
 
 _BITS = 64
+_MIN_BLOCKS = 4
 _LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
 
 
@@ -62,8 +63,8 @@ def find_contamination(
     count once, and a null ``item_id`` is reported as null. With an empty benchmark nothing leaks,
     and an empty table gives an empty one. Other odd rows follow ``tallyvault.llm.rows``.
 
-    The index is broadcast if its counted size allows, and then no window is shuffled. It grows
-    with the radius, as do chance hits, so lower the radius for very large benchmarks.
+    The index is broadcast if its counted size allows, and then no window is shuffled. For a very
+    large benchmark take a radius of 3, at which the index is a seventeenth of the size.
     """
     if shingle_words < 1 or not 0 <= radius < _BITS or not 0 < min_similarity <= 1:
         raise ValueError("needs shingle_words >= 1, radius in 0..63 and min_similarity in (0, 1]")
@@ -192,8 +193,9 @@ def _block_keys(radius: int, with_neighbours: bool) -> Column:
 
     With over ``radius / 2`` blocks, two fingerprints within the radius differ by at most one bit in
     some block. So only the index needs each block's neighbours, and a window probes once per block.
+    With more blocks than the radius, some block is equal and no neighbour is needed.
     """
-    blocks = max(2, radius // 2 + 1)
+    blocks = max(_MIN_BLOCKS, radius // 2 + 1)
     width = _BITS // blocks
     flips = [0, *(1 << bit for bit in range(width))]
     keys = [
@@ -201,7 +203,7 @@ def _block_keys(radius: int, with_neighbours: bool) -> Column:
         + F.shiftleft(F.col("size").cast("long") * blocks + block, width)
         for block in range(blocks)
     ]
-    if not with_neighbours:
+    if not with_neighbours or radius < blocks:
         return F.array(*keys)
     return F.flatten(
         F.transform(F.array(*keys), lambda key: F.array(*[key.bitwiseXOR(flip) for flip in flips]))

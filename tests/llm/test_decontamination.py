@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.llm.decontamination import find_contamination, near_windows, window_fingerprints
 from tallyvault.llm.workspace import Workspace
+from tallyvault.operators import skew
 from tests.compare import assert_same_rows
 from tests.llm.corpus import (
     WORDS,
@@ -48,8 +49,9 @@ def test_window_fingerprints_are_majority_votes(spark):
     )
 
 
-@pytest.mark.parametrize("radius", [7, 10])
-def test_the_index_finds_every_window_within_the_radius(spark, radius):
+@pytest.mark.parametrize(("radius", "broadcast_rows"), [(3, 0), (7, 10**6), (10, 10**6)])
+def test_the_index_finds_every_window_within_the_radius(spark, monkeypatch, radius, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     draw = random.Random(radius)
     items = [prose(n, 20).split() for n in range(4)]
     texts = [
