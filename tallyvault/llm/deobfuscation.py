@@ -34,8 +34,8 @@ LOOKALIKES = {
 SPACERS = " .-_*~\N{ZERO WIDTH SPACE}\N{SOFT HYPHEN}"
 
 # The channel's costs in nats. Among letters, a look-alike is more often a disguise than meant as it
-# stands. Doubled letters and hyphens are common in honest text, so reading them away costs more than
-# it does for a third repeat or a gap between single letters.
+# stands. Doubled letters and hyphens are common in honest text, so reading them away costs more
+# than it does for a third repeat or a gap between single letters.
 LOOKALIKE_COST = 1.0
 LITERAL_COST = 3.0
 DOUBLING_COST = 5.0

@@ -25,7 +25,7 @@ def prose(seed: int, n_words: int) -> str:
 
 
 def table(spark: SparkSession, rows, columns: str = "doc_id long, text string") -> DataFrame:
-    """A DataFrame of some tuples."""
+    """A DataFrame of some tuples; those that end early are filled with nulls."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, schema))

@@ -38,7 +38,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
         (230, f"{prose(230, 40)} {ITEM} {prose(231, 40)}"),
         *odd_documents(),
     ]
-    rows = [(n, text, n and "en", n and "src1", text and len(text) or None) for n, text in texts]
+    sources = {n: "src12" if n in range(100) else "src1" for n, _ in texts}
+    rows = [(n, text, "en", sources[n], len(text)) if text else (n, text) for n, text in texts]
     docs = with_clashing_columns(table(spark, rows, COLUMNS))
     columns, ids, removed = docs.dtypes, {n for n, _ in texts}, []
     for _, apply in corpus_pipeline.STAGES[:-1]:
