@@ -72,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to shared storage and read again."""
+    """Apply all stages to ``documents``. Each result goes to shared storage and is read again."""
     docs = read_text_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
@@ -80,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _carrying(docs: DataFrame) -> DataFrame:
-    """What an operator needs, beside the whole row as ``document``, safe from its result columns."""
+    """What an operator needs, beside the whole row as ``document``, safe from its results."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
 
 
