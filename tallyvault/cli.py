@@ -79,7 +79,7 @@ def _import_scripts(arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command. A bad setting, or a table that is unfit or in the way, ends it with a message."""
+    """Run a command. A bad setting, or a table unfit or in the way, ends it with a message."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     try:

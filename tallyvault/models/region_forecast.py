@@ -32,7 +32,8 @@ def forecast_storage(
     weight = F.when(change.isNotNull(), F.pow(0.5, F.datediff("origin", day) / half_life_days))
 
     def weighted_change(days: WindowSpec, prior: Column | int, prior_weight: int) -> Column:
-        total, weights = (F.zeroifnull(F.sum(term).over(days)) for term in (weight * change, weight))
+        total = F.zeroifnull(F.sum(weight * change).over(days))
+        weights = F.zeroifnull(F.sum(weight).over(days))
         return F.zeroifnull(F.try_divide(total + prior_weight * prior, weights + prior_weight))
 
     expected_change = weighted_change(same_day_of_month, F.col("trend"), _TREND_WEIGHT)

@@ -106,11 +106,13 @@ def node_daily_storage(ledger: DataFrame, stays: DataFrame, as_of: date | None =
     return daily_levels(changes, ["node"], ["storage", "customers"]).filter(F.col("customers") > 0)
 
 
-def node_failure_impact(ledger: DataFrame, stays: DataFrame, as_of: date | None = None) -> DataFrame:
+def node_failure_impact(
+    ledger: DataFrame, stays: DataFrame, as_of: date | None = None
+) -> DataFrame:
     """For every node and day, what its loss would push onto the other nodes of its region.
 
-    Those take equal shares, and ``fullest_node`` is the one that then holds most. Nodes are compared
-    only after all customers have been summed into a row per node and day.
+    Those take equal shares, and ``fullest_node`` is the one that then holds most. Nodes are
+    compared only after all customers have been summed into a row per node and day.
     """
     accounts, measures = Accounts(ledger, as_of), ["storage", "residents"]
     first_day = accounts.first_posting_day
@@ -129,7 +131,8 @@ def node_failure_impact(ledger: DataFrame, stays: DataFrame, as_of: date | None
         .orderBy(F.desc("storage"), "node_id")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    fullest, runner_up = (F.nth_value(F.struct("node_id", "storage"), n).over(region) for n in (1, 2))
+    load = F.struct("node_id", "storage")
+    fullest, runner_up = (F.nth_value(load, place).over(region) for place in (1, 2))
     other = F.when(fullest["node_id"] == F.col("node_id"), runner_up).otherwise(fullest)
     return (
         levels.select(

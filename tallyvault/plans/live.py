@@ -2,7 +2,7 @@
 
 Each streams its whole input in several micro-batches and stops. Run again with the same
 ``out_dir``, it resumes from its checkpoint and takes in the rows that have been added since. To
-follow a real source instead, hand its stream to the ``start_`` functions in ``tallyvault.streaming``.
+follow a real source instead, hand it to the ``start_`` functions in ``tallyvault.streaming``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,7 +162,7 @@ FROM applied WHERE (balance < 0) <> (balance - net < 0)
 def stream_interest_accrual(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rate: float = ANNUAL_RATE
 ) -> DataFrame:
-    """The interest option live: keep each customer's interest current, revised by backdated rows."""
+    """The interest option live: each customer's monthly interest, revised by backdated rows."""
     store, ledger = Store(spark, out_dir), read_ledger(spark, data_dir)
     interest.start_interest_accrual(replay(store, data_dir, FEED), ledger, store).awaitTermination()
     return interest.read_accruals(store, rate)

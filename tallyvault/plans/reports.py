@@ -199,7 +199,8 @@ def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
             change.replace(name, result())
             change.progress[name] = load_number
 
-    if unfinished := [job for job in STANDARD_RESULTS if store.progress(job.__name__) < load_number]:
+    unfinished = [job for job in STANDARD_RESULTS if store.progress(job.__name__) < load_number]
+    if unfinished:
         with Scratch(spark) as scratch:
             shared = _from_shared_steps(read_ledger(spark, store.path), scratch)
             results = {job: shared.get(job, partial(job, spark, store.path)) for job in unfinished}

@@ -30,7 +30,7 @@ def what_if_report(
     """Store the storage and growth reports under your own terms, beside earlier scenarios.
 
     A setting that is left out keeps its default. Without any, the ``STANDARD_SCENARIOS`` are run.
-    Each scenario has its own folder, with its settings on every row, and a rerun replaces only that.
+    Each scenario has its own folder, with its settings on every row; a rerun replaces only that.
     Returns the answers of all scenarios in ``out_dir``.
     """
     given = {"rate": rate, "threshold": threshold, "window": window, "as_of": as_of}
@@ -60,8 +60,8 @@ WITH customer_transactions AS (
 {sql.daily_through(last_day)}, {sql.ACTIVE_MONTHS}, {sql.RUNNING},
 grants AS (
     SELECT txn_month, lag(storage, 1, 0) OVER by_day AS closing_grant,
-        greatest(sum(balance) OVER (by_day ROWS BETWEEN {terms.window} PRECEDING AND 1 PRECEDING), 0)
-            AS window_grant
+        greatest(0, sum(balance) OVER (
+            by_day ROWS BETWEEN {terms.window} PRECEDING AND 1 PRECEDING)) AS window_grant
     FROM daily WINDOW by_day AS (PARTITION BY customer_id ORDER BY day)
     QUALIFY day = min(day) OVER (PARTITION BY customer_id, txn_month)),
 bank_days AS (

@@ -34,7 +34,7 @@ _NO_DAY_YET = date(1000, 1, 1)
 def start_interest_accrual(
     feed: DataFrame, ledger: DataFrame, store: Store, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep ``ACCRUALS`` current, starting from the ledger, which is read only while the store is new.
+    """Keep ``ACCRUALS`` current, from a ledger that is read only while the store is new.
 
     ``DAY_NETS`` holds each customer's net per day. A batch recomputes only its own customers from
     those. Everyone else gets a new row only when a new month begins.
@@ -48,7 +48,7 @@ def start_interest_accrual(
 
 
 def read_accruals(store: Store, annual_rate: float = ANNUAL_RATE) -> DataFrame:
-    """Per customer and month: its ``interest``, the feed's ``revision`` of that, and all ``accrued``.
+    """Per customer and month: ``interest``, the feed's ``revision`` of it, and all ``accrued``.
 
     Interest covers the whole month. What has accrued stops at the latest transaction of anyone.
     """
@@ -82,7 +82,7 @@ def _advance(nets: DataFrame, change: Change) -> date:
 
 
 def _accruals(nets: DataFrame, latest: date) -> DataFrame:
-    """Per customer and month through ``latest``: closing storage, storage days, and their sum so far.
+    """Per customer and month to ``latest``: closing storage, storage days, and their sum so far.
 
     The ``ledger_`` columns are the same without the feed.
     """
@@ -123,7 +123,8 @@ def _carried_forward(closing: DataFrame, stored_to: date, latest: date) -> DataF
 
 def _apply_batch(batch: DataFrame, change: Change) -> None:
     store = change.store
-    added = change.append(DAY_NETS, _day_nets(batch).withColumn("ledger_net", F.lit(0).cast("long")))
+    nets = _day_nets(batch).withColumn("ledger_net", F.lit(0).cast("long"))
+    added = change.append(DAY_NETS, nets)
     stored_to, latest = _latest_day(store), _advance(added, change)
     touched = added.groupBy("customer_id").agg(month_of(F.min("day")).alias("revised_from"))
     earlier = store.read(DAY_NETS, matching=touched.select("customer_id"))

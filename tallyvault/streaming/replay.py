@@ -1,9 +1,9 @@
 """Streaming a stored table, which may have grown or been rewritten since the last run.
 
 Spark streams whole files and knows them by name, while a table may be a single file or be stored
-anew at any time. So each run first copies the rows that it hasn't had yet into the job's *inbox*, as
-files of a bounded size, and the stream follows that. A folder in which files only ever arrive needs
-no copy: follow it with ``watch``.
+anew at any time. So each run first copies the rows that it hasn't had yet into the job's *inbox*,
+as files of a bounded size, and the stream follows that. A folder in which files only ever arrive
+needs no copy: follow it with ``watch``.
 """
 
 import math
@@ -44,7 +44,8 @@ def replay(
     # A run that stopped before its commit may have left a copy behind, which doesn't count.
     for folder in store.unused_folders():
         if folder.startswith(f"{store.path}/{inbox}/"):
-            stream = stream.filter(~F.col("_metadata.file_path").contains(folder.rpartition("/")[2]))
+            name = folder.rpartition("/")[2]
+            stream = stream.filter(~F.col("_metadata.file_path").contains(name))
     return stream
 
 

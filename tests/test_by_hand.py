@@ -109,12 +109,13 @@ def test_storage_concentration_splits_ties_among_tenths(run):
 def test_top_storage_customers_break_ties_by_id(run):
     ledger = [(n, "2023-01-02", "deposit", {0: -9, 12: 45}.get(n, 5)) for n in range(13)]
     tied = [(JAN, n + 1, n, 5, 0.05) for n in range(1, 10)]
-    assert_same_rows(run("top_storage_customers", {LEDGER: ledger}), [(JAN, 1, 12, 45, 0.45), *tied])
+    top = run("top_storage_customers", {LEDGER: ledger})
+    assert_same_rows(top, [(JAN, 1, 12, 45, 0.45), *tied])
 
 
 def test_experiment_allocation(run):
-    groups = [(1, 3, "2023-01-01"), (1, 1, "2023-01-02"), (2, 2, "2023-01-02"), (4, 1, "2023-02-01")]
-    groups += [(3, 3, "2023-01-15"), (5, 1, "2022-06-01")]
+    groups = [(1, 3, "2023-01-01"), (1, 1, "2023-01-02"), (2, 2, "2023-01-02")]
+    groups += [(4, 1, "2023-02-01"), (3, 3, "2023-01-15"), (5, 1, "2022-06-01")]
     ledger = [*TRANSACTIONS, (5, "2023-01-31", "deposit", 9)]
     assert_same_rows(
         run("experiment_allocation", {ENROLMENTS: groups, LEDGER: ledger}),

@@ -155,12 +155,13 @@ def test_models_cope_with_little_history(ledger_of, stays_of, days):
 
 
 def test_the_forecast_learns_from_the_oldest_days_too(ledger_of, stays_of):
-    def forecast(early_amount: int) -> float:
+    def overshoot(early_amount: int) -> float:
         days = dates(date(2023, 1, 1), date(2024, 6, 30))
         rows = [(1, day, "deposit", early_amount if day < date(2023, 5, 1) else 10) for day in days]
-        return max(row[3] for row in forecast_region_storage(ledger_of(rows), stays_of([])).collect())
+        forecasts = forecast_region_storage(ledger_of(rows), stays_of([])).collect()
+        return max(row.forecast_storage - row.actual_storage for row in forecasts)
 
-    assert forecast(50) > forecast(10) + 30
+    assert overshoot(50) > overshoot(10) + 30
 
 
 def test_even_a_little_history_moves_the_idle_model(ledger_of):

@@ -116,7 +116,7 @@ def test_the_reallocation_plan_is_even_random_and_repeatable(spark, medium_dir):
     ledger, stays = read_ledger(spark, medium_dir), read_stays(spark, medium_dir)
     plan = in_order(JOBS["plan_reallocation"].run(spark, medium_dir))
     placed = JOBS["customer_summary"].run(spark, medium_dir).dropna(subset="node_id").collect()
-    expected = [(row.customer_id, row.region_id, row.node_id, max(row.balance, 0)) for row in placed]
+    expected = [(row[0], row.region_id, row.node_id, max(row.balance, 0)) for row in placed]
     assert_same_rows([(*row[:3], row[4]) for row in plan], expected)
 
     nodes, sent = set(stays.select("region_id", "node_id").dropna().collect()), defaultdict(list)

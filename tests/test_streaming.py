@@ -210,7 +210,7 @@ def test_batches_keep_their_byte_bound_and_a_stopped_copy_is_left_out(spark, tmp
         deliver(tmp_path / f"{LEDGER}.parquet", LEDGER, deposits(amount))
     with stopped_at("_inbox", published=False):
         replayed(spark, tmp_path, tmp_path / "out")
-    batches = [batch for batch in replayed(spark, tmp_path, tmp_path / "out", batch_bytes=1) if batch]
+    batches = list(filter(None, replayed(spark, tmp_path, tmp_path / "out", batch_bytes=1)))
     assert len(batches) == len(Store(spark, tmp_path / "out").read(f"{LEDGER}_inbox").inputFiles())
     assert sorted(row.txn_amount for batch in batches for row in batch) == list(range(6))
 
@@ -222,16 +222,16 @@ def test_one_new_row_reads_a_small_part_of_the_bank(spark, tmp_path, name):
         "id AS customer_id", f"{day} AS txn_date", "'deposit' AS txn_type", "5L AS txn_amount"
     )
     stays = ledger.selectExpr(
-        "customer_id", "1 AS region_id", "1 AS node_id", f"{day} AS start_date", f"{day} AS end_date"
+        "customer_id", "1 region_id", "1 node_id", "txn_date start_date", "txn_date end_date"
     )
     create_table(ledger, tmp_path, LEDGER)
     create_table(stays, tmp_path, STAYS)
 
     def arrive(number: int) -> None:
-        withdrawal = (777, "2024-01-15", "withdrawal", 9)
+        withdrawal, move = (777, "2024-01-15", "withdrawal", 9), (7, 1, 2, "2024-01-21")
         deliver(tmp_path / f"{LEDGER}.parquet", LEDGER, [withdrawal])
         deliver(tmp_path / f"{FEED}.parquet", FEED, [(number, "2024-01-21", *withdrawal)])
-        deliver(tmp_path / f"{MOVES}.parquet", MOVES, [(number, "2024-01-21", 7, 1, 2, "2024-01-21")])
+        deliver(tmp_path / f"{MOVES}.parquet", MOVES, [(number, "2024-01-21", *move)])
 
     arrive(1)
     JOBS[name].run(spark, str(tmp_path), tmp_path / "out")
@@ -251,7 +251,8 @@ def test_backdated_postings_revise_interest_from_their_day_on(spark, ledger_of,
         interest.start_interest_accrual(feed, ledger, store).awaitTermination()
         return interest.read_accruals(store, annual_rate=365)
 
-    assert_same_rows(storage_days_after(), [(1, "2023-01", 1000, 0, 600), (2, "2023-01", 50, 0, 10)])
+    at_first = storage_days_after()
+    assert_same_rows(at_first, [(1, "2023-01", 1000, 0, 600), (2, "2023-01", 50, 0, 10)])
     overdraft = (1, 1, "2023-01-25", "purchase", 130)
     assert_same_rows(
         storage_days_after(overdraft, overdraft, (2, 1, "2023-02-09", "deposit", 50)),
