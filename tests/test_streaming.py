@@ -161,16 +161,22 @@ def deposits(*amounts: int) -> list[tuple]:
     return [(1, "2024-01-01", "deposit", amount) for amount in amounts]
 
 
-@pytest.mark.parametrize("name", LIVE_JOBS)
-def test_a_resumed_job_takes_in_what_arrived_meanwhile(spark, tmp_path, name):
-    job, tables = JOBS[name], awkward_tables(seed=2)
-    streamed = {table: tables.pop(table) for table in STREAMED[name]}
-    data_dir = write_tables(tmp_path / "tables", **tables)
-    for half in (0, 1):
-        for table, rows in streamed.items():
-            deliver(tmp_path / table_path("tables", table), table, rows[half::2])
-        result = job.run(spark, data_dir, tmp_path / "out")
-    assert_matches_sql(result, job.sql, data_dir)
+def test_every_resumed_job_takes_in_what_arrived_meanwhile(spark, tmp_path):
+    def grow_and_resume(name: str) -> None:
+        job, tables = JOBS[name], awkward_tables(seed=2)
+        streamed = {table: tables.pop(table) for table in STREAMED[name]}
+        data_dir = write_tables(tmp_path / name, **tables)
+        for half in (0, 1):
+            for table, rows in streamed.items():
+                deliver(tmp_path / table_path(name, table), table, rows[half::2])
+            result = job.run(spark, data_dir, tmp_path / f"{name}-out")
+        try:
+            assert_matches_sql(result, job.sql, data_dir)
+        except AssertionError as error:
+            error.add_note(f"in {name}")
+            raise
+
+    run_together(spark, [partial(grow_and_resume, name) for name in LIVE_JOBS])
 
 
 def test_every_kind_of_source_may_grow_between_runs(spark, tmp_path):
