@@ -71,7 +71,7 @@ def train_toxicity(
         evidence = _telling_stems(examples, workspace)
         stems = tuple(evidence)
         counted = examples.select("toxic", _stem_counts(F.col("text"), stems).alias("counts"))
-        table = counted.groupBy("toxic", "counts").count().toArrow()
+        table = counted.groupBy("toxic", "counts").count().orderBy("toxic", "counts").toArrow()
     trust = np.array([ratio / (ratio + _HALF_TRUST_EVIDENCE) for ratio in evidence.values()])
     weights, intercept = _fit(table, trust)
     return ToxicityModel(characters, stems, tuple(weights.tolist()), intercept)

@@ -8,10 +8,13 @@ from collections import Counter
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyvault.llm import jobs
 from tallyvault.llm.__main__ import main
-from tallyvault.llm.recipe import MIXTURE
+from tallyvault.llm.recipe import MIXTURE, is_held_out
+from tallyvault.llm.tables import read_text_table
+from tallyvault.sources.tables import create_table
 from tests.compare import assert_same_rows
 from tests.llm.test_simhash import plain_groups
 from tests.llm.test_substring_dedup import plain_removal
@@ -77,6 +80,15 @@ def test_toxicity_on_held_out_labels(spark, medium_dir):
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= 0.85
 
 
+def test_held_out_labels_and_metadata_never_reach_a_score(spark, small_dir, tmp_path):
+    docs, labels = (read_text_table(spark, small_dir, name) for name in ("documents", "labels"))
+    anonymous = docs.withColumns(dict.fromkeys(("lang", "source"), F.lit("")))
+    flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    create_table(anonymous.repartition(3), tmp_path, "documents")
+    create_table(labels.withColumn("toxic", flipped), tmp_path, "labels")
+    assert_same_rows(*(jobs.toxicity_scores(spark, folder) for folder in (tmp_path, small_dir)))
+
+
 def test_digest_of_the_substring_dedup(spark, small_dir, documents):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
