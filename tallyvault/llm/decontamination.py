@@ -26,11 +26,15 @@ RADIUS = 7
 # A line of this many words gives its item away, as a question does without its answer.
 MIN_LINE_WORDS = 11
 
-# An item gets the largest of these windows that fits it at the stride. All stay under 127 words,
-# the most that a tally of one byte per bit can take.
-WINDOW_WORDS = (1, 2, 4, 8, 12, 16, 20, 24, 32, 40, 48, 64)
+# An item gets the largest of these windows that fits it at the stride. All are odd, so that no vote
+# is tied, and under 127 words, the most that a tally of one byte per bit can take.
+WINDOW_WORDS = (1, 3, 7, 11, 15, 19, 23, 31, 39, 47, 63)
 MAX_STRIDE = 4
 
+# A word of up to this many bytes votes together with the next. Otherwise "the" would outvote the
+# rest, and unrelated windows would look alike.
+SHORT_WORD_BYTES = 3
+
 # A checked passage reaches this share of the item's length further on each side, for insertions.
 _MARGIN = 0.2
 
@@ -66,8 +70,8 @@ def find_contamination(
     The index is broadcast if its counted size allows, and then no window is shuffled. For a very
     large benchmark take a radius of 3, at which the index is a seventeenth of the size.
     """
-    if shingle_words < 1 or not 0 <= radius < _BITS or not 0 < min_similarity <= 1:
-        raise ValueError("needs shingle_words >= 1, radius in 0..63 and min_similarity in (0, 1]")
+    if shingle_words < 2 or not 0 <= radius < _BITS or not 0 < min_similarity <= 1:
+        raise ValueError("needs shingle_words >= 2, radius in 0..63 and min_similarity in (0, 1]")
     texts, item_id = keyed_texts(docs), F.col("item.doc_id").alias("item_id")
     leak = F.struct(item_id, F.col("first").alias("start"), "length", "similarity")
     with Workspace(docs.sparkSession) as workspace:
@@ -114,9 +118,9 @@ def near_windows(
     ``start`` is the document's word at which the item would begin.
     """
     length = F.size("words")
-    shortest = items.agg(F.min(length)).first()[0] or 1
-    stride = min(MAX_STRIDE, (shortest + 1) // 2)
-    fitting = F.array_max(F.filter(F.lit(list(WINDOW_WORDS)), lambda n: n + stride - 1 <= length))
+    shortest = items.agg(F.min(length)).first()[0] or 2
+    stride = min(MAX_STRIDE, shortest // 2)
+    fitting = F.array_max(F.filter(F.lit(list(WINDOW_WORDS)), lambda n: n + stride <= length))
     sized = items.withColumns({"length": length, "fitting": fitting})
     sizes = sorted(size for (size,) in sized.select("fitting").distinct().collect()) or [1]
 
@@ -158,9 +162,13 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> D
             lanes[lane] = lanes[lane] + F.expr(votes)
         fingerprints.append(_majority(lanes, size))
 
+    def voter(word: Column, place: Column) -> Column:
+        is_short = F.octet_length(word) <= SHORT_WORD_BYTES
+        return F.xxhash64(word, F.when(is_short, F.get("words", place + 1)))
+
     others = [name for name in rows.columns if name != "words"]
     padding = F.array_repeat(F.lit(0).cast("long"), sizes[-1])
-    hashes = F.concat(F.transform(F.coalesce("words", F.array()), lambda w: F.xxhash64(w)), padding)
+    hashes = F.concat(F.transform(F.coalesce("words", F.array()), voter), padding)
     n_words = F.size("hashes") - sizes[-1]
     starts = F.sequence(F.lit(0), F.greatest(n_words - sizes[0], F.lit(0)), F.lit(stride))
     # Beside this lambda the sums are compiled apart from their stage, as many small methods. As

@@ -24,18 +24,21 @@ from tests.llm.corpus import (
 ITEMS = "item_id long, text string"
 
 
-def plain_fingerprint(words) -> int:
-    hashes = [xxhash.xxh64(word.encode(), seed=42).intdigest() for word in words]
-    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
+def plain_windows(words, size, stride) -> list[tuple[int, int]]:
+    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words]
+    for place, (word, following) in enumerate(zip(words, words[1:])):
+        if len(word.encode()) <= 3:
+            hashes[place] = xxhash.xxh64_intdigest(following.encode(), hashes[place])
 
+    def majority(votes) -> int:
+        return sum((2 * sum(h >> bit & 1 for h in votes) > size) << bit for bit in range(64))
 
-def plain_windows(words, size, stride) -> list[tuple[int, int]]:
     starts = range(0, len(words) - size + 1, stride)
-    return [(start, plain_fingerprint(words[start : start + size])) for start in starts]
+    return [(start, majority(hashes[start : start + size])) for start in starts]
 
 
 def test_window_fingerprints_are_majority_votes(spark):
-    texts = [prose(1, 90).split(), ["same"] * 70, ["one", "two"], []]
+    texts = [prose(1, 90).split(), ["same"] * 70, "to be or not to be".split(), []]
     rows = table(spark, enumerate(texts), "n long, words array<string>")
     found = window_fingerprints(rows, [1, 4, 64], stride=3).collect()
     assert_same_rows(
@@ -54,15 +57,13 @@ def test_the_index_finds_every_window_within_the_radius(spark, monkeypatch, radi
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     draw = random.Random(radius)
     items = [prose(n, 20).split() for n in range(4)]
-    texts = [
-        [draw.choice(WORDS) if draw.random() < 0.1 else word for word in ["x"] * (n % 5) + items[n % 4]]
-        for n in range(150)
-    ]
-    indexed = [(item, *at) for item, words in enumerate(items) for at in plain_windows(words, 16, 1)]
+    edited = [[w if draw.random() > 0.1 else draw.choice(WORDS) for w in ws] for ws in items * 40]
+    texts = [["x"] * (n % 5) + words for n, words in enumerate(edited)]
+    indexed = [(n, *at) for n, words in enumerate(items) for at in plain_windows(words, 15, 1)]
     distances = [
         ((doc, item, 20, start - offset), (a ^ b).bit_count())
         for doc, words in enumerate(texts)
-        for start, a in plain_windows(words, 16, 4)
+        for start, a in plain_windows(words, 15, 4)
         for item, offset, b in indexed
     ]
     with Workspace(spark) as workspace:
