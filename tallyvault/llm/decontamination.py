@@ -8,6 +8,7 @@ Document windows start only every few words. In return, items are indexed at eve
 windows a little shorter than the item, so one window always lies wholly inside a copy of it.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -35,6 +36,9 @@ MAX_STRIDE = 4
 # rest, and unrelated windows would look alike.
 SHORT_WORD_BYTES = 3
 
+# The part of the index that one pass over the documents probes; small enough to broadcast.
+INDEX_ROWS_PER_PASS = 800_000
+
 # A checked passage reaches this share of the item's length further on each side, for insertions.
 _MARGIN = 0.2
 
@@ -67,8 +71,8 @@ def find_contamination(
     count once, and a null ``item_id`` is reported as null. With an empty benchmark nothing leaks,
     and an empty table gives an empty one. Other odd rows follow ``tallyvault.llm.rows``.
 
-    The index is broadcast if its counted size allows, and then no window is shuffled. For a very
-    large benchmark take a radius of 3, at which the index is a seventeenth of the size.
+    Windows are far too many to shuffle, so the index comes to them, in counted parts of some 1,500
+    items each. For a very large benchmark take a radius of 3: a part then holds 17 times as many.
     """
     if shingle_words < 2 or not 0 <= radius < _BITS or not 0 < min_similarity <= 1:
         raise ValueError("needs shingle_words >= 2, radius in 0..63 and min_similarity in (0, 1]")
@@ -77,7 +81,7 @@ def find_contamination(
     with Workspace(docs.sparkSession) as workspace:
         sought = _items_and_lines(benchmark, min_line_words)
         items = workspace.stage(sought.filter(F.size("words") >= shingle_words))
-        candidates = workspace.stage(near_windows(texts, items, radius, workspace))
+        candidates = near_windows(texts, items, radius, workspace)
         shares = _shingle_shares(items, shingle_words, workspace)
         passages = _similarities(texts, candidates, shares, shingle_words)
         leaks = stage(
@@ -136,14 +140,20 @@ def near_windows(
         )
     )
     words = texts.select("doc", words_of(F.col("text")).alias("words"))
-    return (
-        window_fingerprints(words, sizes, stride)
-        .withColumn("key", F.explode(_block_keys(radius, with_neighbours=False)))
-        .join(broadcast_if_small(index), "key")
-        .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= radius)
-        .select("doc", "item", "length", (F.col("start") - F.col("offset")).alias("start"))
-        .distinct()
-    )
+    keys = F.explode(_block_keys(radius, with_neighbours=False))
+    probes = window_fingerprints(words, sizes, stride).withColumn("key", keys)
+    parts = max(1, math.ceil(index.count() / INDEX_ROWS_PER_PASS))
+
+    def probe(part: int) -> DataFrame:
+        entries = index.filter(F.pmod(F.xxhash64("item"), F.lit(parts)) == part)
+        return workspace.stage(
+            probes.join(broadcast_if_small(entries), "key")
+            .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= radius)
+            .select("doc", "item", "length", (F.col("start") - F.col("offset")).alias("start"))
+            .distinct()
+        )
+
+    return reduce(DataFrame.unionByName, map(probe, range(parts)))
 
 
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from tallyvault.llm import decontamination
 from tallyvault.llm.decontamination import find_contamination, near_windows, window_fingerprints
 from tallyvault.llm.workspace import Workspace
 from tallyvault.operators import skew
@@ -54,6 +55,7 @@ def test_window_fingerprints_are_majority_votes(spark):
 
 @pytest.mark.parametrize(("radius", "broadcast_rows"), [(3, 0), (7, 10**6), (10, 10**6)])
 def test_the_index_finds_every_window_within_the_radius(spark, monkeypatch, radius, broadcast_rows):
+    monkeypatch.setattr(decontamination, "INDEX_ROWS_PER_PASS", 1_000)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     draw = random.Random(radius)
     items = [prose(n, 20).split() for n in range(4)]
