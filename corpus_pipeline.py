@@ -16,7 +16,7 @@ from tallyvault.llm.recipe import MIXTURE, domain_of_source, is_held_out
 from tallyvault.llm.simhash import drop_near_duplicates
 from tallyvault.llm.tables import read_text_table
 from tallyvault.llm.toxicity import TOXIC_SCORE, score_toxicity, train_toxicity
-from tallyvault.sources.folders import stage
+from tallyvault.sources.folders import Scratch, stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,9 +74,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result goes to shared storage and is read again."""
     docs = read_text_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with Scratch(spark) as scratch:
+        for _, apply in earlier:
+            docs = scratch.stage(apply(spark, docs, sf_dir))
+        return stage(last(spark, docs, sf_dir))
 
 
 def _carrying(docs: DataFrame) -> DataFrame:
