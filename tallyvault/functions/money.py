@@ -61,8 +61,8 @@ def ratio(numerator: Column, denominator: Column | int, places: int) -> Column:
 
 
 def exact(number: float) -> Fraction:
-    """The fraction that a number is written as: 0.8 is 4/5, not the nearest binary value."""
-    return Fraction(str(number))
+    """The fraction that a number is written as, to 10 places: 0.8 is 4/5, not a binary value."""
+    return round(Fraction(str(number)), 10)
 
 
 def daily_rate(annual_rate: float = ANNUAL_RATE, days: int = DAYS_PER_YEAR) -> Fraction:

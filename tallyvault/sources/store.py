@@ -92,7 +92,7 @@ class Store:
             if matching is None:
                 return rows
             if folders and entry["lookup"] in matching.columns:
-                buckets = matching.agg(F.collect_set(_bucket_of(entry["lookup"]))).first()[0]
+                buckets = matching.agg(F.collect_set(_bucket_of(entry))).first()[0]
                 rows = rows.filter(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
             return rows.join(matching, matching.columns, "left_semi")
 
@@ -131,14 +131,15 @@ class Store:
             (self._commits / f"{state['number']:012d}.json").create_text(json.dumps(state))
             self._state = state
 
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self, *tables: str) -> list[str]:
         """Folders of replaced versions and stopped writes, for a retention job to remove.
 
-        The store never deletes them itself, because a reader may still be using them.
+        The store never deletes them itself, because a reader may still be using them. Without
+        ``tables``, those of all tables are listed.
         """
         return [
             path
-            for table in self._state["tables"]
+            for table in tables or self._state["tables"]
             for name in Location(self.spark, f"{self.path}/{table}").names()
             if (path := f"{self.path}/{table}/{name}") not in self.folders(table)
         ]
@@ -191,7 +192,7 @@ class Change:
         folder, schema = f"{table}/{uuid.uuid4().hex}", rows.schema
         place = Location(self.store.spark, f"{self.store.path}/{folder}")
         if entry["lookup"]:
-            bucketed = rows.withColumn("_bucket", _bucket_of(entry["lookup"]))
+            bucketed = rows.withColumn("_bucket", _bucket_of(entry))
             rows = bucketed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
             options |= _SHORT_PAGES
         rows.write.options(**options).parquet(place.path)
@@ -214,5 +215,7 @@ class Change:
                 return
 
 
-def _bucket_of(column: str) -> Column:
-    return F.pmod(F.hash(column), F.lit(_BUCKETS))
+def _bucket_of(entry: dict) -> Column:
+    """The bucket of a table's lookup column, hashed as the stored type, on which a hash depends."""
+    field = StructType.fromJson(entry["schema"])[entry["lookup"]]
+    return F.pmod(F.hash(F.col(field.name).cast(field.dataType)), F.lit(_BUCKETS))

@@ -13,6 +13,7 @@ from tallyvault.sources.schemas import LEDGER, SchemaError
 from tallyvault.sources.store import Store
 from tallyvault.sources.tables import create_table, read_ledger
 from tests.compare import in_order
+from tests.executed import executions, rows_scanned
 
 
 @pytest.fixture
@@ -113,6 +114,15 @@ def test_small_writes_are_merged_without_rewriting_the_table(spark, tmp_path, mo
     assert store.read("table").count() == 100_008
 
 
+def test_a_lookup_finds_its_rows_in_few_pages_whatever_the_key_type(spark, pairs, tmp_path):
+    store = Store(spark, tmp_path)
+    with store.commit() as change:
+        change.replace("table", spark.range(50_000).toDF("key"), lookup="key")
+    with executions(spark) as ran:
+        found = in_order(store.read("table", pairs((7, ""), (-1, ""), (None, "")).select("key")))
+    assert found == [(7,)] and rows_scanned(spark, ran) < 5_000
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, pairs, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     with first.commit() as change:
