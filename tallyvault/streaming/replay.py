@@ -8,15 +8,16 @@ needs no copy: follow it with ``watch``.
 
 import math
 import time
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.session import run_together
-from tallyvault.sources.folders import Location, Scratch
+from tallyvault.sources.folders import Location
 from tallyvault.sources.schemas import SCHEMAS, SourceChangedError
-from tallyvault.sources.store import Store, archive_of
+from tallyvault.sources.store import Change, Store, archive_of
 from tallyvault.sources.tables import read_table, table_path
 from tallyvault.streaming.runner import MAX_BATCH_BYTES, watch
 
@@ -38,61 +39,57 @@ def replay(
     The table comes in about ``batches`` micro-batches, or in more to stay within ``batch_bytes``.
     If rows of an earlier run have been altered or removed, this raises ``SourceChangedError``.
     """
-    inbox = _take_in(store, table, _rows_by_file(store.spark, data_dir, table), batches)
-    share = min(batch_bytes, math.ceil(store.size(inbox) / batches))
+    inbox = _take_in(store, table, _paths(store.spark, data_dir, table), batches)
+    # Files seldom fill a batch exactly, so each has some room to spare.
+    share = min(batch_bytes, math.ceil(store.size(inbox) / (batches - 0.5)))
     stream = watch(store.spark, f"{store.path}/{inbox}/*", table, share)
     # A run that stopped before its commit may have left a copy behind, which doesn't count.
-    for folder in store.unused_folders():
-        if folder.startswith(f"{store.path}/{inbox}/"):
-            name = folder.rpartition("/")[2]
-            stream = stream.filter(~F.col("_metadata.file_path").contains(name))
+    for folder in store.unused_folders(inbox):
+        stream = stream.filter(~F.col("_metadata.file_path").contains(folder.rpartition("/")[2]))
     return stream
 
 
-def _rows_by_file(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table's rows, each with the path, length and time of its ``file``."""
+def _paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    """The files or folders that hold a table, once its schema has been checked."""
     read_table(spark, data_dir, table)
-    source, paths = Store(spark, data_dir), [table_path(data_dir, table)]
-    if source.has(table):
-        if source.keys(table):
-            raise SourceChangedError(f"table {table} in {data_dir} has had rows replaced")
-        parts = filter(source.has, (table, archive_of(table)))
-        paths = [folder for part in parts for folder in source.folders(part)]
-    rows = spark.read.schema(SCHEMAS[table]).parquet(*paths)
-    described = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
-    return rows.select(*SCHEMAS[table].names, F.struct(*described).alias("file"))
+    source = Store(spark, data_dir)
+    if not source.has(table):
+        return [table_path(data_dir, table)]
+    if source.keys(table):
+        raise SourceChangedError(f"table {table} in {data_dir} has had rows replaced")
+    parts = filter(source.has, (table, archive_of(table)))
+    return [folder for part in parts for folder in source.folders(part)]
 
 
-def _take_in(store: Store, table: str, rows: DataFrame, batches: int) -> str:
+def _take_in(store: Store, table: str, paths: list[str], batches: int) -> str:
     """Commit the new rows together with the list of the source's files; return the inbox's name."""
-    inbox, taken_files = f"{table}_inbox", f"{table}_files"
-    files = rows.select("file").distinct()
-    with Scratch(store.spark) as scratch:
-        if not store.has(inbox):
-            new = rows.drop("file")
-        elif store.read(taken_files).subtract(files := scratch.stage(files)).isEmpty():
-            arrived = store.unseen(files, taken_files, "file").select("file.file_path").collect()
-            if not arrived:
-                return inbox
-            # As a filter on the path, this leaves the other files unopened.
-            is_new = F.col("file.file_path").isin([path for (path,) in arrived])
-            new = rows.filter(is_new).drop("file")
-        else:
-            # Files have been rewritten, so only the rows themselves can tell what is new.
-            if not store.read(inbox).exceptAll(rows.drop("file")).isEmpty():
-                raise SourceChangedError(
-                    f"table {table} has lost or changed rows that {store.path} has taken in; "
-                    "restore them, or start again with a new output folder"
-                )
-            new = scratch.stage(rows.drop("file").exceptAll(store.read(inbox)))
-
-        with store.commit() as change:
-
-            def copy() -> None:
-                file_rows = min(math.ceil(new.count() / batches), _MAX_FILE_ROWS)
-                _date_in_name_order(change.add_folder(inbox, new, maxRecordsPerFile=file_rows))
-
-            run_together(store.spark, [copy, lambda: change.replace(taken_files, files)])
+    spark, inbox, taken_files = store.spark, f"{table}_inbox", f"{table}_files"
+    rows = spark.read.schema(SCHEMAS[table]).parquet(*paths)
+    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    files = spark.read.format("binaryFile").load(paths).select(*facts)
+
+    if not store.has(inbox):
+        new = rows
+    elif store.read(taken_files).subtract(files).isEmpty():
+        arrived = [file.file_path for file in files.subtract(store.read(taken_files)).collect()]
+        if not arrived:
+            return inbox
+        new = rows.filter(F.col("_metadata.file_path").isin(arrived))
+    # Files have been rewritten, so only the rows themselves can tell what is new.
+    elif store.read(inbox).exceptAll(rows).isEmpty():
+        new = rows.exceptAll(store.read(inbox))
+    else:
+        raise SourceChangedError(
+            f"table {table} has lost or changed rows that {store.path} has taken in; "
+            "restore them, or start again with a new output folder"
+        )
+
+    def copy(change: Change) -> None:
+        file_rows = min(math.ceil(new.count() / batches), _MAX_FILE_ROWS)
+        _date_in_name_order(change.add_folder(inbox, new, maxRecordsPerFile=file_rows))
+
+    with store.commit() as change:
+        run_together(spark, [partial(copy, change), partial(change.replace, taken_files, files)])
     return inbox
 
 

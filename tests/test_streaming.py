@@ -88,7 +88,7 @@ def test_a_table_of_many_files_is_streamed_with_state_on_disk(spark, tmp_path):
     store = Store(spark, tmp_path / "out")
     query = customers.start_allocation(replay(store, data_dir, LEDGER), store)
     query.awaitTermination()
-    assert len(query.recentProgress) in (3, 4)
+    assert len(query.recentProgress) == 3
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
     assert_matches_sql(store.read(customers.ALLOCATIONS), JOBS["allocation_stream"].sql, data_dir)
