@@ -5,11 +5,11 @@ the table of the lines after it. A line that starts like a tuple holds tuples, w
 ``NULL`` or quoted and contain no comma or parenthesis. Other lines are skipped.
 """
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,9 +45,15 @@ def balanced_block_starts(lines: DataFrame) -> list[int]:
 
 
 def with_blocks(lines: DataFrame, block_starts: Sequence[int]) -> DataFrame:
-    """Add a ``block`` number that rises by one at each of the given line ids."""
-    splits = [-math.inf, *sorted({float(start) for start in block_starts} or {0.0}), math.inf]
-    return Bucketizer(splits=splits, inputCol="line_id", outputCol="block").transform(lines)
+    """Add a ``block`` number that rises by one at each of the given line ids, by binary search."""
+    starts = F.from_json(F.lit(json.dumps(sorted(block_starts))), "array<bigint>")
+    halving = F.lit([1 << bit for bit in reversed(range(len(block_starts).bit_length() or 1))])
+
+    def search(block: Column, step: Column) -> Column:
+        is_reached = F.get(starts, block + step - 1) <= F.col("line_id")
+        return F.when(is_reached, block + step).otherwise(block)
+
+    return lines.withColumn("block", F.aggregate(halving, F.lit(0), search))
 
 
 def tuple_lines(lines: DataFrame, block_starts: Sequence[int]) -> DataFrame:
