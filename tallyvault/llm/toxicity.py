@@ -125,7 +125,7 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int, workspace: Workspace)
     """``toxic`` and ``text`` of at most ``size`` labelled documents, few of them copies.
 
     Every word of a much-copied toxic text would look toxic. Texts that agree in two MinHashes of
-    their words are most likely copies, so only one of them is kept.
+    their word triples are most likely copies, so only one of them is kept.
     """
     chosen = workspace.stage(
         labels.filter(F.col("toxic").isNotNull())
@@ -135,18 +135,19 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int, workspace: Workspace)
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(size)
     )
-    words = F.filter(F.split(whole_text(), " "), lambda word: F.octet_length(word) > 8)
-    family = [
-        F.coalesce(F.array_min(F.transform("words", hashed)), F.xxhash64("text"))
-        for hashed in (lambda word: F.xxhash64(word), lambda word: F.hash(word).cast("long"))
-    ]
+
+    def min_hash(seed: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("words") - 2, F.lit(1)))
+        hashes = F.transform(starts, lambda at: F.xxhash64(F.lit(seed), F.slice("words", at, 3)))
+        return F.array_min(hashes)
+
     return (
         docs.select("doc_id", "text")
         .join(broadcast_within(chosen, size), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.min("text").alias("text"))
-        .withColumn("words", words)
-        .groupBy("toxic", F.array(*family))
+        .withColumn("words", F.split(whole_text(), " "))
+        .groupBy("toxic", min_hash(1), min_hash(2))
         .agg(F.min("text").alias("text"))
     )
 

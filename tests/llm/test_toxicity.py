@@ -100,6 +100,17 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert [row.restored_text for row in restored] == [docs[0][1], ""]
 
 
+def test_the_words_of_a_much_copied_text_do_not_become_toxic(spark):
+    def short_words(seed: int) -> str:
+        return " ".join(word[:4] for word in prose(seed, 20).split())
+
+    docs = [(n, short_words(n) + " disgusting" * (n % 5 == 0)) for n in range(100)]
+    docs += [(n, f"{short_words(100)} harmless disgusting") for n in range(100, 400, 5)]
+    labels = [(n, int(n % 5 == 0)) for n, _ in docs]
+    stems = train_toxicity(table(spark, docs), table(spark, labels, LABELS)).stems
+    assert stems and all("disgusting".startswith(stem) for stem in stems)
+
+
 def test_without_labels_or_documents_nothing_is_toxic(spark):
     untrained = train_toxicity(table(spark, []), table(spark, [], LABELS))
     assert score_toxicity(table(spark, [(1, "1d10t")]), untrained).first().score < 0.5
