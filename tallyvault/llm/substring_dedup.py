@@ -236,6 +236,7 @@ def _refine(shard: pa.Table, window: int) -> pa.Table:
 
 
 def _split_by_window(contents: DataFrame, window: int, workspace: Workspace) -> DataFrame:
+    """Refine buckets to full depth in one step, by grouping their suffixes on whole windows."""
     offsets = F.sequence(F.lit(0), F.length("content") - window)
     suffixes = contents.withColumn("first", F.explode(offsets)).select(
         *_PIECE,
@@ -246,8 +247,14 @@ def _split_by_window(contents: DataFrame, window: int, workspace: Workspace) ->
     repeated = workspace.stage(
         suffixes.groupBy("window").agg(F.sum("copies").alias("copies")).filter(F.col("copies") > 1)
     )
-    found = suffixes.join(repeated, "window", "left_semi")
-    return found.select(*_PIECE, "first", F.col("first").alias("last"))
+    along_piece = Window.partitionBy(*_PIECE).orderBy("first")
+    return (
+        suffixes.join(repeated, "window", "left_semi")
+        .withColumn("range", F.col("first") - F.dense_rank().over(along_piece))
+        .groupBy(*_PIECE, "range")
+        .agg(F.min("first").alias("first"), F.max("first").alias("last"))
+        .drop("range")
+    )
 
 
 def _merged_spans(repeats: DataFrame, window: int) -> DataFrame:
