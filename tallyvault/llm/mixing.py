@@ -113,7 +113,8 @@ def leaf_budgets(
     A leaf can give its tokens ``max_epochs`` times, and a branch what its leaves can. From the root
     down, each budget is divided by weight, and what a child can't give goes to its siblings, again
     by weight. A shortage thus reaches an ancestor's siblings only when the whole branch is spent.
-    If the whole tree is, the budgets add up to less than was asked for.
+    If the whole tree is, the budgets add up to less than was asked for. Siblings meet in one task,
+    as one row each.
     """
     if not levels or max_epochs < 1 or (total_tokens or 0) < 0:
         raise ValueError("needs at least one level, max_epochs >= 1 and total_tokens >= 0")
