@@ -50,11 +50,13 @@ def scan_licenses(
     start = F.col("pos") - F.col("offset")
     phrase_start = start + F.col("phrase_offset")
     in_place = F.when(phrase_start >= 0, F.slice("words", phrase_start + 1, F.size("phrase")))
-    vote = F.struct("offset", "share", (in_place == F.col("phrase")).alias("proves_phrase"))
+    vote = F.struct("offset", "share", F.col("phrase").isNotNull().alias("proves_phrase"))
     coverage = F.aggregate("votes", F.lit(0.0), lambda total, vote: total + vote["share"])
     matches = stage(
         texts.select("doc", "words", F.posexplode_outer("words").alias("pos", "word"))
         .join(index, "word")
+        # Phrases are checked while the file's words are at hand, so that no vote carries them.
+        .filter(F.col("phrase").isNull() | (in_place == F.col("phrase")))
         .groupBy("doc", start.alias("start"), "template", "label", "relevance", "n_phrases")
         .agg(F.sort_array(F.collect_set(vote)).alias("votes"))
         .withColumn("coverage", F.round(coverage, 6))
