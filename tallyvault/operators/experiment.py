@@ -127,9 +127,12 @@ def experiment_outcome(ledger: DataFrame, groups: DataFrame) -> DataFrame:
 
     Only the trial's dates are read, and they are summed by day before the join by customer.
     """
-    enrolled = enrolments(groups)
     trial_start = groups.agg(F.min("assigned_on")).scalar()
-    flows = Accounts(ledger.filter(F.col("txn_date") >= trial_start)).day_flows()
+    return _outcome(Accounts(ledger.filter(F.col("txn_date") >= trial_start)), groups)
+
+
+def _outcome(accounts: Accounts, groups: DataFrame) -> DataFrame:
+    enrolled, flows = enrolments(groups), accounts.day_flows()
     change = F.zeroifnull(F.sum(F.when(F.col("day") >= F.col("assigned_on"), F.col("net"))))
     per_option = (
         enrolled.join(flows.hint("merge"), "customer_id", "left")
@@ -164,12 +167,11 @@ class Weights:
     balance: float = 1.0
 
 
-def option_costs(ledger: DataFrame) -> DataFrame:
+def option_costs(accounts: Accounts) -> DataFrame:
     """Per option: ``mean_capacity`` and ``peak_capacity``, and its shares of customers' need.
 
     Under the interest option, a customer's storage for a month is that month's simple interest.
     """
-    accounts = Accounts(ledger)
     storage, days, option = floor_at_zero(F.col("balance")), F.col("days"), F.col("option_no")
     storage_days = F.sum(storage.cast("double") * days)
     grants = {
@@ -226,8 +228,11 @@ def recommend_allocation_option(
     * ``unmet_share``: the part of that need which the option left uncovered.
     * ``balance_lift``: how much more the option's trial group saved than option 1's, as a share
       of the mean size of a balance. It is 0 unless the trial shows a significant difference.
+
+    All of it comes from one sum of the ledger by customer and day.
     """
-    typical_balance = Accounts(ledger).final_balances().agg(F.avg(F.abs("balance"))).scalar()
+    accounts = Accounts(ledger).summed_by_day()
+    typical_balance = accounts.final_balances().agg(F.avg(F.abs("balance"))).scalar()
     option = F.col("option_no")
     control_change = F.max(F.when(option == MONTH_END, F.col("mean_change")))
     significant = F.coalesce(F.abs("t_vs_option_1") >= SIGNIFICANT_T, F.lit(False))
@@ -239,8 +244,8 @@ def recommend_allocation_option(
     ]
     names = F.create_map(*[F.lit(part) for entry in RANKED_OPTIONS.items() for part in entry])
     return (
-        option_costs(ledger)
-        .join(experiment_outcome(ledger, groups), "option_no", "left")
+        option_costs(accounts)
+        .join(_outcome(accounts, groups), "option_no", "left")
         .withColumn("control_change", control_change.over(Window.partitionBy()))
         .withColumn("balance_lift", F.zeroifnull(F.when(significant, lift)))
         .withColumn("score", sum(effects))

@@ -8,9 +8,10 @@ from tallyvault.catalog import JOBS
 from tallyvault.operators.activity_balances import running_balance
 from tallyvault.operators.calendar_allocation import allocation_comparison
 from tallyvault.operators.dumps import dump_tuples
+from tallyvault.operators.experiment import recommend_allocation_option
 from tallyvault.operators.placement import transactions_with_node
 from tallyvault.operators.skew import find_busy_accounts
-from tallyvault.sources.schemas import DUMP_LINES
+from tallyvault.sources.schemas import DUMP_LINES, ENROLMENTS
 from tallyvault.sources.tables import read_ledger, read_stays, read_table
 from tests.executed import executions, rows_scanned
 
@@ -87,6 +88,7 @@ def test_top_customers_are_cut_down_before_the_shuffle_by_month(plan_of):
 def test_how_often_the_ledger_is_scanned(spark, small_dir):
     ledger, stays = read_ledger(spark, small_dir), read_stays(spark, small_dir)
     accounts = find_busy_accounts(ledger, busy_rows=300)
+    groups = read_table(spark, small_dir, ENROLMENTS)
 
     def scans(result) -> float:
         with executions(spark) as ran:
@@ -99,3 +101,4 @@ def test_how_often_the_ledger_is_scanned(spark, small_dir):
     assert scans(lambda: transactions_with_node(ledger, stays, busy_rows=300)) == 3
     assert scans(lambda: transactions_with_node(ledger, stays, accounts=accounts)) == 2
     assert scans(lambda: allocation_comparison(ledger)) == 2
+    assert scans(lambda: recommend_allocation_option(ledger, groups)) == 2
