@@ -1,18 +1,23 @@
 """Turning threads whose messages quote each other into chat transcripts without the quotes."""
 
+from functools import reduce
+from operator import or_
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyvault.llm.quotations import own_text, passages
+from tallyvault.llm.quotations import QUOTE_SIGNS, own_text, passages
 from tallyvault.llm.rows import whole_text
 from tallyvault.llm.tree_order import depth_first
 from tallyvault.llm.workspace import Workspace
+from tallyvault.operators import skew
 from tallyvault.sources.folders import stage
 
 # A longer conversation continues in further parts, so that no row grows without bound.
 PART_MESSAGES = 256
 
+_MESSAGE_FIELDS = ("position", "turn", "role", "text", "reply_to", "depth", "quote_level")
 _TURN_FORMAT = "<|%s|>\n%s\n<|end|>\n"
 
 
@@ -31,32 +36,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     one conversation. Further columns are ignored, and an empty table gives an empty one. No task
     holds a whole conversation.
     """
-    text = F.make_valid_utf8(whole_text())
-    identity = F.struct(
-        "conv_id",
-        F.col("turn").isNull().alias("lacks_turn"),
-        "turn",
-        "role",
-        F.xxhash64(text).alias("digest"),
-    ).alias("message")
-    hashed = F.arrow_udf(_passages_of, "array<struct<level: int, hash: bigint, chars: int>>")
-    with Workspace(messages.sparkSession) as workspace:
-        parsed = messages.select(identity, hashed(text).alias("passages")).distinct()
-        nodes = workspace.numbered(parsed, ["message"], "node")
-        nodes = nodes.withColumn("thread", F.struct("message.conv_id"))
-        replies = workspace.stage(_replies(nodes, workspace))
-        places = stage(_in_reply_order(replies, workspace))
-    return (
-        messages.select(identity, text.alias("text"))
-        .dropDuplicates(["message"])
-        .join(places, "message")
-        .select(
-            "message.conv_id",
-            "message.turn",
-            "message.role",
-            F.arrow_udf(_own_texts, "string")("text").alias("text"),
-            *places.drop("message").columns,
-        )
+    parts = _parts(messages, PART_MESSAGES)
+    return parts.select("conv_id", F.inline("messages")).select(
+        "conv_id", "turn", "role", "text", "position", "depth", "reply_to", "quote_level"
     )
 
 
@@ -67,7 +49,25 @@ def format_conversations(linked: DataFrame, part_messages: int = PART_MESSAGES)
     with a null role as "unknown". A "<|" in a message is written "< |", so none can forge a turn.
     Messages that have no words of their own are listed, but left out of the text.
     """
+    return (
+        linked.groupBy("conv_id", _part(part_messages))
+        .agg(F.sort_array(F.collect_list(F.struct(*_MESSAGE_FIELDS))).alias("messages"))
+        .withColumn("text", _transcript())
+    )
+
+
+def build_transcripts(messages: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
+    """``format_conversations`` of ``link_replies``, without a shuffle between the two."""
+    return _parts(messages, part_messages).withColumn("text", _transcript())
+
 
+def _part(part_messages: int) -> Column:
+    if part_messages < 1:
+        raise ValueError("part_messages must be positive")
+    return F.expr(f"position div {int(part_messages)}").alias("part")
+
+
+def _transcript() -> Column:
     def rendered(message: Column) -> Column:
         role, text = (
             F.replace(value, F.lit("<|"), F.lit("< |"))
@@ -75,14 +75,83 @@ def format_conversations(linked: DataFrame, part_messages: int = PART_MESSAGES)
         )
         return F.when(text.rlike(r"\S"), F.format_string(_TURN_FORMAT, role, text))
 
-    fields = F.struct("position", "turn", "role", "text", "reply_to", "depth", "quote_level")
+    return F.array_join(F.transform("messages", rendered), "")
+
+
+def _parts(messages: DataFrame, part_messages: int) -> DataFrame:
+    """Per ``conv_id`` and ``part``, its ``messages`` in reply order and without their quotes.
+
+    A text goes straight to its part and meets its place there. Only messages beyond a first part
+    must be told which one that is: by broadcast if their count allows, else by one more shuffle.
+    """
+    texts = _identified(messages)
+    key = F.struct(F.xxhash64("message").alias("whole"), "message.digest").alias("key")
+    place = F.struct(
+        key, "position", "message.turn", "message.role", "reply_to", "depth", "quote_level"
+    )
+    places = _places(texts).select("message.conv_id", _part(part_messages), place.alias("place"))
+    later = places.filter(F.col("part") > 0).select("place.key", "part")
+    unquoted = (
+        texts.select("message.conv_id", key, F.arrow_udf(_own_texts, "string")("text").alias("own"))
+        .join(skew.broadcast_if_small(later), "key", "left")
+        .select("conv_id", F.zeroifnull("part").alias("part"), F.struct("key", "own").alias("body"))
+    )
+
+    def message(place: Column, body: Column) -> Column:
+        whole = place.withField("text", body["own"])
+        return F.struct(*[whole[name].alias(name) for name in _MESSAGE_FIELDS])
+
+    by_key = [F.sort_array(F.collect_set(side)) for side in ("place", "body")]
     return (
-        linked.groupBy("conv_id", F.expr(f"position div {int(part_messages)}").alias("part"))
-        .agg(F.sort_array(F.collect_list(fields)).alias("messages"))
-        .withColumn("text", F.array_join(F.transform("messages", rendered), ""))
+        places.unionByName(unquoted, allowMissingColumns=True)
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.zip_with(*by_key, message)).alias("messages"))
     )
 
 
+def _identified(messages: DataFrame) -> DataFrame:
+    """Each ``text`` beside the identity of its ``message``, which sorts in order of turns."""
+    text = F.make_valid_utf8(whole_text())
+    identity = F.struct(
+        "conv_id",
+        F.col("turn").isNull().alias("lacks_turn"),
+        "turn",
+        "role",
+        F.xxhash64(text).alias("digest"),
+    )
+    return messages.select(identity.alias("message"), text.alias("text"))
+
+
+def _places(texts: DataFrame) -> DataFrame:
+    """Each distinct ``message`` with its place. No text is shuffled for it."""
+    hashed = F.arrow_udf(_passages_of, "array<struct<level: int, hash: bigint, chars: int>>")
+    with Workspace(texts.sparkSession) as workspace:
+        nodes = workspace.numbered(texts.select("message").distinct(), ["message"], "node")
+        nodes = nodes.withColumn("thread", F.struct("message.conv_id"))
+        parsed = workspace.stage(
+            _in_quoting_threads(texts, workspace)
+            .select("message", hashed("text").alias("passages"))
+            .dropDuplicates(["message"])
+            .join(nodes, "message")
+            .drop("message")
+        )
+        replies = workspace.stage(_replies(nodes, _quoted_parents(parsed, workspace), workspace))
+        return stage(_in_reply_order(replies, workspace))
+
+
+def _in_quoting_threads(texts: DataFrame, workspace: Workspace) -> DataFrame:
+    """At least the texts of all conversations with a quote; no other passage can find a partner.
+
+    If those conversations are too many to broadcast, parsing every text is cheaper than a join.
+    """
+    thread = F.xxhash64("message.conv_id")
+    may_quote = reduce(or_, [F.col("text").contains(sign) for sign in QUOTE_SIGNS])
+    quoting = workspace.stage(texts.filter(may_quote).select(thread.alias("quoting")).distinct())
+    if quoting.count() > skew.MAX_BROADCAST_ROWS:
+        return texts
+    return texts.join(F.broadcast(quoting), thread == F.col("quoting"), "left_semi")
+
+
 def _passages_of(texts: pa.Array) -> pa.Array:
     passage = pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("chars", pa.int32())])
     return pa.array([passages(cell.as_py()) for cell in texts], pa.list_(passage))
@@ -115,16 +184,15 @@ def _quoted_parents(nodes: DataFrame, workspace: Workspace) -> DataFrame:
     )
 
 
-def _replies(nodes: DataFrame, workspace: Workspace) -> DataFrame:
+def _replies(nodes: DataFrame, quoted: DataFrame, workspace: Workspace) -> DataFrame:
     """Each ``node`` with its ``parent``, and the ``root`` and ``tree_size`` of its conversation."""
     threads = workspace.stage(
         nodes.groupBy("thread").agg(F.min("node").alias("root"), F.count("*").alias("tree_size"))
     )
     previous = F.when(F.col("node") > F.col("root"), F.col("node") - 1)
     return (
-        nodes.drop("passages")
-        .join(threads, "thread")
-        .join(_quoted_parents(nodes, workspace), "node", "left")
+        nodes.join(threads, "thread")
+        .join(quoted, "node", "left")
         .withColumn("parent", F.coalesce("quotes", previous))
         .drop("thread", "quotes")
     )

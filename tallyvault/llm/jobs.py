@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvault.llm.chat import format_conversations, link_replies
+from tallyvault.llm.chat import build_transcripts
 from tallyvault.llm.decontamination import find_contamination
 from tallyvault.llm.license_templates import FAMILY_NAMES
 from tallyvault.llm.licenses import scan_licenses
@@ -177,7 +177,7 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarise_transcripts(messages: DataFrame) -> DataFrame:
     """The transcripts of some messages, with the order of their turns and how many were linked."""
     linked = F.filter("messages", lambda message: message["quote_level"].isNotNull())
-    return format_conversations(link_replies(messages)).select(
+    return build_transcripts(messages).select(
         "conv_id",
         "part",
         F.size("messages").cast("long").alias("n_messages"),

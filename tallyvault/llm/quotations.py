@@ -9,6 +9,9 @@ import xxhash
 # Shorter passages, such as "Yes.", could come from anywhere.
 MIN_PASSAGE_CHARS = 8
 
+# A text with none of these has neither a quote marker nor an "Original Message" rule.
+QUOTE_SIGNS = (">", "--")
+
 _MARKERS = re.compile(r" {0,3}(?:> {0,3})*>")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb\b.*|a écrit ?|escribió):\s*$")
 _MAX_ATTRIBUTION_CHARS = 200
@@ -47,7 +50,7 @@ def _drop_attribution(lines: list[tuple[int, str]]) -> None:
 
 def own_text(text: str) -> str:
     """A message without its quotes. One that quotes nothing is returned unchanged."""
-    lines = quote_levels(text)
+    lines = quote_levels(text) if any(sign in text for sign in QUOTE_SIGNS) else []
     if not any(level for level, _ in lines):
         return text
     blocks = [block.strip("\r\n") for level, block in _blocks(lines) if level == 0]

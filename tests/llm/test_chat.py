@@ -4,10 +4,11 @@ import random
 
 import pytest
 
-from tallyvault.llm.chat import format_conversations, link_replies
+from tallyvault.llm.chat import build_transcripts, format_conversations, link_replies
 from tallyvault.llm.quotations import own_text, quote_levels
 from tallyvault.llm.tree_order import depth_first
 from tallyvault.llm.workspace import Workspace
+from tallyvault.operators import skew
 from tests.compare import assert_same_rows
 from tests.llm.corpus import prose, table, with_clashing_columns
 
@@ -66,6 +67,26 @@ def test_replies_follow_the_messages_that_they_quote(spark):
     )
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_every_text_reaches_its_part(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    own = [prose(n, 6) for n in range(5)]
+    plain = [(1, n, "user", text) for n, text in enumerate(own)]
+    mailed = [(None, n, None, text) for n, text in enumerate(own)]
+    for reply, original in [(2, 0), (4, 1)]:
+        mailed[reply] = (None, reply, None, f"{own[reply]}\n--Original Message--\n{own[original]}")
+    rows = build_transcripts(table(spark, plain + mailed * 3, COLUMNS), 2).collect()
+    assert {(row.conv_id, row.part): [m.turn for m in row.messages] for row in rows} == {
+        (1, 0): [0, 1],
+        (1, 1): [2, 3],
+        (1, 2): [4],
+        (None, 0): [0, 1],
+        (None, 1): [4, 2],
+        (None, 2): [3],
+    }
+    assert all(message.text == own[message.turn] for row in rows for message in row.messages)
+
+
 def test_odd_rows(spark):
     long = prose(1, 30_000)
     messages = [
