@@ -1,7 +1,7 @@
 """Judging URLs by a weighted vocabulary, with explicit allow and block rules on top."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyvault.llm.rows import pack, unpack, whole_text
+from tallyvault.llm.rows import literal_table, pack, unpack, whole_text
+from tallyvault.operators.skew import broadcast_within
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -37,6 +38,7 @@ MIN_SOFT_WEIGHT = 1.0
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_RULE = "struct<rank: int, path: string, name: string, verdict: string>"
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,7 @@ def filter_urls(
         F.translate(host, _UPPER_CASE, _UPPER_CASE.lower()).alias("host"),
         path.alias("path"),
         _term_hits(url, strict_terms, soft_terms).alias("hits"),
-    ).withColumn("rule", _deciding_rule(rules))
+    )
 
     def total(hits: Column, field: str) -> Column:
         return F.aggregate(hits, F.lit(0.0), lambda so_far, hit: so_far + hit[field])
@@ -91,7 +93,7 @@ def filter_urls(
     several_soft = (F.size(soft) >= min_soft_terms) & (soft_weight >= min_soft_weight)
     by_terms = F.when((F.size(strict) > 0) | several_soft, BLOCK).otherwise(ALLOW)
     return unpack(
-        parsed,
+        _with_deciding_rule(parsed, rules),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("rule.name"),
@@ -103,20 +105,32 @@ def filter_urls(
     )
 
 
-def _deciding_rule(rules: Sequence[UrlRule]) -> Column:
+def _with_deciding_rule(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """Add the ``rule`` that decides each ``host`` and ``path``, or null.
+
+    Rules whose hosts have n labels are looked up by a URL's last n labels, so a long block list
+    costs a URL no more than a short one.
+    """
+    by_depth = defaultdict(lambda: defaultdict(list))
     by_precedence = sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK))
-    fitting = [
-        F.when(
-            F.concat(F.lit("."), "host").endswith(f".{rule.host.lower()}")
-            & F.col("path").startswith(rule.path),
-            F.struct(
-                F.lit(rule.host.lower() + rule.path).alias("name"),
-                F.lit(rule.verdict).alias("verdict"),
-            ),
+    for rank, rule in enumerate(by_precedence):
+        host = rule.host.lower()
+        by_depth[host.count(".") + 1][host].append(
+            {"rank": rank, "path": rule.path, "name": host + rule.path, "verdict": rule.verdict}
+        )
+
+    best = F.array_min(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
+    urls = urls.withColumn("rule", F.lit(None).cast(_RULE))
+    for depth, hosts in by_depth.items():
+        records = [{"domain": host, "rules": own} for host, own in hosts.items()]
+        listed = literal_table(urls.sparkSession, records, f"domain: string, rules: array<{_RULE}>")
+        urls = (
+            urls.withColumn("domain", F.substring_index("host", ".", -depth))
+            .join(broadcast_within(listed, sum(map(len, hosts.values()))), "domain", "left")
+            .withColumn("rule", F.least("rule", best))
+            .drop("domain", "rules")
         )
-        for rule in by_precedence
-    ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
+    return urls
 
 
 def _term_hits(url: Column, strict: Sequence[str], soft: Mapping[str, float]) -> Column:

@@ -1,5 +1,7 @@
 """URL rules and the weighted vocabulary. All addresses are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +62,27 @@ def test_invalid_settings_are_refused(spark):
         UrlRule("deny", "example.org")
     with pytest.raises(ValueError, match="letters"):
         judged(spark, [], (), ["two words"])
+
+
+def test_a_long_block_list_decides_as_a_scan_of_all_rules_does(spark):
+    draw, paths = random.Random(1), ["", "/", "/a", "/a/b", "/b"]
+
+    def host() -> str:
+        return ".".join(draw.choices(["a", "b", "ab", "c"], k=draw.randint(1, 4)))
+
+    rules = [UrlRule("block", f"site{n}.test") for n in range(50_000)]
+    rules += [UrlRule(verdict, host(), draw.choice(paths)) for verdict in ("allow", "block") * 20]
+    places = [(host(), draw.choice(paths)) for _ in range(80)]
+    places += [("www.site49999.test", "/"), ("website7.test", "/"), ("", "/"), ("a..b.", "/a")]
+
+    def deciding(host: str, path: str) -> tuple:
+        fits = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        best = max(fits, key=lambda r: (len(r.host + r.path), r.verdict), default=None)
+        return (best.host + best.path, best.verdict) if best else (None, "allow")
+
+    pages = table(spark, [(f"https://{host}{path}",) for host, path in places], "url string")
+    judged = filter_urls(pages, rules).collect()
+    assert len(judged) == len(places)
+    assert {(r.host, r.path): (r.rule, r.verdict) for r in judged} == {
+        place: deciding(*place) for place in places
+    }
