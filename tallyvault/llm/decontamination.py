@@ -15,9 +15,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyvault.llm.findings import join_findings
 from tallyvault.llm.rows import doc_key, keyed_texts, pack, unpack, whole_text
 from tallyvault.llm.workspace import Workspace
-from tallyvault.operators.skew import broadcast_if_small, broadcast_within
+from tallyvault.operators.skew import broadcast_if_small
 from tallyvault.sources.folders import stage
 
 SHINGLE_WORDS = 5
@@ -90,7 +91,7 @@ def find_contamination(
             .agg(F.max_by(leak, F.struct("length", "similarity", -F.col("first"))).alias("leak"))
         )
     per_doc = leaks.groupBy("doc").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
-    joined = pack(docs, doc_key()).join(broadcast_within(per_doc, leaks.count()), "doc", "left")
+    joined = join_findings(pack(docs, doc_key()), per_doc, leaks.count(), "left")
     return unpack(joined, leaks=F.coalesce("leaks", F.array()))
 
 
@@ -266,7 +267,7 @@ def _similarities(
         return candidate.withField("begin", begin).withField("passage", passage)
 
     return (
-        texts.join(broadcast_within(per_doc, candidates.count()), "doc")
+        join_findings(texts, per_doc, candidates.count(), "inner")
         .select("doc", words_of(F.col("text")).alias("words"), "candidates")
         .select("doc", F.inline(F.transform("candidates", with_passage)))
         .select("*", F.posexplode(_shingles("passage", shingle_words)).alias("pos", "shingle"))

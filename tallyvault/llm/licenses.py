@@ -13,6 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyvault.llm.findings import join_findings
 from tallyvault.llm.license_templates import TEMPLATES, Template
 from tallyvault.llm.rows import doc_key, literal_table, pack, unpack, whole_text
 from tallyvault.operators.skew import broadcast_within
@@ -74,9 +75,7 @@ def scan_licenses(
     )
     per_doc = matches.groupBy("doc").agg(F.sort_array(F.collect_list("match")).alias("licenses"))
     n_words = F.size(_words(whole_text())).cast("long").alias("n_words")
-    joined = pack(docs, doc_key(), n_words).join(
-        broadcast_within(per_doc, matches.count()), "doc", "left"
-    )
+    joined = join_findings(pack(docs, doc_key(), n_words), per_doc, matches.count(), "left")
     return unpack(joined, n_words=F.col("n_words"), licenses=F.coalesce("licenses", F.array()))
 
 

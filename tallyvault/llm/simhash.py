@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.llm.components import component_roots
+from tallyvault.llm.findings import join_findings
 from tallyvault.llm.rows import doc_key, pack, unpack, whole_text
 from tallyvault.llm.workspace import Workspace
 from tallyvault.operators.skew import broadcast_if_small
@@ -95,7 +96,7 @@ def drop_near_duplicates(
         .filter(~F.col("stays") | (F.col("count") > 1))
     )
     rows, repeated = pack(docs, doc_key()), surplus.filter("stays")
-    kept = rows.join(broadcast_if_small(surplus), "doc", "left_anti")
+    kept = join_findings(rows, surplus, surplus.count(), "left_anti")
     if not repeated.isEmpty():
         once = rows.join(broadcast_if_small(repeated), "doc", "left_semi").dropDuplicates(["doc"])
         kept = kept.unionByName(once)
