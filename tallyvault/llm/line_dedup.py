@@ -6,21 +6,29 @@ from pyspark.sql import functions as F
 from tallyvault.llm.rows import doc_key, keyed_texts, pack, unpack, whole_text
 from tallyvault.llm.suffix_array import earlier_matches, suffix_array
 from tallyvault.llm.workspace import Workspace
+from tallyvault.operators.skew import broadcast_if_small
 from tallyvault.sources.folders import stage
 
-# Shorter repeats, such as a closing brace or "Thanks!", are chance rather than copying.
+# A repeat is chance rather than copying only if it is both shorter and rarer than this.
 MIN_CHARS = 50
+MIN_OCCURRENCES = 3
 
 _PADDING = " \t\v\f\r"
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame,
+    min_lines: int = 1,
+    min_chars: int = MIN_CHARS,
+    min_occurrences: int = MIN_OCCURRENCES,
+) -> DataFrame:
     """Delete every run of lines that also starts earlier, by ``doc_id`` and then by line.
 
-    A run counts if it has at least ``min_lines`` lines and ``min_chars`` characters. It may repeat
-    within its own document, but never spans two. Lines are compared without their outer white
-    space. Blank lines don't interrupt a run, and go only if they lie inside one. The first copy of
-    every line stays.
+    A run counts if it has at least ``min_lines`` lines, and either has ``min_chars`` characters or
+    stands ``min_occurrences`` times in the corpus, however short it is. It may repeat within its
+    own document, but never spans two. Lines are compared without their outer white space. Blank
+    lines don't interrupt a run, and go only if they lie inside one. The first copy of every line
+    stays.
 
     Returns all rows with ``text`` rewritten, the original ``n_lines``, ``n_removed_lines``, and
     ``removed_runs``: the maximal runs, which may overlap, each with its ``first_line`` and
@@ -31,13 +39,11 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS)
     ``tallyvault.llm.rows``. Texts are shuffled once, to meet their runs.
     """
     with Workspace(docs.sparkSession) as workspace:
-        suffixes = suffix_array(_repeated_lines(docs, workspace), workspace)
-        runs = stage(_maximal_runs(earlier_matches(suffixes, workspace)))
-
-    def is_long(run: Column) -> Column:
-        enough = F.slice("filled", run["pos"] + 1, F.least(run["matched"], F.lit(min_chars)))
-        chars = F.aggregate(enough, F.lit(0), lambda total, line: total + F.length(line["content"]))
-        return (run["matched"] >= min_lines) & (chars >= min_chars)
+        lines = workspace.stage(_repeated_lines(docs, workspace))
+        matches = earlier_matches(suffix_array(lines.drop("chars"), workspace), workspace)
+        places = workspace.stage(_look_ahead(lines, max(min_lines, 1), max(min_chars, 1)))
+        copies = _without_chance(matches, places, min_occurrences, workspace)
+        runs = stage(_maximal_runs(copies.filter(F.col("matched") >= min_lines)))
 
     def located(run: Column) -> Column:
         return F.struct(
@@ -46,7 +52,6 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS)
             run["source_id"].alias("source_id"),
         )
 
-    long_runs = F.filter("runs", is_long)
     gaps = F.zip_with(
         F.array_prepend("removed.last_line", -1),
         F.array_append("removed.first_line", F.size("lines")),
@@ -57,7 +62,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS)
         .join(runs.hint("shuffle_hash"), "doc", "left")
         .withColumn("lines", F.split(whole_text("row.text"), "\n"))
         .withColumn("filled", F.when(F.col("runs").isNotNull(), _filled(F.col("lines"))))
-        .withColumn("removed", F.coalesce(F.transform(long_runs, located), F.array()))
+        .withColumn("removed", F.coalesce(F.transform("runs", located), F.array()))
         .withColumn("kept", F.flatten(gaps))
     )
     return unpack(
@@ -81,21 +86,67 @@ def _filled(lines: Column) -> Column:
 
 
 def _repeated_lines(docs: DataFrame, workspace: Workspace) -> DataFrame:
-    """The places of all lines that occur twice or more, with an id per line as ``symbol``."""
+    """The places of all lines that occur twice or more, with their ``chars`` and a ``symbol``."""
     lines = workspace.stage(
         keyed_texts(docs)
         .select("doc", F.posexplode(_filled(F.split("text", "\n"))).alias("pos", "line"))
-        .select("doc", "pos", F.unhex(F.md5("line.content")).alias("checksum"))
+        .select(
+            "doc",
+            "pos",
+            F.length("line.content").alias("chars"),
+            F.unhex(F.md5("line.content")).alias("checksum"),
+        )
     )
     repeated = lines.groupBy("checksum").count().filter(F.col("count") > 1).drop("count")
     line_ids = workspace.numbered(repeated, ["checksum"], "symbol")
     return lines.join(line_ids, "checksum").drop("checksum")
 
 
+def _look_ahead(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """Each place once, with the ``shortest`` run from there and the lines ``needed`` to be long.
+
+    Either is null where too few repeated lines follow.
+    """
+    by_doc = Window.partitionBy("doc").orderBy("pos")
+    unbroken = F.lead("pos", min_lines - 1).over(by_doc) == F.col("pos") + min_lines - 1
+    symbols = F.collect_list("symbol").over(by_doc.rowsBetween(0, min_lines - 1))
+    near = Window.partitionBy("doc").orderBy("offset").rangeBetween(0, min_chars - 1)
+    return (
+        lines.repartition("doc")
+        .distinct()
+        .withColumn("shortest", F.when(unbroken, symbols))
+        .withColumn("offset", F.sum("chars").over(by_doc) - F.col("chars"))
+        .withColumn("reach", F.sum("chars").over(near))
+        .withColumn("needed", F.when(F.col("reach") >= min_chars, F.count("*").over(near)))
+        .select("doc", "pos", "shortest", "needed")
+    )
+
+
+def _without_chance(
+    matches: DataFrame, places: DataFrame, min_occurrences: int, workspace: Workspace
+) -> DataFrame:
+    """Long matches as they are, and short ones as far as they consist of frequent runs."""
+    counts = places.groupBy("shortest").count()
+    frequent = workspace.stage(counts.filter(F.col("count") >= min_occurrences))
+    is_frequent, is_long = F.col("count").isNotNull(), F.col("matched") >= F.col("needed")
+    from_the_end = Window.partitionBy("doc").orderBy(F.desc("pos"))
+    next_rare = F.min(F.when(~is_frequent, F.col("pos"))).over(from_the_end)
+    frequent_part = F.least("matched", F.col("next_rare") - F.col("pos") + F.size("shortest") - 1)
+    return (
+        places.join(broadcast_if_small(frequent), "shortest", "left")
+        .withColumn("next_rare", next_rare)
+        .join(matches, ["doc", "pos"])
+        .filter(is_long | is_frequent)
+        .withColumn("matched", F.when(is_long, F.col("matched")).otherwise(frequent_part))
+        .select(matches.columns)
+    )
+
+
 def _maximal_runs(matches: DataFrame) -> DataFrame:
-    """Per document, the matches that aren't just the tail of the match before, in order."""
+    """Per document, the matches that don't lie within an earlier match, in order."""
     end = F.col("pos") + F.col("matched")
-    previous_end = F.lag(end, default=0).over(Window.partitionBy("doc").orderBy("pos"))
+    earlier = Window.partitionBy("doc").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    previous_end = F.zeroifnull(F.max(end).over(earlier))
     return (
         matches.withColumn("reaches_further", end > previous_end)
         .filter("reaches_further")

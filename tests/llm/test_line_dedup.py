@@ -1,6 +1,7 @@
 """The suffix array and the line dedup, against comparisons of every place with every other."""
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -19,8 +20,14 @@ from tests.llm.corpus import (
 )
 
 
-def plain_dedup(docs, min_lines, min_chars):
-    seen, result = [], {}
+def plain_dedup(docs, min_lines, min_chars, min_occurrences=3):
+    def shortest_runs(lines):
+        return list(zip(*[lines[skip:] for skip in range(min_lines)]))
+
+    seen, result, counts = [], {}, Counter()
+    for _, text in set(docs):
+        trimmed = [line.strip(" \t\r") for line in (text or "").split("\n")]
+        counts.update(shortest_runs([line for line in trimmed if line]))
     for doc in sorted(set(docs), key=lambda doc: (doc[0] is not None, doc[0], doc[1] or "")):
         lines = (doc[1] or "").split("\n")
         filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
@@ -28,7 +35,10 @@ def plain_dedup(docs, min_lines, min_chars):
         for start in range(len(contents)):
             matches = [commonprefix([contents[start:], other]) for other in seen]
             run = max(matches, key=len, default=[])
-            if run and len(run) >= min_lines and sum(map(len, run)) >= min_chars:
+            if sum(map(len, run)) < min_chars:
+                while any(counts[part] < min_occurrences for part in shortest_runs(run)):
+                    run = run[:-1]
+            if run and len(run) >= min_lines:
                 gone.update(range(filled[start], filled[start + len(run) - 1] + 1))
             seen.append(contents[start:])
         text = "\n".join(line for number, line in enumerate(lines) if number not in gone)
@@ -80,6 +90,29 @@ def test_random_and_odd_documents(spark, min_lines, min_chars):
     assert sum(row.n_removed_lines for row in rows) > 50 and kept_clashing_columns(rows)
 
 
+@pytest.mark.parametrize(("min_lines", "min_occurrences"), [(1, 50), (2, 5)])
+def test_rare_and_frequent_short_runs_side_by_side(spark, min_lines, min_occurrences):
+    draw = random.Random(min_lines)
+    pool = ["", "}", *[prose(seed, 1 + seed % 4) for seed in range(10)]]
+    docs = [(n, "\n".join(draw.choices(pool, k=draw.randint(1, 14)))) for n in range(80)]
+    rows = dedup_lines(table(spark, docs), min_lines, 50, min_occurrences).collect()
+    expected = plain_dedup(docs, min_lines, 50, min_occurrences)
+    assert_same_rows([(row.doc_id, row.text, row.n_removed_lines) for row in rows], expected)
+    assert all(expected != plain_dedup(docs, min_lines, 50, other) for other in (2, 10**6))
+
+
+def test_a_short_footer_of_hundreds_of_documents_stays_only_in_the_first(spark):
+    docs = [(n, f"Story {n}\nHome\nContact\nPage {n}") for n in range(300)]
+    docs += [(300, "Thanks!\nHome\nContact"), *[(301, "Thanks!\nHome\nContact")] * 3]
+    rows = dedup_lines(table(spark, docs)).collect()
+    shortened = [(n, f"Story {n}\nPage {n}") for n in range(1, 300)]
+    assert_same_rows(
+        [(row.doc_id, row.text) for row in rows],
+        [docs[0], *shortened, (300, "Thanks!"), *[(301, "Thanks!")] * 3],
+    )
+    assert all([run[:2] for run in row.removed_runs] == [(1, 2)] for row in rows if row.doc_id)
+
+
 def test_a_run_is_reported_once_with_its_source(spark):
     footer = "Home and contact page\nTerms of using this site\nAll about the cookies"
     docs = [(2, f"Second story\n{footer}\nThe end"), (1, f"First story\n{footer}"), (3, "The end")]
