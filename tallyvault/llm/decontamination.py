@@ -6,6 +6,9 @@ then checked on the words themselves, by weighted shingles.
 
 Document windows start only every few words. In return, items are indexed at every offset, with
 windows a little shorter than the item, so one window always lies wholly inside a copy of it.
+
+An edit can push every window of a copy beyond the radius. So documents are also searched for each
+item's *anchors*: so many of its shingles that no passage is similar enough without one of them.
 """
 
 import math
@@ -43,6 +46,9 @@ INDEX_ROWS_PER_PASS = 800_000
 # A checked passage reaches this share of the item's length further on each side, for insertions.
 _MARGIN = 0.2
 
+# Similarities are rounded to this many places, so that the order of a sum doesn't matter.
+_DIGITS = 9
+
 _BITS = 64
 _MIN_BLOCKS = 4
 _LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
@@ -62,8 +68,8 @@ def find_contamination(
     leak has ``item_id``, the ``start`` of its first shared shingle, in words from 0, and a
     ``similarity``: the share of the item's shingles that the passage contains, each weighted by its
     IDF among the items, so that wording common to many items counts for little. A word-for-word
-    copy is always found. An edited one is found if one of its windows stays within ``radius`` bits
-    and it reaches ``min_similarity``.
+    copy is always found. So is an edited one that reaches ``min_similarity``, whatever the
+    ``radius``, unless words inserted into it come to more than a fifth of the item's.
 
     Each line of at least ``min_line_words`` that only one item has is also sought on its own. A
     leak's ``length`` counts the words of what was found: the item, or else its longest such line.
@@ -82,8 +88,13 @@ def find_contamination(
     with Workspace(docs.sparkSession) as workspace:
         sought = _items_and_lines(benchmark, min_line_words)
         items = workspace.stage(sought.filter(F.size("words") >= shingle_words))
-        candidates = near_windows(texts, items, radius, workspace)
         shares = _shingle_shares(items, shingle_words, workspace)
+        anchors = workspace.stage(_anchors(items, shares, shingle_words, min_similarity))
+        candidates = workspace.stage(
+            near_windows(texts, items, radius, workspace)
+            .unionByName(_anchored(texts, anchors, shingle_words, workspace))
+            .distinct()
+        )
         passages = _similarities(texts, candidates, shares, shingle_words)
         leaks = stage(
             passages.filter(F.col("similarity") >= min_similarity)
@@ -143,13 +154,49 @@ def near_windows(
     words = texts.select("doc", words_of(F.col("text")).alias("words"))
     keys = F.explode(_block_keys(radius, with_neighbours=False))
     probes = window_fingerprints(words, sizes, stride).withColumn("key", keys)
+    is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= radius
+    return _probed(probes, index, is_near, workspace)
+
+
+def _anchors(
+    items: DataFrame, shares: DataFrame, shingle_words: int, min_similarity: float
+) -> DataFrame:
+    """``offset`` and ``key`` of each item's heaviest shingles, until the rest weighs too little."""
+    lightest_first = Window.partitionBy("item").orderBy("share", "shingle")
+    heaviest = shares.withColumn("left", F.sum("share").over(lightest_first)).filter(
+        F.col("left") >= min_similarity - 10**-_DIGITS
+    )
+    both = F.arrays_zip(
+        _shingles("words", shingle_words).alias("shingle"),
+        _shingle_keys("words", shingle_words).alias("key"),
+    )
+    length = F.size("words").alias("length")
+    return (
+        items.select("item", length, F.posexplode(both).alias("offset", "both"))
+        .select("item", "length", "offset", "both.*")
+        .join(heaviest, ["item", "shingle"], "left_semi")
+        .drop("shingle")
+    )
+
+
+def _anchored(
+    texts: DataFrame, anchors: DataFrame, shingle_words: int, workspace: Workspace
+) -> DataFrame:
+    """As ``near_windows``, for every place at which a document has an anchor."""
+    words = texts.select("doc", words_of(F.col("text")).alias("words"))
+    keys = F.posexplode(_shingle_keys("words", shingle_words)).alias("start", "key")
+    return _probed(words.select("doc", keys), anchors, F.lit(True), workspace)
+
+
+def _probed(probes: DataFrame, index: DataFrame, is_hit: Column, workspace: Workspace) -> DataFrame:
+    """The candidates among probes and index entries with an equal ``key``, a part at a time."""
     parts = max(1, math.ceil(index.count() / INDEX_ROWS_PER_PASS))
 
     def probe(part: int) -> DataFrame:
         entries = index.filter(F.pmod(F.xxhash64("item"), F.lit(parts)) == part)
         return workspace.stage(
             probes.join(broadcast_if_small(entries), "key")
-            .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= radius)
+            .filter(is_hit)
             .select("doc", "item", "length", (F.col("start") - F.col("offset")).alias("start"))
             .distinct()
         )
@@ -229,6 +276,16 @@ def _block_keys(radius: int, with_neighbours: bool) -> Column:
     )
 
 
+def _shingle_keys(words: str, length: int) -> Column:
+    """As ``_shingles``, but 64-bit hashes that are cheap enough for every word of the corpus."""
+
+    def key(start: Column) -> Column:
+        return F.xxhash64(*[F.col(words)[start + step] for step in range(length)])
+
+    starts = F.sequence(F.lit(0), F.size(words) - length)
+    return F.when(F.size(words) >= length, F.transform(starts, key))
+
+
 def _shingles(words: str, length: int) -> Column:
     """The shingles of an array column, as 128-bit checksums, which have a fixed size."""
 
@@ -275,5 +332,5 @@ def _similarities(
         .groupBy(*candidates.columns, "shingle", "share")
         .agg(F.min(F.col("begin") + F.col("pos")).alias("first"))
         .groupBy(*candidates.columns)
-        .agg(F.min("first").alias("first"), F.round(F.sum("share"), 9).alias("similarity"))
+        .agg(F.min("first").alias("first"), F.round(F.sum("share"), _DIGITS).alias("similarity"))
     )

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 
 import pytest
 import xxhash
@@ -118,6 +119,24 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark, staged_plans
     assert not any("Python" in plan or "Arrow" in plan for plan in [*staged_plans, plan_of(result)])
 
 
+def test_every_edited_copy_that_is_similar_enough_is_found(spark):
+    # The edits are made up for the test. One leaves at least 20 of an item's 25 shingles.
+    items = [prose(n, 29).split() for n in range(12)]
+    edits = [(["changed"], 1), (["two", "more"], 0), ([], 1), (["both", "changed"], 2)]
+    docs, expected = [], []
+    for (n, words), at, (new, cut) in product(enumerate(items), range(29), edits):
+        text = ["x"] * (at % 7) + words[:at] + new + words[at + cut :]
+        shingles = [text[start : start + 5] for start in range(len(text))]
+        shared = sum(words[start : start + 5] in shingles for start in range(25))
+        if shared >= 20:
+            expected.append((len(docs), n, shared / 25))
+        docs.append((len(docs), " ".join(text)))
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    leaks = find_contamination(table(spark, docs), benchmark).select("doc_id", F.inline("leaks"))
+    assert_same_rows(leaks.drop("start", "length").collect(), expected)
+    assert len(expected) < len(docs) and min(share for *_, share in expected) == 0.8
+
+
 def test_wording_that_many_items_share_counts_for_little(spark):
     preamble = prose(1, 13)
     items = [(n, f"{preamble} question{n} answer{n}") for n in range(30)] + [(30, prose(2, 5))]
