@@ -2,7 +2,7 @@
 
 Each written character offers a few readings, each at the channel's cost. Viterbi finds the path
 through that lattice which is cheapest together with the character model's cost. Text that offers
-one reading only is its own best path.
+one reading only is its own best path. A lattice also spans the spaces that may split a word.
 """
 
 import re
@@ -46,13 +46,29 @@ SPACING_COST = 0.5
 _LETTER = r"[^\W\d_]"
 _LOOKALIKE = f"[{re.escape(''.join(LOOKALIKES))}]"
 _GLYPH = f"(?:{_LETTER}|[0-9!$@])"
-_SPACED_OUT = re.compile(rf"\s{_GLYPH}(?:  ?{_GLYPH}){{2,}}(?!\w)")
+_NEXT_SINGLE = re.compile(rf" +{_GLYPH}(?![^\W_])")
+# A run starts after anything but a part of a word, such as the "it'" of "it's".
+_SPACED_OUT = re.compile(rf"(?<![^\W_]){_GLYPH}(?= )(?<!\w['’].)(?:{_NEXT_SINGLE.pattern}){{2,}}")
 _AMBIGUOUS = re.compile(rf"{_LOOKALIKE}|[{re.escape(SPACERS)}]|(.)\1\1")
+_FRAGMENT = re.compile("( *)([^ ]+)")
 _DOUBLE = re.compile(r"(.)\1")
 _SENTENCE_MARKS = ".,;:!?*|\"')"
 
 _CACHED_WORDS = 1 << 17
 _CACHED_WORD_CHARS = 40
+_GAPS_AT_ONCE = 1 << 14
+
+# Stands for a space that a lattice spans. No lower-cased text holds it.
+_SPANNED = "S"
+
+# The symbols of ASCII and of the four classes beyond it: as written, and per look-alike reading.
+_ASCII = 128
+_CHARS = [chr(code) for code in range(_ASCII + 4)]
+_WRITTEN = np.array([symbol_of(char) for char in _CHARS], np.int8)
+_UNDISGUISED = [
+    np.array([symbol_of(LOOKALIKES.get(char, char)[: choice + 1][-1]) for char in _CHARS], np.int8)
+    for choice in range(max(map(len, LOOKALIKES.values())))
+]
 
 Readings = list[tuple[str, float]]
 
@@ -69,7 +85,10 @@ def lattice(written: str) -> Iterator[Readings]:
             is_stretch = is_third or char == padded[place + 1] or char in SPACERS
             readings.append(("", STRETCH_COST if is_stretch else DOUBLING_COST))
         elif char in SPACERS:
-            readings.append(("", SPACING_COST if padded[place - 2] in SPACERS else SPLIT_COST))
+            is_spacing = padded[place - 2] in SPACERS and (
+                char != " " or _NEXT_SINGLE.match(padded, place)
+            )
+            readings.append(("", SPACING_COST if is_spacing else SPLIT_COST))
         yield readings
 
 
@@ -98,11 +117,65 @@ def viterbi(written: str, costs: memoryview) -> str:
     return "".join(reversed(backwards))
 
 
+def _mark_splits(text: str, model: np.ndarray) -> str:
+    """The text with ``_SPANNED`` for the spaces at which the model would rather read on."""
+    margin = "\n" * ORDER
+    codes = np.frombuffer(f"{margin}{text}{margin}".encode("utf-32-le"), "<i4").copy()
+    places = np.flatnonzero(codes != ord(" "))
+    packed = np.minimum(codes, codes & 3 | _ASCII)[places]
+    spaced = np.append(False, places[1:] - places[:-1] > 1)
+    gaps, reach = np.flatnonzero(spaced), np.arange(1 - ORDER, ORDER - 1)[:, None]
+    for start in range(0, len(gaps), _GAPS_AT_ONCE):
+        some = gaps[start : start + _GAPS_AT_ONCE]
+        chars = packed[some + reach]
+        readings, at = [before := _WRITTEN[chars]], [some]
+        for symbols in _UNDISGUISED:
+            differs = ((reading := symbols[chars]) != before).any(axis=0)
+            if not differs.any():
+                break
+            readings.append(reading[:, differs])
+            at.append(some[differs])
+            before = reading
+        at = np.concatenate(at)
+        for gap in at[_joining_pays(np.hstack(readings), spaced[at + reach], model)].tolist():
+            codes[places[gap - 1] + 1 : places[gap]] = ord(_SPANNED)
+    return codes[ORDER:-ORDER].tobytes().decode("utf-32-le")
+
+
+def _joining_pays(symbols: np.ndarray, spaced: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """Per gap, whether closing it saves more than it costs, with the gaps nearby open or closed.
+
+    A column holds the symbols on both sides of a gap, as far as a context reaches. ``spaced`` says
+    which of them follow a space.
+    """
+    side, contexts = ORDER - 1, SYMBOLS ** (ORDER - 1)
+    powers = SYMBOLS ** np.arange(side - 1, -1, -1)
+    parted = spaced[1:] | (symbols[1:] == BOUNDARY) | (symbols[:-1] == BOUNDARY)
+    is_spacing = parted[side - 2] & parted[side]
+
+    def lengths(outwards: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        possible = np.logical_and.accumulate(outwards != BOUNDARY)
+        possible[:-1] &= ends
+        return possible
+
+    to_left = lengths(symbols[side - 1 :: -1], parted[side - 2 :: -1])
+    back, on, gap = np.nonzero(to_left[:, None] & lengths(symbols[side:], parted[side:]))
+    left = (powers @ symbols[:side])[gap] % (SYMBOLS * powers[::-1])[back]
+    right = (powers @ symbols[side:])[gap]
+    starts = (right - right % powers[on]) // powers[:, None]
+    joined = (left * (contexts // powers[:, None]) + starts) % SYMBOLS**ORDER
+    in_word = np.arange(side)[:, None] <= on + 1
+    saved = model[left * SYMBOLS + BOUNDARY] + ((model[starts] - model[joined]) * in_word).sum(0)
+    pays = np.zeros(symbols.shape[1], bool)
+    pays[gap[saved > np.where(is_spacing, SPACING_COST, SPLIT_COST)[gap]]] = True
+    return pays
+
+
 def restorer(model: np.ndarray) -> Callable[[str], str]:
     """A function from a text to its lower-cased most likely reading.
 
     Plain numbers are left as they are, and so are words whose only doubt is a doubled letter that
-    the model expects there.
+    the model expects there. Neighbours are decoded together where joining them can pay.
     """
     costs, has_letter = memoryview(model), re.compile(_LETTER).search
     known: dict[str, str] = {}
@@ -116,10 +189,23 @@ def restorer(model: np.ndarray) -> Callable[[str], str]:
             gram = gram * SYMBOLS + symbol_of(char)
         return costs[gram] > DOUBLING_COST
 
-    def new_word(written: str) -> str:
+    def read(written: str) -> str:
         core = written.rstrip(_SENTENCE_MARKS)
         in_doubt = _AMBIGUOUS.search(core) or any(map(is_odd, _DOUBLE.finditer(core)))
-        meant = decode(core) + written[len(core) :] if in_doubt else written
+        return decode(core) + written[len(core) :] if in_doubt else written
+
+    def read_fragments(written: str) -> str:
+        spans, is_open = [], False
+        for spaces, fragment in _FRAGMENT.findall(written.replace(_SPANNED, " ")):
+            if is_open and has_letter(fragment):
+                spans[-1][1].append(spaces + fragment)
+            else:
+                spans.append((spaces, [fragment]))
+            is_open = has_letter(fragment) and fragment[-1] not in _SENTENCE_MARKS
+        return "".join(spaces + read("".join(span)) for spaces, span in spans)
+
+    def new_word(written: str) -> str:
+        meant = read_fragments(written) if _SPANNED in written else read(written)
         if len(known) >= _CACHED_WORDS:
             known.clear()
         if len(written) <= _CACHED_WORD_CHARS:
@@ -127,10 +213,10 @@ def restorer(model: np.ndarray) -> Callable[[str], str]:
         return meant
 
     def restore(text: str) -> str:
-        closed_up = _SPACED_OUT.sub(lambda run: run[0][0] + decode(run[0][1:]), f" {text.lower()}")
+        closed_up = _SPACED_OUT.sub(lambda run: decode(run[0]), text.lower())
         return "\n".join(
             " ".join([known.get(word) or new_word(word) for word in line.split(" ")])
-            for line in closed_up[1:].split("\n")
+            for line in _mark_splits(closed_up, model).split("\n")
         )
 
     return restore

@@ -49,6 +49,15 @@ def model(spark):
         ("iiddiioott", "idiot"),
         ("bade\nm 0 r 0 n", "bade\nmoron"),
         ("id\u200biot", "idiot"),
+        ("id iot", "idiot"),
+        ("bade stu pid fimi", "bade stupid fimi"),
+        ("st up  id!", "stupid!"),
+        ("1d 10t", "idiot"),
+        ("i   d   i   o   t", "idiot"),
+        ("(i d i o t)", "(idiot)"),
+        ('bade "m o r o n"', 'bade "moron"'),
+        ("'l o s e r'", "'loser'"),
+        ("a moron  a loser! idiot ", "a moron  a loser! idiot "),
         ("a good mood, 1 2 3 and 2024", "a good mood, 1 2 3 and 2024"),
         (prose(999, 200), prose(999, 200)),
         ("", ""),
