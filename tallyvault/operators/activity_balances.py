@@ -21,6 +21,7 @@ from tallyvault.functions.money import (
     wide,
 )
 from tallyvault.functions.nulls import all_present
+from tallyvault.functions.spread import fine_groups
 from tallyvault.functions.windows import earlier, per_customer, so_far
 from tallyvault.operators.skew import BUSY_ROWS, BusyAccounts, find_busy_accounts
 
@@ -30,8 +31,7 @@ GROWTH_THRESHOLD_PCT = 5
 def _monthly_flows(ledger: DataFrame) -> DataFrame:
     amount = F.col("amount")
     return (
-        _monthly_amounts(ledger)
-        .groupBy("customer_id", "month", "amount")
+        fine_groups(_monthly_amounts(ledger), "customer_id", "month", "amount")
         .agg(F.count(amount).alias("copies"))
         .groupBy("customer_id", "month")
         .agg(
