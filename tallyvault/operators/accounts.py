@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyvault.functions.dates import days_inclusive, month_of
 from tallyvault.functions.money import DEPOSIT, floor_at_zero, signed_by_credit_list
 from tallyvault.functions.nulls import all_present
+from tallyvault.functions.spread import fine_groups, spread
 from tallyvault.functions.windows import per_customer, so_far
 from tallyvault.operators.series import fill_months, repeat_by_month
 
@@ -55,6 +56,7 @@ class Accounts:
             F.lit(1).alias("txn_count"),
         )
         self._days = self.postings.select("day")
+        self._is_summed = False
 
     @property
     def first_posting_day(self) -> Column:
@@ -85,20 +87,25 @@ class Accounts:
 
     def day_flows(self) -> DataFrame:
         """``FLOWS`` per customer and active ``day``."""
-        return self.postings.groupBy("customer_id", "day").agg(*_sums(FLOWS))
+        if self._is_summed:
+            return self.postings
+        return fine_groups(self.postings, "customer_id", "day").agg(*_sums(FLOWS))
 
     def summed_by_day(self) -> "Accounts":
         """The same accounts with one posting per customer and day.
 
-        Views of them that meet in one plan share one scan of the ledger and one shuffle.
+        Views of them that meet in one plan share one scan of the ledger and its shuffles.
         """
+        if self._is_summed:
+            return self
         summed = copy.copy(self)
-        summed.postings = self.day_flows()
+        summed.postings = spread(self.day_flows(), "customer_id")
+        summed._is_summed = True
         return summed
 
     def active_days(self) -> DataFrame:
         """``day_flows`` with the ``balance`` at the end of the day."""
-        return self.day_flows().withColumn("balance", balance_by("day"))
+        return self.summed_by_day().day_flows().withColumn("balance", balance_by("day"))
 
     def runs(self) -> DataFrame:
         """``active_days`` as runs of days with one balance, from ``first_day`` to ``last_day``."""
