@@ -21,7 +21,7 @@ from tallyvault.functions.money import (
     wide,
 )
 from tallyvault.functions.nulls import all_present
-from tallyvault.functions.spread import fine_groups
+from tallyvault.functions.spread import fine_groups, spread
 from tallyvault.functions.windows import earlier, per_customer, so_far
 from tallyvault.operators.skew import BUSY_ROWS, BusyAccounts, find_busy_accounts
 
@@ -132,9 +132,11 @@ def growth_share(nets: DataFrame, threshold_pct: float = GROWTH_THRESHOLD_PCT) -
 def day_totals(ledger: DataFrame) -> DataFrame:
     """Per customer and active day: ``txn_count`` and the ``running_total`` at the day's end."""
     running_total = F.sum("net").over(so_far(per_customer("txn_date"))).alias("running_total")
+    signed = ledger.select("customer_id", "txn_date", signed_by_debit_list().alias("net"))
     return (
-        ledger.groupBy("customer_id", "txn_date")
-        .agg(F.sum(signed_by_debit_list()).alias("net"), F.count("*").alias("txn_count"))
+        fine_groups(signed, "customer_id", "txn_date")
+        .agg(F.sum("net").alias("net"), F.count("*").alias("txn_count"))
+        .transform(spread, "customer_id")
         .select("customer_id", "txn_date", "txn_count", running_total)
     )
 

@@ -55,6 +55,7 @@ def test_small_tables_and_those_of_unknown_size_are_left_to_spark(spark):
     [
         "monthly_net_flow",
         "allocation_comparison",
+        "what_if_report",
     ],
 )
 def test_a_large_ledger_is_spread_before_it_is_grouped(spark, awkward_dir, shrink_tasks, name):
