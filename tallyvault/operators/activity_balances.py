@@ -156,7 +156,7 @@ def running_balance(
 
     accounts = find_busy_accounts(ledger, busy_rows) if accounts is None else accounts
     if not accounts:
-        return signed.select("*", total)
+        return spread(signed, "customer_id").select("*", total)
     ordinary, busy = accounts.split(signed)
     busy = busy.repartition(int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     customer_day = F.struct("customer_id", "txn_date").alias("customer_day")
@@ -170,7 +170,7 @@ def running_balance(
         .join(accounts.as_lookup(totals), "customer_day", "left")
         .drop("customer_day")
     )
-    return ordinary.select("*", total).unionByName(by_lookup)
+    return spread(ordinary, "customer_id").select("*", total).unionByName(by_lookup)
 
 
 def running_balance_stats(ledger: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyvault.catalog import JOBS
 from tallyvault.functions import spread
+from tallyvault.operators import activity_balances
+from tallyvault.plans import balances
 from tallyvault.sources.folders import Location
 from tallyvault.sources.schemas import LEDGER
-from tallyvault.sources.tables import table_path
-from tests.compare import assert_same_rows
+from tallyvault.sources.tables import read_ledger, table_path
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.executed import executions, rows_scanned
 
 # Keys that nearly every transaction has to itself: a customer's day, or an amount in their month.
@@ -58,6 +60,7 @@ def test_small_tables_and_those_of_unknown_size_are_left_to_spark(spark):
         "what_if_report",
         "allocation_average",
         "allocation_previous_month",
+        "allocation_report",
     ],
 )
 def test_a_large_ledger_is_spread_before_it_is_grouped(spark, awkward_dir, shrink_tasks, name):
@@ -71,3 +74,19 @@ def test_a_large_ledger_is_spread_before_it_is_grouped(spark, awkward_dir, shrin
     assert by_fine_keys
     assert all("REPARTITION_BY_NUM" in shuffle for shuffle in by_fine_keys)
     assert rows_scanned(spark, ran, "txn_date") <= rows_scanned(spark, plain, "txn_date")
+
+
+@pytest.mark.parametrize(
+    ("busy_rows", "of_busy_days"),
+    [(40, ["ENSURE_REQUIREMENTS"]), (10**6, [])],
+    ids=["one_busy", "none_busy"],
+)
+def test_running_totals_of_a_large_ledger_are_spread(
+    spark, awkward_dir, shrink_tasks, busy_rows, of_busy_days
+):
+    shrink_tasks()
+    with executions(spark) as ran:
+        result = activity_balances.running_balance(read_ledger(spark, awkward_dir), busy_rows)
+        assert_matches_sql(result, balances.RUNNING_BALANCE_SQL, awkward_dir)
+    by_customer = re.findall(r"\(customer_id#\w+, \d+\), (\w+)", " ".join(shuffles(spark, ran)))
+    assert by_customer == ["REPARTITION_BY_NUM", *of_busy_days]
