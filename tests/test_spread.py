@@ -90,3 +90,11 @@ def test_running_totals_of_a_large_ledger_are_spread(
         assert_matches_sql(result, balances.RUNNING_BALANCE_SQL, awkward_dir)
     by_customer = re.findall(r"\(customer_id#\w+, \d+\), (\w+)", " ".join(shuffles(spark, ran)))
     assert by_customer == ["REPARTITION_BY_NUM", *of_busy_days]
+
+
+def test_month_end_balances_hold_no_groups_while_reading(spark, awkward_dir, shrink_tasks, capsys):
+    shrink_tasks()
+    result = balances.monthly_closing_balance(spark, awkward_dir)
+    result.explain()
+    assert "Aggregate" not in capsys.readouterr().out.rpartition("Exchange hashpartitioning")[2]
+    assert_matches_sql(result, balances.MONTHLY_CLOSING_BALANCE_SQL, awkward_dir)
