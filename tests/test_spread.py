@@ -65,6 +65,7 @@ def test_small_tables_and_those_of_unknown_size_are_left_to_spark(spark):
         "period_pct_change",
         "previous_period_value",
         "balance_growth_share",
+        "transaction_report",
     ],
 )
 def test_a_large_ledger_is_spread_before_it_is_grouped(spark, awkward_dir, shrink_tasks, name):
