@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.money import KNOWN_TYPES
 from tallyvault.functions.nulls import all_present
+from tallyvault.functions.spread import fine_groups, spread
 from tallyvault.functions.stays import PLACEMENT, end_or_open
 from tallyvault.functions.windows import earlier, per_customer
 from tallyvault.operators.skew import broadcast_within
@@ -12,7 +13,7 @@ from tallyvault.sources.schemas import LEDGER, SCHEMAS, STAYS
 
 
 def _distinct_rows(rows: DataFrame, table: str) -> DataFrame:
-    return rows.groupBy(SCHEMAS[table].names).agg(F.count("*").alias("copies"))
+    return fine_groups(rows, *SCHEMAS[table].names).agg(F.count("*").alias("copies"))
 
 
 def _copies_if(condition: Column) -> Column:
@@ -46,9 +47,9 @@ def ledger_audit(ledger: DataFrame, stays: DataFrame) -> DataFrame:
         F.min("start_date").alias("first_stay"), F.lit(True).alias("has_stays")
     )
     customer_days = (
-        ledger.filter(customer.isNotNull())
-        .groupBy(customer, day)
+        fine_groups(ledger.filter(customer.isNotNull()), "customer_id", "txn_date")
         .agg(F.count("*").alias("copies"))
+        .transform(spread, "customer_id")
         .join(first_stays, "customer_id", "left")
     )
 

@@ -67,6 +67,7 @@ def test_small_tables_and_those_of_unknown_size_are_left_to_spark(spark):
         "balance_growth_share",
         "transaction_report",
         "recommend_allocation_option",
+        "ledger_audit",
     ],
 )
 def test_a_large_ledger_is_spread_before_it_is_grouped(spark, awkward_dir, shrink_tasks, name):
