@@ -68,6 +68,7 @@ def test_small_tables_and_those_of_unknown_size_are_left_to_spark(spark):
         "transaction_report",
         "recommend_allocation_option",
         "ledger_audit",
+        "allocation_shortfall",
     ],
 )
 def test_a_large_ledger_is_spread_before_it_is_grouped(spark, awkward_dir, shrink_tasks, name):
@@ -105,3 +106,22 @@ def test_month_end_balances_hold_no_groups_while_reading(spark, awkward_dir, shr
     result.explain()
     assert "Aggregate" not in capsys.readouterr().out.rpartition("Exchange hashpartitioning")[2]
     assert_matches_sql(result, balances.MONTHLY_CLOSING_BALANCE_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "monthly_closing_balance",
+        "running_balance_stats",
+        "daily_balance",
+        "rolling_average_balance",
+        "allocation_shortfall",
+    ],
+)
+def test_a_large_ledger_is_reduced_before_its_one_shuffle_by_customer(
+    spark, awkward_dir, shrink_tasks, capsys, name
+):
+    shrink_tasks()
+    JOBS[name].run(spark, awkward_dir).explain()
+    _, below = re.split(r"hashpartitioning\(customer_id#\w+, \d+\)", capsys.readouterr().out)
+    assert "HashAggregate" in below
