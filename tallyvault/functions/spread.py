@@ -15,6 +15,10 @@ TASK_BYTES = 4 * 2**20
 # Beyond this, shuffle blocks get too small, and it is cheaper to let tasks grow and spill.
 MAX_TASKS = 20_000
 
+# How many times its share a task may take to keep a shuffle unbuffered. Up to here it holds less
+# than a reading task would, whose buffer takes a whole file split.
+MAX_STRETCH = 8
+
 
 def _stored_bytes(rows: DataFrame) -> int:
     """The size of the tables behind the rows, as far as Spark knows it without reading them."""
@@ -24,12 +28,25 @@ def _stored_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < unknown)
 
 
+def _task_count(rows: DataFrame) -> int:
+    """A task for every ``TASK_BYTES``, or fewer where that keeps the shuffle unbuffered.
+
+    Up to its bypass threshold, Spark streams rows to the next tasks. For more tasks than that,
+    each writing task first sorts all its rows in memory.
+    """
+    tasks = math.ceil(_stored_bytes(rows) / TASK_BYTES)
+    unbuffered = int(rows.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if tasks <= unbuffered * MAX_STRETCH:
+        tasks = min(tasks, unbuffered)
+    return min(tasks, MAX_TASKS)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition the rows by ``keys``, with a task for every ``TASK_BYTES`` of their tables.
+    """Partition the rows by ``keys``, over as many tasks as the size of their tables calls for.
 
     Tables that one task could hold, or whose size is unknown, are left to Spark.
     """
-    tasks = min(math.ceil(_stored_bytes(rows) / TASK_BYTES), MAX_TASKS)
+    tasks = _task_count(rows)
     if tasks <= 1:
         return rows
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)

@@ -125,3 +125,19 @@ def test_a_large_ledger_is_reduced_before_its_one_shuffle_by_customer(
     JOBS[name].run(spark, awkward_dir).explain()
     _, below = re.split(r"hashpartitioning\(customer_id#\w+, \d+\)", capsys.readouterr().out)
     assert "HashAggregate" in below
+
+
+@pytest.mark.parametrize(("shares", "tasks"), [(201, 200), (1_600, 200), (1_601, 1_601)])
+def test_tasks_stretch_only_so_far_to_keep_a_shuffle_unbuffered(spark, shares, tasks):
+    rows = spark.range(shares * spread.TASK_BYTES // 8)
+    assert spread._task_count(rows) == tasks
+
+
+@pytest.mark.parametrize("name", ["allocation_average"])
+def test_reading_tasks_do_not_buffer_their_file_split(
+    spark, awkward_dir, monkeypatch, capsys, name
+):
+    size = Location(spark, table_path(awkward_dir, LEDGER)).size()
+    monkeypatch.setattr(spread, "TASK_BYTES", size / 600)
+    JOBS[name].run(spark, awkward_dir).explain()
+    assert set(re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)) == {"200"}
