@@ -89,7 +89,7 @@ def with_previous_net(nets: DataFrame) -> DataFrame:
     by_month = per_customer("month")
     is_first = F.row_number().over(by_month) == 1
     previous = F.when(is_first, F.col("net")).otherwise(F.lag("net").over(by_month))
-    return nets.withColumn("previous_net", previous)
+    return spread(nets, "customer_id").withColumn("previous_net", previous)
 
 
 def period_pct_change(ledger: DataFrame, collapse_equal: bool = True) -> DataFrame:

@@ -141,3 +141,15 @@ def test_reading_tasks_do_not_buffer_their_file_split(
     monkeypatch.setattr(spread, "TASK_BYTES", size / 600)
     JOBS[name].run(spark, awkward_dir).explain()
     assert set(re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)) == {"200"}
+
+
+@pytest.mark.parametrize("name", ["allocation_previous_month"])
+def test_more_tasks_sort_the_months_of_a_larger_ledger(spark, awkward_dir, monkeypatch, name):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    size = Location(spark, table_path(awkward_dir, LEDGER)).size()
+    expected = JOBS[name].run(spark, awkward_dir).collect()
+    monkeypatch.setattr(spread, "TASK_BYTES", (size + 1) / tasks)
+    with executions(spark) as ran:
+        assert_same_rows(JOBS[name].run(spark, awkward_dir), expected)
+    by_customer = re.findall(r"\(customer_id#\w+, (\d+)\), (\w+)", " ".join(shuffles(spark, ran)))
+    assert by_customer == [(str(tasks), "REPARTITION_BY_NUM")]
