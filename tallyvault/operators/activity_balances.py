@@ -66,7 +66,7 @@ def monthly_nets(ledger: DataFrame, collapse_equal: bool = True) -> DataFrame:
 
 def _with_closing(nets: DataFrame) -> DataFrame:
     by_month = per_customer("month")
-    return nets.withColumns(
+    return spread(nets, "customer_id").withColumns(
         {
             "closing_balance": F.sum("net").over(so_far(by_month)),
             "last_month_closing_balance": F.sum("net").over(earlier(by_month)),
