@@ -133,7 +133,7 @@ def test_tasks_stretch_only_so_far_to_keep_a_shuffle_unbuffered(spark, shares, t
     assert spread._task_count(rows) == tasks
 
 
-@pytest.mark.parametrize("name", ["allocation_average"])
+@pytest.mark.parametrize("name", ["allocation_average", "monthly_closing_balance"])
 def test_reading_tasks_do_not_buffer_their_file_split(
     spark, awkward_dir, monkeypatch, capsys, name
 ):
