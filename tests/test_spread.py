@@ -143,7 +143,14 @@ def test_reading_tasks_do_not_buffer_their_file_split(
     assert set(re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)) == {"200"}
 
 
-@pytest.mark.parametrize("name", ["allocation_previous_month", "monthly_closing_balance"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "allocation_previous_month",
+        "monthly_closing_balance",
+        "period_pct_change",
+    ],
+)
 def test_more_tasks_sort_the_months_of_a_larger_ledger(spark, awkward_dir, monkeypatch, name):
     tasks = 2 * spark.sparkContext.defaultParallelism
     size = Location(spark, table_path(awkward_dir, LEDGER)).size()
