@@ -8,6 +8,7 @@ holds most of a file split in memory, and then most of a merged shuffle partitio
 import math
 
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 # The stored bytes that one task stands for: about a million transactions in Parquet.
 TASK_BYTES = 4 * 2**20
@@ -58,3 +59,13 @@ def fine_groups(rows: DataFrame, *keys: str) -> GroupedData:
     A key's rows all pass through one task, so never use it on the customer alone.
     """
     return spread(rows, *keys).groupBy(*keys)
+
+
+def uneven_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """``groupBy`` for very many keys, of which some may have a large share of the rows.
+
+    The rows are ``spread`` by key and by the task that read them. They then combine as well as
+    they would while being read, but no task holds the groups of a whole file split.
+    """
+    by_reader = rows.withColumn("_reader", F.spark_partition_id())
+    return spread(by_reader, *keys, "_reader").groupBy(*keys)

@@ -16,6 +16,7 @@ from tallyvault.functions.money import (
     wide,
 )
 from tallyvault.functions.nulls import all_present
+from tallyvault.functions.spread import uneven_groups
 from tallyvault.functions.windows import per_customer
 from tallyvault.operators.ranking import rank_percentiles
 from tallyvault.operators.series import fill_months
@@ -70,7 +71,8 @@ def signed_transactions(ledger: DataFrame) -> DataFrame:
 
 
 def _type_counts(ledger: DataFrame, types: Sequence[str]) -> DataFrame:
-    return ledger.groupBy("customer_id", month_of("txn_date").alias("month")).agg(
+    by_month = ledger.select("customer_id", month_of("txn_date").alias("month"), "txn_type")
+    return uneven_groups(by_month, "customer_id", "month").agg(
         *[F.count_if(F.col("txn_type") == name).alias(f"{name}_count") for name in types]
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyvault.catalog import JOBS
 from tallyvault.functions import spread
 from tallyvault.operators import activity_balances
-from tallyvault.plans import balances
+from tallyvault.plans import balances, transactions
 from tallyvault.sources.folders import Location
 from tallyvault.sources.schemas import LEDGER
 from tallyvault.sources.tables import read_ledger, table_path
@@ -162,3 +162,20 @@ def test_more_tasks_sort_the_months_of_a_larger_ledger(spark, awkward_dir, monke
         assert_same_rows(JOBS[name].run(spark, awkward_dir), expected)
     by_customer = re.findall(r"\(customer_id#\w+, (\d+)\), (\w+)", " ".join(shuffles(spark, ran)))
     assert by_customer == [(str(tasks), "REPARTITION_BY_NUM")]
+
+
+def test_monthly_counts_hold_no_groups_while_reading(spark, awkward_dir, shrink_tasks, capsys):
+    shrink_tasks()
+    result = transactions.monthly_engaged_customers(spark, awkward_dir)
+    result.explain()
+    assert "Aggregate" not in capsys.readouterr().out.rpartition("Exchange hashpartitioning")[2]
+    assert_matches_sql(result, transactions.MONTHLY_ENGAGED_CUSTOMERS_SQL, awkward_dir)
+
+
+def test_one_large_group_is_counted_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spread, "TASK_BYTES", 8_000)
+    rows = spark.range(0, 16_000, numPartitions=16).select((F.col("id") >= 0).alias("key"))
+    groups = spread.uneven_groups(rows, "key")
+    dealt = [size for _, size in groups._df.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(dealt) <= 5_000
+    assert groups.count().collect() == [(True, 16_000)]
