@@ -42,12 +42,13 @@ def _task_count(rows: DataFrame) -> int:
     return min(tasks, MAX_TASKS)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFrame:
     """Partition the rows by ``keys``, over as many tasks as the size of their tables calls for.
 
-    Tables that one task could hold, or whose size is unknown, are left to Spark.
+    Tables that one task could hold, or whose size is unknown, are left to Spark. Spread the
+    small side of a join ``like`` the large one, or Spark may give both the small side's tasks.
     """
-    tasks = _task_count(rows)
+    tasks = _task_count(rows if like is None else like)
     if tasks <= 1:
         return rows
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)

@@ -9,6 +9,7 @@ from tallyvault.functions.dates import month_of, txn_month
 from tallyvault.functions.money import daily_rate, floor_at_zero, wide
 from tallyvault.functions.nulls import all_present
 from tallyvault.functions.pairs import major_of, minor_of, pack
+from tallyvault.functions.spread import spread
 from tallyvault.functions.windows import per_customer
 from tallyvault.operators.accounts import Accounts, balance_by, storage_change
 from tallyvault.operators.calendar_allocation import (
@@ -132,7 +133,8 @@ def experiment_outcome(ledger: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _outcome(accounts: Accounts, groups: DataFrame) -> DataFrame:
-    enrolled, flows = enrolments(groups), accounts.day_flows()
+    flows = accounts.day_flows()
+    enrolled = spread(enrolments(groups), "customer_id", like=flows)
     change = F.zeroifnull(F.sum(F.when(F.col("day") >= F.col("assigned_on"), F.col("net"))))
     per_option = (
         enrolled.join(flows.hint("merge"), "customer_id", "left")

@@ -133,7 +133,14 @@ def test_tasks_stretch_only_so_far_to_keep_a_shuffle_unbuffered(spark, shares, t
     assert spread._task_count(rows) == tasks
 
 
-@pytest.mark.parametrize("name", ["allocation_average", "monthly_closing_balance"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "allocation_average",
+        "monthly_closing_balance",
+        "recommend_allocation_option",
+    ],
+)
 def test_reading_tasks_do_not_buffer_their_file_split(
     spark, awkward_dir, monkeypatch, capsys, name
 ):
