@@ -29,16 +29,18 @@ GROWTH_THRESHOLD_PCT = 5
 
 
 def _monthly_flows(ledger: DataFrame) -> DataFrame:
-    amount = F.col("amount")
-    return (
-        fine_groups(_monthly_amounts(ledger), "customer_id", "month", "amount")
-        .agg(F.count(amount).alias("copies"))
-        .groupBy("customer_id", "month")
-        .agg(
-            F.sum(amount).alias("total_balance"),
-            F.sum(amount * F.col("copies")).alias("full_net_flow"),
-            (F.sum("copies") - F.count(amount)).alias("collapsed_count"),
-        )
+    """Count the copies of each amount in a customer's month, and then sum the month.
+
+    The first step scatters a month's amounts over its tasks, where summing them would hold nearly
+    a group per row. So they are dealt out again first, and a task holds one sum per month.
+    """
+    amount, copies = F.col("amount"), F.col("copies")
+    by_amount = fine_groups(_monthly_amounts(ledger), "customer_id", "month", "amount")
+    distinct_amounts = by_amount.agg(F.count(amount).alias("copies"))
+    return fine_groups(distinct_amounts, "customer_id", "month").agg(
+        F.sum(amount).alias("total_balance"),
+        F.sum(amount * copies).alias("full_net_flow"),
+        (F.sum(copies) - F.count(amount)).alias("collapsed_count"),
     )
 
 

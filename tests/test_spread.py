@@ -187,3 +187,22 @@ def test_one_large_group_is_counted_by_several_tasks(spark, monkeypatch):
     dealt = [size for _, size in groups._df.groupBy(F.spark_partition_id()).count().collect()]
     assert max(dealt) <= 5_000
     assert groups.count().collect() == [(True, 16_000)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "monthly_closing_balance",
+    ],
+)
+def test_more_tasks_sum_the_months_of_a_larger_ledger(spark, awkward_dir, monkeypatch, name):
+    cores = spark.sparkContext.defaultParallelism
+    size = Location(spark, table_path(awkward_dir, LEDGER)).size()
+    expected = JOBS[name].run(spark, awkward_dir).collect()
+    for tasks in (2 * cores, 3 * cores):
+        monkeypatch.setattr(spread, "TASK_BYTES", (size + 1) / tasks)
+        with executions(spark) as ran:
+            assert_same_rows(JOBS[name].run(spark, awkward_dir), expected)
+        shuffled = " ".join(shuffles(spark, ran))
+        by_month = re.findall(r"\(customer_id#\w+, month#\w+, (\d+)\), (\w+)", shuffled)
+        assert by_month == [(str(tasks), "REPARTITION_BY_NUM")]
