Recompute only revisable months in stream_interest_accrual

Symptom: stream_interest_accrual shuffled 1,276 MB for 46 MB of input, and every batch cost more as the history grew.
Evidence: each of four batches sent the stored day nets through three shuffles (lookup, sum per day, window), about 200 MB a batch, months that could not change included.
Fix: accruals keep their closing balances, so a batch starts at the month of its earliest posting and shuffles those days once, over tasks that follow the tables' size; older stores are upgraded on resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1768 -> 1453 s, shuffle 9.18 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 3.13 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 738 -> 805 MB; at 6 GB of input CPU 8623 -> 5112 s, shuffle 69.93 -> 33.46 GB, spill 4.20 -> 0.00 GB, read 16.42 -> 18.86 GB, longest task 51 -> 11 s, peak JVM execution memory of a task 1443 -> 1132 MB; with hot keys, at 1 GB of input CPU 1645 -> 1261 s, shuffle 8.04 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.85 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -69,21 +69,26 @@ class Store:
         """The Parquet folders that make up the table, oldest first."""
         return [f"{self.path}/{folder}" for folder in self._state["tables"][table]["folders"]]
 
-    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, table: str, matching: DataFrame | None = None, exact: bool = True) -> DataFrame:
         """The table as last committed; later commits don't change the returned rows.
 
         ``matching`` keeps the rows that agree with one of its rows in all its columns. For an
         upserted table these must be key columns. If the table's lookup column is among them, only
-        the pages that can hold a match are read.
+        the pages that can hold a match are read. A caller that joins on those columns anyway can
+        turn ``exact`` off: pages are still skipped, but rows without a match may come too.
         """
-        rows, archive = self.read_unarchived(table, matching), archive_of(table)
-        return rows.unionByName(self.read(archive, matching)) if self.has(archive) else rows
+        rows, archive = self.read_unarchived(table, matching, exact), archive_of(table)
+        return rows.unionByName(self.read(archive, matching, exact)) if self.has(archive) else rows
 
-    def read_unarchived(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+    def read_unarchived(
+        self, table: str, matching: DataFrame | None = None, exact: bool = True
+    ) -> DataFrame:
         """As ``read``, without the rows that a job has moved to the table's archive."""
-        return self._rows(self._state["tables"][table], matching)
+        return self._rows(self._state["tables"][table], matching, exact)
 
-    def _rows(self, entry: dict, matching: DataFrame | None = None) -> DataFrame:
+    def _rows(
+        self, entry: dict, matching: DataFrame | None = None, exact: bool = True
+    ) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
         reader = self.spark.read.schema(StructType([*schema]).add("_bucket", "integer"))
         folders = [f"{self.path}/{folder}" for folder in entry["folders"]]
@@ -94,7 +99,7 @@ class Store:
             if folders and entry["lookup"] in matching.columns:
                 buckets = matching.agg(F.collect_set(_bucket_of(entry))).first()[0]
                 rows = rows.filter(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
-            return rows.join(matching, matching.columns, "left_semi")
+            return rows.join(matching, matching.columns, "left_semi") if exact else rows
 
         if not entry["keys"] or len(folders) == 1:
             return narrow(reader.parquet(*folders)).select(schema.names)

@@ -4,6 +4,7 @@ Interest is stored as *storage days*, the sum of a customer's storage over the d
 are whole numbers, so no order of arrival can change them, and the rate is applied on reading.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyvault.functions.dates import days_inclusive, month_of, txn_month
 from tallyvault.functions.money import ANNUAL_RATE, daily_rate, floor_at_zero, wide
+from tallyvault.functions.spread import spread
 from tallyvault.functions.windows import per_customer, so_far
 from tallyvault.operators.accounts import Accounts
 from tallyvault.operators.series import repeat_by_month
@@ -37,13 +39,17 @@ def start_interest_accrual(
     """Keep ``ACCRUALS`` current, from a ledger that is read only while the store is new.
 
     ``DAY_NETS`` holds each customer's net per day. A batch recomputes only its own customers from
-    those. Everyone else gets a new row only when a new month begins.
+    those, and only back to the month of its earliest posting. Everyone else gets a new row only
+    when a new month begins.
     """
     if not store.has(ACCRUALS):
         nets = _day_nets(ledger).withColumn("ledger_net", F.col("net"))
         with store.commit() as change:
-            nets = change.replace(DAY_NETS, nets, lookup="customer_id")
-            change.replace(ACCRUALS, _accruals(nets, _advance(nets, change)), lookup="customer_id")
+            _store_all_accruals(change.replace(DAY_NETS, nets, lookup="customer_id"), change)
+    elif "balance" not in store.read(ACCRUALS).columns:
+        # Older stores have only the closing storage, which doesn't tell how deep an overdraft is.
+        with store.commit() as change:
+            _store_all_accruals(store.read(DAY_NETS), change)
     return follow(counted_feed(feed), store, ACCRUALS, _apply_batch, trigger=trigger)
 
 
@@ -57,15 +63,21 @@ def read_accruals(store: Store, annual_rate: float = ANNUAL_RATE) -> DataFrame:
         return storage_days.cast("double") * float(daily_rate(annual_rate))
 
     days_to_come = floor_at_zero(F.datediff(F.last_day("month"), F.lit(_latest_day(store))))
-    return store.read(ACCRUALS).select(
+    # An older store has the closing storage for a balance, which earns the same.
+    accruals = store.read(ACCRUALS).withColumnRenamed("storage", "balance")
+    return accruals.select(
         "customer_id",
         txn_month(),
         earned(F.col("storage_days")).alias("interest"),
         earned(F.col("storage_days") - F.col("ledger_storage_days")).alias("revision"),
-        earned(F.col("accrued_days") - wide(F.col("storage")) * days_to_come).alias("accrued"),
+        earned(F.col("accrued_days") - _storage() * days_to_come).alias("accrued"),
     )
 
 
+def _storage(book: str = "") -> Column:
+    return wide(floor_at_zero(F.col(f"{book}balance")))
+
+
 def _day_nets(transactions: DataFrame) -> DataFrame:
     return Accounts(transactions).day_flows().select("customer_id", "day", "net")
 
@@ -81,32 +93,39 @@ def _advance(nets: DataFrame, change: Change) -> date:
     return latest
 
 
-def _accruals(nets: DataFrame, latest: date) -> DataFrame:
-    """Per customer and month to ``latest``: closing storage, storage days, and their sum so far.
+def _accruals(nets: DataFrame, latest: date, keep: Sequence[str] = ()) -> DataFrame:
+    """Per customer and month to ``latest``: closing balance, storage days, and their sum so far.
 
-    The ``ledger_`` columns are the same without the feed.
+    The ``ledger_`` columns are the same without the feed. ``earlier_days`` are storage days from
+    before the nets, and ``keep`` names columns that have one value per customer.
     """
     by_day, books = per_customer("day"), ("", "ledger_")
-    runs = (
-        nets.groupBy("customer_id", "day")
-        .agg(*[F.sum(f"{book}net").alias(f"{book}net") for book in books])
-        .withColumns({f"{book}balance": F.sum(f"{book}net").over(so_far(by_day)) for book in books})
-        .withColumn("until", F.date_sub(F.lead("day").over(by_day), 1))
-        .withColumn("month", month_of("day"))
-    )
+    # A day has a net from each batch. All get its closing balance, and all but one last 0 days.
+    runs = nets.withColumns(
+        {f"{book}balance": F.sum(f"{book}net").over(by_day) for book in books}
+        | {"until": F.date_sub(F.lead("day").over(by_day), 1)}
+    ).withColumn("month", month_of("day"))
+    last_day = F.greatest("day", F.coalesce("until", F.lit(latest)))
     days = days_inclusive(F.greatest("day", "month"), F.least("until", F.last_day("month")))
-    storage = {f"{book}storage": floor_at_zero(F.col(f"{book}balance")) for book in books}
+    accrued = F.sum(F.col("earlier_days") + F.col("storage_days"))
     return (
-        repeat_by_month(runs, F.coalesce("until", F.lit(latest)), flows=[])
-        .groupBy(*_KEYS)
+        repeat_by_month(runs, last_day, flows=["earlier_days"])
+        .groupBy(*_KEYS, *keep)
         .agg(
-            *[F.max_by(held, "day").alias(name) for name, held in storage.items()],
-            *[F.sum(wide(held) * days).alias(f"{name}_days") for name, held in storage.items()],
+            *[F.max_by(f"{book}balance", "day").alias(f"{book}balance") for book in books],
+            *[F.sum(_storage(book) * days).alias(f"{book}storage_days") for book in books],
+            F.sum("earlier_days").alias("earlier_days"),
         )
-        .withColumn("accrued_days", F.sum("storage_days").over(so_far(per_customer("month"))))
+        .withColumn("accrued_days", accrued.over(so_far(per_customer("month"))))
+        .drop("earlier_days")
     )
 
 
+def _store_all_accruals(nets: DataFrame, change: Change) -> None:
+    history = nets.withColumn("earlier_days", F.lit(0))
+    change.replace(ACCRUALS, _accruals(history, _advance(nets, change)), lookup="customer_id")
+
+
 def _carried_forward(closing: DataFrame, stored_to: date, latest: date) -> DataFrame:
     """From the rows of the last stored month, those of the idle months through ``latest``."""
     month_end = F.last_day("month")
@@ -114,23 +133,48 @@ def _carried_forward(closing: DataFrame, stored_to: date, latest: date) -> DataF
     following = closing.withColumn("month", F.add_months("month", 1))
     return repeat_by_month(following, F.lit(latest), flows=[]).withColumns(
         {
-            "storage_days": wide(F.col("storage")) * days,
-            "ledger_storage_days": wide(F.col("ledger_storage")) * days,
-            "accrued_days": F.col("accrued_days") + wide(F.col("storage")) * since,
+            "storage_days": _storage() * days,
+            "ledger_storage_days": _storage("ledger_") * days,
+            "accrued_days": F.col("accrued_days") + _storage() * since,
         }
     )
 
 
+def _nets_to_recompute(store: Store, added: DataFrame, stored_to: date) -> DataFrame:
+    """The added nets and the stored ones from their first month on, for at least their customers.
+
+    No earlier month can change. The closing row of the last such month stands in for them all, as
+    an opening net with its ``earlier_days``.
+    """
+    first_month = month_of(F.least(F.min("day"), F.lit(stored_to)))
+    since = F.date_from_unix_date(F.lit(added.agg(F.unix_date(first_month)).first()[0]))
+    customers = added.select("customer_id")
+    opening = (
+        store.read(ACCRUALS, matching=customers, exact=False)
+        .filter(F.col("month") == F.add_months(since, -1))
+        .select(
+            "customer_id",
+            since.alias("day"),
+            F.col("balance").alias("net"),
+            F.col("ledger_balance").alias("ledger_net"),
+            F.col("accrued_days").alias("earlier_days"),
+        )
+    )
+    stored = store.read(DAY_NETS, matching=customers, exact=False).filter(F.col("day") >= since)
+    return stored.unionByName(added).withColumn("earlier_days", F.lit(0)).unionByName(opening)
+
+
 def _apply_batch(batch: DataFrame, change: Change) -> None:
     store = change.store
     nets = _day_nets(batch).withColumn("ledger_net", F.lit(0).cast("long"))
     added = change.append(DAY_NETS, nets)
     stored_to, latest = _latest_day(store), _advance(added, change)
     touched = added.groupBy("customer_id").agg(month_of(F.min("day")).alias("revised_from"))
-    earlier = store.read(DAY_NETS, matching=touched.select("customer_id"))
+    recent = _nets_to_recompute(store, added, stored_to)
+    # All further steps per customer share this join's shuffle, whose tasks follow the tables' size.
+    history = recent.join(spread(touched, "customer_id", like=recent), "customer_id")
     revised = (
-        _accruals(earlier.unionByName(added), latest)
-        .join(touched, "customer_id")
+        _accruals(history, latest, keep=["revised_from"])
         .filter(F.col("month") >= F.least("revised_from", F.lit(stored_to)))
         .drop("revised_from")
     )

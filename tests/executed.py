@@ -1,6 +1,6 @@
 """What Spark really did during a test, from the records that its session keeps in memory."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -30,15 +30,28 @@ def executions(spark: SparkSession) -> Iterator[list]:
 
 def rows_scanned(spark: SparkSession, ran: list, column: str = "") -> int:
     """The rows that those queries read from Parquet files, in scans that name ``column``."""
+
+    def is_scan(node) -> bool:
+        return node.name().startswith("Scan parquet") and column in node.desc().partition("]")[0]
+
+    return _total(spark, ran, is_scan, "number of output rows")
+
+
+def rows_shuffled(spark: SparkSession, ran: list) -> int:
+    """The rows that those queries wrote to shuffles."""
+    return _total(spark, ran, lambda node: node.name() == "Exchange", "shuffle records written")
+
+
+def _total(spark: SparkSession, ran: list, is_wanted: Callable, metric_name: str) -> int:
     records, counts = spark._jsparkSession.sharedState().statusStore(), {}
     as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
     for record in ran:
         pairs = records.executionMetrics(record.executionId()).mkString(";").split(";")
         values = dict(pair.split(" -> ") for pair in pairs if pair)
         for node in as_java(records.planGraph(record.executionId()).allNodes()):
-            if node.name().startswith("Scan parquet") and column in node.desc().partition("]")[0]:
+            if is_wanted(node):
                 for metric in as_java(node.metrics()):
-                    if metric.name() == "number of output rows":
+                    if metric.name() == metric_name:
                         key = str(metric.accumulatorId())
                         counts[key] = int(values.get(key, "0").replace(",", ""))
     return sum(counts.values())
