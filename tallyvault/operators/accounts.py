Sum the ledger once for all scenarios of what_if_report

Symptom: what_if_report wrote 910 MB of shuffle for a 34 MB ledger, about half of it for each scenario.
Evidence: three reports per scenario each shuffled the ledger and then its sums, twelve shuffles of 54 to 82 MB, though no setting changes those sums before the cut-off.
Fix: stage one sum per customer and day, under both sign rules, and one per month, and hand them to the reports; a cut-off sums only its own month again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1742 -> 1108 s, shuffle 9.48 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.01 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8549 -> 4343 s, shuffle 59.18 -> 27.40 GB, spill 0.00 -> 0.00 GB, read 18.48 -> 17.50 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1621 -> 1047 s, shuffle 8.59 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.77 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 182 -> 151 MB.

@@ -152,5 +152,28 @@ class Accounts:
         return self.postings.groupBy("customer_id").agg(F.sum("net").alias("balance"))
 
 
+class BalancedAccounts(Accounts):
+    """The accounts of a ledger with one row per customer and day, and that day's ``balance``.
+
+    Their active days need no shuffle. If each customer's rows are stored together, they also
+    shrink to months while being read.
+    """
+
+    def __init__(self, day_ledger: DataFrame, as_of: date | None = None):
+        super().__init__(day_ledger, as_of)
+        rows = day_ledger if as_of is None else day_ledger.filter(F.col("txn_date") <= as_of)
+        self._balances = counted(rows).withColumnRenamed("txn_date", "day")
+        self._is_summed = True
+
+    def active_days(self) -> DataFrame:
+        """The ``net`` and closing ``balance`` per customer and active ``day``, as given."""
+        return self._balances.select("customer_id", "day", "net", "balance")
+
+    def active_months(self, extra_flows: Mapping[str, Column] | None = None) -> DataFrame:
+        """As for any accounts, but sorted in as many tasks as the ledger's size calls for."""
+        flows = super().active_months(extra_flows).drop("balance")
+        return spread(flows, "customer_id").withColumn("balance", balance_by("month"))
+
+
 def _sums(names: Sequence[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]

@@ -88,11 +88,17 @@ def allocation_realtime(ledger: DataFrame) -> DataFrame:
 
 
 def allocation_interest(
-    ledger: DataFrame, annual_rate: float = ANNUAL_RATE, days: int = DAYS_PER_YEAR
+    ledger: DataFrame,
+    annual_rate: float = ANNUAL_RATE,
+    days: int = DAYS_PER_YEAR,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """The interest option: one day's interest on what option 3 sums, to 2 places."""
-    options = options_from_totals(day_totals(ledger), annual_rate, days)
-    return one_option(options, "interest")
+    """The interest option: one day's interest on what option 3 sums, to 2 places.
+
+    Give the ledger's ``day_totals`` as ``totals`` if they are at hand.
+    """
+    totals = day_totals(ledger) if totals is None else totals
+    return one_option(options_from_totals(totals, annual_rate, days), "interest")
 
 
 def daily_interest(

@@ -113,10 +113,17 @@ def share_of_customers(rows: DataFrame, qualifies: Column) -> DataFrame:
 
 
 def balance_growth_share(
-    ledger: DataFrame, threshold_pct: float = GROWTH_THRESHOLD_PCT, collapse_equal: bool = True
+    ledger: DataFrame,
+    threshold_pct: float = GROWTH_THRESHOLD_PCT,
+    collapse_equal: bool = True,
+    nets: DataFrame | None = None,
 ) -> DataFrame:
-    """The percentage of customers whose ``period_pct_change`` ever reaches the threshold."""
-    return growth_share(monthly_nets(ledger, collapse_equal), threshold_pct)
+    """The percentage of customers whose ``period_pct_change`` ever reaches the threshold.
+
+    Give the ledger's ``monthly_nets`` as ``nets`` if they are at hand.
+    """
+    nets = monthly_nets(ledger, collapse_equal) if nets is None else nets
+    return growth_share(nets, threshold_pct)
 
 
 def growth_share(nets: DataFrame, threshold_pct: float = GROWTH_THRESHOLD_PCT) -> DataFrame:
@@ -131,16 +138,21 @@ def growth_share(nets: DataFrame, threshold_pct: float = GROWTH_THRESHOLD_PCT) -
     )
 
 
-def day_totals(ledger: DataFrame) -> DataFrame:
-    """Per customer and active day: ``txn_count`` and the ``running_total`` at the day's end."""
+def day_totals(ledger: DataFrame, beside: DataFrame | None = None) -> DataFrame:
+    """Per customer and active day: ``txn_count`` and the ``running_total`` at the day's end.
+
+    Other figures per customer and day can share the shuffle and sort, as rows ``beside`` these.
+    Those have no ``txn_count``, and the days keep their ``net`` to be combined with them.
+    """
     running_total = F.sum("net").over(so_far(per_customer("txn_date"))).alias("running_total")
     signed = ledger.select("customer_id", "txn_date", signed_by_debit_list().alias("net"))
-    return (
-        fine_groups(signed, "customer_id", "txn_date")
-        .agg(F.sum("net").alias("net"), F.count("*").alias("txn_count"))
-        .transform(spread, "customer_id")
-        .select("customer_id", "txn_date", "txn_count", running_total)
+    days = fine_groups(signed, "customer_id", "txn_date").agg(
+        F.sum("net").alias("net"), F.count("*").alias("txn_count")
     )
+    if beside is not None:
+        days = days.unionByName(beside, allowMissingColumns=True)
+    totals = spread(days, "customer_id").select("*", running_total)
+    return totals.drop("net") if beside is None else totals
 
 
 def running_balance(

@@ -183,9 +183,13 @@ def allocation_comparison(
     as_of: date | None = None,
     annual_rate: float = ANNUAL_RATE,
     window_days: int = WINDOW_DAYS,
+    accounts: Accounts | None = None,
 ) -> DataFrame:
-    """All five policies per month in long form, from one sum of the ledger by customer and day."""
-    accounts = Accounts(ledger, as_of).summed_by_day()
+    """All five policies per month in long form, from one sum of the ledger by customer and day.
+
+    Give the ledger's ``accounts`` through ``as_of`` if they have been summed already.
+    """
+    accounts = (accounts or Accounts(ledger, as_of)).summed_by_day()
     policies = _granted_by_month(accounts, window_days).join(
         _daily_options_by_month(accounts, annual_rate, DAYS_PER_YEAR), "month"
     )

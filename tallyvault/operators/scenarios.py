@@ -2,18 +2,36 @@
 
 import math
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyvault.functions.money import ANNUAL_RATE
+from tallyvault.functions.dates import month_of
+from tallyvault.functions.money import (
+    ANNUAL_RATE,
+    DEPOSIT,
+    signed_by_credit_list,
+    signed_by_debit_list,
+)
+from tallyvault.functions.nulls import all_present
+from tallyvault.functions.spread import fine_groups
+from tallyvault.functions.windows import per_customer
+from tallyvault.operators.accounts import BalancedAccounts
 from tallyvault.operators.activity_allocation import allocation_interest
-from tallyvault.operators.activity_balances import GROWTH_THRESHOLD_PCT, balance_growth_share
+from tallyvault.operators.activity_balances import (
+    GROWTH_THRESHOLD_PCT,
+    balance_growth_share,
+    day_totals,
+    monthly_nets,
+)
 from tallyvault.operators.calendar_allocation import allocation_comparison
 from tallyvault.operators.calendar_balances import WINDOW_DAYS, true_growth_share
+from tallyvault.session import run_together
+from tallyvault.sources.folders import Scratch
 
 MAX_WINDOW_DAYS = 1_100
 
@@ -45,23 +63,81 @@ class Scenario:
         require("as_of", date | None, lambda _: True, "a date")
 
 
-def what_if(ledger: DataFrame, terms: Scenario) -> DataFrame:
+@dataclass(frozen=True)
+class LedgerSums:
+    """What the reports of all scenarios start from, because no setting changes it.
+
+    ``days`` are the ledger's ``day_totals``. They are also a ledger for calendar-based reports:
+    each day's net as one deposit, with the ``balance`` after it. ``months`` are ``monthly_nets``.
+    """
+
+    days: DataFrame
+    months: DataFrame
+
+
+def sum_ledger(ledger: DataFrame, scenarios: Sequence[Scenario], scratch: Scratch) -> LedgerSums:
+    """Stage the sums once for these scenarios, as far as the latest of them needs them."""
+    cut_offs = [terms.as_of for terms in scenarios]
+    if None not in cut_offs:
+        ledger = _through(ledger, max(cut_offs))
+    sums = (_days_under_both_rules(ledger), monthly_nets(ledger))
+    steps = [partial(scratch.stage, rows) for rows in sums]
+    days, months = run_together(ledger.sparkSession, steps)
+    return LedgerSums(days.withColumn("txn_type", F.lit(DEPOSIT)), months)
+
+
+def _days_under_both_rules(ledger: DataFrame) -> DataFrame:
+    """``day_totals``, with the calendar-based net as ``txn_amount`` and the ``balance`` after it.
+
+    The two sign rules disagree only on unknown types, so only those rows are summed twice.
+    """
+    difference = (signed_by_credit_list() - signed_by_debit_list()).alias("correction")
+    disputed = ledger.select("customer_id", "txn_date", difference).filter(F.col("correction") != 0)
+    corrections = fine_groups(disputed, "txn_date", "customer_id").agg(
+        F.sum("correction").alias("correction")
+    )
+    net = F.sum(F.when(all_present("customer_id", "txn_date"), F.coalesce("net", "correction")))
+    through_day = per_customer("txn_date")
+    on_day = through_day.rangeBetween(Window.currentRow, Window.currentRow)
+    return (
+        day_totals(ledger, beside=corrections)
+        .withColumns({"txn_amount": net.over(on_day), "balance": net.over(through_day)})
+        .filter(all_present("txn_count"))
+        .drop("net", "correction")
+    )
+
+
+def _through(rows: DataFrame, as_of: date) -> DataFrame:
+    return rows.filter(F.col("txn_date").isNull() | (F.col("txn_date") <= as_of))
+
+
+def what_if(ledger: DataFrame, terms: Scenario, sums: LedgerSums | None = None) -> DataFrame:
     """The five policies, the interest report and both growth shares, each row with its terms.
 
-    Transactions after ``as_of`` are left out; those without a date are not.
+    Transactions after ``as_of`` are left out; those without a date are not. Several scenarios can
+    share the ``sums`` from ``sum_ledger``.
     """
+    sums = sums or sum_ledger(ledger, [terms], Scratch(ledger.sparkSession))
+    days, months = sums.days, sums.months
     if terms.as_of is not None:
-        ledger = ledger.filter(F.col("txn_date").isNull() | (F.col("txn_date") <= terms.as_of))
+        ledger, days = _through(ledger, terms.as_of), _through(days, terms.as_of)
+        # Only the month that is cut short has to be summed again.
+        cut_month = month_of(F.lit(terms.as_of))
+        whole = months.filter(F.col("month").isNull() | (F.col("month") < cut_month))
+        months = whole.unionByName(monthly_nets(ledger.filter(F.col("txn_date") >= cut_month)))
+    accounts = BalancedAccounts(days, terms.as_of)
 
     def long_form(name: str, result: DataFrame) -> DataFrame:
         month = F.col("txn_month") if "txn_month" in result.columns else F.lit(None).cast("string")
         return result.select(month, F.lit(name), result.columns[-1])
 
     results = [
-        allocation_comparison(ledger, terms.as_of, terms.rate, terms.window),
-        long_form("allocation_interest", allocation_interest(ledger, terms.rate)),
-        long_form("balance_growth_share", balance_growth_share(ledger, terms.threshold)),
-        long_form("true_growth_share", true_growth_share(ledger, terms.threshold)),
+        allocation_comparison(ledger, terms.as_of, terms.rate, terms.window, accounts),
+        long_form("allocation_interest", allocation_interest(ledger, terms.rate, totals=days)),
+        long_form(
+            "balance_growth_share", balance_growth_share(ledger, terms.threshold, nets=months)
+        ),
+        long_form("true_growth_share", true_growth_share(days, terms.threshold)),
     ]
     return (
         reduce(DataFrame.union, results)

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvault.functions.money import daily_rate, exact
-from tallyvault.operators.scenarios import Scenario, SettingError, what_if
+from tallyvault.operators.scenarios import Scenario, SettingError, sum_ledger, what_if
 from tallyvault.plans import sql
+from tallyvault.sources.folders import Scratch
 from tallyvault.sources.tables import read_ledger, replace_report
 
 STANDARD_SCENARIOS = (
@@ -39,8 +40,11 @@ def what_if_report(
         raise SettingError("settings need a scenario name to be stored under")
     chosen = STANDARD_SCENARIOS if scenario is None else [Scenario(scenario, **given)]
     ledger = read_ledger(spark, data_dir)
-    answers = reduce(DataFrame.unionByName, [what_if(ledger, terms) for terms in chosen])
-    stored = replace_report(answers.repartition("scenario"), out_dir, "what_if_report", "scenario")
+    with Scratch(spark) as scratch:
+        sums = sum_ledger(ledger, chosen, scratch)
+        answers = reduce(DataFrame.unionByName, [what_if(ledger, terms, sums) for terms in chosen])
+        by_scenario = answers.repartition("scenario")
+        stored = replace_report(by_scenario, out_dir, "what_if_report", "scenario")
     return stored.select("scenario", "result_name", "txn_month", "figure")
 
 
