@@ -3,7 +3,7 @@
 import pytest
 
 from tallyvault.llm.license_templates import Template
-from tallyvault.llm.licenses import scan_licenses
+from tallyvault.llm.licenses import WORD, scan_licenses
 from tests.llm.corpus import (
     kept_clashing_columns,
     odd_documents,
@@ -62,6 +62,15 @@ def test_only_words_that_are_rare_in_the_corpus_must_be_in_place(spark):
     assert [(row.doc_id, row.licenses[0].score) for row in rows if row.licenses] == [(20, 1.0)]
 
 
+def test_ascii_marks_end_a_word_and_are_listed_without_ranges(spark):
+    marks = [*map(chr, range(256)), *"\N{KELVIN SIGN}İ\N{EM SPACE}\N{GRINNING FACE}"]
+    rows = scan_licenses(table(spark, [(ord(mark), f"MIT{mark}license") for mark in marks]))
+    assert {chr(row.doc_id): (row.n_words, len(row.licenses)) for row in rows.collect()} == {
+        mark: (2, 1) if mark.isascii() and not mark.isalnum() else (1, 0) for mark in marks
+    }
+    assert "-" not in WORD
+
+
 def test_a_template_needs_a_key_phrase(spark):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licenses(table(spark, []), [Template("loose", "loose", "anything goes")])
